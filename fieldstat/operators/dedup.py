@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-VERSION_ORDER = (F.col("_ingested_at").desc_nulls_last(), F.col("_batch_id").desc_nulls_last())
+
+def version_order():
+    """Newest first: latest load time, then greatest batch id."""
+    return (F.col("_ingested_at").desc_nulls_last(), F.col("_batch_id").desc_nulls_last())
 
 
 def latest(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Keep the latest version of each key."""
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*VERSION_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*version_order())
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

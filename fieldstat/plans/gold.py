@@ -113,13 +113,16 @@ def dim_enumerator(enumerators: DataFrame) -> DataFrame:
     )
 
 
-QUESTION_ORDER = (F.col("section_order").asc_nulls_last(), F.col("order_index").asc_nulls_last(),
-                  F.col("id").asc_nulls_last())
+
+def question_order():
+    """Questionnaire order: section order, question order (nulls last), then id."""
+    return (F.col("section_order").asc_nulls_last(), F.col("order_index").asc_nulls_last(),
+            F.col("id").asc_nulls_last())
 
 
 def with_absolute_order(design: DataFrame) -> DataFrame:
     """Add the 1-based position of each question within its questionnaire."""
-    w = Window.partitionBy("questionnaire_id").orderBy(*QUESTION_ORDER)
+    w = Window.partitionBy("questionnaire_id").orderBy(*question_order())
     return design.withColumn("absolute_order", F.row_number().over(w).cast("int"))
 
 
