@@ -180,3 +180,177 @@ def mart_read(spark: SparkSession, root: str, name: str = "mart_frequency_table"
     """One allow-listed mart with optional survey/question filters and a row limit."""
     from fieldstat.plans.marts import mart_read as read
     return read(Warehouse(spark, root).marts(), name, survey_id, question_code, limit)
+
+
+# -- quality checks -------------------------------------------------------------
+
+
+def quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The 19 data-quality checks on the gold tables, failing rows and pass flag each."""
+    from fieldstat.plans import quality
+    wh = Warehouse(spark, root, as_of)
+    return quality.quality_checks(spark, wh.checkpointed_gold(), wh.as_of)
+
+
+def quality_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One publishability verdict over the check run."""
+    from fieldstat.plans import quality
+    return quality.quality_summary(quality_checks(spark, root, as_of))
+
+
+def bronze_orphan_check(spark: SparkSession, root: str) -> DataFrame:
+    """Answers and paradata in bronze whose interview never appears in bronze."""
+    from fieldstat.plans import quality
+    wh = Warehouse(spark, root)
+    return quality.bronze_orphan_check(wh.bronze("answers"), wh.bronze("paradata"),
+                                       wh.bronze("interviews"))
+
+
+# -- measures -----------------------------------------------------------------
+
+
+def survey_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline collection indicators per survey."""
+    from fieldstat.plans import measures
+    wh = Warehouse(spark, root)
+    return measures.survey_kpis(wh.fact_interview, wh.dim_survey)
+
+
+def daily_progress_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Daily usable interviews, running total, 7-day rate and projected end per survey."""
+    from fieldstat.plans import measures
+    wh = Warehouse(spark, root)
+    return measures.daily_progress_curve(wh.fact_interview, wh.dim_survey)
+
+
+def quality_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Quality indicators per survey and service."""
+    from fieldstat.plans import measures
+    return measures.quality_kpis(Warehouse(spark, root).fact_interview)
+
+
+def enumerator_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Interviewer league table."""
+    from fieldstat.plans import measures
+    wh = Warehouse(spark, root)
+    return measures.enumerator_ranking(wh.fact_fieldwork_daily, wh.fact_interview, wh.dim_enumerator)
+
+
+def answer_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Answer-level indicators per survey and question."""
+    from fieldstat.plans import measures
+    return measures.answer_measures(Warehouse(spark, root).fact_answer)
+
+
+def modality_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each answer label within its question, weighted and raw."""
+    from fieldstat.plans import measures
+    return measures.modality_shares(Warehouse(spark, root).fact_answer)
+
+
+def quota_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Quota indicators per survey."""
+    from fieldstat.plans import measures
+    return measures.quota_kpis(Warehouse(spark, root).fact_quota)
+
+
+def survey_schedule_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Traffic-light schedule status per survey."""
+    from fieldstat.plans import measures
+    wh = Warehouse(spark, root, as_of)
+    kpis = measures.survey_kpis(wh.fact_interview, wh.dim_survey)
+    return measures.survey_schedule_status(wh.dim_survey, kpis, wh.as_of)
+
+
+# -- reports and alerts ---------------------------------------------------------
+
+DEFAULT_SURVEY = "MEN26"
+
+
+def report_progress(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Collection progress of one survey by service, largest first."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_progress(wh.mart_collection_progress, wh.survey_id(survey_code))
+
+
+def report_numeric(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Numeric statistics of one survey averaged over services."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_numeric(wh.mart_numeric_summary, wh.survey_id(survey_code))
+
+
+def report_frequency(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """One-way tables of the first twelve categorical questions of one survey."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_frequency(wh.mart_frequency_table, wh.survey_id(survey_code))
+
+
+def report_scorecard(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Sixty best-producing interviewer-service rows among the survey's interviewers."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_scorecard(wh.mart_enumerator_scorecard, wh.fact_interview,
+                                    wh.survey_id(survey_code))
+
+
+def report_quality(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Ten lowest mean-score interviewer rows of one survey."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_quality(wh.mart_quality_overview, wh.survey_id(survey_code))
+
+
+def report_mode_effect(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Twelve largest mode effects of one survey with a warning flag."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_mode_effect(wh.mart_mode_effect, wh.survey_id(survey_code))
+
+
+def report_dictionary(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Variable dictionary of one survey in questionnaire order."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_dictionary(wh.dim_question, wh.survey_id(survey_code))
+
+
+def report_instrument(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Latest questionnaire version, its hash and distinct interviewers of one survey."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_instrument(wh.dim_question, wh.fact_interview, wh.survey_id(survey_code))
+
+
+def report_curve(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Usable interviews per collection day of one survey and their running total."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_curve(wh.fact_interview, wh.survey_id(survey_code))
+
+
+def report_summary(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """Headline totals of one survey."""
+    from fieldstat.plans import reports
+    wh = Warehouse(spark, root)
+    return reports.report_summary(wh.mart_collection_progress, wh.survey_id(survey_code))
+
+
+def alert_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Survey days with too many low-score interviews, with the five lowest."""
+    from fieldstat.plans import reports
+    return reports.alert_quality(Warehouse(spark, root).fact_interview)
+
+
+def alert_delay(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Surveys lagging their schedule by more than fifteen points."""
+    from fieldstat.plans import reports
+    return reports.alert_delay(survey_schedule_status(spark, root, as_of))
+
+
+def alert_quota(spark: SparkSession, root: str) -> DataFrame:
+    """Full quotas that block further interviews."""
+    from fieldstat.plans import reports
+    return reports.alert_quota(Warehouse(spark, root).fact_quota)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldstat.operators.dedup import latest
 from fieldstat.plans import gold, marts, silver
+from fieldstat.session import checkpoint_dir
 from fieldstat.sources.bronze import read_bronze
 from fieldstat.sources.contracts import CONTRACTS
 
@@ -168,6 +169,18 @@ class Warehouse:
                  "fact_answer", "fact_fieldwork_daily", "fact_sample_coverage", "fact_quota"]
         return {n: getattr(self, n) for n in names}
 
+    def checkpointed_gold(self) -> dict[str, DataFrame]:
+        """Gold tables with the two facts written once to the checkpoint folder.
+
+        Jobs that read the facts many times (the quality checks) then scan the
+        written rows instead of re-running the silver joins for every read.
+        """
+        checkpoint_dir(self.spark)
+        tables = self.gold_tables()
+        for name in ("fact_interview", "fact_answer"):
+            tables[name] = tables[name].checkpoint(eager=True)
+        return tables
+
     # -- marts ----------------------------------------------------------------
     @cached_property
     def mart_frequency_table(self) -> DataFrame:
