@@ -354,3 +354,134 @@ def alert_quota(spark: SparkSession, root: str) -> DataFrame:
     """Full quotas that block further interviews."""
     from fieldstat.plans import reports
     return reports.alert_quota(Warehouse(spark, root).fact_quota)
+
+
+# -- fieldwork ------------------------------------------------------------------
+
+DEFAULT_SERVICE = "CAPI"
+
+
+def enumerator_open_load(spark: SparkSession, root: str) -> DataFrame:
+    """Open assignments per survey and interviewer."""
+    from fieldstat.plans import fieldwork
+    return fieldwork.enumerator_open_load(Warehouse(spark, root).current("assignments"))
+
+
+def eligible_enumerators(spark: SparkSession, root: str) -> DataFrame:
+    """Interviewers eligible for each service of each survey."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    return fieldwork.eligible_enumerators(wh.current("surveys"), wh.current("enumerators"))
+
+
+def auto_assignment(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY,
+                    service: str = DEFAULT_SERVICE, days: int = 7, limit: int = 10000,
+                    as_of=None) -> DataFrame:
+    """Assign pending units of a survey and service to eligible interviewers of their zone."""
+    from pyspark.sql import functions as F
+
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root, as_of)
+    survey_id = wh.survey_id(survey_code)
+    assignments = wh.current("assignments")
+    pending = assignments.where((F.col("survey_id") == survey_id)
+                                & (F.col("collection_service") == service)
+                                & (F.col("status") == "pending"))
+    eligible = fieldwork.eligible_enumerators(wh.current("surveys"), wh.current("enumerators")).where(
+        (F.col("survey_id") == survey_id) & (F.col("service") == service))
+    load = fieldwork.enumerator_open_load(assignments).where(F.col("survey_id") == survey_id)
+    return fieldwork.auto_assignment(pending, wh.current("sample_units"), eligible,
+                                     wh.current("enumerators"), load, wh.as_of, days, limit)
+
+
+def assignment_status_update(spark: SparkSession, root: str) -> DataFrame:
+    """Assignment statuses derived from their latest interview."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    return fieldwork.assignment_status_update(wh.current("assignments"), wh.current("interviews"))
+
+
+def transfer_assignments(spark: SparkSession, root: str, requests: DataFrame, on=None) -> DataFrame:
+    """Apply transfer requests (assignment_id, to_enumerator_id, reason) to current assignments."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root, on)
+    return fieldwork.transfer_assignments(wh.current("assignments"), requests, wh.as_of)
+
+
+def enumerator_performance(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY,
+                           since=None) -> DataFrame:
+    """Interviewer performance within a survey."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    assignments = wh.current("assignments")
+    return fieldwork.enumerator_performance(wh.current("interviews"),
+                                            fieldwork.enumerator_open_load(assignments),
+                                            wh.survey_id(survey_code), since)
+
+
+def survey_fieldwork_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Fieldwork progress per survey by interview status, service and assignment status."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    return fieldwork.survey_fieldwork_progress(wh.current("surveys"), wh.current("interviews"),
+                                               wh.current("assignments"))
+
+
+def flagged_interviews(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY,
+                       threshold: float = 0.6, limit: int = 200) -> DataFrame:
+    """Low-score completed or submitted interviews of a survey, worst first."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    return fieldwork.flagged_interviews(wh.current("interviews"), wh.survey_id(survey_code),
+                                        threshold, limit)
+
+
+def enumerator_workload(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily workload per interviewer."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root, as_of)
+    return fieldwork.enumerator_workload(wh.current("enumerators"), wh.current("assignments"),
+                                         wh.current("interviews"), wh.current("answers"), wh.as_of)
+
+
+def scoped_interviews(spark: SparkSession, root: str, user_id: str | None = None,
+                      role: str = "supervisor", org_id: str | None = None) -> DataFrame:
+    """Interviews visible to a user in an organisation.
+
+    Without explicit arguments the scope is that of the supervisor with the
+    smallest id in the organisation of the default survey.
+    """
+    from pyspark.sql import functions as F
+
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    if org_id is None:
+        org_id = wh.current("surveys").where(F.col("code") == DEFAULT_SURVEY).first()["org_id"]
+    if user_id is None:
+        column = "supervisor_id" if role == "supervisor" else "user_id"
+        user_id = wh.current("enumerators").agg(F.min(column).alias("u")).first()["u"]
+    return fieldwork.scoped_interviews(wh.current("interviews"), wh.current("enumerators"),
+                                       wh.current("surveys"), user_id, role, org_id)
+
+
+def current_questionnaire_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Current published version, versions to archive and next version number per survey."""
+    from fieldstat.plans import fieldwork
+    return fieldwork.current_questionnaire_versions(Warehouse(spark, root).current("questionnaires"))
+
+
+def survey_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One overview line per survey."""
+    from fieldstat.plans import fieldwork
+    wh = Warehouse(spark, root)
+    versions = fieldwork.current_questionnaire_versions(wh.current("questionnaires"))
+    return fieldwork.survey_overview(wh.current("surveys"), versions, wh.current("interviews"))
+
+
+def approx_active_interviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active interviewers per survey and day (HyperLogLog++)."""
+    from pyspark.sql import functions as F
+    i = Warehouse(spark, root).current("interviews")
+    return (i.where(F.col("enumerator_id").isNotNull() & F.col("started_at").isNotNull())
+            .groupBy("survey_id", F.to_date("started_at").alias("day"))
+            .agg(F.approx_count_distinct("enumerator_id", 0.01).alias("interviewers")))
