@@ -1,17 +1,20 @@
-"""Questionnaire rules compiled to Catalyst expressions.
+"""Questionnaire rules compiled to Spark SQL expressions.
 
 Relevance, constraint and calculation rules are short Python-like expressions
 (``age >= 18 and sexe == 'F'``, ``revenu / max(nb_membres, 1)``). A rule text is
 parsed once on the driver with Python's own ``ast`` module, checked against a
-whitelist of constructs, and compiled into a Spark ``Column`` that runs on the
-executors over whole tables, with no Python in the row path.
+whitelist of constructs, and compiled into Spark SQL expression text that the
+executors evaluate over whole tables, inside generated code, with no Python in
+the row path. Emitting text (one ``F.expr`` per compiled rule set) keeps the
+driver-side cost independent of the rule's size.
 
 Values are dynamically typed in the rule language, so a compiled value is a
-``Value``: one column per possible kind (number, text, list of codes, timestamp,
-boolean), of which at most one is non-null on a row. This keeps Python's
-semantics: ``and``/``or`` return an operand, truthiness (null, 0, '' and [] are
-false), null-safe ``==``, ordering across kinds or with null is false, a null
-operand or a zero divisor gives null, a failing conversion gives null.
+``Value``: one expression per possible kind (number, text, list of codes,
+timestamp, boolean), of which at most one is non-null on a row. This keeps
+Python's semantics: ``and``/``or`` return an operand, truthiness (null, 0, ''
+and [] are false), null-safe ``==``, ordering across kinds or with null is
+false, a null operand or a zero divisor gives null, a failing conversion gives
+null.
 """
 
 from __future__ import annotations
@@ -20,9 +23,6 @@ import ast
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 FUNCTIONS = ("min", "max", "sum", "abs", "round", "len", "int", "float", "str", "count",
              "selected", "is_empty", "not_empty")
 
@@ -74,174 +74,187 @@ def check_rule(text: str | None) -> tuple[bool, list[str] | None]:
         return False, None
 
 
-# -- dynamically typed values ---------------------------------------------------
+# -- SQL text helpers -------------------------------------------------------------
+
+TYPES = {"num": "DOUBLE", "txt": "STRING", "arr": "ARRAY<STRING>", "dat": "TIMESTAMP_NTZ",
+         "boo": "BOOLEAN"}
+TRUE, FALSE = "TRUE", "FALSE"
+
+
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_number(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def _case(cond: str, a: str, b: str) -> str:
+    return f"CASE WHEN {cond} THEN {a} ELSE {b} END"
+
+
+def _coalesce(parts: list[str], last: str) -> str:
+    return f"coalesce({', '.join(parts + [last])})" if parts else last
 
-_TYPES = {"num": "double", "txt": "string", "arr": "array<string>", "dat": "timestamp_ntz",
-          "boo": "boolean"}
+
+def _and(parts: list[str]) -> str:
+    return "(" + " AND ".join(parts) + ")" if parts else TRUE
+
+
+# -- dynamically typed values ---------------------------------------------------
 
 
 @dataclass
 class Value:
-    """A rule value: per-kind columns, at most one non-null per row; a missing kind is null."""
-    num: Column | None = None
-    txt: Column | None = None
-    arr: Column | None = None
-    dat: Column | None = None
-    boo: Column | None = None
+    """A rule value: per-kind SQL expressions, at most one non-null per row."""
+    num: str | None = None
+    txt: str | None = None
+    arr: str | None = None
+    dat: str | None = None
+    boo: str | None = None
     is_int: bool = field(default=False)
     literal: object = None
 
-    def get(self, kind: str) -> Column:
+    def get(self, kind: str) -> str:
         c = getattr(self, kind)
-        return c if c is not None else F.lit(None).cast(_TYPES[kind])
+        return c if c is not None else f"CAST(NULL AS {TYPES[kind]})"
 
-    def number(self) -> Column:
+    def number(self) -> str:
         """Numeric view: numbers, and booleans as 1/0 (as in Python arithmetic)."""
         if self.num is None and self.boo is None:
-            return F.lit(None).cast("double")
-        return F.coalesce(self.get("num"), self.get("boo").cast("double"))
-
-    def is_null(self) -> Column:
-        parts = [getattr(self, k).isNull() for k in _TYPES if getattr(self, k) is not None]
-        if not parts:
-            return F.lit(True)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out & p
-        return out
+            return "CAST(NULL AS DOUBLE)"
+        if self.boo is None:
+            return self.num
+        if self.num is None:
+            return f"CAST({self.boo} AS DOUBLE)"
+        return f"coalesce({self.num}, CAST({self.boo} AS DOUBLE))"
+
+    def has_number(self) -> bool:
+        return self.num is not None or self.boo is not None
 
-    def truthy(self) -> Column:
+    def is_null(self) -> str:
+        parts = [f"({getattr(self, k)}) IS NULL" for k in TYPES if getattr(self, k) is not None]
+        return _and(parts)
+
+    def truthy(self) -> str:
         """Python truthiness; null is false."""
         parts = []
         if self.boo is not None:
             parts.append(self.boo)
         if self.num is not None:
-            parts.append(self.num != 0)
+            parts.append(f"({self.num}) <> 0")
         if self.txt is not None:
-            parts.append(F.length(self.txt) > 0)
+            parts.append(f"length({self.txt}) > 0")
         if self.arr is not None:
-            parts.append(F.size(self.arr) > 0)
+            parts.append(f"size({self.arr}) > 0")
         if self.dat is not None:
-            parts.append(F.when(self.dat.isNotNull(), F.lit(True)))
-        return F.coalesce(*parts, F.lit(False))
+            parts.append(f"CASE WHEN ({self.dat}) IS NOT NULL THEN TRUE END")
+        return _coalesce(parts, FALSE)
 
 
 NULL = Value()
 
 
-def boolean(c: Column) -> Value:
-    return Value(boo=c)
+def column_value(prefix: str) -> Value:
+    """The value held in the four columns ``<prefix>__num/txt/arr/dat``."""
+    return Value(**{k: f"`{prefix}__{k}`" for k in ("num", "txt", "arr", "dat")})
 
 
-def choose(cond: Column, a: Value, b: Value) -> Value:
+def choose(cond: str, a: Value, b: Value) -> Value:
     """Per row: ``a`` where cond is true, else ``b`` (kind by kind)."""
     out = Value(is_int=a.is_int and b.is_int)
-    for k in _TYPES:
+    for k in TYPES:
         if getattr(a, k) is None and getattr(b, k) is None:
             continue
-        setattr(out, k, F.when(cond, a.get(k)).otherwise(b.get(k)))
+        setattr(out, k, _case(cond, a.get(k), b.get(k)))
     return out
 
 
-def merge_by(key: Column, cases: dict[str, Value]) -> Value:
-    """Per row: the value of the case whose label equals ``key`` (null when none)."""
+def merge_by(key: str, cases: dict[str, Value]) -> Value:
+    """Per row: the value of the case whose label equals the SQL expression ``key``."""
     out = Value()
-    for k in _TYPES:
-        expr = None
-        for label, v in cases.items():
-            if getattr(v, k) is None:
-                continue
-            expr = (F.when(key == label, getattr(v, k)) if expr is None
-                    else expr.when(key == label, getattr(v, k)))
-        if expr is not None:
-            setattr(out, k, expr)
+    for k in TYPES:
+        whens = [f"WHEN {sql_string(label)} THEN {getattr(v, k)}"
+                 for label, v in cases.items() if getattr(v, k) is not None]
+        if whens:
+            setattr(out, k, f"CASE {key} {' '.join(whens)} END")
     return out
 
 
-def _eq(a: Value, b: Value) -> Column:
+def _eq(a: Value, b: Value) -> str:
     """Python ``==``: null-safe, kinds compared with their own kind only."""
-    both_null = a.is_null() & b.is_null()
-    one_null = a.is_null() | b.is_null()
-    parts = [F.when(both_null, F.lit(True)), F.when(one_null, F.lit(False))]
-    if (a.num is not None or a.boo is not None) and (b.num is not None or b.boo is not None):
-        parts.append(a.number() == b.number())
+    parts = [f"CASE WHEN {a.is_null()} AND {b.is_null()} THEN TRUE END",
+             f"CASE WHEN {a.is_null()} OR {b.is_null()} THEN FALSE END"]
+    if a.has_number() and b.has_number():
+        parts.append(f"({a.number()}) = ({b.number()})")
     for k in ("txt", "arr", "dat"):
         if getattr(a, k) is not None and getattr(b, k) is not None:
-            parts.append(getattr(a, k) == getattr(b, k))
-    return F.coalesce(*parts, F.lit(False))
+            parts.append(f"({getattr(a, k)}) = ({getattr(b, k)})")
+    return _coalesce(parts, FALSE)
+
+
+_ORDER = {ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">="}
 
 
-def _order(op: type, a: Value, b: Value) -> Column:
+def _order(op: type, a: Value, b: Value) -> str:
     """Ordering comparison; false with a null operand or across kinds."""
-    fn: dict[type, Callable[[Column, Column], Column]] = {
-        ast.Lt: lambda x, y: x < y, ast.LtE: lambda x, y: x <= y,
-        ast.Gt: lambda x, y: x > y, ast.GtE: lambda x, y: x >= y}
-    f = fn[op]
+    sym = _ORDER[op]
     parts = []
-    if (a.num is not None or a.boo is not None) and (b.num is not None or b.boo is not None):
-        parts.append(f(a.number(), b.number()))
+    if a.has_number() and b.has_number():
+        parts.append(f"({a.number()}) {sym} ({b.number()})")
     for k in ("txt", "dat"):
         if getattr(a, k) is not None and getattr(b, k) is not None:
-            parts.append(f(getattr(a, k), getattr(b, k)))
-    return F.coalesce(*parts, F.lit(False))
-
-
-def _contains(item: Value, seq_node: ast.AST, seq: Value, compile_node) -> Column:
-    """Python ``in``; a null right side gives false."""
-    if isinstance(seq_node, (ast.List, ast.Tuple, ast.Set)):
-        elems = [compile_node(e) for e in seq_node.elts]
-        if not elems:
-            return F.lit(False)
-        out = _eq(item, elems[0])
-        for e in elems[1:]:
-            out = out | _eq(item, e)
-        return out
+            parts.append(f"({getattr(a, k)}) {sym} ({getattr(b, k)})")
+    return _coalesce(parts, FALSE)
+
+
+def _to_text(v: Value) -> str:
     parts = []
-    if seq.arr is not None and item.txt is not None:
-        parts.append(F.array_contains(seq.arr, item.txt))
-    if seq.txt is not None and item.txt is not None:
-        parts.append(F.when(seq.txt.isNotNull() & item.txt.isNotNull(),
-                            F.position(item.txt, seq.txt) > 0))
-    return F.coalesce(*parts, F.lit(False))
+    if v.txt is not None:
+        parts.append(v.txt)
+    if v.num is not None:
+        parts.append(f"CAST(CAST({v.num} AS BIGINT) AS STRING)" if v.is_int else f"CAST({v.num} AS STRING)")
+    if v.boo is not None:
+        parts.append(f"CASE WHEN {v.boo} THEN 'True' WHEN NOT {v.boo} THEN 'False' END")
+    if v.dat is not None:
+        parts.append(f"date_format({v.dat}, 'yyyy-MM-dd HH:mm:ss')")
+    return _coalesce(parts, "CAST(NULL AS STRING)")
 
 
 def _arith(op: ast.operator, a: Value, b: Value) -> Value:
     x, y = a.number(), b.number()
     ints = a.is_int and b.is_int
     if isinstance(op, ast.Add):
-        out = Value(num=x + y, is_int=ints)
+        out = Value(num=f"({x}) + ({y})", is_int=ints)
         if a.txt is not None and b.txt is not None:
-            out.txt = F.concat(a.txt, b.txt)
+            out.txt = f"concat({a.txt}, {b.txt})"
         if a.arr is not None and b.arr is not None:
-            out.arr = F.concat(a.arr, b.arr)
+            out.arr = f"concat({a.arr}, {b.arr})"
         return out
     if isinstance(op, ast.Sub):
-        return Value(num=x - y, is_int=ints)
+        return Value(num=f"({x}) - ({y})", is_int=ints)
     if isinstance(op, ast.Mult):
-        return Value(num=x * y, is_int=ints)
+        return Value(num=f"({x}) * ({y})", is_int=ints)
     if isinstance(op, ast.Div):
-        return Value(num=F.when(y != 0, x / y))
+        return Value(num=f"CASE WHEN ({y}) <> 0 THEN ({x}) / ({y}) END")
     if isinstance(op, ast.FloorDiv):
-        return Value(num=F.when(y != 0, F.floor(x / y).cast("double")), is_int=ints)
+        return Value(num=f"CASE WHEN ({y}) <> 0 THEN CAST(floor(({x}) / ({y})) AS DOUBLE) END", is_int=ints)
     if isinstance(op, ast.Mod):
-        return Value(num=F.when(y != 0, x - y * F.floor(x / y)), is_int=ints)
+        return Value(num=f"CASE WHEN ({y}) <> 0 THEN ({x}) - ({y}) * floor(({x}) / ({y})) END", is_int=ints)
     if isinstance(op, ast.Pow):
-        p = F.pow(x, y)
-        return Value(num=F.when(~F.isnan(p) & ~((x == 0) & (y < 0)), p), is_int=ints)
+        p = f"pow({x}, {y})"
+        return Value(num=f"CASE WHEN NOT isnan({p}) AND NOT (({x}) = 0 AND ({y}) < 0) THEN {p} END",
+                     is_int=ints)
     raise RuleError("operator not allowed")
 
 
-def _to_text(v: Value) -> Column:
-    parts = []
-    if v.txt is not None:
-        parts.append(v.txt)
-    if v.num is not None:
-        parts.append(v.num.cast("bigint").cast("string") if v.is_int else v.num.cast("string"))
-    if v.boo is not None:
-        parts.append(F.when(v.boo, F.lit("True")).when(~v.boo, F.lit("False")))
-    if v.dat is not None:
-        parts.append(F.date_format(v.dat, "yyyy-MM-dd HH:mm:ss"))
-    return F.coalesce(*parts) if parts else F.lit(None).cast("string")
+def _round_digits(x: str, digits: Value) -> str:
+    """Half-even rounding to a number of digits; a literal count rounds in decimal."""
+    if digits.is_int and isinstance(digits.literal, int):
+        return f"bround({x}, {int(digits.literal)})"
+    d = digits.number()
+    return f"CASE WHEN ({d}) IS NOT NULL THEN bround(({x}) * pow(10, {d}), 0) / pow(10, {d}) END"
 
 
 def _call(name: str, args: list[Value]) -> Value:
@@ -253,96 +266,100 @@ def _call(name: str, args: list[Value]) -> Value:
         if not args:
             raise RuleError(f"{name} needs arguments")
         if len(args) == 1 and args[0].arr is not None:
-            fn = F.array_min if name == "min" else F.array_max
-            return Value(txt=fn(args[0].arr))
-        fn = F.least if name == "min" else F.greatest
+            return Value(txt=f"array_{name}({args[0].arr})")
         nums = [a.number() for a in args]
-        return Value(num=fn(*nums) if len(nums) > 1 else nums[0], is_int=all(a.is_int for a in args))
+        fn = "least" if name == "min" else "greatest"
+        return Value(num=f"{fn}({', '.join(nums)})" if len(nums) > 1 else nums[0],
+                     is_int=all(a.is_int for a in args))
     if name == "sum":
         nums = [a.number() for a in args]
-        all_null = nums[0].isNull()
-        total = F.coalesce(nums[0], F.lit(0.0))
-        for n in nums[1:]:
-            all_null = all_null & n.isNull()
-            total = total + F.coalesce(n, F.lit(0.0))
-        return Value(num=F.when(~all_null, total), is_int=all(a.is_int for a in args))
+        if not nums:
+            raise RuleError("sum needs arguments")
+        all_null = _and([f"({n}) IS NULL" for n in nums])
+        total = " + ".join(f"coalesce({n}, 0D)" for n in nums)
+        return Value(num=f"CASE WHEN NOT {all_null} THEN {total} END", is_int=all(a.is_int for a in args))
     if name == "abs":
         need(1)
-        return Value(num=F.abs(args[0].number()), is_int=args[0].is_int)
+        return Value(num=f"abs({args[0].number()})", is_int=args[0].is_int)
     if name == "round":
         if len(args) not in (1, 2):
             raise RuleError("round takes 1 or 2 arguments")
         x = args[0].number()
         if len(args) == 1:
-            return Value(num=F.bround(x, 0), is_int=True)
+            return Value(num=f"bround({x}, 0)", is_int=True)
         return Value(num=_round_digits(x, args[1]))
     if name == "len":
         need(1)
         parts = []
         if args[0].txt is not None:
-            parts.append(F.length(args[0].txt).cast("double"))
+            parts.append(f"CAST(length({args[0].txt}) AS DOUBLE)")
         if args[0].arr is not None:
-            parts.append(F.size(args[0].arr).cast("double"))
-        return Value(num=F.coalesce(*parts) if parts else None, is_int=True)
+            parts.append(f"CAST(size({args[0].arr}) AS DOUBLE)")
+        return Value(num=_coalesce(parts, "CAST(NULL AS DOUBLE)"), is_int=True)
     if name == "int":
         need(1)
         a = args[0]
-        parts = [F.when(a.number().isNotNull(), a.number().cast("bigint").cast("double"))]
+        parts = [f"CAST(CAST({a.number()} AS BIGINT) AS DOUBLE)"] if a.has_number() else []
         if a.txt is not None:
-            t = F.trim(a.txt)
-            parts.append(F.when(t.rlike(r"^[+-]?[0-9]+$"), t.cast("bigint").cast("double")))
-        return Value(num=F.coalesce(*parts), is_int=True)
+            t = f"trim({a.txt})"
+            parts.append(f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+$' THEN CAST(CAST({t} AS BIGINT) AS DOUBLE) END")
+        return Value(num=_coalesce(parts, "CAST(NULL AS DOUBLE)"), is_int=True)
     if name == "float":
         need(1)
         a = args[0]
-        parts = [a.number()]
+        parts = [a.number()] if a.has_number() else []
         if a.txt is not None:
-            parts.append(F.trim(a.txt).try_cast("double"))
-        return Value(num=F.coalesce(*parts))
+            parts.append(f"try_cast(trim({a.txt}) AS DOUBLE)")
+        return Value(num=_coalesce(parts, "CAST(NULL AS DOUBLE)"))
     if name == "str":
         need(1)
         return Value(txt=_to_text(args[0]))
     if name == "count":
         need(1)
         a = args[0]
-        if a.arr is not None:
-            return Value(num=F.when(a.arr.isNotNull(), F.size(a.arr).cast("double"))
-                         .when(a.is_null(), F.lit(0.0)).otherwise(F.lit(1.0)), is_int=True)
-        return Value(num=F.when(a.is_null(), F.lit(0.0)).otherwise(F.lit(1.0)), is_int=True)
+        size = [f"CAST(size({a.arr}) AS DOUBLE)"] if a.arr is not None else []
+        return Value(num=_coalesce(size, f"CASE WHEN {a.is_null()} THEN 0D ELSE 1D END"), is_int=True)
     if name == "selected":
         need(2)
         a, code = args
         parts = []
         if a.arr is not None and code.txt is not None:
-            parts.append(F.array_contains(a.arr, code.txt))
+            parts.append(f"array_contains({a.arr}, {code.txt})")
         if a.txt is not None and code.txt is not None:
-            parts.append(F.when(a.txt.isNotNull(), a.txt == code.txt))
-        return boolean(F.coalesce(*parts, F.lit(False)))
+            parts.append(f"CASE WHEN ({a.txt}) IS NOT NULL THEN ({a.txt}) = ({code.txt}) END")
+        return Value(boo=_coalesce(parts, FALSE))
     if name in ("is_empty", "not_empty"):
         need(1)
         a = args[0]
-        empty = a.is_null()
+        empty = [a.is_null()]
         if a.txt is not None:
-            empty = empty | (F.coalesce(a.txt, F.lit("x")) == "")
+            empty.append(f"coalesce({a.txt}, 'x') = ''")
         if a.arr is not None:
-            empty = empty | (F.coalesce(F.size(a.arr), F.lit(1)) == 0)
-        return boolean(empty if name == "is_empty" else ~empty)
+            empty.append(f"coalesce(size({a.arr}), 1) = 0")
+        test = "(" + " OR ".join(empty) + ")"
+        return Value(boo=test if name == "is_empty" else f"NOT {test}")
     raise RuleError(f"unknown function {name}")
 
 
-def _round_digits(x: Column, digits: Value) -> Column:
-    """Half-even rounding to a number of digits; a literal count rounds in decimal."""
-    if digits.is_int and digits.literal is not None:
-        return F.bround(x, int(digits.literal))
-    d = digits.number()
-    scale = F.pow(F.lit(10.0), d)
-    return F.when(d.isNotNull(), F.bround(x * scale, 0) / scale)
-
-
 class _Compiler:
     def __init__(self, lookup: Callable[[str], Value | None]):
         self.lookup = lookup
 
+    def contains(self, item: Value, seq_node: ast.AST, seq: Value) -> str:
+        """Python ``in``; a null right side gives false."""
+        if isinstance(seq_node, (ast.List, ast.Tuple, ast.Set)):
+            elems = [self.node(e) for e in seq_node.elts]
+            if not elems:
+                return FALSE
+            return "(" + " OR ".join(_eq(item, e) for e in elems) + ")"
+        parts = []
+        if seq.arr is not None and item.txt is not None:
+            parts.append(f"array_contains({seq.arr}, {item.txt})")
+        if seq.txt is not None and item.txt is not None:
+            parts.append(f"CASE WHEN ({seq.txt}) IS NOT NULL AND ({item.txt}) IS NOT NULL "
+                         f"THEN locate({item.txt}, {seq.txt}) > 0 END")
+        return _coalesce(parts, FALSE)
+
     def node(self, n: ast.AST) -> Value:
         if isinstance(n, ast.Expression):
             return self.node(n.body)
@@ -351,57 +368,56 @@ class _Compiler:
             if v is None:
                 return NULL
             if isinstance(v, bool):
-                return Value(boo=F.lit(v))
+                return Value(boo=TRUE if v else FALSE)
             if isinstance(v, (int, float)):
-                return Value(num=F.lit(float(v)), is_int=isinstance(v, int), literal=v)
-            return Value(txt=F.lit(v))
+                return Value(num=sql_number(v), is_int=isinstance(v, int), literal=v)
+            return Value(txt=sql_string(v))
         if isinstance(n, ast.Name):
             found = self.lookup(n.id)
             return found if found is not None else NULL
         if isinstance(n, (ast.List, ast.Tuple, ast.Set)):
             elems = [self.node(e) for e in n.elts]
-            return Value(arr=F.array(*[_to_text(e) for e in elems]) if elems
-                         else F.array().cast("array<string>"))
+            return Value(arr=f"array({', '.join(_to_text(e) for e in elems)})" if elems
+                         else "CAST(array() AS ARRAY<STRING>)")
         if isinstance(n, ast.UnaryOp):
             v = self.node(n.operand)
             if isinstance(n.op, ast.Not):
-                return boolean(~v.truthy())
+                return Value(boo=f"NOT {v.truthy()}")
             if isinstance(n.op, ast.USub):
                 lit = -v.literal if isinstance(v.literal, (int, float)) else None
-                return Value(num=-v.number(), is_int=v.is_int, literal=lit)
-            return Value(num=v.number(), is_int=v.is_int)
+                return Value(num=f"-({v.number()})", is_int=v.is_int, literal=lit)
+            return Value(num=v.number(), is_int=v.is_int, literal=v.literal)
         if isinstance(n, ast.BinOp):
             return _arith(n.op, self.node(n.left), self.node(n.right))
         if isinstance(n, ast.BoolOp):
             values = [self.node(v) for v in n.values]
             out = values[0]
             for nxt in values[1:]:
-                if isinstance(n.op, ast.And):
-                    out = choose(~out.truthy(), out, nxt)
-                else:
-                    out = choose(out.truthy(), out, nxt)
+                cond = f"NOT {out.truthy()}" if isinstance(n.op, ast.And) else out.truthy()
+                out = choose(cond, out, nxt)
             return out
         if isinstance(n, ast.Compare):
-            left_node, left = n.left, self.node(n.left)
-            result = None
+            left = self.node(n.left)
+            result = []
             for op, right_node in zip(n.ops, n.comparators):
                 right = self.node(right_node)
                 if isinstance(op, ast.Eq):
                     c = _eq(left, right)
                 elif isinstance(op, ast.NotEq):
-                    c = ~_eq(left, right)
+                    c = f"NOT {_eq(left, right)}"
                 elif isinstance(op, (ast.In, ast.NotIn)):
-                    inside = _contains(left, right_node, right, self.node)
+                    inside = self.contains(left, right_node, right)
                     if isinstance(op, ast.In):
                         c = inside
+                    elif isinstance(right_node, (ast.List, ast.Tuple, ast.Set)):
+                        c = f"NOT {inside}"
                     else:
-                        literal = isinstance(right_node, (ast.List, ast.Tuple, ast.Set))
-                        c = ~inside if literal else F.when(right.is_null(), F.lit(False)).otherwise(~inside)
+                        c = f"CASE WHEN {right.is_null()} THEN FALSE ELSE NOT {inside} END"
                 else:
                     c = _order(type(op), left, right)
-                result = c if result is None else (result & c)
-                left_node, left = right_node, right
-            return boolean(result)
+                result.append(c)
+                left = right
+            return Value(boo=_and(result))
         if isinstance(n, ast.IfExp):
             return choose(self.node(n.test).truthy(), self.node(n.body), self.node(n.orelse))
         if isinstance(n, ast.Call):
@@ -411,11 +427,11 @@ class _Compiler:
 
 def compile_rule(text: str | None, lookup: Callable[[str], Value | None],
                  default: bool = True) -> Value:
-    """Compile a rule into a ``Value``; an empty rule is the constant ``default``.
+    """Compile a rule into a ``Value`` of SQL expressions; an empty rule is ``default``.
 
     ``lookup`` maps a variable name to its ``Value`` (or None when unknown, which
     reads as null). Raises ``RuleError`` when the text is not a valid rule.
     """
     if text is None or not text.strip():
-        return Value(boo=F.lit(default))
+        return Value(boo=TRUE if default else FALSE)
     return _Compiler(lookup).node(parse_rule(text))

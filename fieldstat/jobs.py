@@ -17,47 +17,47 @@ from fieldstat.plans.warehouse import Warehouse
 
 def silver_survey(spark: SparkSession, root: str) -> DataFrame:
     """Current surveys, typed, with the parsed service list and planned duration."""
-    return Warehouse(spark, root).silver_survey
+    return Warehouse.of(spark, root).silver_survey
 
 
 def silver_question(spark: SparkSession, root: str) -> DataFrame:
     """Current questions with section, questionnaire version, label and analysis role."""
-    return Warehouse(spark, root).silver_question
+    return Warehouse.of(spark, root).silver_question
 
 
 def silver_choice(spark: SparkSession, root: str) -> DataFrame:
     """Current answer choices with their display label."""
-    return Warehouse(spark, root).silver_choice
+    return Warehouse.of(spark, root).silver_choice
 
 
 def silver_interview(spark: SparkSession, root: str) -> DataFrame:
     """Current interviews with interviewer, assignment, unit, duration and status flags."""
-    return Warehouse(spark, root).silver_interview
+    return Warehouse.of(spark, root).silver_interview
 
 
 def silver_answer(spark: SparkSession, root: str) -> DataFrame:
     """Current answers of known interviews, labelled, with personal data masked."""
-    return Warehouse(spark, root).silver_answer
+    return Warehouse.of(spark, root).silver_answer
 
 
 def silver_enumerator(spark: SparkSession, root: str) -> DataFrame:
     """Current interviewer profiles with pseudonym and activity flag."""
-    return Warehouse(spark, root).silver_enumerator
+    return Warehouse.of(spark, root).silver_enumerator
 
 
 def silver_assignment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Current assignments with geography, weight and done/open/overdue flags."""
-    return Warehouse(spark, root, as_of).silver_assignment
+    return Warehouse.of(spark, root, as_of).silver_assignment
 
 
 def silver_geography(spark: SparkSession, root: str) -> DataFrame:
     """Distinct geography triples of the sample with a stable hash key."""
-    return Warehouse(spark, root).silver_geography
+    return Warehouse.of(spark, root).silver_geography
 
 
 def silver_paradata_session(spark: SparkSession, root: str) -> DataFrame:
     """Per-interview device event statistics."""
-    return Warehouse(spark, root).silver_paradata_session
+    return Warehouse.of(spark, root).silver_paradata_session
 
 
 # -- gold ---------------------------------------------------------------------
@@ -65,62 +65,62 @@ def silver_paradata_session(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Calendar dimension around the interview period."""
-    return Warehouse(spark, root, as_of).dim_date
+    return Warehouse.of(spark, root, as_of).dim_date
 
 
 def dim_survey(spark: SparkSession, root: str) -> DataFrame:
     """Survey dimension."""
-    return Warehouse(spark, root).dim_survey
+    return Warehouse.of(spark, root).dim_survey
 
 
 def dim_enumerator(spark: SparkSession, root: str) -> DataFrame:
     """Interviewer dimension."""
-    return Warehouse(spark, root).dim_enumerator
+    return Warehouse.of(spark, root).dim_enumerator
 
 
 def dim_question(spark: SparkSession, root: str) -> DataFrame:
     """Question dimension over all versions with absolute order."""
-    return Warehouse(spark, root).dim_question
+    return Warehouse.of(spark, root).dim_question
 
 
 def dim_geography(spark: SparkSession, root: str) -> DataFrame:
     """Geography dimension with an unknown member."""
-    return Warehouse(spark, root).dim_geography
+    return Warehouse.of(spark, root).dim_geography
 
 
 def dim_collection_service(spark: SparkSession, root: str) -> DataFrame:
     """The collection-service catalogue."""
-    return Warehouse(spark, root).dim_collection_service
+    return Warehouse.of(spark, root).dim_collection_service
 
 
 def dim_interview_status(spark: SparkSession, root: str) -> DataFrame:
     """Interview statuses with their analytic group."""
-    return Warehouse(spark, root).dim_interview_status
+    return Warehouse.of(spark, root).dim_interview_status
 
 
 def fact_interview(spark: SparkSession, root: str) -> DataFrame:
     """One fact row per interview."""
-    return Warehouse(spark, root).fact_interview
+    return Warehouse.of(spark, root).fact_interview
 
 
 def fact_answer(spark: SparkSession, root: str) -> DataFrame:
     """One fact row per answer."""
-    return Warehouse(spark, root).fact_answer
+    return Warehouse.of(spark, root).fact_answer
 
 
 def fact_fieldwork_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily interviewer production per service."""
-    return Warehouse(spark, root).fact_fieldwork_daily
+    return Warehouse.of(spark, root).fact_fieldwork_daily
 
 
 def fact_sample_coverage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Sample coverage by survey, service, interviewer, geography and stratum."""
-    return Warehouse(spark, root, as_of).fact_sample_coverage
+    return Warehouse.of(spark, root, as_of).fact_sample_coverage
 
 
 def fact_quota(spark: SparkSession, root: str) -> DataFrame:
     """Current quotas with remaining count and completion."""
-    return Warehouse(spark, root).fact_quota
+    return Warehouse.of(spark, root).fact_quota
 
 
 # -- marts --------------------------------------------------------------------
@@ -128,50 +128,50 @@ def fact_quota(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_frequency_table(spark: SparkSession, root: str) -> DataFrame:
     """Weighted frequency table of categorical questions."""
-    return Warehouse(spark, root).mart_frequency_table
+    return Warehouse.of(spark, root).mart_frequency_table
 
 
 def mart_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive statistics of numeric questions per service."""
-    return Warehouse(spark, root).mart_numeric_summary
+    return Warehouse.of(spark, root).mart_numeric_summary
 
 
 def mart_collection_progress(spark: SparkSession, root: str) -> DataFrame:
     """Collection progress per survey and service."""
-    return Warehouse(spark, root).mart_collection_progress
+    return Warehouse.of(spark, root).mart_collection_progress
 
 
 def mart_enumerator_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Interviewer scorecard per service."""
-    return Warehouse(spark, root).mart_enumerator_scorecard
+    return Warehouse.of(spark, root).mart_enumerator_scorecard
 
 
 def mart_mode_effect(spark: SparkSession, root: str) -> DataFrame:
     """Mode effect between collection services."""
-    return Warehouse(spark, root).mart_mode_effect
+    return Warehouse.of(spark, root).mart_mode_effect
 
 
 def mart_quality_overview(spark: SparkSession, root: str) -> DataFrame:
     """Per-interviewer quality overview."""
-    return Warehouse(spark, root).mart_quality_overview
+    return Warehouse.of(spark, root).mart_quality_overview
 
 
 def frequency_multichoice_exploded(spark: SparkSession, root: str) -> DataFrame:
     """Frequency of each selected multi-choice code."""
     from fieldstat.plans.marts import frequency_multichoice_exploded as build
-    return build(Warehouse(spark, root).answer_facts)
+    return build(Warehouse.of(spark, root).answer_facts)
 
 
 def pooled_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Numeric statistics pooled over services."""
     from fieldstat.plans.marts import pooled_numeric_summary as build
-    return build(Warehouse(spark, root).answer_facts)
+    return build(Warehouse.of(spark, root).answer_facts)
 
 
 def approx_numeric_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles for very large groups."""
     from fieldstat.plans.marts import approx_numeric_quantiles as build
-    return build(Warehouse(spark, root).answer_facts)
+    return build(Warehouse.of(spark, root).answer_facts)
 
 
 def mart_read(spark: SparkSession, root: str, name: str = "mart_frequency_table",
@@ -179,7 +179,7 @@ def mart_read(spark: SparkSession, root: str, name: str = "mart_frequency_table"
               limit: int = 1000) -> DataFrame:
     """One allow-listed mart with optional survey/question filters and a row limit."""
     from fieldstat.plans.marts import mart_read as read
-    return read(Warehouse(spark, root).marts(), name, survey_id, question_code, limit)
+    return read(Warehouse.of(spark, root).marts(), name, survey_id, question_code, limit)
 
 
 # -- quality checks -------------------------------------------------------------
@@ -188,7 +188,7 @@ def mart_read(spark: SparkSession, root: str, name: str = "mart_frequency_table"
 def quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The 19 data-quality checks on the gold tables, failing rows and pass flag each."""
     from fieldstat.plans import quality
-    wh = Warehouse(spark, root, as_of)
+    wh = Warehouse.of(spark, root, as_of)
     return quality.quality_checks(spark, wh.checkpointed_gold(), wh.as_of)
 
 
@@ -201,7 +201,7 @@ def quality_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def bronze_orphan_check(spark: SparkSession, root: str) -> DataFrame:
     """Answers and paradata in bronze whose interview never appears in bronze."""
     from fieldstat.plans import quality
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return quality.bronze_orphan_check(wh.bronze("answers"), wh.bronze("paradata"),
                                        wh.bronze("interviews"))
 
@@ -212,52 +212,52 @@ def bronze_orphan_check(spark: SparkSession, root: str) -> DataFrame:
 def survey_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline collection indicators per survey."""
     from fieldstat.plans import measures
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return measures.survey_kpis(wh.fact_interview, wh.dim_survey)
 
 
 def daily_progress_curve(spark: SparkSession, root: str) -> DataFrame:
     """Daily usable interviews, running total, 7-day rate and projected end per survey."""
     from fieldstat.plans import measures
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return measures.daily_progress_curve(wh.fact_interview, wh.dim_survey)
 
 
 def quality_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Quality indicators per survey and service."""
     from fieldstat.plans import measures
-    return measures.quality_kpis(Warehouse(spark, root).fact_interview)
+    return measures.quality_kpis(Warehouse.of(spark, root).fact_interview)
 
 
 def enumerator_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Interviewer league table."""
     from fieldstat.plans import measures
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return measures.enumerator_ranking(wh.fact_fieldwork_daily, wh.fact_interview, wh.dim_enumerator)
 
 
 def answer_measures(spark: SparkSession, root: str) -> DataFrame:
     """Answer-level indicators per survey and question."""
     from fieldstat.plans import measures
-    return measures.answer_measures(Warehouse(spark, root).fact_answer)
+    return measures.answer_measures(Warehouse.of(spark, root).fact_answer)
 
 
 def modality_shares(spark: SparkSession, root: str) -> DataFrame:
     """Share of each answer label within its question, weighted and raw."""
     from fieldstat.plans import measures
-    return measures.modality_shares(Warehouse(spark, root).fact_answer)
+    return measures.modality_shares(Warehouse.of(spark, root).fact_answer)
 
 
 def quota_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Quota indicators per survey."""
     from fieldstat.plans import measures
-    return measures.quota_kpis(Warehouse(spark, root).fact_quota)
+    return measures.quota_kpis(Warehouse.of(spark, root).fact_quota)
 
 
 def survey_schedule_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Traffic-light schedule status per survey."""
     from fieldstat.plans import measures
-    wh = Warehouse(spark, root, as_of)
+    wh = Warehouse.of(spark, root, as_of)
     kpis = measures.survey_kpis(wh.fact_interview, wh.dim_survey)
     return measures.survey_schedule_status(wh.dim_survey, kpis, wh.as_of)
 
@@ -270,28 +270,28 @@ DEFAULT_SURVEY = "MEN26"
 def report_progress(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Collection progress of one survey by service, largest first."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_progress(wh.mart_collection_progress, wh.survey_id(survey_code))
 
 
 def report_numeric(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Numeric statistics of one survey averaged over services."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_numeric(wh.mart_numeric_summary, wh.survey_id(survey_code))
 
 
 def report_frequency(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """One-way tables of the first twelve categorical questions of one survey."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_frequency(wh.mart_frequency_table, wh.survey_id(survey_code))
 
 
 def report_scorecard(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Sixty best-producing interviewer-service rows among the survey's interviewers."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_scorecard(wh.mart_enumerator_scorecard, wh.fact_interview,
                                     wh.survey_id(survey_code))
 
@@ -299,49 +299,49 @@ def report_scorecard(spark: SparkSession, root: str, survey_code: str = DEFAULT_
 def report_quality(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Ten lowest mean-score interviewer rows of one survey."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_quality(wh.mart_quality_overview, wh.survey_id(survey_code))
 
 
 def report_mode_effect(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Twelve largest mode effects of one survey with a warning flag."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_mode_effect(wh.mart_mode_effect, wh.survey_id(survey_code))
 
 
 def report_dictionary(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Variable dictionary of one survey in questionnaire order."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_dictionary(wh.dim_question, wh.survey_id(survey_code))
 
 
 def report_instrument(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Latest questionnaire version, its hash and distinct interviewers of one survey."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_instrument(wh.dim_question, wh.fact_interview, wh.survey_id(survey_code))
 
 
 def report_curve(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Usable interviews per collection day of one survey and their running total."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_curve(wh.fact_interview, wh.survey_id(survey_code))
 
 
 def report_summary(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
     """Headline totals of one survey."""
     from fieldstat.plans import reports
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return reports.report_summary(wh.mart_collection_progress, wh.survey_id(survey_code))
 
 
 def alert_quality(spark: SparkSession, root: str) -> DataFrame:
     """Survey days with too many low-score interviews, with the five lowest."""
     from fieldstat.plans import reports
-    return reports.alert_quality(Warehouse(spark, root).fact_interview)
+    return reports.alert_quality(Warehouse.of(spark, root).fact_interview)
 
 
 def alert_delay(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -353,7 +353,7 @@ def alert_delay(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def alert_quota(spark: SparkSession, root: str) -> DataFrame:
     """Full quotas that block further interviews."""
     from fieldstat.plans import reports
-    return reports.alert_quota(Warehouse(spark, root).fact_quota)
+    return reports.alert_quota(Warehouse.of(spark, root).fact_quota)
 
 
 # -- fieldwork ------------------------------------------------------------------
@@ -364,13 +364,13 @@ DEFAULT_SERVICE = "CAPI"
 def enumerator_open_load(spark: SparkSession, root: str) -> DataFrame:
     """Open assignments per survey and interviewer."""
     from fieldstat.plans import fieldwork
-    return fieldwork.enumerator_open_load(Warehouse(spark, root).current("assignments"))
+    return fieldwork.enumerator_open_load(Warehouse.of(spark, root).current("assignments"))
 
 
 def eligible_enumerators(spark: SparkSession, root: str) -> DataFrame:
     """Interviewers eligible for each service of each survey."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return fieldwork.eligible_enumerators(wh.current("surveys"), wh.current("enumerators"))
 
 
@@ -381,7 +381,7 @@ def auto_assignment(spark: SparkSession, root: str, survey_code: str = DEFAULT_S
     from pyspark.sql import functions as F
 
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root, as_of)
+    wh = Warehouse.of(spark, root, as_of)
     survey_id = wh.survey_id(survey_code)
     assignments = wh.current("assignments")
     pending = assignments.where((F.col("survey_id") == survey_id)
@@ -397,14 +397,14 @@ def auto_assignment(spark: SparkSession, root: str, survey_code: str = DEFAULT_S
 def assignment_status_update(spark: SparkSession, root: str) -> DataFrame:
     """Assignment statuses derived from their latest interview."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return fieldwork.assignment_status_update(wh.current("assignments"), wh.current("interviews"))
 
 
 def transfer_assignments(spark: SparkSession, root: str, requests: DataFrame, on=None) -> DataFrame:
     """Apply transfer requests (assignment_id, to_enumerator_id, reason) to current assignments."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root, on)
+    wh = Warehouse.of(spark, root, on)
     return fieldwork.transfer_assignments(wh.current("assignments"), requests, wh.as_of)
 
 
@@ -412,7 +412,7 @@ def enumerator_performance(spark: SparkSession, root: str, survey_code: str = DE
                            since=None) -> DataFrame:
     """Interviewer performance within a survey."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     assignments = wh.current("assignments")
     return fieldwork.enumerator_performance(wh.current("interviews"),
                                             fieldwork.enumerator_open_load(assignments),
@@ -422,7 +422,7 @@ def enumerator_performance(spark: SparkSession, root: str, survey_code: str = DE
 def survey_fieldwork_progress(spark: SparkSession, root: str) -> DataFrame:
     """Fieldwork progress per survey by interview status, service and assignment status."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return fieldwork.survey_fieldwork_progress(wh.current("surveys"), wh.current("interviews"),
                                                wh.current("assignments"))
 
@@ -431,7 +431,7 @@ def flagged_interviews(spark: SparkSession, root: str, survey_code: str = DEFAUL
                        threshold: float = 0.6, limit: int = 200) -> DataFrame:
     """Low-score completed or submitted interviews of a survey, worst first."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     return fieldwork.flagged_interviews(wh.current("interviews"), wh.survey_id(survey_code),
                                         threshold, limit)
 
@@ -439,7 +439,7 @@ def flagged_interviews(spark: SparkSession, root: str, survey_code: str = DEFAUL
 def enumerator_workload(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Daily workload per interviewer."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root, as_of)
+    wh = Warehouse.of(spark, root, as_of)
     return fieldwork.enumerator_workload(wh.current("enumerators"), wh.current("assignments"),
                                          wh.current("interviews"), wh.current("answers"), wh.as_of)
 
@@ -454,7 +454,7 @@ def scoped_interviews(spark: SparkSession, root: str, user_id: str | None = None
     from pyspark.sql import functions as F
 
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     if org_id is None:
         org_id = wh.current("surveys").where(F.col("code") == DEFAULT_SURVEY).first()["org_id"]
     if user_id is None:
@@ -467,13 +467,13 @@ def scoped_interviews(spark: SparkSession, root: str, user_id: str | None = None
 def current_questionnaire_versions(spark: SparkSession, root: str) -> DataFrame:
     """Current published version, versions to archive and next version number per survey."""
     from fieldstat.plans import fieldwork
-    return fieldwork.current_questionnaire_versions(Warehouse(spark, root).current("questionnaires"))
+    return fieldwork.current_questionnaire_versions(Warehouse.of(spark, root).current("questionnaires"))
 
 
 def survey_overview(spark: SparkSession, root: str) -> DataFrame:
     """One overview line per survey."""
     from fieldstat.plans import fieldwork
-    wh = Warehouse(spark, root)
+    wh = Warehouse.of(spark, root)
     versions = fieldwork.current_questionnaire_versions(wh.current("questionnaires"))
     return fieldwork.survey_overview(wh.current("surveys"), versions, wh.current("interviews"))
 
@@ -481,7 +481,75 @@ def survey_overview(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_interviewers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active interviewers per survey and day (HyperLogLog++)."""
     from pyspark.sql import functions as F
-    i = Warehouse(spark, root).current("interviews")
+    i = Warehouse.of(spark, root).current("interviews")
     return (i.where(F.col("enumerator_id").isNotNull() & F.col("started_at").isNotNull())
             .groupBy("survey_id", F.to_date("started_at").alias("day"))
             .agg(F.approx_count_distinct("enumerator_id", 0.01).alias("interviewers")))
+
+
+# -- questionnaire rules ----------------------------------------------------------
+
+
+def _evaluated(wh: Warehouse) -> DataFrame:
+    from fieldstat.plans import rules
+    values = rules.answer_values(wh.current("answers"))
+    return rules.evaluated_questions(wh.current("interviews"), values, wh.ordered_design)
+
+
+def rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Relevance rule of every question evaluated for every interview of its questionnaire."""
+    from fieldstat.plans import rules
+    return rules.rule_evaluation(_evaluated(Warehouse.of(spark, root)))
+
+
+def missing_required_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Required relevant questions without an answer, per interview."""
+    from fieldstat.plans import rules
+    wh = Warehouse.of(spark, root)
+    return rules.missing_required_answers(wh.current("interviews"), _evaluated(wh), wh.current("answers"))
+
+
+def interview_close_status(spark: SparkSession, root: str) -> DataFrame:
+    """Closing status of the interviews still in progress."""
+    from fieldstat.plans import rules
+    wh = Warehouse.of(spark, root)
+    missing = rules.missing_required_answers(wh.current("interviews"), _evaluated(wh),
+                                             wh.current("answers"))
+    return rules.interview_close_status(wh.current("interviews"), missing)
+
+
+def next_questions(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """The next k relevant unanswered questions of each open interview."""
+    from fieldstat.plans import rules
+    wh = Warehouse.of(spark, root)
+    return rules.next_questions(_evaluated(wh), wh.current("answers"), k)
+
+
+def calculated_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Results of the calculate questions of every interview."""
+    from fieldstat.plans import rules
+    wh = Warehouse.of(spark, root)
+    values = rules.answer_values(wh.current("answers"))
+    return rules.calculated_answers(wh.current("interviews"), values, wh.ordered_design)
+
+
+def answer_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored answer validated against its question's definition."""
+    from fieldstat.plans import rules
+    wh = Warehouse.of(spark, root)
+    values = rules.answer_values(wh.current("answers"))
+    return rules.answer_validation(wh.current("answers"), wh.current("interviews"), wh.question_design,
+                                   wh.current("choices"), values)
+
+
+def rule_syntax_check(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and referenced, unknown and forward variables of every rule text."""
+    from fieldstat.plans import rules
+    wh = Warehouse.of(spark, root)
+    return rules.rule_syntax_check(wh.current("questions"), wh.ordered_design)
+
+
+def answer_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated submissions of each answer slot resolved, last one wins."""
+    from fieldstat.plans import rules
+    return rules.answer_upsert(Warehouse.of(spark, root).bronze("answers"))

@@ -29,6 +29,26 @@ class Warehouse:
     the day of the latest interview load found in bronze.
     """
 
+    _shared: dict[tuple, Warehouse] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> Warehouse:
+        """The warehouse of this session and root, built once per process and shared.
+
+        Jobs of one process then reuse the same lazily built silver and gold plans
+        instead of rebuilding them. A process that lands new files below ``root``
+        calls ``forget(root)`` so that later jobs list the files again.
+        """
+        key = (id(spark), root, str(as_of) if as_of is not None else None)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, root, as_of)
+        return cls._shared[key]
+
+    @classmethod
+    def forget(cls, root: str | None = None) -> None:
+        for key in [k for k in cls._shared if root is None or k[1] == root]:
+            del cls._shared[key]
+
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str | None = None):
         self.spark = spark
         self.root = root

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldstat.sources.contracts import CONTRACTS
 
@@ -35,12 +34,6 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], contract.schema)
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    present = set(df.columns)
-    cols = []
-    for field in contract.schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    # The contract schema is given to the reader: no inference job, columns are
+    # matched by name and a column missing from older files reads as null.
+    return spark.read.schema(contract.schema).parquet(path)

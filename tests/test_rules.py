@@ -19,11 +19,11 @@ def evaluate(spark, rule, **ctx):
     def lookup(name):
         if name not in kinds:
             return None
-        return Value(**{kinds[name]: F.col(name)})
+        return Value(**{kinds[name]: f"`{name}`"})
 
     v = compile_rule(rule, lookup)
-    out = df.select(v.get("num").alias("num"), v.get("txt").alias("txt"), v.get("boo").alias("boo"),
-                    v.truthy().alias("truthy")).first()
+    out = df.select(F.expr(v.get("num")).alias("num"), F.expr(v.get("txt")).alias("txt"),
+                    F.expr(v.get("boo")).alias("boo"), F.expr(v.truthy()).alias("truthy")).first()
     for k in ("boo", "txt", "num"):
         if out[k] is not None:
             return out[k]
