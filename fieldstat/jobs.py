@@ -553,3 +553,71 @@ def answer_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Repeated submissions of each answer slot resolved, last one wins."""
     from fieldstat.plans import rules
     return rules.answer_upsert(Warehouse.of(spark, root).bronze("answers"))
+
+
+# -- questionnaire design and planning ------------------------------------------------
+
+
+def allowed_question_types(spark: SparkSession, root: str) -> DataFrame:
+    """Question types usable in every service of each survey."""
+    from fieldstat.plans import questionnaire
+    return questionnaire.allowed_question_types(spark, Warehouse.of(spark, root).current("surveys"))
+
+
+def collection_plan_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Field-effort estimate per survey from its services and target."""
+    from fieldstat.plans import questionnaire
+    return questionnaire.collection_plan_estimate(spark, Warehouse.of(spark, root).current("surveys"))
+
+
+def service_compatibility_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per questionnaire version and service: question counts and unsupported questions."""
+    from fieldstat.plans import questionnaire
+    wh = Warehouse.of(spark, root)
+    return questionnaire.service_compatibility_report(
+        spark, wh.current("questionnaires"), wh.current("surveys"), wh.question_design)
+
+
+def questionnaire_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Design errors and warnings of every questionnaire version."""
+    from fieldstat.plans import questionnaire, rules
+    wh = Warehouse.of(spark, root)
+    syntax = rules.rule_syntax_check(wh.current("questions"), wh.ordered_design)
+    return questionnaire.questionnaire_issues(
+        spark, wh.current("questionnaires"), wh.current("surveys"), wh.current("sections"),
+        wh.question_design, wh.current("choices"), syntax)
+
+
+def questionnaire_schema_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every questionnaire version next to its stored hash."""
+    from fieldstat.plans import questionnaire
+    wh = Warehouse.of(spark, root)
+    return questionnaire.questionnaire_schema_hash(wh.question_design, wh.current("choices"),
+                                                   wh.current("questionnaires"))
+
+
+# -- scoring and quotas ------------------------------------------------------------------
+
+
+def interview_quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed quality score and anomaly flags of every interview."""
+    from fieldstat.plans import scoring
+    wh = Warehouse.of(spark, root)
+    return scoring.interview_quality_score(spark, wh.current("interviews"), wh.current("answers"),
+                                           wh.current("paradata"), wh.current("questions"),
+                                           wh.current("sections"))
+
+
+def quota_achievement(spark: SparkSession, root: str) -> DataFrame:
+    """Complete interviews matching every dimension of each quota."""
+    from fieldstat.plans import scoring
+    wh = Warehouse.of(spark, root)
+    return scoring.quota_achievement(wh.current("quotas"), wh.current("interviews"), wh.current("answers"))
+
+
+def quota_profile_state(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each in-progress interview is blocked by a full blocking quota."""
+    from fieldstat.plans import scoring
+    wh = Warehouse.of(spark, root)
+    return scoring.quota_profile_state(wh.current("quotas"), wh.current("interviews"),
+                                       wh.current("answers"))
