@@ -621,3 +621,85 @@ def quota_profile_state(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.of(spark, root)
     return scoring.quota_profile_state(wh.current("quotas"), wh.current("interviews"),
                                        wh.current("answers"))
+
+
+# -- landing, import and publication -------------------------------------------------------
+
+
+def bronze_ingest(spark: SparkSession, root: str, bronze_root: str | None = None,
+                  load_time=None, watermarks=None) -> DataFrame:
+    """Land every table of ``root`` in bronze (full or above the stored watermark).
+
+    Without ``bronze_root`` the load goes to a new folder below the session's
+    checkpoint folder.
+    """
+    from fieldstat.session import scratch_dir
+    from fieldstat.sources import ingest
+    target = bronze_root or scratch_dir(spark, "bronze")
+    return ingest.bronze_ingest(spark, root, target, load_time, watermarks)
+
+
+def sample_import(spark: SparkSession, root: str, batch_id: str | None = None,
+                  service: str = DEFAULT_SERVICE) -> DataFrame:
+    """Outcome of each unit of one sample import batch (the latest batch by default)."""
+    from pyspark.sql import functions as F
+
+    from fieldstat.sources import ingest
+    wh = Warehouse.of(spark, root)
+    units = wh.bronze("sample_units")
+    if batch_id is None:
+        batch_id = units.agg(F.max("_batch_id").alias("b")).first()["b"]
+    return ingest.sample_import(units, wh.current("surveys"), batch_id, service)
+
+
+def warehouse_refresh(spark: SparkSession, root: str, publish_dir: str | None = None,
+                      as_of=None) -> DataFrame:
+    """Build silver and gold, run the checks and publish gold behind the gate."""
+    from fieldstat.plans import publish
+    from fieldstat.session import scratch_dir
+    target = publish_dir or scratch_dir(spark, "publish")
+    return publish.warehouse_refresh(spark, root, target, as_of)
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+
+def _work(spark: SparkSession, work: str | None, name: str) -> str:
+    from fieldstat.session import scratch_dir
+    return work or scratch_dir(spark, name)
+
+
+def bronze_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Append answers, interviews and paradata to bronze as restartable streams."""
+    from fieldstat.streaming import streams
+    return streams.bronze_stream_ingest(spark, root, _work(spark, work, "stream-ingest"))
+
+
+def idempotent_interview_start(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """One interview per device-side id from the interview stream."""
+    from fieldstat.streaming import streams
+    return streams.idempotent_interview_start(spark, root, _work(spark, work, "interview-start"))
+
+
+def paradata_session_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per-interview paradata statistics maintained from the event stream."""
+    from fieldstat.streaming import streams
+    return streams.paradata_session_stream(spark, root, _work(spark, work, "paradata-sessions"))
+
+
+def late_paradata_events(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every device event once, with the late ones marked."""
+    from fieldstat.streaming import streams
+    return streams.late_paradata_events(spark, root, _work(spark, work, "late-events"))
+
+
+def interview_current_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Current state of every interview merged from the change stream."""
+    from fieldstat.streaming import streams
+    return streams.interview_current_merge(spark, root, _work(spark, work, "interview-merge"))
+
+
+def rolling_usable_rate(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Seven-day rolling usable interviews per survey from the interview stream."""
+    from fieldstat.streaming import streams
+    return streams.rolling_usable_rate(spark, root, _work(spark, work, "usable-rate"))
