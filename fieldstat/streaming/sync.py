@@ -22,12 +22,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fieldstat.plans.gold import COLLECTION_SERVICES
 from fieldstat.session import checkpoint_dir
 
-SYNC_SCHEMA = StructType.fromDDL(
+SYNC_SCHEMA = (
     "device_id string, app_version string, sync_batch_id string, interviews array<struct<"
     "client_uuid: string, survey_id: string, questionnaire_id: string, collection_service: string, "
     "assignment_id: string, language: string, latitude: double, longitude: double, "
