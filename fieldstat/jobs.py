@@ -665,7 +665,8 @@ def warehouse_refresh(spark: SparkSession, root: str, publish_dir: str | None =
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
-    from fieldstat.session import scratch_dir
+    from fieldstat.session import apply_conf, scratch_dir
+    apply_conf(spark)
     return work or scratch_dir(spark, name)
 
 

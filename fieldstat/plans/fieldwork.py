@@ -99,24 +99,24 @@ def auto_assignment(pending: DataFrame, units: DataFrame, eligible: DataFrame, e
                 .select("user_id", "pool_key",
                         F.explode(F.sequence(F.col(start), F.col("cap") - 1)).alias("level")))
 
-    def match(unit_rows: DataFrame, slot_rows: DataFrame) -> DataFrame:
-        w_units = Window.partitionBy("pool_key").orderBy("unit_rank")
-        w_slots = Window.partitionBy("pool_key").orderBy("level", "user_id")
+    def match(unit_rows: DataFrame, slot_rows: DataFrame, by_pool: bool) -> DataFrame:
+        part = ["pool_key"] if by_pool else []
+        w_units = Window.partitionBy(*part).orderBy("unit_rank")
+        w_slots = Window.partitionBy(*part).orderBy("level", "user_id")
         numbered_units = unit_rows.withColumn("k", F.row_number().over(w_units))
         numbered_slots = slot_rows.withColumn("k", F.row_number().over(w_slots))
-        return numbered_units.join(numbered_slots.select("pool_key", "k", "user_id"),
-                                   ["pool_key", "k"], "left")
+        return numbered_units.join(numbered_slots.select(*part, "k", "user_id"), part + ["k"], "left")
 
     # pass 1: zone pools and the pool of interviewers without zone (disjoint)
     members = pool.withColumn("pool_key", F.coalesce(F.col("base_zone"), F.lit(NO_ZONE)))
-    pass1 = match(units_pool.where(F.col("pool_kind") != "all"), slots(members, "load"))
-    # pass 2: fallback units on the capacity left after pass 1
+    pass1 = match(units_pool.where(F.col("pool_kind") != "all"), slots(members, "load"), True)
+    # pass 2: fallback units on the capacity left after pass 1 (at most `limit` units)
     used = pass1.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("used"))
     left_over = (pool.join(used, "user_id", "left")
-                 .withColumn("start", F.col("load") + F.coalesce("used", F.lit(0)))
-                 .withColumn("pool_key", F.lit("*")))
-    fallback_units = units_pool.where(F.col("pool_kind") == "all").withColumn("pool_key", F.lit("*"))
-    pass2 = match(fallback_units, slots(left_over, "start"))
+                 .withColumn("start", F.col("load") + F.coalesce("used", F.lit(0))))
+    fallback_units = units_pool.where(F.col("pool_kind") == "all")
+    pass2 = match(fallback_units, slots(left_over.withColumn("pool_key", F.lit(None).cast("string")),
+                                        "start"), False)
 
     chosen = pass1.unionByName(pass2, allowMissingColumns=True)
     due = F.when(F.col("user_id").isNotNull(),

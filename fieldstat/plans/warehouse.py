@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldstat.operators.dedup import latest
 from fieldstat.plans import gold, marts, silver
-from fieldstat.session import checkpoint_dir
+from fieldstat.session import apply_conf, checkpoint_dir
 from fieldstat.sources.bronze import read_bronze
 from fieldstat.sources.contracts import CONTRACTS
 
@@ -50,6 +50,7 @@ class Warehouse:
             del cls._shared[key]
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str | None = None):
+        apply_conf(spark)
         self.spark = spark
         self.root = root
         self._as_of = as_of

@@ -20,8 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A union of children hash-partitioned alike may otherwise report their
+    # partitioning while its partition counts differ at run time.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
+STATIC_KEYS = ("spark.ui.enabled",)
 
 
 def build_session(master: str | None = None, app_name: str = "fieldstat",
@@ -36,11 +40,10 @@ def build_session(master: str | None = None, app_name: str = "fieldstat",
 
 
 def apply_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable defaults to an existing session."""
+    """Apply the runtime-settable settings the jobs rely on to an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
-        spark.conf.set(key, value)
+        if key not in STATIC_KEYS and spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
