@@ -350,6 +350,190 @@ SELECT *, avg_duration_minutes
 FROM g"""),
 ]
 
+
+MEN = "(SELECT id FROM dim_survey WHERE code = 'MEN26')"
+
+LAYERS += [
+    ("survey_kpis", """
+SELECT s.id AS survey_id, coalesce(f.interviews, 0) AS interviews, coalesce(f.usable, 0) AS usable,
+       coalesce(f.validated, 0) AS validated, coalesce(f.rejected, 0) AS rejected,
+       coalesce(f.partial, 0) AS partial, coalesce(f.weighted_usable, 0.0) AS weighted_usable,
+       s.target_sample AS target,
+       CASE WHEN s.target_sample <> 0 THEN coalesce(f.usable, 0) * 1.0 / s.target_sample END
+           AS realisation_rate,
+       CASE WHEN s.target_sample IS NOT NULL THEN greatest(0, s.target_sample - coalesce(f.usable, 0)) END
+           AS remaining
+FROM dim_survey s LEFT JOIN (
+  SELECT survey_id, count(*) AS interviews, CAST(sum(usable_count) AS BIGINT) AS usable,
+         CAST(sum(validated_count) AS BIGINT) AS validated, CAST(sum(rejected_count) AS BIGINT) AS rejected,
+         CAST(sum(partial_count) AS BIGINT) AS partial, sum(weighted_usable) AS weighted_usable
+  FROM fact_interview GROUP BY survey_id) f ON f.survey_id = s.id"""),
+    ("daily_progress_curve", """
+WITH d AS (SELECT survey_id, interview_date, count(*) AS usable FROM fact_interview
+           WHERE usable_count = 1 AND interview_date IS NOT NULL GROUP BY ALL),
+     b AS (SELECT survey_id, min(interview_date) AS lo, max(interview_date) AS hi, sum(usable) AS total
+           FROM d GROUP BY survey_id),
+     days AS (SELECT b.survey_id, b.hi, b.total,
+                     CAST(unnest(generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY))
+                          AS DATE) AS interview_date FROM b),
+     c AS (
+  SELECT days.survey_id, days.interview_date, days.hi, days.total, coalesce(d.usable, 0) AS usable,
+         sum(coalesce(d.usable, 0)) OVER (PARTITION BY days.survey_id ORDER BY days.interview_date) AS cumulative,
+         sum(coalesce(d.usable, 0)) OVER (PARTITION BY days.survey_id ORDER BY days.interview_date
+                                          RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS rate7
+  FROM days LEFT JOIN d ON d.survey_id = days.survey_id AND d.interview_date = days.interview_date),
+     last AS (SELECT survey_id, rate7 AS last_rate FROM c WHERE interview_date = hi)
+SELECT c.survey_id, c.interview_date, CAST(c.usable AS BIGINT) AS usable, CAST(c.cumulative AS BIGINT) AS cumulative,
+       c.rate7,
+       CASE WHEN last.last_rate > 0 AND s.target_sample IS NOT NULL
+            THEN CAST(c.hi + CAST(ceil(greatest(0, s.target_sample - c.total) / last.last_rate) AS INTEGER) AS DATE)
+       END AS projected_end
+FROM c JOIN last ON last.survey_id = c.survey_id LEFT JOIN dim_survey s ON s.id = c.survey_id"""),
+    ("quality_kpis", """
+SELECT survey_id, collection_service, count(*) AS interviews, avg(quality_score) AS avg_quality_score,
+       sum(rejected_count) * 1.0 / count(*) AS reject_rate,
+       count(*) FILTER (WHERE quality_score < 0.6) AS low_quality,
+       count(*) FILTER (WHERE quality_score < 0.6) * 1.0 / count(*) AS low_quality_rate,
+       avg(duration_minutes) AS avg_minutes, avg(correction_ratio) AS avg_correction_ratio,
+       count(DISTINCT enumerator_id) AS active_enumerators
+FROM fact_interview GROUP BY ALL"""),
+    ("enumerator_ranking", """
+WITH p AS (SELECT enumerator_id, CAST(sum(interviews_usable) AS BIGINT) AS usable,
+                  count(DISTINCT interview_date) AS days_worked, avg(capacity_utilisation) AS avg_capacity_utilisation
+           FROM fact_fieldwork_daily GROUP BY enumerator_id),
+     m AS (SELECT enumerator_id, avg(duration_minutes) AS avg_minutes FROM fact_interview
+           WHERE enumerator_id IS NOT NULL GROUP BY enumerator_id),
+     r AS (SELECT p.*, e.matricule, m.avg_minutes FROM p LEFT JOIN m USING (enumerator_id)
+           LEFT JOIN dim_enumerator e ON e.user_id = p.enumerator_id)
+SELECT enumerator_id, matricule, usable, days_worked, usable * 1.0 / days_worked AS per_day,
+       avg_capacity_utilisation, CAST(dense_rank() OVER (ORDER BY usable DESC) AS INTEGER) AS rank,
+       avg_minutes, avg_minutes - (SELECT median(avg_minutes) FROM r) AS duration_gap
+FROM r"""),
+    ("answer_measures", """
+SELECT survey_id, question_code, count(*) AS answers, CAST(sum(answered_count) AS BIGINT) AS answered,
+       sum(missing_count) * 1.0 / count(*) AS item_nonresponse,
+       CASE WHEN sum(sampling_weight) <> 0 THEN sum(weighted_value) / sum(sampling_weight) END AS weighted_mean
+FROM fact_answer GROUP BY ALL"""),
+    ("modality_shares", """
+WITH g AS (SELECT survey_id, question_code, value_label, count(*) AS answered, sum(sampling_weight) AS weight
+           FROM fact_answer WHERE answered_count = 1 GROUP BY ALL)
+SELECT survey_id, question_code, value_label, answered, weight,
+       CASE WHEN sum(weight) OVER w <> 0 THEN weight / sum(weight) OVER w END AS share_weighted,
+       CASE WHEN sum(answered) OVER w <> 0 THEN answered * 1.0 / sum(answered) OVER w END AS share_raw
+FROM g WINDOW w AS (PARTITION BY survey_id, question_code)"""),
+    ("quota_kpis", """
+SELECT survey_id, CAST(sum(target) AS BIGINT) AS target, CAST(sum(achieved) AS BIGINT) AS achieved,
+       CAST(sum(remaining) AS BIGINT) AS remaining,
+       CASE WHEN sum(target) <> 0 THEN sum(achieved) * 1.0 / sum(target) END AS fill_rate,
+       count(*) FILTER (WHERE is_full) AS full_quotas
+FROM fact_quota GROUP BY survey_id"""),
+    ("survey_schedule_status", f"""
+WITH b AS (
+  SELECT s.id AS survey_id, k.realisation_rate AS realised,
+         CASE WHEN date_diff('day', s.start_date, s.end_date) <> 0
+              THEN date_diff('day', s.start_date, CAST({AS_OF} AS DATE)) * 1.0
+                   / date_diff('day', s.start_date, s.end_date) END AS theoretical
+  FROM dim_survey s LEFT JOIN survey_kpis k ON k.survey_id = s.id),
+     t AS (SELECT *, CASE WHEN realised IS NULL OR theoretical IS NULL THEN NULL
+                          WHEN realised >= theoretical THEN 'Conforme'
+                          WHEN realised >= 0.85 * theoretical THEN 'A surveiller'
+                          ELSE 'En retard' END AS status FROM b)
+SELECT survey_id, realised, theoretical, status,
+       CASE status WHEN 'Conforme' THEN '#2E7D32' WHEN 'A surveiller' THEN '#B5501F'
+                   WHEN 'En retard' THEN '#C0392B' END AS color
+FROM t"""),
+    ("alert_quality", """
+WITH dated AS (SELECT * FROM fact_interview WHERE interview_date IS NOT NULL),
+     days AS (SELECT survey_id, interview_date, count(*) AS interviews,
+                     count(*) FILTER (WHERE quality_score < 0.6) AS flagged
+              FROM dated GROUP BY ALL),
+     low AS (SELECT survey_id, interview_date,
+                    list(id ORDER BY quality_score, id) AS ids
+             FROM dated WHERE quality_score < 0.6 GROUP BY ALL)
+SELECT d.survey_id, d.interview_date, d.interviews, d.flagged,
+       coalesce(low.ids[1:5], CAST([] AS VARCHAR[])) AS lowest
+FROM days d LEFT JOIN low USING (survey_id, interview_date)
+WHERE d.flagged > 0.1 * d.interviews"""),
+    ("alert_delay", """
+SELECT survey_id, realised, theoretical, 100.0 * (realised - theoretical) AS gap_points
+FROM survey_schedule_status
+WHERE realised IS NOT NULL AND theoretical IS NOT NULL AND 100.0 * (realised - theoretical) < -15"""),
+    ("alert_quota", "SELECT id, survey_id, label, target, achieved FROM fact_quota WHERE is_full AND is_blocking"),
+    ("report_progress", f"""
+SELECT collection_service, service_name, interviews_total, interviews_usable, interviews_validated,
+       interviews_rejected, weighted_usable, avg_duration_minutes, avg_quality_score, completion_rate,
+       CAST(row_number() OVER (ORDER BY interviews_total DESC, collection_service ASC NULLS LAST) AS INTEGER)
+           AS position
+FROM mart_collection_progress WHERE survey_id = {MEN}"""),
+    ("report_numeric", f"""
+SELECT question_code, question_label, CAST(sum(n) AS BIGINT) AS n, avg(mean) AS mean,
+       avg(weighted_mean) AS weighted_mean, avg(median) AS median, avg(ci95_half_width) AS ci95
+FROM mart_numeric_summary WHERE survey_id = {MEN} GROUP BY ALL"""),
+    ("report_frequency", f"""
+WITH r AS (SELECT * FROM mart_frequency_table WHERE survey_id = {MEN}),
+     q AS (SELECT DISTINCT question_code FROM r ORDER BY question_code LIMIT 12),
+     g AS (SELECT r.question_code, modality, CAST(sum(n_raw) AS BIGINT) AS n_raw, sum(n_weighted) AS n_weighted
+           FROM r JOIN q USING (question_code) GROUP BY ALL),
+     l AS (SELECT question_code, min(question_label) AS label FROM r GROUP BY question_code)
+SELECT g.question_code, coalesce(l.label, g.question_code) AS question_label, g.modality, g.n_raw, g.n_weighted,
+       100.0 * g.n_raw / CASE WHEN sum(g.n_raw) OVER w = 0 THEN 1 ELSE sum(g.n_raw) OVER w END AS pct_raw,
+       100.0 * g.n_weighted / CASE WHEN sum(g.n_weighted) OVER w = 0 THEN 1 ELSE sum(g.n_weighted) OVER w END
+           AS pct_weighted
+FROM g JOIN l USING (question_code) WINDOW w AS (PARTITION BY g.question_code)"""),
+    ("report_scorecard", f"""
+SELECT enumerator_id, collection_service, matricule, interviews_started, interviews_usable, success_rate,
+       rejection_rate, interviews_per_day, avg_quality_score,
+       CAST(row_number() OVER (ORDER BY interviews_usable DESC, enumerator_id, collection_service NULLS LAST)
+            AS INTEGER) AS position
+FROM mart_enumerator_scorecard
+WHERE enumerator_id IN (SELECT enumerator_id FROM fact_interview WHERE survey_id = {MEN})
+ORDER BY position LIMIT 60"""),
+    ("report_quality", f"""
+SELECT collection_service, enumerator_id, matricule, interviews, avg_quality_score, interviews_flagged,
+       duration_gap_to_team,
+       CAST(row_number() OVER (ORDER BY avg_quality_score ASC NULLS LAST, collection_service ASC NULLS LAST,
+                               enumerator_id ASC NULLS LAST) AS INTEGER) AS position
+FROM mart_quality_overview WHERE survey_id = {MEN} ORDER BY position LIMIT 10"""),
+    ("report_mode_effect", f"""
+WITH r AS (SELECT * FROM mart_mode_effect WHERE survey_id = {MEN}),
+     t AS (SELECT question_code, question_label, modality, pct_cawi, pct_capi, pct_cati, pct_papi, spread_points,
+                  CAST(row_number() OVER (ORDER BY spread_points DESC NULLS LAST, question_code, question_label,
+                                          modality) AS INTEGER) AS position FROM r)
+SELECT t.*, (SELECT max(spread_points) FROM r) AS max_spread, (SELECT max(spread_points) FROM r) > 10 AS warning
+FROM t WHERE position <= 12"""),
+    ("report_dictionary", f"""
+SELECT id AS question_id, code, question_label, type, analysis_role, version, absolute_order
+FROM dim_question WHERE survey_id = {MEN}"""),
+    ("report_instrument", f"""
+WITH q AS (SELECT * FROM dim_question WHERE survey_id = {MEN}),
+     v AS (SELECT max(version) AS version FROM q)
+SELECT v.version, (SELECT min(schema_hash) FROM q WHERE q.version = v.version) AS schema_hash,
+       (SELECT count(DISTINCT enumerator_id) FROM fact_interview WHERE survey_id = {MEN}) AS interviewers
+FROM v"""),
+    ("report_curve", f"""
+WITH d AS (SELECT interview_date, CAST(sum(usable_count) AS BIGINT) AS usable FROM fact_interview
+           WHERE survey_id = {MEN} AND interview_date IS NOT NULL GROUP BY interview_date)
+SELECT interview_date, CAST(row_number() OVER (ORDER BY interview_date) AS INTEGER) AS day_number, usable,
+       CAST(sum(usable) OVER (ORDER BY interview_date) AS BIGINT) AS cumulative
+FROM d"""),
+    ("report_summary", f"""
+WITH r AS (SELECT * FROM mart_collection_progress WHERE survey_id = {MEN}),
+     a AS (SELECT CAST(sum(interviews_total) AS BIGINT) AS interviews,
+                  CAST(sum(interviews_usable) AS BIGINT) AS usable,
+                  CAST(sum(interviews_rejected) AS BIGINT) AS rejected, max(target_sample) AS target,
+                  sum(avg_duration_minutes * interviews_total) FILTER (WHERE avg_duration_minutes IS NOT NULL)
+                    / sum(interviews_total) FILTER (WHERE avg_duration_minutes IS NOT NULL) AS avg_duration_minutes,
+                  sum(avg_quality_score * interviews_total) FILTER (WHERE avg_quality_score IS NOT NULL)
+                    / sum(interviews_total) FILTER (WHERE avg_quality_score IS NOT NULL) AS avg_quality_score
+           FROM r)
+SELECT interviews, usable, rejected,
+       CASE WHEN interviews <> 0 THEN 100.0 * rejected / interviews END AS rejection_pct,
+       CASE WHEN target <> 0 THEN 100.0 * usable / target END AS realisation_pct,
+       avg_duration_minutes, avg_quality_score,
+       CASE WHEN target <> 0 THEN 100.0 * usable / target < 80 END AS warning
+FROM a"""),
+]
+
 _INTERNAL = {"cur", "question_design", "answer_mart_input"}
 
 

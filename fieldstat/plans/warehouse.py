@@ -56,6 +56,7 @@ class Warehouse:
         self._as_of = as_of
         self._bronze: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
+        self._survey_ids: dict[str, str] | None = None
 
     # -- bronze ---------------------------------------------------------------
     def bronze(self, name: str) -> DataFrame:
@@ -235,8 +236,13 @@ class Warehouse:
 
     # -- helpers --------------------------------------------------------------
     def survey_id(self, code: str) -> str:
-        """Id of the survey with this exact code; an unknown code is an error."""
-        rows = self.dim_survey.where(F.col("code") == F.lit(code)).select("id").limit(2).collect()
-        if not rows:
+        """Id of the survey with this exact code; an unknown code is an error.
+
+        Survey codes are design data: all of them are looked up in one small job
+        and kept for the life of the warehouse object.
+        """
+        if self._survey_ids is None:
+            self._survey_ids = {r["code"]: r["id"] for r in self.dim_survey.select("code", "id").collect()}
+        if code not in self._survey_ids:
             raise ValueError(f"unknown survey code {code!r}")
-        return rows[0]["id"]
+        return self._survey_ids[code]
