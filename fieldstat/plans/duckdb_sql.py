@@ -534,6 +534,231 @@ SELECT interviews, usable, rejected,
 FROM a"""),
 ]
 
+CATALOGUE = "('CAWI', 'CAPI', 'CATI', 'PAPI', 'SMS', 'MIXED')"
+USABLE = "('completed', 'submitted', 'validated')"
+
+
+def _services(table: str) -> str:
+    """(survey_id, service) pairs of the JSON service arrays of a survey table."""
+    return (f"(SELECT DISTINCT id AS survey_id, unnest(CAST(collection_services AS VARCHAR[])) AS service "
+            f"FROM {table} WHERE {_array_len('collection_services')} > 0)")
+
+
+LAYERS += [
+    ("quality_checks", f"""
+WITH fi AS (SELECT * FROM fact_interview), fa AS (SELECT * FROM fact_answer),
+     c(check_name, severity, failing_rows) AS (
+  SELECT 'unique_interview_key', 'error', (SELECT count(*) FROM (SELECT id FROM fi GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_answer_key', 'error', (SELECT count(*) FROM (SELECT id FROM fa GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_answer_slot', 'error', (SELECT count(*) FROM (SELECT 1 FROM fa
+                   GROUP BY interview_id, question_code, repeat_index HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_date_key', 'error', (SELECT count(*) FROM (SELECT date_key FROM dim_date
+                   GROUP BY date_key HAVING count(*) > 1))
+  UNION ALL SELECT 'interview_has_survey', 'error', (SELECT count(*) FROM fi WHERE survey_id IS NULL)
+  UNION ALL SELECT 'answer_has_interview', 'error', (SELECT count(*) FROM fa WHERE interview_id IS NULL)
+  UNION ALL SELECT 'fk_interview_survey', 'error', (SELECT count(*) FROM fi WHERE survey_id IS NOT NULL
+                   AND survey_id NOT IN (SELECT id FROM dim_survey WHERE id IS NOT NULL))
+  UNION ALL SELECT 'fk_answer_interview', 'error', (SELECT count(*) FROM fa WHERE interview_id IS NOT NULL
+                   AND interview_id NOT IN (SELECT id FROM fi WHERE id IS NOT NULL))
+  UNION ALL SELECT 'fk_interview_date', 'error', (SELECT count(*) FROM fi WHERE date_key IS NOT NULL
+                   AND date_key NOT IN (SELECT date_key FROM dim_date))
+  UNION ALL SELECT 'quality_score_range', 'error', (SELECT count(*) FROM fi WHERE quality_score < 0 OR quality_score > 1)
+  UNION ALL SELECT 'duration_not_negative', 'error', (SELECT count(*) FROM fi WHERE duration_seconds < 0)
+  UNION ALL SELECT 'sampling_weight_positive', 'error', (SELECT count(*) FROM fi WHERE sampling_weight <= 0)
+  UNION ALL SELECT 'known_collection_service', 'error', (SELECT count(*) FROM fi WHERE collection_service IS NULL
+                   OR collection_service NOT IN {CATALOGUE})
+  UNION ALL SELECT 'pii_not_leaked', 'error', (SELECT count(*) FROM fa JOIN dim_question q ON q.id = fa.question_key
+                   WHERE q.is_pii AND (fa.value_text IS NOT NULL OR fa.value_number IS NOT NULL
+                   OR fa.value_date IS NOT NULL OR fa.value_label IS NOT NULL))
+  UNION ALL SELECT 'fk_interview_enumerator', 'warning', (SELECT count(*) FROM fi WHERE enumerator_id IS NOT NULL
+                   AND enumerator_id NOT IN (SELECT user_id FROM dim_enumerator WHERE user_id IS NOT NULL))
+  UNION ALL SELECT 'fk_answer_question', 'warning', (SELECT count(*) FROM fa WHERE question_key IS NOT NULL
+                   AND question_key NOT IN (SELECT id FROM dim_question WHERE id IS NOT NULL))
+  UNION ALL SELECT 'usable_have_answers', 'warning', (SELECT count(*) FROM fi WHERE usable_count = 1
+                   AND id NOT IN (SELECT interview_id FROM fa WHERE interview_id IS NOT NULL))
+  UNION ALL SELECT 'quota_not_overshot', 'warning', (SELECT count(*) FROM fact_quota WHERE is_blocking
+                   AND achieved > 1.1 * target)
+  UNION ALL SELECT 'no_future_interviews', 'warning', (SELECT count(*) FROM fi
+                   WHERE interview_date > CAST({AS_OF} AS DATE)))
+SELECT check_name, severity, CAST(failing_rows AS BIGINT) AS failing_rows, failing_rows = 0 AS passed FROM c"""),
+    ("quality_summary", """
+SELECT CAST(count(*) AS INTEGER) AS total_checks, CAST(count(*) FILTER (WHERE passed) AS INTEGER) AS passed_checks,
+       CAST(count(*) FILTER (WHERE NOT passed AND severity = 'error') AS INTEGER) AS failed_errors,
+       CAST(count(*) FILTER (WHERE NOT passed AND severity = 'warning') AS INTEGER) AS failed_warnings,
+       coalesce(list_sort(list(check_name) FILTER (WHERE NOT passed)), CAST([] AS VARCHAR[])) AS failed_checks,
+       count(*) FILTER (WHERE NOT passed AND severity = 'error') = 0 AS publishable
+FROM quality_checks"""),
+    ("bronze_orphan_check", """
+WITH known AS (SELECT DISTINCT id FROM interviews),
+     o AS (SELECT 'answers' AS table_name, id, interview_id FROM answers
+           WHERE interview_id IS NULL OR interview_id NOT IN (SELECT id FROM known)
+           UNION ALL
+           SELECT 'paradata', id, interview_id FROM paradata
+           WHERE interview_id IS NULL OR interview_id NOT IN (SELECT id FROM known)),
+     t(table_name) AS (VALUES ('answers'), ('paradata'))
+SELECT t.table_name, count(o.table_name) AS orphan_rows, count(DISTINCT o.id) AS orphan_ids,
+       count(DISTINCT o.interview_id) AS orphan_interviews, count(o.table_name) = 0 AS passed
+FROM t LEFT JOIN o USING (table_name) GROUP BY t.table_name"""),
+    ("enumerator_open_load", """
+SELECT survey_id, enumerator_id, count(*) AS open_assignments FROM cur_assignments
+WHERE enumerator_id IS NOT NULL AND status IN ('assigned', 'in_progress') GROUP BY ALL"""),
+    ("eligible_enumerators", f"""
+SELECT DISTINCT s.survey_id, s.service, e.user_id
+FROM {_services('cur_surveys')} s JOIN cur_enumerators e
+  ON e.status = 'active' AND e.training_completed
+ AND (e.certified_services IS NULL OR {_array_len('e.certified_services')} = 0
+      OR list_contains(CASE WHEN {_array_len('e.certified_services')} > 0
+                            THEN CAST(e.certified_services AS VARCHAR[]) END, s.service))"""),
+    ("enumerator_performance", f"""
+WITH i AS (SELECT * FROM cur_interviews WHERE survey_id = {MEN} AND enumerator_id IS NOT NULL),
+     l AS (SELECT enumerator_id, open_assignments FROM enumerator_open_load WHERE survey_id = {MEN})
+SELECT i.enumerator_id, count(*) AS total, count(*) FILTER (WHERE status IN {USABLE}) AS completed,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected, count(*) FILTER (WHERE status = 'partial') AS partial,
+       round_even(count(*) FILTER (WHERE status IN {USABLE}) / count(*), 3) AS completion_rate,
+       round_even(count(*) FILTER (WHERE status = 'rejected') / count(*), 3) AS rejection_rate,
+       coalesce(round_even(avg(duration_seconds) / 60.0, 1), 0.0) AS avg_duration_minutes,
+       coalesce(round_even(avg(quality_score), 3), 0.0) AS avg_quality_score,
+       CAST(coalesce(max(l.open_assignments), 0) AS BIGINT) AS open_load
+FROM i LEFT JOIN l USING (enumerator_id) GROUP BY i.enumerator_id"""),
+    ("survey_fieldwork_progress", f"""
+WITH u AS (SELECT survey_id, count(*) AS n FROM cur_interviews WHERE status IN {USABLE} GROUP BY survey_id)
+SELECT survey_id, 'interview_status' AS dimension, status AS value, count(*) AS count,
+       CAST(NULL AS DOUBLE) AS completion FROM cur_interviews GROUP BY ALL
+UNION ALL SELECT survey_id, 'collection_service', collection_service, count(*), NULL FROM cur_interviews
+          WHERE status IN {USABLE} GROUP BY ALL
+UNION ALL SELECT survey_id, 'assignment_status', status, count(*), NULL FROM cur_assignments GROUP BY ALL
+UNION ALL SELECT s.id, 'total', 'usable', coalesce(u.n, 0),
+          CASE WHEN s.target_sample <> 0 THEN round_even(coalesce(u.n, 0) / s.target_sample, 3) END
+          FROM cur_surveys s LEFT JOIN u ON u.survey_id = s.id"""),
+    ("flagged_interviews", f"""
+SELECT id, enumerator_id, collection_service, quality_score, quality_flags,
+       CAST(row_number() OVER (ORDER BY quality_score, id) AS INTEGER) AS position
+FROM cur_interviews
+WHERE survey_id = {MEN} AND status IN ('completed', 'submitted') AND quality_score < 0.6
+ORDER BY position LIMIT 200"""),
+    ("enumerator_workload", f"""
+WITH o AS (SELECT * FROM cur_assignments WHERE status IN ('assigned', 'in_progress') AND enumerator_id IS NOT NULL),
+     n AS (SELECT enumerator_id, count(*) AS open,
+                  list(id ORDER BY priority NULLS LAST, due_date NULLS LAST, id)[1:100] AS next_ids
+           FROM o GROUP BY enumerator_id),
+     d AS (SELECT enumerator_id, count(*) AS done_today FROM cur_interviews
+           WHERE status IN {USABLE} AND CAST(ended_at AS DATE) = CAST({AS_OF} AS DATE) GROUP BY enumerator_id),
+     a AS (SELECT i.enumerator_id, count(*) AS answers_today FROM cur_answers x JOIN cur_interviews i
+           ON i.id = x.interview_id WHERE CAST(x.answered_at AS DATE) = CAST({AS_OF} AS DATE)
+           GROUP BY i.enumerator_id)
+SELECT e.user_id, CAST(coalesce(n.open, 0) AS BIGINT) AS open,
+       coalesce(n.next_ids, CAST([] AS VARCHAR[])) AS next_ids,
+       CAST(coalesce(d.done_today, 0) AS BIGINT) AS done_today,
+       CAST(coalesce(a.answers_today, 0) AS BIGINT) AS answers_today
+FROM cur_enumerators e LEFT JOIN n ON n.enumerator_id = e.user_id LEFT JOIN d ON d.enumerator_id = e.user_id
+LEFT JOIN a ON a.enumerator_id = e.user_id"""),
+    ("current_questionnaire_versions", """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY version DESC NULLS LAST, id) AS r
+           FROM cur_questionnaires WHERE status = 'published'),
+     n AS (SELECT survey_id, max(version) + 1 AS next_version FROM cur_questionnaires GROUP BY survey_id)
+SELECT n.survey_id, c.id AS current_id, c.version AS current_version,
+       coalesce((SELECT list_sort(list(id)) FROM p WHERE p.survey_id = n.survey_id AND r > 1),
+                CAST([] AS VARCHAR[])) AS to_archive, n.next_version
+FROM n LEFT JOIN p c ON c.survey_id = n.survey_id AND c.r = 1"""),
+    ("survey_overview", f"""
+WITH u AS (SELECT survey_id, count(*) AS n FROM cur_interviews WHERE status IN {USABLE} GROUP BY survey_id)
+SELECT s.id AS survey_id, s.code, s.status, v.current_version, s.collection_services AS services, s.target_sample,
+       CAST(coalesce(u.n, 0) AS BIGINT) AS usable,
+       CASE WHEN s.target_sample <> 0 THEN round_even(coalesce(u.n, 0) / s.target_sample, 3) END AS completion
+FROM cur_surveys s LEFT JOIN current_questionnaire_versions v ON v.survey_id = s.id
+LEFT JOIN u ON u.survey_id = s.id"""),
+    ("assignment_status_update", f"""
+WITH last AS (SELECT assignment_id, status FROM cur_interviews WHERE assignment_id IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY assignment_id ORDER BY updated_at DESC NULLS LAST,
+                                         id DESC) = 1),
+     n AS (SELECT a.id, a.status AS old_status,
+                  CASE WHEN l.status = 'rejected' THEN 'assigned' WHEN l.status IN {USABLE} THEN 'done'
+                       ELSE a.status END AS new_status
+           FROM cur_assignments a LEFT JOIN last l ON l.assignment_id = a.id)
+SELECT id, old_status, new_status, old_status IS DISTINCT FROM new_status AS changed FROM n"""),
+    ("answer_upsert", """
+WITH s AS (SELECT DISTINCT ON (id, _batch_id) * FROM answers),
+     o AS (SELECT *, coalesce(repeat_index, 0) AS slot_repeat,
+                  row_number() OVER (PARTITION BY interview_id, question_code, coalesce(repeat_index, 0)
+                                     ORDER BY answered_at DESC NULLS LAST, _ingested_at DESC, id DESC) AS r,
+                  count(*) OVER (PARTITION BY interview_id, question_code, coalesce(repeat_index, 0)) AS n
+           FROM s)
+SELECT interview_id, question_code, slot_repeat AS repeat_index, id AS answer_id, value_text, value_number,
+       value_json, n AS submissions, 1 AS saved_events, n - 1 AS changed_events
+FROM o WHERE r = 1"""),
+    ("frequency_multichoice_exploded", f"""
+WITH a AS (SELECT f.survey_id, f.question_code, f.collection_service, f.id, f.sampling_weight, s.value_json
+           FROM answer_mart_input f JOIN silver_answer s ON s.id = f.id
+           WHERE f.role = 'dimension' AND f.question_type = 'multi_choice'),
+     sel AS (SELECT survey_id, question_code, collection_service, sampling_weight,
+                    unnest(CASE WHEN {_array_len('value_json')} > 0
+                                THEN list_distinct(CAST(value_json AS VARCHAR[]))
+                                ELSE ['Non renseigne'] END) AS code FROM a),
+     base AS (SELECT survey_id, question_code, collection_service, count(*) AS base_raw,
+                     sum(sampling_weight) AS base_weighted FROM a GROUP BY ALL)
+SELECT g.survey_id, g.question_code, g.collection_service, g.code, g.n_raw, g.n_weighted, b.base_raw,
+       b.base_weighted,
+       CASE WHEN b.base_raw <> 0 THEN 100.0 * g.n_raw / b.base_raw END AS pct_raw,
+       CASE WHEN b.base_weighted <> 0 THEN 100.0 * g.n_weighted / b.base_weighted END AS pct_weighted
+FROM (SELECT survey_id, question_code, collection_service, code, count(*) AS n_raw,
+             sum(sampling_weight) AS n_weighted FROM sel GROUP BY ALL) g
+JOIN base b ON b.survey_id = g.survey_id AND b.question_code = g.question_code
+ AND b.collection_service IS NOT DISTINCT FROM g.collection_service"""),
+    ("quota_achievement", f"""
+WITH q AS (SELECT id, survey_id, target, dimensions FROM cur_quotas
+           WHERE json_valid(dimensions) AND json_type(dimensions) = 'OBJECT'
+             AND len(json_keys(dimensions)) > 0),
+     k AS (SELECT id AS quota_id, survey_id, dimensions, len(json_keys(dimensions)) AS n,
+                  unnest(json_keys(dimensions)) AS k FROM q),
+     c AS (SELECT quota_id, survey_id, n, k, json_extract_string(dimensions, '$."' || k || '"') AS v FROM k),
+     t AS (SELECT interview_id, question_code, coalesce(value_text, CAST(value_number AS VARCHAR)) AS text
+           FROM cur_answers),
+     m AS (SELECT c.quota_id, t.interview_id FROM c JOIN t ON t.question_code = c.k AND t.text = c.v
+           JOIN cur_interviews i ON i.id = t.interview_id AND i.survey_id = c.survey_id
+           AND i.status IN {USABLE}
+           GROUP BY c.quota_id, t.interview_id, c.n HAVING count(DISTINCT c.k) = c.n),
+     a AS (SELECT quota_id, count(*) AS achieved FROM m GROUP BY quota_id)
+SELECT q.id, q.survey_id, q.target, coalesce(a.achieved, 0) AS achieved, coalesce(a.achieved, 0) >= q.target AS is_full
+FROM q LEFT JOIN a ON a.quota_id = q.id"""),
+    ("allowed_question_types", f"""
+WITH t(service, type) AS (VALUES {", ".join(f"('{svc}', '{ty}')" for svc, tys in {
+        "CAWI": ("text", "integer", "decimal", "date", "time", "single_choice", "multi_choice", "scale", "note",
+                 "calculate", "file", "photo"),
+        "CAPI": ("text", "integer", "decimal", "date", "time", "single_choice", "multi_choice", "scale", "note",
+                 "calculate", "geopoint", "photo", "audio", "file", "barcode", "signature"),
+        "MIXED": ("text", "integer", "decimal", "date", "time", "single_choice", "multi_choice", "scale", "note",
+                  "calculate", "geopoint", "photo", "audio", "file", "barcode", "signature"),
+        "CATI": ("text", "integer", "decimal", "date", "time", "single_choice", "multi_choice", "scale", "note",
+                 "calculate"),
+        "PAPI": ("text", "integer", "decimal", "date", "time", "single_choice", "multi_choice", "scale", "note",
+                 "calculate"),
+        "SMS": ("text", "integer", "single_choice", "multi_choice", "scale", "note")}.items() for ty in tys)}),
+     sv AS (SELECT * FROM {_services('cur_surveys')} WHERE service IN {CATALOGUE}),
+     n AS (SELECT survey_id, count(*) AS n FROM sv GROUP BY survey_id),
+     common AS (SELECT sv.survey_id, t.type FROM sv JOIN t USING (service) GROUP BY sv.survey_id, t.type
+                HAVING count(*) = (SELECT n FROM n WHERE n.survey_id = sv.survey_id))
+SELECT s.id AS survey_id,
+       CASE WHEN n.n IS NULL THEN list_sort(['text', 'integer', 'decimal', 'date', 'time', 'single_choice',
+            'multi_choice', 'scale', 'note', 'calculate', 'geopoint', 'photo', 'audio', 'file', 'barcode', 'signature'])
+            ELSE coalesce((SELECT list_sort(list(type)) FROM common WHERE common.survey_id = s.id),
+                          CAST([] AS VARCHAR[])) END AS types
+FROM cur_surveys s LEFT JOIN n ON n.survey_id = s.id"""),
+    ("collection_plan_estimate", f"""
+WITH c(service, cost_index, minutes, rate) AS (VALUES ('CAWI', 1, 12, 0.25), ('CAPI', 5, 45, 0.85),
+        ('CATI', 3, 20, 0.45), ('PAPI', 4, 40, 0.80), ('SMS', 1, 4, 0.18), ('MIXED', 4, 30, 0.70)),
+     p AS (SELECT sv.survey_id, 1 - product(1 - c.rate) AS rate, avg(c.minutes) AS minutes,
+                  max(c.cost_index) AS cost_index,
+                  bool_or(c.service IN ('CAPI', 'CATI', 'PAPI', 'MIXED')) AS requires_enumerator
+           FROM {_services('cur_surveys')} sv JOIN c USING (service) GROUP BY sv.survey_id)
+SELECT p.survey_id, round_even(p.rate, 3) AS rate, CAST(floor(s.target_sample / p.rate) AS BIGINT) AS contacts,
+       round_even(p.minutes, 1) AS minutes, round_even(s.target_sample * p.minutes / 60.0, 1) AS field_hours,
+       CAST(p.cost_index AS INTEGER) AS cost_index, p.requires_enumerator,
+       CAST(CASE WHEN p.requires_enumerator
+                 THEN greatest(1, round_even(round_even(s.target_sample * p.minutes / 60.0, 1) / 120, 0))
+                 ELSE 0 END AS BIGINT) AS staff
+FROM p JOIN cur_surveys s ON s.id = p.survey_id WHERE s.target_sample > 0"""),
+]
+
 _INTERNAL = {"cur", "question_design", "answer_mart_input"}
 
 

@@ -196,16 +196,18 @@ def enumerator_performance(interviews: DataFrame, open_load: DataFrame, survey_i
         F.count_if(s.isin(*USABLE_STATUSES)).alias("completed"),
         F.count_if(s == "rejected").alias("rejected"),
         F.count_if(s == "partial").alias("partial"),
-        F.avg("duration_seconds").alias("_dur"),
-        F.avg("quality_score").alias("_score"),
+        # decimal means, so that half-even rounding sees the exact mean and not a
+        # binary neighbour of a tie
+        F.avg(F.col("duration_seconds").cast("decimal(20,0)")).alias("_dur"),
+        F.avg(F.col("quality_score").cast("decimal(20,9)")).alias("_score"),
     )
     load = open_load.where(F.col("survey_id") == survey_id).select("enumerator_id", "open_assignments")
     return agg.join(load, "enumerator_id", "left").select(
         "enumerator_id", "total", "completed", "rejected", "partial",
         F.bround(F.col("completed") / F.col("total"), 3).alias("completion_rate"),
         F.bround(F.col("rejected") / F.col("total"), 3).alias("rejection_rate"),
-        F.coalesce(F.bround(F.col("_dur") / 60.0, 1), F.lit(0.0)).alias("avg_duration_minutes"),
-        F.coalesce(F.bround("_score", 3), F.lit(0.0)).alias("avg_quality_score"),
+        F.coalesce(F.bround(F.col("_dur") / F.lit(60), 1).cast("double"), F.lit(0.0)).alias("avg_duration_minutes"),
+        F.coalesce(F.bround("_score", 3).cast("double"), F.lit(0.0)).alias("avg_quality_score"),
         F.coalesce("open_assignments", F.lit(0)).cast("bigint").alias("open_load"),
     )
 
