@@ -188,11 +188,14 @@ def answer_detail(answers: DataFrame, interviews: DataFrame, design: DataFrame,
     c = (choices.withColumn("_r", F.row_number().over(first_choice)).where("_r = 1")
          .select(F.col("choice_list_id").alias("_c_list"), F.col("code").alias("_c_code"),
                  F.col("choice_label").alias("_c_label")))
+    # Questions and choices are design tables, fixed by the questionnaires whatever the
+    # collection volume, so they are broadcast: the answers are never shuffled by
+    # question code, a key where one roster question holds a tenth of all rows.
     joined = (
         answers.join(i, "interview_id")
-        .join(q, (F.col("question_code") == F.col("_q_code"))
+        .join(F.broadcast(q), (F.col("question_code") == F.col("_q_code"))
               & (F.col("interview_questionnaire_id") == F.col("_q_questionnaire")), "left")
-        .join(c, (F.col("question_type") == "single_choice")
+        .join(F.broadcast(c), (F.col("question_type") == "single_choice")
               & (F.col("_q_list") == F.col("_c_list"))
               & (F.col("value_text") == F.col("_c_code")), "left")
     )
