@@ -704,3 +704,33 @@ def rolling_usable_rate(spark: SparkSession, root: str, work: str | None = None)
     """Seven-day rolling usable interviews per survey from the interview stream."""
     from fieldstat.streaming import streams
     return streams.rolling_usable_rate(spark, root, _work(spark, work, "usable-rate"))
+
+
+# -- listings, bundles and grouped measures --------------------------------------------------
+
+
+def survey_daily_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Interview measures per survey and collection day (a dashboard's day-level view)."""
+    from fieldstat.plans import measures
+    fi = Warehouse.of(spark, root).fact_interview.where("interview_date IS NOT NULL")
+    return measures.interview_measures(fi, ["survey_id", "interview_date"])
+
+
+def interview_measures(spark: SparkSession, root: str, by: list[str]) -> DataFrame:
+    """Interview measures for any grouping of the interview facts."""
+    from fieldstat.plans import measures
+    return measures.interview_measures(Warehouse.of(spark, root).fact_interview, by)
+
+
+def survey_bundle(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> dict[str, DataFrame]:
+    """The five mart datasets of one survey, ordered and capped for display."""
+    from fieldstat.plans import reports
+    wh = Warehouse.of(spark, root)
+    return reports.survey_bundle(wh.marts(), wh.fact_interview, wh.survey_id(survey_code))
+
+
+def enumerator_list(spark: SparkSession, root: str, zone: str | None = None,
+                    service: str | None = None) -> DataFrame:
+    """Interviewer profiles of a zone certified for a service, by matricule."""
+    from fieldstat.plans import fieldwork
+    return fieldwork.enumerator_list(Warehouse.of(spark, root).current("enumerators"), zone, service)

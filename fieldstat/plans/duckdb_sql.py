@@ -759,6 +759,21 @@ SELECT p.survey_id, round_even(p.rate, 3) AS rate, CAST(floor(s.target_sample /
 FROM p JOIN cur_surveys s ON s.id = p.survey_id WHERE s.target_sample > 0"""),
 ]
 
+LAYERS += [
+    ("survey_daily_measures", """
+SELECT survey_id, interview_date, count(*) AS interviews, CAST(sum(usable_count) AS BIGINT) AS usable,
+       CAST(sum(validated_count) AS BIGINT) AS validated, CAST(sum(rejected_count) AS BIGINT) AS rejected,
+       CAST(sum(partial_count) AS BIGINT) AS partial, sum(weighted_usable) AS weighted_usable,
+       avg(quality_score) AS avg_quality_score, count(*) FILTER (WHERE quality_score < 0.6) AS low_quality,
+       count(*) FILTER (WHERE quality_score < 0.6) * 1.0 / count(*) AS low_quality_rate,
+       sum(rejected_count) * 1.0 / count(*) AS reject_rate, avg(duration_minutes) AS avg_minutes,
+       avg(correction_ratio) AS avg_correction_ratio, count(DISTINCT enumerator_id) AS active_enumerators,
+       CASE WHEN count(DISTINCT interview_date) * count(DISTINCT enumerator_id) <> 0
+            THEN sum(usable_count) * 1.0 / (count(DISTINCT interview_date) * count(DISTINCT enumerator_id))
+       END AS usable_per_day_per_enumerator
+FROM fact_interview WHERE interview_date IS NOT NULL GROUP BY survey_id, interview_date"""),
+]
+
 _INTERNAL = {"cur", "question_design", "answer_mart_input"}
 
 

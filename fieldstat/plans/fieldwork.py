@@ -328,3 +328,21 @@ def survey_overview(surveys: DataFrame, versions: DataFrame, interviews: DataFra
                     F.coalesce("_u", F.lit(0)).cast("bigint").alias("usable"),
                     F.when(target.isNotNull() & (target != 0),
                            F.bround(F.coalesce("_u", F.lit(0)) / target, 3)).alias("completion")))
+
+
+def page(df: DataFrame, order: list[str], limit: int = 100, offset: int = 0) -> DataFrame:
+    """One page of a listing in a total order (the order must end with a unique key)."""
+    cols = [F.col(c).asc_nulls_last() for c in order]
+    return df.orderBy(*cols).offset(int(offset)).limit(int(limit))
+
+
+def enumerator_list(enumerators: DataFrame, zone: str | None = None, service: str | None = None) -> DataFrame:
+    """Interviewer profiles of a zone and certified for a service (no list = all), by matricule."""
+    rows = enumerators
+    if zone is not None:
+        rows = rows.where(F.col("base_zone") == zone)
+    if service is not None:
+        certs = F.col("certified_services")
+        rows = rows.where(certs.isNull() | (F.json_array_length(certs) == 0)
+                          | F.coalesce(F.array_contains(json_string_array(certs), F.lit(service)), F.lit(False)))
+    return rows.orderBy(F.col("matricule").asc_nulls_last(), F.col("user_id"))

@@ -185,3 +185,31 @@ def survey_schedule_status(surveys: DataFrame, kpis: DataFrame, as_of: dt.date)
     return (base.select("survey_id", F.col("realised").cast("double"),
                         F.col("theoretical").cast("double"), status.alias("status"))
             .withColumn("color", colour))
+
+
+def interview_measures(interviews: DataFrame, by: list[str]) -> DataFrame:
+    """The interview measures of a dashboard for any grouping of the interview facts.
+
+    ``by`` plays the role of a dashboard's filter context (e.g. survey and day,
+    or interviewer and service); every measure is computed for each group.
+    """
+    agg = interviews.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("interviews"),
+        F.sum("usable_count").cast("bigint").alias("usable"),
+        F.sum("validated_count").cast("bigint").alias("validated"),
+        F.sum("rejected_count").cast("bigint").alias("rejected"),
+        F.sum("partial_count").cast("bigint").alias("partial"),
+        F.sum("weighted_usable").alias("weighted_usable"),
+        F.avg("quality_score").alias("avg_quality_score"),
+        F.count_if(F.col("quality_score") < LOW_QUALITY).alias("low_quality"),
+        F.avg("duration_minutes").alias("avg_minutes"),
+        F.avg("correction_ratio").alias("avg_correction_ratio"),
+        F.count_distinct("enumerator_id").alias("active_enumerators"),
+        F.count_distinct("interview_date").alias("days"),
+    )
+    return agg.select(
+        *by, "interviews", "usable", "validated", "rejected", "partial", "weighted_usable",
+        "avg_quality_score", "low_quality", ratio("low_quality", "interviews").alias("low_quality_rate"),
+        ratio("rejected", "interviews").alias("reject_rate"), "avg_minutes", "avg_correction_ratio",
+        "active_enumerators",
+        ratio("usable", F.col("days") * F.col("active_enumerators")).alias("usable_per_day_per_enumerator"))

@@ -377,3 +377,45 @@ def answer_upsert(answers: DataFrame) -> DataFrame:
     return agg.select(*slot, F.col("w.id").alias("answer_id"), "w.value_text", "w.value_number",
                       "w.value_json", "submissions", F.lit(1).alias("saved_events"),
                       (F.col("submissions") - 1).alias("changed_events"))
+
+
+# Accepted writings of a date or time answer, tried in order.
+DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "HH:mm:ss", "HH:mm")
+MEDIA_TYPES = ("photo", "audio", "file", "signature")
+
+
+def coerce_answers(df: DataFrame, raw: str = "raw", qtype: str = "type") -> DataFrame:
+    """Raw submitted answer text placed in its typed slots, with a rejection reason.
+
+    Adds value_text, value_number, value_date, value_json and ``coerce_error``
+    (numeric_expected, integer_expected, bad_date, bad_geopoint, or null). Multi-choice
+    values are a JSON list or one code; geopoints a JSON object with lat and lon;
+    media a JSON object or a plain uri.
+    """
+    r, t = F.col(raw), F.col(qtype)
+    empty = r.isNull() | (r == "")
+    numeric = t.isin("integer", "decimal", "scale")
+    number = F.trim(r).try_cast("double")
+    dated = t.isin("date", "time")
+    parsed = F.coalesce(*[F.try_to_timestamp(r, F.lit(f)) for f in DATE_FORMATS]).cast("timestamp_ntz")
+    multi = t == "multi_choice"
+    codes = F.coalesce(F.when(F.json_array_length(r).isNotNull(), F.from_json(r, "array<string>")), F.array(r))
+    geo = t == "geopoint"
+    lat, lon = F.get_json_object(r, "$.lat"), F.get_json_object(r, "$.lon")
+    media = t.isin(*MEDIA_TYPES)
+    media_json = F.when(F.get_json_object(r, "$.uri").isNotNull(), r).otherwise(
+        F.to_json(F.struct(r.alias("uri"))))
+    error = (F.when(empty, F.lit(None))
+             .when(numeric & number.isNull(), F.lit("numeric_expected"))
+             .when((t == "integer") & (number != F.floor(number)), F.lit("integer_expected"))
+             .when(dated & parsed.isNull(), F.lit("bad_date"))
+             .when(geo & (lat.isNull() | lon.isNull()), F.lit("bad_geopoint")))
+    ok = ~empty & error.isNull()
+    return df.select(
+        "*",
+        F.when(ok, F.when(multi, F.array_join(codes, " ")).when(geo, F.concat_ws(",", lat, lon))
+               .when(media, F.get_json_object(media_json, "$.uri")).otherwise(r)).alias("value_text"),
+        F.when(ok & numeric, number).alias("value_number"),
+        F.when(ok & dated, parsed).alias("value_date"),
+        F.when(ok & multi, F.to_json(codes)).when(ok & geo, r).when(ok & media, media_json).alias("value_json"),
+        error.alias("coerce_error"))

@@ -37,3 +37,15 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     # The contract schema is given to the reader: no inference job, columns are
     # matched by name and a column missing from older files reads as null.
     return spark.read.schema(contract.schema).parquet(path)
+
+
+def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",",
+                   null_marker: str = "\\N", header: bool = True) -> DataFrame:
+    """A delimited extract of a table, typed by its contract.
+
+    The null marker (``\\N``) is distinct from the empty string, which stays an
+    empty string, so a saved empty text answer is not confused with a missing one.
+    """
+    reader = (spark.read.schema(CONTRACTS[table].source_schema).option("header", header).option("sep", sep)
+              .option("nullValue", null_marker).option("emptyValue", "").option("mode", "FAILFAST"))
+    return reader.csv(path)

@@ -117,3 +117,22 @@ def sync_ingest(spark: SparkSession, batches_dir: str, work: str, existing_uuids
         return spark.read.parquet(summary_dir).drop("_epoch", "epoch")
     except Exception:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
+
+
+def accepted_answers(spark: SparkSession, work: str, question_types: DataFrame) -> DataFrame:
+    """Long, typed answers of the accepted interviews of a sync store.
+
+    ``question_types`` holds (questionnaire_id, code, type). A key ``code[k]``
+    is repeat k of a roster question; values are coerced into the typed slots.
+    """
+    from fieldstat.plans.rules import coerce_answers
+
+    accepted = spark.read.parquet(f"{work}/accepted")
+    long = accepted.select("client_uuid", "questionnaire_id", F.explode("answers").alias("key", "raw"))
+    repeat = F.regexp_extract("key", r"\[([0-9]+)\]$", 1)
+    long = long.select("client_uuid", "questionnaire_id", "raw",
+                       F.regexp_replace("key", r"\[[0-9]+\]$", "").alias("question_code"),
+                       F.when(repeat == "", F.lit(0)).otherwise(repeat.cast("bigint")).alias("repeat_index"))
+    typed = long.join(question_types.withColumnRenamed("code", "question_code"),
+                      ["questionnaire_id", "question_code"], "left")
+    return coerce_answers(typed, "raw", "type")
