@@ -774,6 +774,100 @@ SELECT survey_id, interview_date, count(*) AS interviews, CAST(sum(usable_count)
 FROM fact_interview WHERE interview_date IS NOT NULL GROUP BY survey_id, interview_date"""),
 ]
 
+_TYPES_BY_SERVICE = {
+    "CAWI": "text integer decimal date time single_choice multi_choice scale note calculate file photo",
+    "CAPI": "text integer decimal date time single_choice multi_choice scale note calculate geopoint photo audio "
+            "file barcode signature",
+    "MIXED": "text integer decimal date time single_choice multi_choice scale note calculate geopoint photo audio "
+             "file barcode signature",
+    "CATI": "text integer decimal date time single_choice multi_choice scale note calculate",
+    "PAPI": "text integer decimal date time single_choice multi_choice scale note calculate",
+    "SMS": "text integer single_choice multi_choice scale note",
+}
+_SERVICE_TYPES = ", ".join(f"('{svc}', '{t}')" for svc, ts in _TYPES_BY_SERVICE.items() for t in ts.split())
+_QUOTA_MATCH = f"""
+q AS (SELECT id, survey_id, label, target, is_blocking, dimensions FROM cur_quotas
+      WHERE json_valid(dimensions) AND json_type(dimensions) = 'OBJECT' AND len(json_keys(dimensions)) > 0),
+k AS (SELECT id AS quota_id, survey_id, dimensions, len(json_keys(dimensions)) AS n,
+             unnest(json_keys(dimensions)) AS k FROM q),
+c AS (SELECT quota_id, survey_id, n, k, json_extract_string(dimensions, '$."' || k || '"') AS v FROM k),
+t AS (SELECT interview_id, question_code, coalesce(value_text, CAST(value_number AS VARCHAR)) AS text
+      FROM cur_answers),
+hits AS (SELECT c.quota_id, i.id AS interview_id, i.status FROM c JOIN t ON t.question_code = c.k AND t.text = c.v
+         JOIN cur_interviews i ON i.id = t.interview_id AND i.survey_id = c.survey_id
+         GROUP BY c.quota_id, i.id, i.status, c.n HAVING count(DISTINCT c.k) = c.n)"""
+
+LAYERS += [
+    ("service_compatibility_report", f"""
+WITH t(service, type) AS (VALUES {_SERVICE_TYPES}),
+     pairs AS (SELECT n.id AS questionnaire_id, sv.service FROM cur_questionnaires n
+               JOIN {_services('cur_surveys')} sv ON sv.survey_id = n.survey_id),
+     qs AS (SELECT d.questionnaire_id, d.code, d.type, x.only_services FROM question_design d
+            JOIN cur_questions x ON x.id = d.id),
+     r AS (SELECT p.questionnaire_id, p.service, qs.code,
+                  coalesce({_array_len('qs.only_services')} > 0
+                           AND NOT list_contains(CAST(qs.only_services AS VARCHAR[]), p.service), false) AS excluded,
+                  t.type IS NULL AS not_allowed
+           FROM pairs p LEFT JOIN qs ON qs.questionnaire_id = p.questionnaire_id
+           LEFT JOIN t ON t.service = p.service AND t.type = qs.type)
+SELECT questionnaire_id, service, count(code) AS question_count,
+       count(*) FILTER (WHERE code IS NOT NULL AND excluded) AS excluded,
+       coalesce(list_sort(list(code) FILTER (WHERE code IS NOT NULL AND NOT excluded AND not_allowed)),
+                CAST([] AS VARCHAR[])) AS unsupported,
+       coalesce(len(list(code) FILTER (WHERE code IS NOT NULL AND NOT excluded AND not_allowed)), 0) = 0
+           AS compatible
+FROM r GROUP BY questionnaire_id, service"""),
+    ("interview_quality_score", """
+WITH t(collection_service, minutes) AS (VALUES ('CAWI', 12), ('CAPI', 45), ('CATI', 20), ('PAPI', 40),
+                                               ('SMS', 4), ('MIXED', 30)),
+     a AS (SELECT interview_id, count(*) AS n,
+                  count(*) FILTER (WHERE question_type = 'scale' AND value_number IS NOT NULL) AS sn,
+                  min(value_number) FILTER (WHERE question_type = 'scale') AS smin,
+                  max(value_number) FILTER (WHERE question_type = 'scale') AS smax
+           FROM cur_answers GROUP BY interview_id),
+     p AS (SELECT interview_id, count(*) AS ch FROM cur_paradata WHERE event_type = 'answer_changed'
+           GROUP BY interview_id),
+     q AS (SELECT s.questionnaire_id, count(*) AS nq FROM cur_questions x JOIN cur_sections s ON s.id = x.section_id
+           GROUP BY s.questionnaire_id),
+     b AS (SELECT i.id, t.minutes * 60.0 AS expected, i.duration_seconds AS d, i.collection_service AS svc,
+                  i.latitude, coalesce(a.n, 0) AS n, coalesce(q.nq, 0) AS nq, coalesce(p.ch, 0) AS ch,
+                  coalesce(a.sn, 0) AS sn, a.smin, a.smax, t.minutes IS NOT NULL AS known
+           FROM cur_interviews i LEFT JOIN t ON t.collection_service = i.collection_service
+           LEFT JOIN a ON a.interview_id = i.id LEFT JOIN p ON p.interview_id = i.id
+           LEFT JOIN q ON q.questionnaire_id = i.questionnaire_id),
+     f AS (SELECT *, coalesce(d IS NOT NULL AND d < 0.25 * expected, false) AS f1,
+                  coalesce(d IS NOT NULL AND NOT (d < 0.25 * expected) AND d > 4 * expected, false) AS f2,
+                  coalesce(svc IN ('CAPI', 'MIXED') AND latitude IS NULL, false) AS f3,
+                  coalesce(nq > 0 AND n * 1.0 / nq < 0.5, false) AS f4,
+                  coalesce(n > 0 AND ch > n, false) AS f5,
+                  coalesce(sn >= 5 AND smin = smax, false) AS f6 FROM b)
+SELECT id AS interview_id,
+       CASE WHEN known THEN CAST(greatest(0.0, round_even(1.0 - CASE WHEN f1 THEN 0.35 ELSE 0 END
+            - CASE WHEN f2 THEN 0.10 ELSE 0 END - CASE WHEN f3 THEN 0.20 ELSE 0 END
+            - CASE WHEN f4 THEN 0.20 ELSE 0 END - CASE WHEN f5 THEN 0.10 ELSE 0 END
+            - CASE WHEN f6 THEN 0.15 ELSE 0 END, 3)) AS DOUBLE) END AS score,
+       CASE WHEN known THEN list_filter([CASE WHEN f1 THEN 'duree_anormalement_courte' END,
+            CASE WHEN f2 THEN 'duree_anormalement_longue' END, CASE WHEN f3 THEN 'gps_absent' END,
+            CASE WHEN f4 THEN 'taux_de_remplissage_faible' END, CASE WHEN f5 THEN 'corrections_excessives' END,
+            CASE WHEN f6 THEN 'reponses_uniformes' END], lambda x: x IS NOT NULL) END AS flags
+FROM f"""),
+    ("quota_profile_state", f"""
+WITH {_QUOTA_MATCH},
+     full_quota AS (SELECT id FROM quota_achievement WHERE is_full),
+     blocked AS (SELECT h.interview_id, list_sort(list(q.label)) AS labels FROM hits h
+                 JOIN q ON q.id = h.quota_id AND q.is_blocking JOIN full_quota f ON f.id = h.quota_id
+                 WHERE h.status = 'in_progress' GROUP BY h.interview_id)
+SELECT i.id AS interview_id, b.labels IS NULL AS open, coalesce(b.labels, CAST([] AS VARCHAR[])) AS blocked_by
+FROM cur_interviews i LEFT JOIN blocked b ON b.interview_id = i.id WHERE i.status = 'in_progress'"""),
+    ("scoped_interviews", """
+WITH org AS (SELECT org_id FROM cur_surveys WHERE code = 'MEN26'),
+     u AS (SELECT min(supervisor_id) AS sup FROM cur_enumerators),
+     team AS (SELECT user_id FROM cur_enumerators WHERE supervisor_id = (SELECT sup FROM u))
+SELECT i.id, i.survey_id, i.enumerator_id, i.status FROM cur_interviews i
+WHERE i.survey_id IN (SELECT id FROM cur_surveys WHERE org_id IN (SELECT org_id FROM org))
+  AND i.enumerator_id IN (SELECT user_id FROM team)"""),
+]
+
 _INTERNAL = {"cur", "question_design", "answer_mart_input"}
 
 
