@@ -37,17 +37,19 @@ SUMMARY_SCHEMA = ("sync_batch_id string, device_id string, received bigint, acce
                   "duplicates bigint, rejected bigint, status string")
 
 
-def event_time(text):
-    """ISO times with a trailing Z read as naive UTC."""
-    return F.coalesce(F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-                      F.try_to_timestamp(F.regexp_replace(text, "Z$", ""))).cast("timestamp_ntz")
+def event_time(text, arrival=None):
+    """ISO times with a trailing Z read as naive UTC; an unreadable time falls back to the arrival time."""
+    parsed = F.coalesce(F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")),
+                        F.try_to_timestamp(F.regexp_replace(text, "Z$", ""))).cast("timestamp_ntz")
+    return parsed if arrival is None else F.coalesce(parsed, arrival)
 
 
 def classify(batches: DataFrame, known_uuids: DataFrame, question_codes: DataFrame) -> DataFrame:
     """One row per received interview with its outcome and reason."""
     docs = batches.select("device_id", "app_version", "sync_batch_id",
+                          F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
                           F.posexplode("interviews").alias("position", "doc"))
-    docs = docs.select("device_id", "app_version", "sync_batch_id", "position", "doc.*")
+    docs = docs.select("device_id", "app_version", "sync_batch_id", "received_at", "position", "doc.*")
     codes = (docs.select("sync_batch_id", "device_id", "position", "questionnaire_id",
                          F.explode(F.map_keys("answers")).alias("key"))
              .withColumn("code", F.regexp_replace("key", r"\[[0-9]+\]$", "")))
@@ -72,7 +74,8 @@ def classify(batches: DataFrame, known_uuids: DataFrame, question_codes: DataFra
               .when(F.col("_bad").isNotNull(), F.lit("bad_answers")))
     return rows.select("sync_batch_id", "device_id", "app_version", "position", "client_uuid", "survey_id",
                        "questionnaire_id", "collection_service", "assignment_id", "language", "latitude",
-                       "longitude", "gps_accuracy_m", event_time(F.col("started_at")).alias("started_at"),
+                       "longitude", "gps_accuracy_m",
+                       event_time(F.col("started_at"), F.col("received_at")).alias("started_at"), "received_at",
                        "answers", "paradata", outcome.alias("outcome"), reason.alias("reason"))
 
 
