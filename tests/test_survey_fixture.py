@@ -142,8 +142,10 @@ def test_incremental_ingest_second_run_is_empty(spark, root, tmp_path):
     assert second["answers"].rows_written == 0 and second["paradata"].rows_written == 0
     assert second["answers"].watermark == first["answers"].watermark
     assert second["surveys"].rows_written == 1
-    landed = spark.read.parquet(os.path.join(bronze, "answers"))
+    landed = spark.read.parquet(os.path.join(bronze, "answers.parquet"))
     assert landed.count() == 12
+    assert jobs.fact_answer(spark, bronze).count() == 12
+    assert jobs.fact_interview(spark, bronze).count() == 4
 
 
 def test_streams_restart_without_double_counting(spark, root, tmp_path):
