@@ -116,10 +116,9 @@ def test_refresh_publishes_then_gate_keeps_previous_version(spark, root, tmp_pat
              for r in publish.warehouse_refresh(spark, root, out, run_id="run2").collect()}
     assert again == {n: (r.rows, r.published) for n, r in first.items()}
     before = _tree_digest(os.path.join(out, "runs", "run2"))
-    # a broken source: a negative stored duration with no usable clock times fails an error check
+    # a broken source: a later version of an interview with a score above 1 fails an error check
     tables = survey_tables()
     bad = tables["interviews"][0]
-    bad.update(duration_seconds=None, ended_at=None)
     tables["interviews"].append(_row("interviews", load=LOAD + dt.timedelta(days=1),
                                      batch="bronze_20260302T020000Z",
                                      **{**{k: v for k, v in bad.items() if not k.startswith("_")
