@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import USABLE_STATUSES, json_string_array
+from fieldstat.session import checkpoint_dir
 
 OPEN_STATUSES = ("assigned", "in_progress")
 DEFAULT_DAILY_CAPACITY = 8  # interviews per day assumed when a profile has no capacity
@@ -71,9 +72,14 @@ def auto_assignment(pending: DataFrame, units: DataFrame, eligible: DataFrame, e
     order = [F.col("priority").asc_nulls_last(), F.col("geo_level_1").asc_nulls_last(),
              F.col("id").asc_nulls_last()]
     u = units.select(F.col("id").alias("sample_unit_id"), "geo_level_1")
+    # Both inputs of the matching are bounded (at most `limit` units, one row per
+    # eligible interviewer) and each is read by both passes: they are written to the
+    # checkpoint folder once, which also cuts the lineage of the two passes.
+    checkpoint_dir(pending.sparkSession)
     first = (pending.join(u, "sample_unit_id", "left")
              .orderBy(*order).limit(limit)
-             .withColumn("unit_rank", F.row_number().over(Window.orderBy(*order))))
+             .withColumn("unit_rank", F.row_number().over(Window.orderBy(*order)))
+             .checkpoint(eager=True))
 
     profile = enumerators.select("user_id", "base_zone", "daily_capacity")
     pool = (eligible.select("user_id").distinct().join(profile, "user_id")
@@ -82,7 +88,8 @@ def auto_assignment(pending: DataFrame, units: DataFrame, eligible: DataFrame, e
             .select("user_id", "base_zone",
                     F.coalesce("load", F.lit(0)).cast("int").alias("load"),
                     (F.coalesce("daily_capacity", F.lit(DEFAULT_DAILY_CAPACITY)) * F.lit(days))
-                    .cast("int").alias("cap")))
+                    .cast("int").alias("cap"))
+            .checkpoint(eager=True))
 
     zones = pool.where(F.col("base_zone").isNotNull()).select(F.col("base_zone").alias("geo_level_1")).distinct()
     has_no_zone = pool.where(F.col("base_zone").isNull()).agg(
