@@ -15,7 +15,9 @@ The stream splits each batch into interviews and classifies each one:
 One bad interview never cancels its batch. Each micro-batch writes its
 accepted interviews, rejections and batch summaries into folders named by the
 epoch (written with overwrite, so a replayed epoch replaces only its own
-output); the accepted store is what later batches check device ids against.
+output); the accepted store is what later batches check device ids against. The
+store is partitioned by a hash bucket of the device id, and a batch reads only
+the buckets of its own ids, so the check does not grow with the whole store.
 """
 
 from __future__ import annotations
@@ -79,6 +81,13 @@ def classify(batches: DataFrame, known_uuids: DataFrame, question_codes: DataFra
                        "answers", "paradata", outcome.alias("outcome"), reason.alias("reason"))
 
 
+STORE_BUCKETS = 64  # hash buckets of the accepted store, pruned per micro-batch
+
+
+def bucket_of(uuid: str):
+    return F.pmod(F.xxhash64(F.col(uuid)), F.lit(STORE_BUCKETS)).cast("int")
+
+
 def summaries(classified: DataFrame) -> DataFrame:
     o = F.col("outcome")
     agg = classified.groupBy("sync_batch_id", "device_id").agg(
@@ -92,9 +101,13 @@ def sync_ingest(spark: SparkSession, batches_dir: str, work: str, existing_uuids
     """Stream device batches from ``batches_dir``; return the batch summaries written so far."""
     accepted_dir, rejected_dir, summary_dir = (f"{work}/accepted", f"{work}/rejected", f"{work}/summaries")
 
-    def known(epoch: int) -> DataFrame:
+    def known(epoch: int, batch: DataFrame) -> DataFrame:
+        """Device ids stored by earlier epochs, read only from the buckets of this batch's ids."""
         try:
-            stored = spark.read.parquet(accepted_dir).where(F.col("_epoch") < epoch).select("client_uuid")
+            stored = spark.read.parquet(accepted_dir).where(F.col("_epoch") < epoch)
+            wanted = batch.select(F.explode("interviews.client_uuid").alias("client_uuid")) \
+                .select(bucket_of("client_uuid").alias("bucket")).distinct()
+            stored = stored.join(wanted, "bucket", "left_semi").select("client_uuid")
         except Exception:
             stored = spark.createDataFrame([], "client_uuid string")
         return stored.unionByName(existing_uuids.select("client_uuid"))
@@ -102,9 +115,10 @@ def sync_ingest(spark: SparkSession, batches_dir: str, work: str, existing_uuids
     checkpoint_dir(spark)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        classified = classify(batch, known(epoch), question_codes).withColumn("_epoch", F.lit(epoch))
+        classified = classify(batch, known(epoch, batch), question_codes).withColumn("_epoch", F.lit(epoch))
         classified = classified.checkpoint(eager=True)
-        classified.where("outcome = 'accepted'").write.mode("overwrite").parquet(f"{accepted_dir}/epoch={epoch}")
+        (classified.where("outcome = 'accepted'").withColumn("bucket", bucket_of("client_uuid"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{accepted_dir}/epoch={epoch}"))
         (classified.where("outcome <> 'accepted'")
          .select("sync_batch_id", "device_id", "position", "client_uuid", "outcome", "reason", "_epoch")
          .write.mode("overwrite").parquet(f"{rejected_dir}/epoch={epoch}"))
@@ -130,7 +144,7 @@ def accepted_answers(spark: SparkSession, work: str, question_types: DataFrame)
     """
     from fieldstat.plans.rules import coerce_answers
 
-    accepted = spark.read.parquet(f"{work}/accepted")
+    accepted = spark.read.parquet(f"{work}/accepted").drop("bucket", "epoch")
     long = accepted.select("client_uuid", "questionnaire_id", F.explode("answers").alias("key", "raw"))
     repeat = F.regexp_extract("key", r"\[([0-9]+)\]$", 1)
     long = long.select("client_uuid", "questionnaire_id", "raw",
