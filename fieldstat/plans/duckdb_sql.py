@@ -868,6 +868,34 @@ WHERE i.survey_id IN (SELECT id FROM cur_surveys WHERE org_id IN (SELECT org_id
   AND i.enumerator_id IN (SELECT user_id FROM team)"""),
 ]
 
+LAYERS += [
+    ("paradata_session_stream", "SELECT * FROM silver_paradata_session"),
+    ("interview_current_merge", "SELECT id, _batch_id, status, updated_at FROM cur_interviews"),
+    ("idempotent_interview_start", """
+SELECT client_uuid, arg_min(id, (created_at, id)) AS kept_id, count(DISTINCT id) AS ids,
+       count(DISTINCT id) > 1 AS duplicate
+FROM interviews WHERE client_uuid IS NOT NULL GROUP BY client_uuid"""),
+    ("late_paradata_events", """
+WITH loads AS (SELECT _ingested_at, max(occurred_at) AS m FROM paradata GROUP BY _ingested_at),
+     cursors AS (SELECT _ingested_at, max(m) OVER (ORDER BY _ingested_at ROWS BETWEEN UNBOUNDED PRECEDING
+                                                   AND 1 PRECEDING) AS cursor FROM loads),
+     first AS (SELECT * FROM paradata QUALIFY row_number() OVER (PARTITION BY id
+                                                ORDER BY _ingested_at, _batch_id DESC) = 1)
+SELECT f.id, f.interview_id, f.event_type, f.occurred_at, f._ingested_at AS first_loaded_at,
+       f.occurred_at IS NULL OR (c.cursor IS NOT NULL AND f.occurred_at <= c.cursor) AS is_late
+FROM first f LEFT JOIN cursors c USING (_ingested_at)"""),
+    ("rolling_usable_rate", """
+WITH u AS (SELECT survey_id, CAST(started_at AS DATE) AS d FROM cur_interviews
+           WHERE status IN ('completed', 'submitted', 'validated') AND started_at IS NOT NULL),
+     days AS (SELECT survey_id, CAST(unnest(generate_series(CAST(d AS TIMESTAMP), CAST(d + 6 AS TIMESTAMP),
+                                                             INTERVAL 1 DAY)) AS DATE) AS day FROM u)
+SELECT survey_id, day, count(*) AS usable7, count(*) / 7.0 AS rate FROM days GROUP BY survey_id, day"""),
+    ("bronze_stream_ingest", """
+SELECT 'answers' AS table_name, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM answers
+UNION ALL SELECT 'interviews', count(*), count(DISTINCT id) FROM interviews
+UNION ALL SELECT 'paradata', count(*), count(DISTINCT id) FROM paradata"""),
+]
+
 _INTERNAL = {"cur", "question_design", "answer_mart_input"}
 
 
