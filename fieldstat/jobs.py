@@ -491,9 +491,7 @@ def approx_active_interviewers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _evaluated(wh: Warehouse) -> DataFrame:
-    from fieldstat.plans import rules
-    values = rules.answer_values(wh.current("answers"))
-    return rules.evaluated_questions(wh.current("interviews"), values, wh.ordered_design)
+    return wh.evaluated_questions
 
 
 def rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
@@ -529,17 +527,15 @@ def calculated_answers(spark: SparkSession, root: str) -> DataFrame:
     """Results of the calculate questions of every interview."""
     from fieldstat.plans import rules
     wh = Warehouse.of(spark, root)
-    values = rules.answer_values(wh.current("answers"))
-    return rules.calculated_answers(wh.current("interviews"), values, wh.ordered_design)
+    return rules.calculated_answers(wh.current("interviews"), wh.answer_values, wh.ordered_design)
 
 
 def answer_validation(spark: SparkSession, root: str) -> DataFrame:
     """Every stored answer validated against its question's definition."""
     from fieldstat.plans import rules
     wh = Warehouse.of(spark, root)
-    values = rules.answer_values(wh.current("answers"))
     return rules.answer_validation(wh.current("answers"), wh.current("interviews"), wh.question_design,
-                                   wh.current("choices"), values)
+                                   wh.current("choices"), wh.answer_values)
 
 
 def rule_syntax_check(spark: SparkSession, root: str) -> DataFrame:

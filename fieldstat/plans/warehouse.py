@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstat.operators.dedup import latest
-from fieldstat.plans import gold, marts, silver
+from fieldstat.plans import gold, marts, rules, silver
 from fieldstat.session import apply_conf, checkpoint_dir
 from fieldstat.sources.bronze import read_bronze
 from fieldstat.sources.contracts import CONTRACTS
@@ -185,6 +185,17 @@ class Warehouse:
     def fact_quota(self) -> DataFrame:
         return gold.fact_quota(self.current("quotas"))
 
+    # -- questionnaire rules --------------------------------------------------
+    @cached_property
+    def answer_values(self) -> DataFrame:
+        """Each interview's answer values at repeat 0, the variables of its rules."""
+        return rules.answer_values(self.current("answers"))
+
+    @cached_property
+    def evaluated_questions(self) -> DataFrame:
+        """Every (interview, question of its questionnaire) with its relevance verdict."""
+        return rules.evaluated_questions(self.current("interviews"), self.answer_values, self.ordered_design)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         names = ["dim_date", "dim_survey", "dim_collection_service", "dim_enumerator",
                  "dim_question", "dim_geography", "dim_interview_status", "fact_interview",
