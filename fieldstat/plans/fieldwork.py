@@ -196,7 +196,8 @@ def enumerator_performance(interviews: DataFrame, open_load: DataFrame, survey_i
     """Interviewer performance within a survey, rates rounded half-even."""
     rows = interviews.where((F.col("survey_id") == survey_id) & F.col("enumerator_id").isNotNull())
     if since is not None:
-        rows = rows.where(F.col("started_at") >= F.lit(since))
+        text = since if isinstance(since, str) else since.isoformat(sep=" ")
+        rows = rows.where(F.col("started_at") >= F.lit(text).cast("timestamp_ntz"))
     s = F.col("status")
     agg = rows.groupBy("enumerator_id").agg(
         F.count(F.lit(1)).alias("total"),
