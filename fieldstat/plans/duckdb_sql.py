@@ -491,13 +491,13 @@ ORDER BY position LIMIT 60"""),
     ("report_quality", f"""
 SELECT collection_service, enumerator_id, matricule, interviews, avg_quality_score, interviews_flagged,
        duration_gap_to_team,
-       CAST(row_number() OVER (ORDER BY avg_quality_score ASC NULLS LAST, collection_service ASC NULLS LAST,
+       CAST(row_number() OVER (ORDER BY round(avg_quality_score, 9) ASC NULLS LAST, collection_service ASC NULLS LAST,
                                enumerator_id ASC NULLS LAST) AS INTEGER) AS position
 FROM mart_quality_overview WHERE survey_id = {MEN} ORDER BY position LIMIT 10"""),
     ("report_mode_effect", f"""
 WITH r AS (SELECT * FROM mart_mode_effect WHERE survey_id = {MEN}),
      t AS (SELECT question_code, question_label, modality, pct_cawi, pct_capi, pct_cati, pct_papi, spread_points,
-                  CAST(row_number() OVER (ORDER BY spread_points DESC NULLS LAST, question_code, question_label,
+                  CAST(row_number() OVER (ORDER BY round(spread_points, 9) DESC NULLS LAST, question_code, question_label,
                                           modality) AS INTEGER) AS position FROM r)
 SELECT t.*, (SELECT max(spread_points) FROM r) AS max_spread, (SELECT max(spread_points) FROM r) > 10 AS warning
 FROM t WHERE position <= 12"""),

@@ -25,6 +25,15 @@ ALERT_LOWEST = 5          # interviews listed in a quality alert
 DELAY_POINTS = -15        # realised minus theoretical progress, in points, that raises a delay alert
 
 
+ORDER_DIGITS = 9  # computed values equal to this many decimals count as tied when ranking
+
+
+def _order_key(c: str):
+    """A computed value as a ranking key: values that differ only by rounding noise tie,
+    so the stated tie-breakers decide, the same way on every engine and run."""
+    return F.round(F.col(c), ORDER_DIGITS)
+
+
 def _positioned(df: DataFrame, order: list, k: int) -> DataFrame:
     top = df.orderBy(*order).limit(k)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -81,7 +90,7 @@ def report_quality(quality: DataFrame, survey_id: str) -> DataFrame:
     rows = quality.where(F.col("survey_id") == survey_id).select(
         "collection_service", "enumerator_id", "matricule", "interviews", "avg_quality_score",
         "interviews_flagged", "duration_gap_to_team")
-    order = [F.col("avg_quality_score").asc_nulls_last(), F.col("collection_service").asc_nulls_last(),
+    order = [_order_key("avg_quality_score").asc_nulls_last(), F.col("collection_service").asc_nulls_last(),
              F.col("enumerator_id").asc_nulls_last()]
     return _positioned(rows, order, QUALITY_ROWS)
 
@@ -89,7 +98,7 @@ def report_quality(quality: DataFrame, survey_id: str) -> DataFrame:
 def report_mode_effect(mode_effect: DataFrame, survey_id: str) -> DataFrame:
     rows = mode_effect.where(F.col("survey_id") == survey_id)
     top_spread = rows.agg(F.max("spread_points").alias("max_spread"))
-    order = [F.col("spread_points").desc_nulls_last(), F.col("question_code").asc_nulls_last(),
+    order = [_order_key("spread_points").desc_nulls_last(), F.col("question_code").asc_nulls_last(),
              F.col("question_label").asc_nulls_last(), F.col("modality").asc_nulls_last()]
     top = _positioned(rows.select("question_code", "question_label", "modality", "pct_cawi",
                                   "pct_capi", "pct_cati", "pct_papi", "spread_points"),
