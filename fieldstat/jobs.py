@@ -730,3 +730,10 @@ def enumerator_list(spark: SparkSession, root: str, zone: str | None = None,
     """Interviewer profiles of a zone certified for a service, by matricule."""
     from fieldstat.plans import fieldwork
     return fieldwork.enumerator_list(Warehouse.of(spark, root).current("enumerators"), zone, service)
+
+
+def response_coverage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Raw and weighted response rates of the sample by survey, stratum and region."""
+    from fieldstat.plans import measures
+    wh = Warehouse.of(spark, root, as_of)
+    return measures.response_coverage(wh.fact_sample_coverage, wh.dim_geography)

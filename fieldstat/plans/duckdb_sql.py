@@ -896,6 +896,19 @@ UNION ALL SELECT 'interviews', count(*), count(DISTINCT id) FROM interviews
 UNION ALL SELECT 'paradata', count(*), count(DISTINCT id) FROM paradata"""),
 ]
 
+LAYERS += [
+    ("response_coverage", """
+SELECT c.survey_id, c.stratum, g.region, CAST(sum(c.assignments_total) AS BIGINT) AS assignments,
+       CAST(sum(c.assignments_done) AS BIGINT) AS done, sum(c.weight_total) AS weight_total,
+       sum(c.weight_covered) AS weight_covered,
+       CASE WHEN sum(c.assignments_total) <> 0 THEN sum(c.assignments_done) * 1.0 / sum(c.assignments_total) END
+           AS response_rate,
+       CASE WHEN sum(c.weight_total) <> 0 THEN sum(c.weight_covered) / sum(c.weight_total) END
+           AS weighted_response_rate
+FROM fact_sample_coverage c LEFT JOIN dim_geography g ON g.geography_key = c.geography_key
+GROUP BY c.survey_id, c.stratum, g.region"""),
+]
+
 _INTERNAL = {"cur", "question_design", "answer_mart_input"}
 
 

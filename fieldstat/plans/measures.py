@@ -213,3 +213,15 @@ def interview_measures(interviews: DataFrame, by: list[str]) -> DataFrame:
         ratio("rejected", "interviews").alias("reject_rate"), "avg_minutes", "avg_correction_ratio",
         "active_enumerators",
         ratio("usable", F.col("days") * F.col("active_enumerators")).alias("usable_per_day_per_enumerator"))
+
+
+def response_coverage(coverage: DataFrame, geography: DataFrame) -> DataFrame:
+    """Raw and weighted response rates of the sample by survey, stratum and region."""
+    regions = geography.select("geography_key", "region")
+    agg = (coverage.join(F.broadcast(regions), "geography_key", "left")
+           .groupBy("survey_id", "stratum", "region")
+           .agg(F.sum("assignments_total").alias("assignments"), F.sum("assignments_done").alias("done"),
+                F.sum("weight_total").alias("weight_total"), F.sum("weight_covered").alias("weight_covered")))
+    return agg.select("survey_id", "stratum", "region", "assignments", "done", "weight_total", "weight_covered",
+                      ratio("done", "assignments").alias("response_rate"),
+                      ratio("weight_covered", "weight_total").alias("weighted_response_rate"))
