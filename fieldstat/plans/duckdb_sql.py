@@ -617,7 +617,8 @@ SELECT i.enumerator_id, count(*) AS total, count(*) FILTER (WHERE status IN {USA
        round_even(count(*) FILTER (WHERE status IN {USABLE}) / count(*), 3) AS completion_rate,
        round_even(count(*) FILTER (WHERE status = 'rejected') / count(*), 3) AS rejection_rate,
        coalesce(round_even(avg(duration_seconds) / 60.0, 1), 0.0) AS avg_duration_minutes,
-       coalesce(round_even(avg(quality_score), 3), 0.0) AS avg_quality_score,
+       coalesce(round_even(sum(CAST(quality_score AS DECIMAL(18, 9))) / count(quality_score), 3), 0.0)
+           AS avg_quality_score,
        CAST(coalesce(max(l.open_assignments), 0) AS BIGINT) AS open_load
 FROM i LEFT JOIN l USING (enumerator_id) GROUP BY i.enumerator_id"""),
     ("survey_fieldwork_progress", f"""
