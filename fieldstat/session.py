@@ -7,8 +7,8 @@ and splits skewed join partitions; Parquet output is ZSTD compressed.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,13 +49,16 @@ def apply_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset (a
-    local session, as in tests) a fresh local folder is created and set.
+    Where the setting is missing, a local session gets a new local folder; on a
+    cluster that folder would be invisible to the executors, so it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="fieldstat-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
@@ -63,10 +66,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared checkpoint folder for one run's state."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    if "://" in base and not base.startswith("file:"):
-        return path
-    os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=path.replace("file:", ""))
+    """The path of a new folder below the shared checkpoint folder, another one on every call."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex}"

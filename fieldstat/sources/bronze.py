@@ -8,31 +8,21 @@ earlier ones; a table never landed reads as a typed empty relation.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstat.sources.contracts import CONTRACTS
+from fieldstat.storage import exists
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", ""))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All loads of one bronze table, typed as its contract says."""
     contract = CONTRACTS[name]
     path = table_path(root, name)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], contract.schema)
     # The contract schema is given to the reader: no inference job, columns are
     # matched by name and a column missing from older files reads as null.

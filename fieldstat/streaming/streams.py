@@ -15,14 +15,13 @@ The current table is the newest emission per key of that log.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstat.plans.silver import silver_paradata_session
 from fieldstat.sources.bronze import table_path
 from fieldstat.sources.contracts import CONTRACTS
+from fieldstat.storage import exists, is_folder
 
 USABLE = ("completed", "submitted", "validated")
 
@@ -38,7 +37,7 @@ def stream_source(spark: SparkSession, root: str, table: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, table)
-    if os.path.isdir(path.replace("file:", "")) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
@@ -96,10 +95,9 @@ def run_keyed(updates: DataFrame, out: str, checkpoint: str) -> None:
 
 def current_from_log(spark: SparkSession, out: str, key: str, schema: str) -> DataFrame:
     """Newest emission per key of an epoch change log."""
-    try:
-        log = spark.read.parquet(out)
-    except Exception:
+    if not exists(spark, out):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(out)
     w = Window.partitionBy(key).orderBy(F.col("_epoch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_epoch")
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fieldstat.plans.gold import COLLECTION_SERVICES
 from fieldstat.session import checkpoint_dir
+from fieldstat.storage import exists
 
 SYNC_SCHEMA = (
     "device_id string, app_version string, sync_batch_id string, interviews array<struct<"
@@ -103,13 +104,12 @@ def sync_ingest(spark: SparkSession, batches_dir: str, work: str, existing_uuids
 
     def known(epoch: int, batch: DataFrame) -> DataFrame:
         """Device ids stored by earlier epochs, read only from the buckets of this batch's ids."""
-        try:
-            stored = spark.read.parquet(accepted_dir).where(F.col("_epoch") < epoch)
-            wanted = batch.select(F.explode("interviews.client_uuid").alias("client_uuid")) \
-                .select(bucket_of("client_uuid").alias("bucket")).distinct()
-            stored = stored.join(wanted, "bucket", "left_semi").select("client_uuid")
-        except Exception:
-            stored = spark.createDataFrame([], "client_uuid string")
+        if not exists(spark, accepted_dir):
+            return existing_uuids.select("client_uuid")
+        stored = spark.read.parquet(accepted_dir).where(F.col("_epoch") < epoch)
+        wanted = batch.select(F.explode("interviews.client_uuid").alias("client_uuid")) \
+            .select(bucket_of("client_uuid").alias("bucket")).distinct()
+        stored = stored.join(wanted, "bucket", "left_semi").select("client_uuid")
         return stored.unionByName(existing_uuids.select("client_uuid"))
 
     checkpoint_dir(spark)
@@ -130,10 +130,9 @@ def sync_ingest(spark: SparkSession, batches_dir: str, work: str, existing_uuids
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    try:
-        return spark.read.parquet(summary_dir).drop("_epoch", "epoch")
-    except Exception:
+    if not exists(spark, summary_dir):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return spark.read.parquet(summary_dir).drop("_epoch", "epoch")
 
 
 def accepted_answers(spark: SparkSession, work: str, question_types: DataFrame) -> DataFrame:
