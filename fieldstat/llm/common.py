@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,3 +63,50 @@ def running_total(df: DataFrame, group: list[str], value: Column, order: list[Co
 def bucket_count(rows: int) -> int:
     """Buckets for numbering so many rows."""
     return rows // BUCKET_ROWS + 1
+
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+
+def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(_powers["up"]) < n:
+        for name, base in (("up", _BASE), ("down", _INVERSE)):
+            factors = np.full(2 * n, base, np.uint64)
+            factors[0] = 1
+            _powers[name] = np.cumprod(factors)
+    return _powers["up"], _powers["down"]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; on large arrays many times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over all bits."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
+def hashed_tokens(texts: Sequence[str | None], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, 64-bit hash) of each token of some texts, in order.
+
+    ``kinds`` gives each byte of UTF-8 a kind: 0 separates tokens, a run of 1 is one token, each 2
+    is a token of its own. Hashes come from running sums over the bytes, without a step per token.
+    """
+    data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    raw = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
+    kind = kinds[raw]
+    word = np.r_[False, kind == 1, False]
+    mark = kind == 2
+    starts = np.flatnonzero(mark | word[1:-1] & ~word[:-2])
+    ends = np.flatnonzero(mark | word[1:-1] & ~word[2:]) + 1
+    up, down = _power(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE[raw] * up[:len(raw)], out=sums[1:])
+    borders = np.cumsum([len(d) + 1 for d in data])
+    return np.searchsorted(borders, starts, "right"), mixed((sums[ends] - sums[starts]) * down[starts])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from fieldstat.llm.common import read_table, text_blocks, write_and_read
+from fieldstat.llm.common import distinct, read_table, text_blocks, write_and_read
 
 ITEM_BLOCK_BYTES = 16_000_000   # benchmark text sent to the tasks at a time
 
@@ -190,7 +190,7 @@ def _searcher(phrases: Phrases, slop: int, schema: StructType):
         place = marked - np.repeat(segment.starts[:-1], np.diff(cuts))
         lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(place, pa.int32()))]
         for kind in ("exact", "near"):
-            found = np.unique(np.concatenate([*pairs[kind], np.empty(0, np.int64)]))
+            found = distinct(np.concatenate([*pairs[kind], np.empty(0, np.int64)]))
             n = max(1, len(phrases.item_ids))
             names = pa.array([str(phrases.item_ids[x]) for x in found % n], pa.string())
             ends = np.searchsorted(found, np.arange(len(segment.lengths) + 1) * n)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import read_table, text_blocks, write_and_read
+from fieldstat.llm.common import distinct, mixed, read_table, text_blocks, write_and_read
 
 ORDER = 4
 RAREST = 1e-6       # share of a language's n-grams below which one is left out: at most a million are kept
@@ -98,7 +98,9 @@ class LanguageModels:
         total, chars = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
         for start, end in text_blocks(texts, 500_000):
             doc, codes = characters(texts[start:end])
-            grams, at = np.unique(packed(doc, codes), return_inverse=True)
+            spelt = packed(doc, codes)
+            grams = distinct(spelt)
+            at = _positions(grams, spelt)
             logs = self.log_probabilities(grams)
             for k in range(len(self.langs)):
                 total[start:end, k] = np.bincount(doc, logs[at, k], minlength=end - start)
@@ -116,6 +118,17 @@ class LanguageModels:
         return out
 
 
+def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` stands in the sorted ``keys``; a table of hashes answers for most of them."""
+    top = np.uint64(44)
+    table = np.zeros(1 << 20, np.int64)
+    table[mixed(keys) >> top] = np.arange(len(keys))
+    at = table[mixed(wanted) >> top]
+    rest = np.flatnonzero(keys[at] != wanted) if len(keys) else at
+    at[rest] = np.searchsorted(keys, wanted[rest])
+    return at
+
+
 def _rows(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where((keys[at] == wanted)[:, None], values[at], missing)

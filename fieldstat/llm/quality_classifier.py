@@ -9,52 +9,44 @@ the fit has not seen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import read_table, text_blocks
+from fieldstat.llm.common import distinct, hashed_tokens, mixed, read_table, text_blocks
 
 FEATURE_BITS = 18
 SAMPLE = 8_000          # labelled texts that the model is fitted to, at most
 EPOCHS = 20
-COST = 1.0
+COST = 0.01
 SMOOTHING = 1.0
 THRESHOLD = 0.7
-_PIECES = re.compile(r"\w+|[^\w\s]")
+# Letters, digits and all characters beyond ASCII form words; other visible characters are marks.
+_KINDS = np.array([1 if b > 127 or chr(b).isalnum() else 2 if 32 < b < 127 else 0 for b in range(256)], np.uint8)
 
 
 def indicators(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """(text number, feature): each word, mark and pair of neighbours that a text holds, once.
 
-    A pair of equal neighbours is one common feature, whatever the word. Features are hashed.
+    Two equal neighbours are one common feature, three another, whatever the word. Features are hashed.
     """
-    docs, features = [], []
-    mask = np.uint64((1 << FEATURE_BITS) - 1)
+    docs, features = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    top = np.uint64(64 - FEATURE_BITS)
     for start, end in text_blocks(texts):
-        split = [_PIECES.findall(t or "") for t in texts[start:end]]
-        doc = np.repeat(np.arange(start, end), [len(p) for p in split])
-        coded = pa.array([p for pieces in split for p in pieces], pa.string()).dictionary_encode()
-        if not len(coded):
-            continue
-        hashed = np.array([xxhash.xxh64_intdigest(p) for p in coded.dictionary.to_pylist()], np.uint64)
-        one = hashed[coded.indices.to_numpy()]
-        pair = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]
-        pair = np.where(one[:-1] == one[1:], np.uint64(1), pair ^ pair >> np.uint64(29))
+        doc, one = hashed_tokens(texts[start:end], _KINDS)
+        same = one[:-1] == one[1:]
+        pair = np.where(same, np.uint64(1), mixed(one[:-1] * np.uint64(3) + one[1:]))
         inside = doc[:-1] == doc[1:]
-        found = np.concatenate([one & mask, pair[inside] >> np.uint64(64 - FEATURE_BITS)]).astype(np.int64)
-        both = np.unique(np.concatenate([doc, doc[:-1][inside]]) << FEATURE_BITS | found)
-        docs.append(both >> FEATURE_BITS)
-        features.append(both & int(mask))
-    none = np.empty(0, np.int64)
-    return np.concatenate([none, *docs]), np.concatenate([none, *features])
+        run = same[:-1] & same[1:] & (doc[:-2] == doc[2:])
+        found = np.concatenate([one >> top, pair[inside] >> top, np.ones(run.sum(), np.uint64)]).astype(np.int64)
+        both = distinct(np.concatenate([doc, doc[:-1][inside], doc[:-2][run]]) << FEATURE_BITS | found)
+        docs.append((both >> FEATURE_BITS) + start)
+        features.append(both & (1 << FEATURE_BITS) - 1)
+    return np.concatenate(docs), np.concatenate(features)
 
 
 @dataclass

@@ -14,10 +14,10 @@ mark and every message can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import read_table, write_and_read
+from fieldstat.llm.common import write_and_read
 
 END = "<|end|>\n"
 
@@ -112,7 +112,3 @@ def training_conversations(conversations: DataFrame) -> DataFrame:
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(spoken, 256).alias("turns_sha256"), F.length(learnt).cast("long").alias("loss_chars"),
         F.sha2(learnt, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
-
-
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    return training_conversations(read_table(spark, folder, "conversations"))

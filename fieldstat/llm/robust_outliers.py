@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import read_table, text_blocks, write_and_read
+from fieldstat.llm.common import distinct, hashed_tokens, mixed, read_table, text_blocks, write_and_read
 
 SYMBOLS = "#*$%&|<>"
+_KINDS = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)], np.uint8)
 STATISTICS = ("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
               "n_capitals", "n_distinct")
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, " \
@@ -46,23 +46,20 @@ def text_statistics(texts: list[str | None]) -> pd.DataFrame:
     parts = []
     for start, end in text_blocks(texts):
         own = [t or "" for t in texts[start:end]]
-        split = [t.encode("utf-8", "surrogatepass").split() for t in own]
-        n = np.array([len(w) for w in split], np.int64)
-        doc = np.repeat(np.arange(len(own)), n)
-        coded = pa.array([w for words in split for w in words], pa.binary()).dictionary_encode()
-        code, known = coded.indices.to_numpy().astype(np.int64), max(1, len(coded.dictionary))
-        distinct = np.bincount(np.unique(doc * known + code) // known, minlength=len(own))
-        repeated = np.zeros(len(code) + 2, bool)
-        if len(code) >= 3:
-            # Windows are numbered by pair and third word, so equal numbers mean equal words.
-            _, pair = np.unique(code[:-1] * known + code[1:], return_inverse=True)
-            _, window = np.unique(pair[:-1] * known + code[2:], return_inverse=True)
+        doc, word = hashed_tokens(own, _KINDS)
+        # The text's number in the upper bits keeps the texts apart and in order.
+        fresh = distinct(word >> np.uint64(24) | doc.astype(np.uint64) << np.uint64(40)) >> np.uint64(40)
+        repeated = np.zeros(len(word) + 2, bool)
+        if len(word) >= 3:
+            window = mixed(mixed(word[:-2] * np.uint64(3) + word[1:-1]) * np.uint64(3) + word[2:])
             inside = np.flatnonzero(doc[:-2] == doc[2:])
-            _, which, times = np.unique(doc[inside] * len(code) + window[inside], return_inverse=True,
-                                        return_counts=True)
-            twice = inside[times[which] > 1]
-            for k in range(3):
-                repeated[twice + k] = True
+            window = mixed(window[inside] + doc[inside].astype(np.uint64))
+            ordered = np.sort(window)
+            twice = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
+            if len(twice):
+                again = twice[np.minimum(np.searchsorted(twice, window), len(twice) - 1)] == window
+                for k in range(3):
+                    repeated[inside[again] + k] = True
         lines = []
         for text in own:
             seen, again = set(), 0
@@ -73,10 +70,11 @@ def text_statistics(texts: list[str | None]) -> pd.DataFrame:
                     seen.add(line)
             lines.append(again)
         parts.append(pd.DataFrame({
-            "n_words": n, "word_chars": [len(t) - sum(map(t.count, " \t\n\r\x0b\x0c")) for t in own],
+            "n_words": np.bincount(doc, minlength=len(own)), "word_chars": [len(t) - sum(map(t.count, " \t\n\r\x0b\x0c")) for t in own],
             "n_symbols": [sum(map(t.count, SYMBOLS)) for t in own], "n_dup_lines": lines,
-            "n_repeat_words": np.bincount(doc[repeated[:len(code)]], minlength=len(own)),
-            "n_capitals": [sum(map(t.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) for t in own], "n_distinct": distinct}))
+            "n_repeat_words": np.bincount(doc[repeated[:len(word)]], minlength=len(own)),
+            "n_capitals": [sum(map(t.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) for t in own], 
+            "n_distinct": np.bincount(fresh.astype(np.int64), minlength=len(own))}))
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fieldstat.llm.common import read_table, write_and_read
+from fieldstat.llm.common import distinct, read_table, write_and_read
 from fieldstat.llm.components import connected_components
 
 HASH_SEED = 42
@@ -101,7 +101,7 @@ def _meeting(prints: np.ndarray, used: np.ndarray, free_bits: int, half: int, ra
             values.append(v), owners.append(owner), flipped.append(size)
     value, owner, size = np.concatenate(values), np.concatenate(owners), np.concatenate(flipped)
     in_order = np.sort(value)
-    met = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
+    met = distinct(in_order[1:][in_order[1:] == in_order[:-1]])
     if not len(met):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     shared = met[np.minimum(np.searchsorted(met, value), len(met) - 1)] == value
@@ -113,7 +113,7 @@ def _meeting(prints: np.ndarray, used: np.ndarray, free_bits: int, half: int, ra
     first = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
     centre = np.repeat(first, np.diff(np.r_[first, len(value)]))
     a, b = owner[centre].astype(np.int64), owner.astype(np.int64)
-    pairs = np.unique((a * len(prints) + b)[(a != b) & (size[centre] + size <= radius)])
+    pairs = distinct((a * len(prints) + b)[(a != b) & (size[centre] + size <= radius)])
     a, b = pairs // len(prints), pairs % len(prints)
     close = np.bitwise_count(prints[a] ^ prints[b]) <= radius
     return a[close], b[close]
