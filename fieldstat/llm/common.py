@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstat.session import scratch_dir
+from fieldstat.storage import size_of
 
 BLOCK_CHARS = 2_000_000  # text that a task holds in split form at a time
+THIN_BYTES = 16_000_000  # of Parquet in a partition of a table of ids and numbers
 BUCKET_ROWS = 50_000     # rows that one task numbers
 
 
@@ -25,6 +27,18 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_and_read_thin(df: DataFrame, name: str) -> DataFrame:
+    """The same for tables of ids and numbers, read back in as few partitions as their size asks for.
+
+    What fits in one partition is then grouped and joined without a shuffle, which spares
+    iterative jobs most of their small tasks.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    parts = size_of(df.sparkSession, path) // THIN_BYTES + 1
+    return df.sparkSession.read.schema(df.schema).parquet(path).coalesce(parts)
+
+
 def text_blocks(texts: Sequence[str | None], limit: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``limit`` characters; a longer text is alone in its range."""
     start = size = 0

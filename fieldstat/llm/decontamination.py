@@ -168,12 +168,12 @@ def _searcher(phrases: Phrases, slop: int, schema: StructType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield matches({c: batch.column(c)[i].values for c in ("doc_ids", "lengths", "terms", "ends", "positions")},
-                              batch.column("segment")[i].as_py())
+                lists = {c: batch.column(c)[i].values for c in batch.schema.names if c != "segment"}
+                yield matches(lists, batch.column("segment")[i].as_py())
 
     def matches(row: dict, number: int) -> pa.RecordBatch:
         segment = Segment(row)
-        own = pc.index_in(pa.array(phrases.terms, pa.binary()), segment.terms).fill_null(-1).to_numpy()
+        own = pc.index_in(pa.array(phrases.terms, pa.binary()), segment.terms).fill_null(-1).to_numpy().astype(np.int64)
         hit = np.zeros(segment.size + 1, np.int64)
         pairs: dict[str, list[np.ndarray]] = {"exact": [], "near": []}
         for item, windows in phrases.windows:

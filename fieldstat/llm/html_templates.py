@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import read_table, write_and_read
+from fieldstat.llm.common import read_table, write_and_read, write_and_read_thin
 
 SUPPORT = 0.3       # share of a host's pages that a class must cover to belong to the template
 MAIN_SHARE = 0.6    # share of the varying text that the main slot holds at least
@@ -200,7 +200,7 @@ def templates(pages: DataFrame) -> DataFrame:
 
     found = pages.select("host", "html").mapInPandas(
         tokens, "host string, path string, text string, n long, free long, page long")
-    counted = write_and_read(found.groupBy("host", "path", "text").agg(
+    counted = write_and_read_thin(found.groupBy("host", "path", "text").agg(
         F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("free").alias("free"),
         F.sum(F.col("page").cast("decimal(38,0)")).alias("vector")), "tokens")
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import bucket_count, read_table, running_total, write_and_read
+from fieldstat.llm.common import bucket_count, read_table, running_total, write_and_read_thin
 
 ROUNDS = 4
 SLACK = 1.1     # a shard may hold so many times its share while documents still move
@@ -77,14 +77,14 @@ def assign_shards(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFra
     linked = common.withColumn("_linked", F.lit(True))
     rows = rows.join(linked, "link", "left").select("doc_id", F.when(F.col("_linked"), F.col("link")).alias("link"),
                                                     "shard")
-    rows = write_and_read(rows, "shards")
+    rows = write_and_read_thin(rows, "shards")
     held = _held(rows, shards)
     total = sum(held.values())
     for _ in range(rounds):
         room = {s: max(0, int(SLACK * total / shards) - n) for s, n in held.items()}
-        rows = write_and_read(_move(rows, shards, room), "shards")
+        rows = write_and_read_thin(_move(rows, shards, room), "shards")
         held = _held(rows, shards)
-    rows = write_and_read(_even_out(rows, shards, held), "shards")
+    rows = write_and_read_thin(_even_out(rows, shards, held), "shards")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(bucket_count(total)))
     return running_total(rows, ["shard"], F.lit(1), [F.col("doc_id"), F.col("link")], bucket, "slot")
 

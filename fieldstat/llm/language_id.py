@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import distinct, mixed, read_table, text_blocks, write_and_read
+from fieldstat.llm.common import distinct, mixed, read_table, text_blocks, write_and_read_thin
 
 ORDER = 4
 RAREST = 1e-6       # share of a language's n-grams below which one is left out: at most a million are kept
@@ -140,9 +140,10 @@ def fit(docs: DataFrame, rarest: float = RAREST) -> LanguageModels | None:
     All texts are counted. N-grams rarer than ``rarest`` of their language's are left out, which bounds
     the models: one language cannot have more than 1 / ``rarest`` n-grams of a length.
     """
-    counts = write_and_read(count_grams(docs), "grams")
+    counts = write_and_read_thin(count_grams(docs), "grams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("all"))
-    table = counts.join(totals, "lang").where(F.col("n") >= F.col("all") * rarest).select("lang", "gram", "n").toPandas()
+    common = counts.join(totals, "lang").where(F.col("n") >= F.col("all") * rarest)
+    table = common.select("lang", "gram", "n").toPandas()
     if table.empty:
         return None
     langs = sorted(table["lang"].unique())
@@ -164,7 +165,8 @@ def fit(docs: DataFrame, rarest: float = RAREST) -> LanguageModels | None:
         keys = pd.MultiIndex.from_frame(own[["lang", "context"]])
         below = 1 / letters if length == 1 else lower.reindex(pd.MultiIndex.from_arrays(
             [own["lang"], own["gram"] & np.uint64((1 << 16 * (length - 1)) - 1)])).to_numpy()
-        p = (own["n"] - discount).to_numpy() / seen["sum"].reindex(keys).to_numpy() + weight.reindex(keys).to_numpy() * below
+        p = (own["n"] - discount).to_numpy() / seen["sum"].reindex(keys).to_numpy()
+        p += weight.reindex(keys).to_numpy() * below
         lower = pd.Series(p, pd.MultiIndex.from_frame(own[["lang", "gram"]]))
         place = lambda frame, key, value, fill: _matrix(frame["lang"], frame[key], value, len(langs), fill)
         g, values = place(own, "gram", np.log(p), np.nan)
@@ -175,7 +177,8 @@ def fit(docs: DataFrame, rarest: float = RAREST) -> LanguageModels | None:
     return LanguageModels(langs, grams, logs, contexts, weights, float(np.log(discount / letters / 100)))
 
 
-def _matrix(lang: pd.Series, key: pd.Series, value: np.ndarray, langs: int, fill: float) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(lang: pd.Series, key: pd.Series, value: np.ndarray, langs: int,
+            fill: float) -> tuple[np.ndarray, np.ndarray]:
     keys, at = np.unique(key.to_numpy(), return_inverse=True)
     out = np.full((len(keys), langs), fill)
     out[at, lang.to_numpy()] = value
@@ -211,7 +214,7 @@ def predict(docs: DataFrame, learn: Column, accept: float = 0.999) -> DataFrame:
     if models is None:
         return docs.drop("text", "_learn").withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0),
                                                         "rejected": F.lit(True)})
-    found = write_and_read(docs.withColumn("_found", identify(models)).drop("text"), "languages")
+    found = write_and_read_thin(docs.withColumn("_found", identify(models)).drop("text"), "languages")
     limits = found.where("_learn and lang = _found.lang").groupBy("lang").agg(
         F.percentile_approx("_found.entropy", accept, 10_000).alias("_limit")).withColumnRenamed("lang", "lang_pred")
     named = found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import write_and_read
+from fieldstat.llm.common import write_and_read, write_and_read_thin
 
 END = "<|end|>\n"
 
@@ -28,15 +28,15 @@ def branches(messages: DataFrame) -> DataFrame:
     ``messages`` has tree_id, id (unique within a tree) and parent (null, or unknown, for a first message).
     Messages whose answers run in a circle have no first message and belong to no branch.
     """
-    nodes = messages.select("tree_id", "id", "parent")
+    nodes = write_and_read_thin(messages.select("tree_id", "id", "parent"), "nodes")
     known = nodes.select("tree_id", F.col("id").alias("parent"))
     up = nodes.join(known, ["tree_id", "parent"]).select("tree_id", "id", F.col("parent").alias("up"))
-    levels = [write_and_read(up, "parents")]
+    levels = [write_and_read_thin(up, "parents")]
     longest = nodes.count()
     while not levels[-1].isEmpty() and 2 ** len(levels) <= 2 * longest:
         last = levels[-1]
         above = last.select("tree_id", F.col("id").alias("up"), F.col("up").alias("next"))
-        levels.append(write_and_read(last.join(above, ["tree_id", "up"])
+        levels.append(write_and_read_thin(last.join(above, ["tree_id", "up"])
                                      .select("tree_id", "id", F.col("next").alias("up")), "ancestors"))
     leaves = nodes.join(levels[0].select("tree_id", F.col("up").alias("id")), ["tree_id", "id"], "left_anti")
     leaves = leaves.join(levels[-1], ["tree_id", "id"], "left_anti")   # still an ancestor: a circle

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import distinct, hashed_tokens, mixed, read_table, text_blocks, write_and_read
+from fieldstat.llm.common import distinct, hashed_tokens, mixed, read_table, text_blocks, write_and_read_thin
 
 SYMBOLS = "#*$%&|<>"
 _KINDS = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)], np.uint8)
@@ -70,7 +70,8 @@ def text_statistics(texts: list[str | None]) -> pd.DataFrame:
                     seen.add(line)
             lines.append(again)
         parts.append(pd.DataFrame({
-            "n_words": np.bincount(doc, minlength=len(own)), "word_chars": [len(t) - sum(map(t.count, " \t\n\r\x0b\x0c")) for t in own],
+            "n_words": np.bincount(doc, minlength=len(own)),
+            "word_chars": [len(t) - sum(map(t.count, " \t\n\r\x0b\x0c")) for t in own],
             "n_symbols": [sum(map(t.count, SYMBOLS)) for t in own], "n_dup_lines": lines,
             "n_repeat_words": np.bincount(doc[repeated[:len(word)]], minlength=len(own)),
             "n_capitals": [sum(map(t.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) for t in own], 
@@ -95,13 +96,13 @@ def _distance() -> Column:
                              for i in size for j in size))
 
 
-def _estimates(rows: DataFrame, near: Column) -> DataFrame:
-    """Centre and inverse covariance of each group over its rows where ``near`` holds."""
+def _estimates(rows: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each group."""
     size = range(len(VECTOR))
-    x = [F.when(near, F.col("x")[i]) for i in size]
+    x = [F.col("x")[i] for i in size]
     pairs = [(i, j) for i in size for j in size if i <= j]
     sums = rows.groupBy("lang", "source").agg(
-        F.count(F.when(near, 1)).alias("n"), F.array(*[F.avg(c) for c in x]).alias("centre"),
+        F.array(*[F.avg(c) for c in x]).alias("centre"),
         F.array(*[F.covar_pop(x[i], x[j]) for i, j in pairs]).alias("spread"))
     least = np.diag([floor ** 2 for _, floor in VECTOR.values()])
 
@@ -132,12 +133,12 @@ def outlier_distances(statistics: DataFrame, steps: int = STEPS) -> DataFrame:
     """
     vector = F.array(*[F.coalesce(F.expr(e), F.lit(0.0)).cast("double") for e, _ in VECTOR.values()])
     worded = statistics.where("n_words > 0").select("lang", "source", vector.alias("x"))
-    rows = write_and_read(worded, "vectors")
+    rows = write_and_read_thin(worded, "vectors")
     middle = rows.groupBy("lang", "source").agg(
         F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(len(VECTOR))]).alias("centre"))
     start = F.array(*[F.lit(float(i == j) / floor ** 2) for i, (_, floor) in enumerate(VECTOR.values())
                       for j in range(len(VECTOR))])
-    estimates = write_and_read(middle.withColumn("inverse", start), "estimates")
+    estimates = write_and_read_thin(middle.withColumn("inverse", start), "estimates")
     for _ in range(steps):
         near = _with(rows, estimates).select("lang", "source", "x", F.floor(
             F.log(_distance() + 1e-9) * BINS_PER_E).alias("bin"))
@@ -148,7 +149,8 @@ def outlier_distances(statistics: DataFrame, steps: int = STEPS) -> DataFrame:
         edge = total.select("lang", "source", F.expr("""aggregate(bins, named_struct('seen', 0L, 'edge', bins[0].bin),
             (s, b) -> named_struct('seen', s.seen + b.n, 'edge', if(2 * s.seen < total, b.bin, s.edge)),
             s -> s.edge)""").alias("edge"))
-        estimates = write_and_read(_estimates(_with(near, edge), F.col("bin") <= F.col("edge")), "estimates")
+        edge = write_and_read_thin(edge, "edges")
+        estimates = write_and_read_thin(_estimates(_with(near, edge).where("bin <= edge")), "estimates")
     measured = _with(statistics.withColumn("x", vector), estimates).withColumn(
         "distance", F.when(F.col("n_words") > 0, _distance()))
     wordless = statistics.where("n_words = 0").withColumn("distance", F.lit(None).cast("double"))
@@ -161,7 +163,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     A text fails the base rules with under 50 words or if over half of its words lie in three-word runs
     that occur more than once. The others are kept unless they are outliers.
     """
-    rows = outlier_distances(write_and_read(document_statistics(docs), "statistics"))
+    rows = outlier_distances(write_and_read_thin(document_statistics(docs), "statistics"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False)))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fieldstat.llm.common import distinct, read_table, write_and_read
+from fieldstat.llm.common import distinct, read_table, write_and_read_thin
 from fieldstat.llm.components import connected_components
 
 HASH_SEED = 42
@@ -141,6 +141,8 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     dealt = sent.join(loads, "part").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
+        # In order, so that every local tree hangs from its smallest fingerprint.
+        group = group.sort_values("fingerprint")
         own = group["fingerprint"].to_numpy().view(np.uint64)
         a, b = _meeting(own, group["used"].to_numpy(), free, half, radius,
                         int(group["share"].iloc[0]), int(group["shares"].iloc[0]))
@@ -148,7 +150,8 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(own)))
         return pd.DataFrame({"a": own[root[linked]].view(np.int64), "b": own[linked].view(np.int64)})
 
-    return dealt.groupBy("part", "share").applyInPandas(links, "a bigint, b bigint")
+    # Dealt out by the work, not the bytes: each pair of part and share is a few seconds of it.
+    return dealt.repartition(2 ** lead, "part", "share").groupBy("part", "share").applyInPandas(links, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
@@ -160,13 +163,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, radius: int) -> DataFra
     stay; a null doc_id is never a component's name unless it has no other. Other
     columns are ignored.
     """
-    rows = write_and_read(fingerprints(docs, shingle_words), "fingerprints")
-    prints = write_and_read(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    rows = write_and_read_thin(fingerprints(docs, shingle_words), "fingerprints")
+    prints = write_and_read_thin(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     groups = connected_components(fingerprint_links(prints.select("fingerprint"), radius))
     linked = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = write_and_read(linked.join(names, "component").select("fingerprint", "component_id"), "components")
+    named = write_and_read_thin(linked.join(names, "component").select("fingerprint", "component_id"), "components")
     return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

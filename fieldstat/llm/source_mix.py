@@ -15,7 +15,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import bucket_count, read_table, running_total, write_and_read
+from fieldstat.llm.common import bucket_count, read_table, running_total, write_and_read_thin
 
 Pattern = tuple[str | None, ...]
 
@@ -91,7 +91,7 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int =
     they fit, then the one row that best fills what is left. The number of distinct
     patterns, not of rows, must fit in the driver.
     """
-    rows = write_and_read(docs.withColumn("sources", F.array_sort(F.array_distinct("sources"))), "sizes")
+    rows = write_and_read_thin(docs.withColumn("sources", F.array_sort(F.array_distinct("sources"))), "sizes")
     patterns = rows.groupBy("sources").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     supply = {tuple(r["sources"]): r["size"] for r in patterns if r["sources"] and r["size"]}
     given = route(supply, quotas, most)
@@ -103,7 +103,7 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int =
     ranked = running_total(rows.join(F.broadcast(plan), "sources", "left"), ["sources"], F.col("size"),
                            [order, F.col("doc_id"), F.col("size")], bucket, "before")
     fits = (F.col("size") > 0) & (F.col("before") + F.col("size") <= F.col("rest"))
-    ranked = write_and_read(ranked.withColumn("more", F.coalesce(fits, F.lit(False))), "picked")
+    ranked = write_and_read_thin(ranked.withColumn("more", F.coalesce(fits, F.lit(False))), "picked")
     gaps = ranked.groupBy("sources").agg(
         (F.max("rest") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
@@ -122,7 +122,7 @@ def word_count(text: str) -> Column:
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                     most: int = 2) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) of every row of ``docs`` (doc_id, text, source)."""
-    sized = write_and_read(docs.select("doc_id", "source", word_count("text").alias("size")), "words")
+    sized = write_and_read_thin(docs.select("doc_id", "source", word_count("text").alias("size")), "words")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sizes = {r["source"]: r["size"] for r in sources}
     targets = source_targets(sizes, weights, share, most)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import write_and_read
+from fieldstat.llm.common import write_and_read_thin
 
 RANGE_BYTES = 1 << 20   # stretch of a file that forms one leaf range
 FAN = 16                # child ranges of a node
@@ -55,20 +55,20 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     Offsets name records: a repeated (file, offset) with equal records counts once. Rows without
     a file are not audited. Two empty or equal replicas give an empty result.
     """
-    sides = [write_and_read(record_digests(r).where("file is not null").distinct(), "digests")
+    sides = [write_and_read_thin(record_digests(r).where("file is not null").distinct(), "digests")
              for r in (original, replica)]
     last = max(side.agg(F.max("offset")).first()[0] or 0 for side in sides) // RANGE_BYTES
     height = 0
     while last:
         last, height = last // FAN, height + 1
-    trees = [[write_and_read(level, "merkle") for level in merkle_levels(side, height)] for side in sides]
+    trees = [[write_and_read_thin(level, "merkle") for level in merkle_levels(side, height)] for side in sides]
     suspect = _differing(trees[0][height], trees[1][height], ["file", "node"]).select("file", "node")
     for level in reversed(range(height)):
         parents = suspect.withColumnRenamed("node", "parent")
         below = [t[level].withColumn("parent", F.floor(F.col("node") / FAN))
                  .join(parents, ["file", "parent"], "left_semi").drop("parent") for t in trees]
         suspect = _differing(*below, ["file", "node"]).select("file", "node")
-    suspect = write_and_read(suspect, "suspect")
+    suspect = write_and_read_thin(suspect, "suspect")
     inside = [side.withColumn("node", F.floor(F.coalesce("offset", F.lit(-1)) / RANGE_BYTES))
               .join(suspect, ["file", "node"], "left_semi").drop("node") for side in sides]
     damage = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "unexpected")
