@@ -31,3 +31,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(location):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, location = _file_system(spark, path)
+    return fs.getContentSummary(location).getLength()
