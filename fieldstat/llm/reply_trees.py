@@ -42,9 +42,11 @@ def branches(messages: DataFrame) -> DataFrame:
     leaves = leaves.join(levels[-1], ["tree_id", "id"], "left_anti")   # still an ancestor: a circle
     found = leaves.select("tree_id", F.col("id").alias("leaf"), "id", F.lit(0).alias("depth"))
     for k in reversed(range(len(levels) - 1)):
-        further = found.join(levels[k], ["tree_id", "id"]).select(
-            "tree_id", "leaf", F.col("up").alias("id"), (F.col("depth") + 2 ** k).alias("depth"))
-        found = found.unionByName(further)
+        # One reference to the rows so far, or the plan would double with every join.
+        own = F.struct("id", "depth")
+        further = F.struct(F.col("up").alias("id"), (F.col("depth") + 2 ** k).alias("depth"))
+        found = found.join(levels[k], ["tree_id", "id"], "left").select(
+            "tree_id", "leaf", F.inline(F.when(F.col("up").isNull(), F.array(own)).otherwise(F.array(own, further))))
     return found
 
 
