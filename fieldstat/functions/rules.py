@@ -10,8 +10,8 @@ driver-side cost independent of the rule's size.
 
 Values are dynamically typed in the rule language, so a compiled value is a
 ``Value``: one expression per possible kind (number, text, list of codes,
-timestamp, boolean), of which at most one is non-null on a row. This keeps
-Python's semantics: ``and``/``or`` return an operand, truthiness (null, 0, ''
+timestamp, boolean), of which at most one is non-null on a row. The semantics are
+those of the rule language: ``and``/``or`` give a truth value (null, 0, ''
 and [] are false), null-safe ``==``, ordering across kinds or with null is
 false, a null operand or a zero divisor gives null, a failing conversion gives
 null.
@@ -26,6 +26,9 @@ from dataclasses import dataclass, field
 FUNCTIONS = ("min", "max", "sum", "abs", "round", "len", "int", "float", "str", "count",
              "selected", "is_empty", "not_empty")
 
+#: Fewest and most arguments of each function; null: any number.
+_ARGUMENTS = {"min": (0, None), "max": (0, None), "sum": (0, None), "round": (1, 2), "selected": (2, 2)}
+
 _ALLOWED_NODES = (
     ast.Expression, ast.BoolOp, ast.And, ast.Or, ast.BinOp, ast.Add, ast.Sub, ast.Mult, ast.Div,
     ast.FloorDiv, ast.Mod, ast.Pow, ast.UnaryOp, ast.Not, ast.USub, ast.UAdd, ast.Compare, ast.Eq,
@@ -52,6 +55,9 @@ def parse_rule(text: str) -> ast.Expression:
                 raise RuleError("unknown function")
             if node.keywords or any(isinstance(a, ast.Starred) for a in node.args):
                 raise RuleError("keyword or starred arguments are not allowed")
+            least, most = _ARGUMENTS.get(node.func.id, (1, 1))
+            if len(node.args) < least or most is not None and len(node.args) > most:
+                raise RuleError(f"wrong number of arguments for {node.func.id}")
         if isinstance(node, ast.Constant) and not isinstance(
                 node.value, (int, float, str, bool, type(None))):
             raise RuleError("constant type not allowed")
@@ -257,39 +263,46 @@ def _round_digits(x: str, digits: Value) -> str:
     return f"CASE WHEN ({d}) IS NOT NULL THEN bround(({x}) * pow(10, {d}), 0) / pow(10, {d}) END"
 
 
-def _call(name: str, args: list[Value]) -> Value:
-    def need(n: int) -> None:
-        if len(args) != n:
-            raise RuleError(f"{name} takes {n} argument(s)")
+def _extreme(name: str, args: list[Value]) -> Value:
+    """Smallest or largest of the non-null arguments; one list argument stands for its elements.
+
+    Numbers compare with numbers, texts with texts, times with times; mixed kinds give null.
+    """
+    pick = {"min": "least", "max": "greatest"}[name]
+    found: dict[str, str] = {}
+    for k in ("num", "txt", "dat"):
+        own = [a.number() if k == "num" else getattr(a, k) for a in args
+               if (a.has_number() if k == "num" else getattr(a, k) is not None)]
+        if own:
+            found[k] = own[0] if len(own) == 1 else f"{pick}({', '.join(own)})"
+    if len(args) == 1 and args[0].arr is not None:
+        found["txt"] = _coalesce([found["txt"]] if "txt" in found else [], f"array_{name}({args[0].arr})")
+    alone = {k: f"CASE WHEN {_and([f'({o}) IS NULL' for j, o in found.items() if j != k])} THEN {v} END"
+             if len(found) > 1 else v for k, v in found.items()}
+    return Value(**alone, is_int=all(a.is_int for a in args))
 
+
+def _call(name: str, args: list[Value]) -> Value:
     if name in ("min", "max"):
-        if not args:
-            raise RuleError(f"{name} needs arguments")
-        if len(args) == 1 and args[0].arr is not None:
-            return Value(txt=f"array_{name}({args[0].arr})")
-        nums = [a.number() for a in args]
-        fn = "least" if name == "min" else "greatest"
-        return Value(num=f"{fn}({', '.join(nums)})" if len(nums) > 1 else nums[0],
-                     is_int=all(a.is_int for a in args))
+        return _extreme(name, args) if args else NULL
     if name == "sum":
-        nums = [a.number() for a in args]
+        nums = [a.number() for a in args if a.has_number()]
         if not nums:
-            raise RuleError("sum needs arguments")
-        all_null = _and([f"({n}) IS NULL" for n in nums])
+            return NULL
+        # A text or a list of codes cannot be added.
+        other = [f"({getattr(a, k)}) IS NOT NULL" for a in args for k in ("txt", "arr", "dat")
+                 if getattr(a, k) is not None]
+        none = " OR ".join([_and([f"({n}) IS NULL" for n in nums]), *other])
         total = " + ".join(f"coalesce({n}, 0D)" for n in nums)
-        return Value(num=f"CASE WHEN NOT {all_null} THEN {total} END", is_int=all(a.is_int for a in args))
+        return Value(num=f"CASE WHEN NOT ({none}) THEN {total} END", is_int=all(a.is_int for a in args))
     if name == "abs":
-        need(1)
         return Value(num=f"abs({args[0].number()})", is_int=args[0].is_int)
     if name == "round":
-        if len(args) not in (1, 2):
-            raise RuleError("round takes 1 or 2 arguments")
         x = args[0].number()
         if len(args) == 1:
             return Value(num=f"bround({x}, 0)", is_int=True)
         return Value(num=_round_digits(x, args[1]))
     if name == "len":
-        need(1)
         parts = []
         if args[0].txt is not None:
             parts.append(f"CAST(length({args[0].txt}) AS DOUBLE)")
@@ -297,7 +310,6 @@ def _call(name: str, args: list[Value]) -> Value:
             parts.append(f"CAST(size({args[0].arr}) AS DOUBLE)")
         return Value(num=_coalesce(parts, "CAST(NULL AS DOUBLE)"), is_int=True)
     if name == "int":
-        need(1)
         a = args[0]
         parts = [f"CAST(CAST({a.number()} AS BIGINT) AS DOUBLE)"] if a.has_number() else []
         if a.txt is not None:
@@ -305,22 +317,18 @@ def _call(name: str, args: list[Value]) -> Value:
             parts.append(f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+$' THEN CAST(CAST({t} AS BIGINT) AS DOUBLE) END")
         return Value(num=_coalesce(parts, "CAST(NULL AS DOUBLE)"), is_int=True)
     if name == "float":
-        need(1)
         a = args[0]
         parts = [a.number()] if a.has_number() else []
         if a.txt is not None:
             parts.append(f"try_cast(trim({a.txt}) AS DOUBLE)")
         return Value(num=_coalesce(parts, "CAST(NULL AS DOUBLE)"))
     if name == "str":
-        need(1)
         return Value(txt=_to_text(args[0]))
     if name == "count":
-        need(1)
         a = args[0]
         size = [f"CAST(size({a.arr}) AS DOUBLE)"] if a.arr is not None else []
         return Value(num=_coalesce(size, f"CASE WHEN {a.is_null()} THEN 0D ELSE 1D END"), is_int=True)
     if name == "selected":
-        need(2)
         a, code = args
         parts = []
         if a.arr is not None and code.txt is not None:
@@ -329,7 +337,6 @@ def _call(name: str, args: list[Value]) -> Value:
             parts.append(f"CASE WHEN ({a.txt}) IS NOT NULL THEN ({a.txt}) = ({code.txt}) END")
         return Value(boo=_coalesce(parts, FALSE))
     if name in ("is_empty", "not_empty"):
-        need(1)
         a = args[0]
         empty = [a.is_null()]
         if a.txt is not None:
@@ -346,19 +353,17 @@ class _Compiler:
         self.lookup = lookup
 
     def contains(self, item: Value, seq_node: ast.AST, seq: Value) -> str:
-        """Python ``in``; a null right side gives false."""
+        """Python ``in``; null where the right side holds nothing or the item cannot be looked for."""
         if isinstance(seq_node, (ast.List, ast.Tuple, ast.Set)):
             elems = [self.node(e) for e in seq_node.elts]
-            if not elems:
-                return FALSE
-            return "(" + " OR ".join(_eq(item, e) for e in elems) + ")"
+            return "(" + " OR ".join(_eq(item, e) for e in elems) + ")" if elems else FALSE
         parts = []
-        if seq.arr is not None and item.txt is not None:
-            parts.append(f"array_contains({seq.arr}, {item.txt})")
+        if seq.arr is not None:
+            found = f"coalesce(array_contains({seq.arr}, {item.txt}), FALSE)" if item.txt is not None else FALSE
+            parts.append(f"CASE WHEN ({seq.arr}) IS NOT NULL THEN {found} END")
         if seq.txt is not None and item.txt is not None:
-            parts.append(f"CASE WHEN ({seq.txt}) IS NOT NULL AND ({item.txt}) IS NOT NULL "
-                         f"THEN locate({item.txt}, {seq.txt}) > 0 END")
-        return _coalesce(parts, FALSE)
+            parts.append(f"locate({item.txt}, {seq.txt}) > 0")
+        return _coalesce(parts, "CAST(NULL AS BOOLEAN)")
 
     def node(self, n: ast.AST) -> Value:
         if isinstance(n, ast.Expression):
@@ -390,12 +395,8 @@ class _Compiler:
         if isinstance(n, ast.BinOp):
             return _arith(n.op, self.node(n.left), self.node(n.right))
         if isinstance(n, ast.BoolOp):
-            values = [self.node(v) for v in n.values]
-            out = values[0]
-            for nxt in values[1:]:
-                cond = f"NOT {out.truthy()}" if isinstance(n.op, ast.And) else out.truthy()
-                out = choose(cond, out, nxt)
-            return out
+            word = " AND " if isinstance(n.op, ast.And) else " OR "
+            return Value(boo="(" + word.join(self.node(v).truthy() for v in n.values) + ")")
         if isinstance(n, ast.Compare):
             left = self.node(n.left)
             result = []
@@ -407,12 +408,7 @@ class _Compiler:
                     c = f"NOT {_eq(left, right)}"
                 elif isinstance(op, (ast.In, ast.NotIn)):
                     inside = self.contains(left, right_node, right)
-                    if isinstance(op, ast.In):
-                        c = inside
-                    elif isinstance(right_node, (ast.List, ast.Tuple, ast.Set)):
-                        c = f"NOT {inside}"
-                    else:
-                        c = f"CASE WHEN {right.is_null()} THEN FALSE ELSE NOT {inside} END"
+                    c = f"coalesce({inside if isinstance(op, ast.In) else f'NOT {inside}'}, FALSE)"
                 else:
                     c = _order(type(op), left, right)
                 result.append(c)
@@ -421,7 +417,11 @@ class _Compiler:
         if isinstance(n, ast.IfExp):
             return choose(self.node(n.test).truthy(), self.node(n.body), self.node(n.orelse))
         if isinstance(n, ast.Call):
-            return _call(n.func.id, [self.node(a) for a in n.args])
+            args = n.args
+            if n.func.id in ("min", "max", "sum") and len(args) == 1 and isinstance(
+                    args[0], (ast.List, ast.Tuple, ast.Set)):
+                args = args[0].elts
+            return _call(n.func.id, [self.node(a) for a in args])
         raise RuleError(f"construct not allowed: {type(n).__name__}")
 
 

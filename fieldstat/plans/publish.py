@@ -131,7 +131,7 @@ def warehouse_refresh(spark: SparkSession, root: str, publish_dir: str, as_of: d
         try:
             out = fn()
         except Exception as exc:
-            report.append((name, "failed", time.time() - t0, str(exc)[:500]))
+            report.append((name, "failed", time.time() - t0, str(exc)))
             _write_report(spark, run_dir, report)
             raise
         report.append((name, "ok", time.time() - t0, ""))

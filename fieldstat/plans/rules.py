@@ -246,7 +246,9 @@ def calculated_answers(interviews: DataFrame, values: DataFrame, design: DataFra
         rows = rows.selectExpr("*", *[f"{e} AS `{n}`" for n, e in step.items()])
         updates = []
         for code in codes:
-            hit = f"`_code{j}` = {sql_string(code)}"
+            # A calculation without a result leaves the stored answer in place.
+            hit = (f"`_code{j}` = {sql_string(code)} AND "
+                   f"(`_num{j}` IS NOT NULL OR `_txt{j}` IS NOT NULL)")
             for k in KINDS:
                 updates.append(f"CASE WHEN {hit} THEN `_{k}{j}` ELSE `{code}_{k}` END AS `{code}_{k}`")
         keep = [f"`{c}`" for c in rows.columns if not any(c == f"{code}_{k}" for code in codes for k in KINDS)]

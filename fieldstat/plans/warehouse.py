@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldstat.operators.dedup import latest
 from fieldstat.plans import gold, marts, rules, silver
 from fieldstat.session import apply_conf, checkpoint_dir
+from fieldstat.storage import contents_of
 from fieldstat.sources.bronze import read_bronze
 from fieldstat.sources.contracts import CONTRACTS
 
@@ -33,21 +34,17 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> Warehouse:
-        """The warehouse of this session and root, built once per process and shared.
+        """The warehouse of this session and root, shared by the jobs of a process.
 
-        Jobs of one process then reuse the same lazily built silver and gold plans
-        instead of rebuilding them. A process that lands new files below ``root``
-        calls ``forget(root)`` so that later jobs list the files again.
+        Jobs then reuse the same lazily built silver and gold plans. The plans are dropped
+        as soon as files were added below ``root``, so a new load is always seen.
         """
-        key = (id(spark), root, str(as_of) if as_of is not None else None)
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, root, as_of)
-        return cls._shared[key]
-
-    @classmethod
-    def forget(cls, root: str | None = None) -> None:
-        for key in [k for k in cls._shared if root is None or k[1] == root]:
-            del cls._shared[key]
+        app = spark.sparkContext.applicationId
+        key = (app, root, str(as_of) if as_of is not None else None)
+        contents = contents_of(spark, root)
+        if key not in cls._shared or cls._shared[key][0] != contents:
+            cls._shared[key] = (contents, cls(spark, root, as_of))
+        return cls._shared[key][1]
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str | None = None):
         apply_conf(spark)

@@ -35,5 +35,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def size_of(spark: SparkSession, path: str) -> int:
     """Bytes of a file, or of all files below a folder."""
+    return contents_of(spark, path)[1]
+
+
+def contents_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and bytes of all files below a folder; a missing folder has none."""
     fs, location = _file_system(spark, path)
-    return fs.getContentSummary(location).getLength()
+    if not fs.exists(location):
+        return 0, 0
+    summary = fs.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()

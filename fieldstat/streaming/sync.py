@@ -60,26 +60,25 @@ def classify(batches: DataFrame, known_uuids: DataFrame, question_codes: DataFra
                       ["questionnaire_id", "code"], "left")
            .where(F.col("_ok").isNull()).select("sync_batch_id", "device_id", "position").distinct()
            .withColumn("_bad", F.lit(True)))
-    first = Window.partitionBy("client_uuid").orderBy("sync_batch_id", "device_id", "position")
     uuid = F.col("client_uuid")
     services = [s[0] for s in COLLECTION_SERVICES]
-    rows = (docs.join(bad, ["sync_batch_id", "device_id", "position"], "left")
-            .join(known_uuids.select("client_uuid", F.lit(True).alias("_known")).distinct(),
-                  "client_uuid", "left")
-            .withColumn("_rank", F.when(uuid.isNotNull() & (uuid != ""), F.row_number().over(first))))
-    outcome = (F.when(uuid.isNull() | (uuid == ""), F.lit("rejected"))
-               .when(~F.col("collection_service").isin(*services), F.lit("rejected"))
-               .when(F.col("_bad").isNotNull(), F.lit("rejected"))
-               .when(F.col("_known").isNotNull() | (F.col("_rank") > 1), F.lit("duplicate"))
-               .otherwise(F.lit("accepted")))
     reason = (F.when(uuid.isNull() | (uuid == ""), F.lit("missing_client_uuid"))
-              .when(~F.col("collection_service").isin(*services), F.lit("unknown_service"))
+              .when(~F.coalesce(F.col("collection_service").isin(*services), F.lit(False)), F.lit("unknown_service"))
               .when(F.col("_bad").isNotNull(), F.lit("bad_answers")))
+    checked = docs.join(bad, ["sync_batch_id", "device_id", "position"], "left").withColumn("reason", reason)
+    # Only documents that passed the checks compete for an id, so a corrected copy is accepted after a
+    # faulty one, and the many documents without an id meet in no window.
+    valid, refused = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+    first = Window.partitionBy("client_uuid").orderBy("sync_batch_id", "device_id", "position")
+    known = known_uuids.select("client_uuid", F.lit(True).alias("_known")).distinct()
+    valid = valid.join(known, "client_uuid", "left").withColumn("outcome", F.when(
+        F.col("_known") | (F.row_number().over(first) > 1), F.lit("duplicate")).otherwise(F.lit("accepted")))
+    rows = valid.drop("_known").unionByName(refused.withColumn("outcome", F.lit("rejected")))
     return rows.select("sync_batch_id", "device_id", "app_version", "position", "client_uuid", "survey_id",
                        "questionnaire_id", "collection_service", "assignment_id", "language", "latitude",
                        "longitude", "gps_accuracy_m",
                        event_time(F.col("started_at"), F.col("received_at")).alias("started_at"), "received_at",
-                       "answers", "paradata", outcome.alias("outcome"), reason.alias("reason"))
+                       "answers", "paradata", "outcome", "reason")
 
 
 STORE_BUCKETS = 64  # hash buckets of the accepted store, pruned per micro-batch

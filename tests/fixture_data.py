@@ -29,80 +29,74 @@ def label(fr: str, en: str | None = None) -> str:
     return json.dumps(d)
 
 
+GROWERS = [     # name, watering, harvest in tonnes, sampling weight, service
+    ("Lindqvist", "drip", 12.5, 1.5, "CAPI"), ("Okello", "rain", 3.0, 4.0, "CAPI"), ("Marek", "drip", 7.5, 2.0, "CAPI"),
+    ("Haldane", "canal", 20.0, 1.0, "CATI"), ("Tupa", "rain", 1.0, 3.5, "CATI")]
+
+
+def _questions() -> list[dict]:
+    """First version: rules and calculations. Second version: what the growers answered."""
+    def question(qid, section, code, kind, order, **more):
+        return _row("questions", id=qid, section_id=section, code=code, type=kind, order_index=order,
+                    label=label(code.replace("_", " ").capitalize()),
+                    **{"is_required": False, "allow_other": False, "is_pii": False} | more)
+
+    return [
+        question("q1", "old", "trees", "integer", 1, is_required=True, min_value=0.0, max_value=120.0,
+                 analysis_role="mesure"),
+        question("q2", "old", "fenced", "single_choice", 2, is_required=True, relevance="trees >= 18",
+                 choice_list_id="yes_no", analysis_role="dimension"),
+        question("q3", "old", "harvest", "decimal", 3, constraint_expr="value >= 0", analysis_role="mesure",
+                 constraint_message=label("No harvest weighs less than nothing.")),
+        question("q4", "old", "harvest_of_decade", "calculate", 4, calculation="harvest * 10", analysis_role="mesure"),
+        question("q5", "new", "grower", "text", 1, is_pii=True),
+        question("q6", "new", "watering", "single_choice", 2, is_required=True, choice_list_id="watering",
+                 analysis_role="dimension"),
+        question("q7", "new", "harvest", "decimal", 3, analysis_role="mesure")]
+
+
 def survey_tables() -> dict[str, list[dict]]:
-    """Survey TEST01 (CAPI, CATI): version 1 and a published version 2 with a PII question."""
+    """An orchard survey with two questionnaire versions; five growers answered the second one."""
     t: dict[str, list[dict]] = {name: [] for name in CONTRACTS}
-    t["surveys"].append(_row("surveys", id="s1", org_id="o1", code="TEST01", title="Test", status="active",
-                             collection_services='["CAPI","CATI"]', target_sample=100,
-                             start_date=dt.date(2026, 2, 1), end_date=dt.date(2026, 4, 1),
-                             default_language="fr", languages='["fr"]'))
-    t["questionnaires"] += [
-        _row("questionnaires", id="qn1", survey_id="s1", version=1, status="archived", schema_hash="a" * 32),
-        _row("questionnaires", id="qn2", survey_id="s1", version=2, status="published", schema_hash="b" * 32),
-    ]
-    t["sections"] += [
-        _row("sections", id="sec1", questionnaire_id="qn1", code="A", label=label("Section A"),
-             order_index=1, is_repeatable=False),
-        _row("sections", id="sec2", questionnaire_id="qn2", code="A", label=label("Identite"),
-             order_index=1, is_repeatable=False),
-    ]
-    q = [
-        ("q1", "sec1", "age", "integer", 1, True, None, None, None, 0.0, 120.0, None, False, "mesure"),
-        ("q2", "sec1", "majeur", "single_choice", 2, True, "age >= 18", None, None, None, None, "oui_non",
-         False, "dimension"),
-        ("q3", "sec1", "revenu", "decimal", 3, False, None, "value >= 0", None, None, None, None, False, "mesure"),
-        ("q4", "sec1", "revenu_par_an", "calculate", 4, False, None, None, "revenu * 12", None, None, None,
-         False, "mesure"),
-        ("q5", "sec2", "nom_complet", "text", 1, False, None, None, None, None, None, None, True, None),
-        ("q6", "sec2", "sexe", "single_choice", 2, True, None, None, None, None, None, "sexe", False,
-         "dimension"),
-        ("q7", "sec2", "revenu", "decimal", 3, False, None, None, None, None, None, None, False, "mesure"),
-    ]
-    for (qid, sec, code, typ, order, req, rel, cons, calc, lo, hi, lst, pii, role) in q:
-        t["questions"].append(_row(
-            "questions", id=qid, section_id=sec, code=code, type=typ, label=label(code.capitalize()),
-            order_index=order, is_required=req, relevance=rel, constraint_expr=cons,
-            constraint_message=label("Le revenu ne peut pas etre negatif.") if cons else None,
-            calculation=calc, min_value=lo, max_value=hi, choice_list_id=lst, allow_other=False,
-            is_pii=pii, analysis_role=role))
-    for cid, lst, code, lab, order in [("c1", "oui_non", "oui", "Oui", 1), ("c2", "oui_non", "non", "Non", 2),
-                                       ("c3", "sexe", "F", "Femme", 1), ("c4", "sexe", "M", "Homme", 2)]:
-        t["choices"].append(_row("choices", id=cid, choice_list_id=lst, code=code, label=label(lab),
-                                 order_index=order, is_exclusive=False))
-    t["enumerators"].append(_row("enumerators", id="e1", user_id="u1", supervisor_id="sup1",
-                                 matricule="ENQ001", base_zone="Dakar", daily_capacity=8,
-                                 certified_services='["CAPI","CATI"]', training_completed=True,
-                                 status="active", hired_at=dt.date(2025, 1, 1)))
-    t["quotas"].append(_row("quotas", id="quota1", survey_id="s1", label="Femmes", dimensions='{"sexe": "F"}',
-                            target=5, achieved=0, is_blocking=True))
-    people = [("Awa Diop", "F", 250000.0, 1.0), ("Moussa Fall", "M", 180000.0, 2.0),
-              ("Fatou Sow", "F", 320000.0, 1.0), ("Ibrahima Ba", "M", 95000.0, 0.5)]
-    start = dt.datetime(2026, 2, 10, 9, 0, 0)
-    for k, (name, sexe, revenu, weight) in enumerate(people, start=1):
-        t["sample_units"].append(_row("sample_units", id=f"u{k}", survey_id="s1", code=f"U{k}",
-                                      contact_name=name, geo_level_1="Dakar", geo_level_2="Dakar",
-                                      stratum="urbain", sampling_weight=weight,
-                                      created_at=dt.datetime(2026, 2, 1)))
-        t["assignments"].append(_row("assignments", id=f"a{k}", survey_id="s1", sample_unit_id=f"u{k}",
-                                     enumerator_id="u1", collection_service="CAPI", status="done",
-                                     attempts=1, created_at=dt.datetime(2026, 2, 1),
-                                     updated_at=start + dt.timedelta(days=k)))
-        began = start + dt.timedelta(days=k)
+    t["surveys"] = [_row("surveys", id="orchards", org_id="coop", code="ORCH07", title="Orchards", status="active",
+                         collection_services='["CAPI","CATI"]', target_sample=20, start_date=dt.date(2026, 1, 5),
+                         end_date=dt.date(2026, 5, 5), default_language="fr", languages='["fr"]')]
+    for version, (qn, section, status) in enumerate([("first", "old", "archived"), ("second", "new", "published")], 1):
+        t["questionnaires"].append(_row("questionnaires", id=qn, survey_id="orchards", version=version, status=status,
+                                        schema_hash=f"{version}" * 32))
+        t["sections"].append(_row("sections", id=section, questionnaire_id=qn, code="MAIN", label=label("Main"),
+                                  order_index=1, is_repeatable=False))
+    t["questions"] = _questions()
+    for list_id, codes in {"yes_no": ["oui", "non"], "watering": ["drip", "rain", "canal"]}.items():
+        t["choices"] += [_row("choices", id=f"{list_id}-{c}", choice_list_id=list_id, code=c, label=label(c.title()),
+                              order_index=n, is_exclusive=False) for n, c in enumerate(codes, 1)]
+    t["enumerators"] = [_row("enumerators", id="p-vera", user_id="vera", matricule="ENQ777", base_zone="North",
+                             daily_capacity=3, certified_services="[]", training_completed=True, status="active",
+                             hired_at=dt.date(2024, 6, 1))]
+    t["quotas"] = [_row("quotas", id="rainfed", survey_id="orchards", label="Rain-fed", dimensions='{"watering": "rain"}',
+                        target=4, achieved=1, is_blocking=True)]
+    planned = dt.datetime(2026, 1, 6)
+    for k, (name, watering, harvest, weight, service) in enumerate(GROWERS, 1):
+        visit = dt.datetime(2026, 1, 10 + 2 * k, 14, 30)
+        unit, interview = f"plot{k}", f"visit{k}"
+        t["sample_units"].append(_row("sample_units", id=unit, survey_id="orchards", code=unit.upper(), contact_name=name,
+                                      geo_level_1="North", stratum="rural", sampling_weight=weight, created_at=planned))
+        t["assignments"].append(_row("assignments", id=f"task{k}", survey_id="orchards", sample_unit_id=unit,
+                                     enumerator_id="vera", collection_service=service, status="done", attempts=1,
+                                     created_at=planned, updated_at=visit))
         t["interviews"].append(_row(
-            "interviews", id=f"i{k}", survey_id="s1", questionnaire_id="qn2", assignment_id=f"a{k}",
-            enumerator_id="u1", collection_service="CAPI", status="completed", language="fr",
-            started_at=began, ended_at=began + dt.timedelta(minutes=40), duration_seconds=2400,
-            latitude=14.7, longitude=-17.4, quality_score=0.9, quality_flags="[]",
-            client_uuid=f"dev-{k}", created_at=began, updated_at=began + dt.timedelta(minutes=41)))
-        for j, (code, typ, text, number) in enumerate([("nom_complet", "text", name, None),
-                                                       ("sexe", "single_choice", sexe, None),
-                                                       ("revenu", "decimal", None, revenu)]):
-            t["answers"].append(_row("answers", id=f"ans{k}{j}", interview_id=f"i{k}", question_code=code,
-                                     question_type=typ, repeat_index=0, value_text=text, value_number=number,
-                                     answered_at=began + dt.timedelta(minutes=j + 1)))
-            t["paradata"].append(_row("paradata", id=f"ev{k}{j}", interview_id=f"i{k}",
-                                      event_type="answer_saved", question_code=code,
-                                      occurred_at=began + dt.timedelta(minutes=j + 1), duration_ms=1000))
+            "interviews", id=interview, survey_id="orchards", questionnaire_id="second", assignment_id=f"task{k}",
+            enumerator_id="vera", collection_service=service, status="validated", language="fr", started_at=visit,
+            ended_at=visit + dt.timedelta(minutes=25), duration_seconds=1500, latitude=59.3, longitude=17.9,
+            quality_score=0.8, quality_flags="[]", client_uuid=f"tablet-{k}", created_at=visit, updated_at=visit))
+        for code, kind, slot in [("grower", "text", {"value_text": name}),
+                                 ("watering", "single_choice", {"value_text": watering}),
+                                 ("harvest", "decimal", {"value_number": harvest})]:
+            key = dict(interview_id=interview, question_code=code)
+            t["answers"].append(_row("answers", id=f"{interview}-{code}", question_type=kind, repeat_index=0,
+                                     answered_at=visit, **key, **slot))
+            t["paradata"].append(_row("paradata", id=f"{interview}-{code}-saved", event_type="answer_saved",
+                                      occurred_at=visit, duration_ms=700, **key))
     return t
 
 

@@ -6,6 +6,8 @@ All people, devices and answers here are made up for the test.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from fieldstat.plans import fieldwork, questionnaire, scoring
 from fieldstat.sources import ingest
 from fieldstat.sources.contracts import CONTRACTS
@@ -127,35 +129,26 @@ def test_sample_import(spark):
     assert counts == {"s": (2, 2, 0, 4), "w": (0, 0, 1, 1)}
 
 
-def _doc(uuid, service="CAPI", answers=None):
-    return {"client_uuid": uuid, "survey_id": "s", "questionnaire_id": "qn", "collection_service": service,
-            "started_at": "2026-03-02T09:00:00Z", "answers": answers or {"age": "30", "majeur": "oui"},
-            "paradata": []}
-
-
-def test_sync_stream(spark, tmp_path):
-    folder = tmp_path / "batches"
-    folder.mkdir()
-    codes = spark.createDataFrame([("qn", "age"), ("qn", "majeur")], "questionnaire_id string, code string")
-    existing = spark.createDataFrame([("known-1",)], "client_uuid string")
-    first = {"device_id": "d1", "app_version": "1", "sync_batch_id": "b1",
-             "interviews": [_doc("offline-1"), _doc("offline-2", answers={"age": "45", "majeur": "non"})]}
-    (folder / "b1.json").write_text(json.dumps(first))
-    work = str(tmp_path / "work")
-    out = {r.sync_batch_id: r for r in sync.sync_ingest(spark, str(folder), work, existing, codes).collect()}
-    assert (out["b1"].accepted, out["b1"].rejected, out["b1"].status) == (2, 0, "completed")
-    again = dict(first, sync_batch_id="b2")
-    mixed = {"device_id": "d2", "app_version": "1", "sync_batch_id": "b3",
-             "interviews": [_doc("ok-1"), _doc(None), _doc("ko-1", service="TELEX"), _doc("known-1"),
-                            _doc("bad-1", answers={"inconnue": "1"}), _doc("ok-2")]}
-    (folder / "b2.json").write_text(json.dumps(again))
-    (folder / "b3.json").write_text(json.dumps(mixed))
-    out = {r.sync_batch_id: r for r in sync.sync_ingest(spark, str(folder), work, existing, codes).collect()}
-    assert (out["b2"].accepted, out["b2"].duplicates) == (0, 2)
-    b3 = out["b3"]
-    assert (b3.received, b3.accepted, b3.duplicates, b3.rejected, b3.status) == (6, 2, 1, 3, "partial")
-    reasons = {r.client_uuid: r.reason for r in spark.read.parquet(f"{work}/rejected").collect()}
-    assert reasons[None] == "missing_client_uuid" and reasons["ko-1"] == "unknown_service"
-    assert reasons["bad-1"] == "bad_answers"
-    assert sorted(r.client_uuid for r in spark.read.parquet(f"{work}/accepted").collect()) == \
-        ["offline-1", "offline-2", "ok-1", "ok-2"]
+def test_device_batches(spark, tmp_path):
+    """Batches made up for the test: new, repeated, faulty and corrected documents of two tablets."""
+    questions = spark.createDataFrame([("garden", "beds"), ("garden", "soil")], "questionnaire_id string, code string")
+    stored = spark.createDataFrame([("older",)], "client_uuid string")
+    inbox, work = tmp_path / "inbox", str(tmp_path / "work")
+    inbox.mkdir()
+
+    def receive(batch, *docs):
+        documents = [{"client_uuid": uuid, "questionnaire_id": "garden", "collection_service": service,
+                      "started_at": "2026-06-01T07:15:00Z", "answers": answers} for uuid, service, answers in docs]
+        (inbox / f"{batch}.json").write_text(json.dumps({"device_id": "tablet", "sync_batch_id": batch,
+                                                         "interviews": documents}))
+        found = sync.sync_ingest(spark, str(inbox), work, stored, questions).where(F.col("sync_batch_id") == batch)
+        return tuple(found.select("received", "accepted", "duplicates", "rejected", "status").first())
+
+    beds, wrong = {"beds": "7", "soil": "clay"}, {"bedz": "7"}
+    assert receive("mon", ("g1", "CAPI", beds), ("older", "CAPI", beds)) == (2, 1, 1, 0, "completed")
+    # The faulty copy of g2 comes first; the corrected one still counts.
+    assert receive("tue", ("g2", "CAPI", wrong), ("g2", "CAPI", beds), ("g1", "CATI", beds)) == (3, 1, 1, 1, "partial")
+    assert receive("wed", ("", "CAPI", beds), ("g3", "FAX", beds), ("g3", "PAPI", {})) == (3, 1, 0, 2, "partial")
+    reasons = spark.read.parquet(f"{work}/rejected").where("outcome = 'rejected'").select("client_uuid", "reason")
+    assert {tuple(r) for r in reasons.collect()} == {("g2", "bad_answers"), ("", "missing_client_uuid"),
+                                                    ("g3", "unknown_service")}

@@ -15,7 +15,7 @@ T0 = dt.datetime(2026, 3, 5, 10, 0, 0)
 
 def extra(tables):
     def interview(iid, service, status):
-        tables["interviews"].append(_row("interviews", id=iid, survey_id="s1", questionnaire_id="qn1",
+        tables["interviews"].append(_row("interviews", id=iid, survey_id="orchards", questionnaire_id="first",
                                          collection_service=service, status=status, started_at=T0,
                                          latitude=14.7, created_at=T0, updated_at=T0))
 
@@ -25,18 +25,18 @@ def extra(tables):
                                       value_number=number, value_json=js, answered_at=T0))
 
     interview("i5", "CAPI", "in_progress")
-    answer("a51", "i5", "age", "integer", number=25.0)
-    answer("a52", "i5", "revenu", "decimal", number=1000.0)
+    answer("a51", "i5", "trees", "integer", number=25.0)
+    answer("a52", "i5", "harvest", "decimal", number=1000.0)
     interview("i6", "CATI", "in_progress")
-    answer("a61", "i6", "age", "integer", number=10.0)
+    answer("a61", "i6", "trees", "integer", number=10.0)
     interview("i7", "CAPI", "completed")
-    answer("a71", "i7", "age", "integer", number=25.5)
-    answer("a72", "i7", "majeur", "single_choice", text="peut-etre")
-    answer("a73", "i7", "revenu", "decimal", number=-100.0)
+    answer("a71", "i7", "trees", "integer", number=25.5)
+    answer("a72", "i7", "fenced", "single_choice", text="peut-etre")
+    answer("a73", "i7", "harvest", "decimal", number=-100.0)
     interview("i8", "CAPI", "completed")
-    answer("a81", "i8", "age", "integer", number=250.0)
+    answer("a81", "i8", "trees", "integer", number=250.0)
     answer("a82", "i8", "inexistante", "text", text="x")
-    answer("a83", "i8", "majeur", "single_choice", text="oui")
+    answer("a83", "i8", "fenced", "single_choice", text="oui")
     return tables
 
 
@@ -51,22 +51,22 @@ def test_relevance(spark, root):
     assert got[("i6", "q2")] is False
     assert got[("i7", "q2")] is True
     assert got[("i6", "q1")] is True
-    assert ("i1", "q5") in got and ("i1", "q2") not in got
+    assert ("visit1", "q5") in got and ("visit1", "q2") not in got
 
 
 def test_missing_required_and_close(spark, root):
     missing = {r.interview_id: (r.missing, r.missing_count)
                for r in jobs.missing_required_answers(spark, root).collect()}
-    assert missing["i5"] == (["majeur"], 1)
+    assert missing["i5"] == (["fenced"], 1)
     assert missing["i6"] == ([], 0)
-    assert missing["i1"] == ([], 0)
+    assert missing["visit1"] == ([], 0)
     close = {r.interview_id: r.new_status for r in jobs.interview_close_status(spark, root).collect()}
     assert close == {"i5": "close_refused", "i6": "completed"}
 
 
 def test_next_questions(spark, root):
     nxt = {(r.interview_id, r.position): r.question_code for r in jobs.next_questions(spark, root).collect()}
-    assert nxt == {("i5", 1): "majeur", ("i6", 1): "revenu"}
+    assert nxt == {("i5", 1): "fenced", ("i6", 1): "harvest"}
     two = jobs.next_questions(spark, root, k=2).where("interview_id = 'i5'").count()
     assert two == 1
 
@@ -74,9 +74,9 @@ def test_next_questions(spark, root):
 def test_calculations(spark, root):
     got = {(r.interview_id, r.question_code): r.value_number
            for r in jobs.calculated_answers(spark, root).collect()}
-    assert got[("i5", "revenu_par_an")] == 12000.0
-    assert got[("i7", "revenu_par_an")] == -1200.0
-    assert ("i6", "revenu_par_an") not in got
+    assert got[("i5", "harvest_of_decade")] == 10000.0
+    assert got[("i7", "harvest_of_decade")] == -1000.0
+    assert ("i6", "harvest_of_decade") not in got
 
 
 def test_validation(spark, root):
@@ -84,7 +84,7 @@ def test_validation(spark, root):
     assert got["a51"] == (True, None, None)
     assert got["a71"][1] == "integer_expected"
     assert got["a72"][1] == "unknown_modality"
-    assert got["a73"] == (False, "constraint", "Le revenu ne peut pas etre negatif.")
+    assert got["a73"] == (False, "constraint", "No harvest weighs less than nothing.")
     assert got["a81"][1] == "above_max"
     assert got["a82"][1] == "unknown_question"
     assert got["a83"][0] is True
@@ -92,7 +92,7 @@ def test_validation(spark, root):
 
 def test_syntax_check(spark, root):
     got = {(r.question_id, r.kind): r for r in jobs.rule_syntax_check(spark, root).collect()}
-    assert got[("q2", "relevance")].valid and got[("q2", "relevance")].variables == ["age"]
+    assert got[("q2", "relevance")].valid and got[("q2", "relevance")].variables == ["trees"]
     assert got[("q3", "constraint")].unknown == []
     assert got[("q4", "calculation")].forward == []
 

@@ -1,106 +1,77 @@
-"""Rule language: evaluation vectors, null semantics and rejected constructs."""
+"""The rule language on single rows: kinds of values, missing answers and refused texts."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldstat.functions.rules import RuleError, Value, check_rule, compile_rule, parse_rule
 
-SCHEMA = ("age double, sexe string, region string, revenu double, taille double, a double, "
-          "b double, sources array<string>, nom string, flag boolean")
+# An invented household: numbers, a text, a list of codes and questions without an answer.
+ANSWERS = {"rooms": ("num", 4.0), "people": ("num", 6.0), "debt": ("num", 0.0), "street": ("txt", "Mill Lane"),
+           "note": ("txt", ""), "pets": ("arr", ["cat", "hen"]), "tools": ("arr", []),
+           "silent": ("num", None), "unsaid": ("txt", None), "unticked": ("arr", None)}
+SQL_TYPE = {"num": "double", "txt": "string", "arr": "array<string>"}
 
 
-def evaluate(spark, rule, **ctx):
-    row = {k: None for k in [c.split()[0] for c in SCHEMA.split(", ")]}
-    row.update(ctx)
-    df = spark.createDataFrame([row], SCHEMA)
-    kinds = {"age": "num", "revenu": "num", "taille": "num", "a": "num", "b": "num",
-             "sexe": "txt", "region": "txt", "nom": "txt", "sources": "arr", "flag": "boo"}
+def results(spark, rules):
+    """Value of each rule for the household, all in one query."""
+    schema = ", ".join(f"{name} {SQL_TYPE[kind]}" for name, (kind, _) in ANSWERS.items())
+    home = spark.createDataFrame([tuple(v for _, v in ANSWERS.values())], schema)
+    known = {name: Value(**{kind: f"`{name}`"}) for name, (kind, _) in ANSWERS.items()}
+    compiled = [compile_rule(r, known.get) for r in rules]
+    row = home.select(*[F.expr(v.get(k)).alias(f"{k}{i}") for i, v in enumerate(compiled)
+                        for k in ("boo", "txt", "num")]).first()
+    return [next((row[f"{k}{i}"] for k in ("boo", "txt", "num") if row[f"{k}{i}"] is not None), None)
+            for i in range(len(rules))]
 
-    def lookup(name):
-        if name not in kinds:
-            return None
-        return Value(**{kinds[name]: f"`{name}`"})
 
-    v = compile_rule(rule, lookup)
-    out = df.select(F.expr(v.get("num")).alias("num"), F.expr(v.get("txt")).alias("txt"),
-                    F.expr(v.get("boo")).alias("boo"), F.expr(v.truthy()).alias("truthy")).first()
-    for k in ("boo", "txt", "num"):
-        if out[k] is not None:
-            return out[k]
-    return None
+GROUPS = {
+    "and, or and not give truth values": {
+        "rooms and people": True, "rooms and debt": False, "debt or street": True, "note or tools or unsaid": False,
+        "not pets": False, "not unticked": True, "(people or silent) + 1": 2.0},
+    "extremes and sums take single values, several and lists": {
+        "max(people)": 6.0, "min(street)": "Mill Lane", "max(rooms, silent, people)": 6.0, "min([people, 5, silent])": 5.0,
+        "sum(rooms)": 4.0, "sum([rooms, people, silent])": 10.0, "sum(silent, unsaid)": None, "min()": None,
+        "max(pets)": "hen", "sum(pets)": None, "max(street, rooms)": None, "min('b', 'a')": "a"},
+    "membership": {
+        "'hen' in pets": True, "'cow' not in pets": True, "'cow' not in unticked": False, "3 in rooms": False,
+        "3 not in rooms": False, "'Lane' in street": True, "'Road' not in street": True, "3 not in street": False,
+        "rooms in (2, 4)": True, "silent not in [1]": True, "'x' in []": False, "3 not in pets": True},
+    "missing answers": {
+        "silent > 3": False, "silent == unsaid": True, "silent != 0": True, "silent * 2": None, "people / debt": None,
+        "people % debt": None, "count(unticked)": 0.0, "count(street)": 1.0, "is_empty(note)": True,
+        "not_empty(tools)": False, "never_asked": None, "selected(unticked, 'cat')": False, "len(unsaid)": None},
+    "arithmetic and comparison": {
+        "people - rooms ** 2": -10.0, "-people // rooms": -2.0, "round(people / rooms)": 2.0, "round(2 / 3, 3)": 0.667,
+        "2 < rooms <= 4 < people": True, "6 > rooms > 5": False, "street < 'N'": True, "street < 9": False,
+        "people == '6'": False, "abs(rooms - people)": 2.0},
+    "choice and conversion": {
+        "'crowded' if people > rooms else 'roomy'": "crowded", "selected(pets, 'cat')": True, "int('17')": 17.0,
+        "int('many')": None, "float('1.25') * rooms": 5.0, "str(7)": "7", "  ": True},
+}
 
 
-@pytest.mark.parametrize("rule,ctx,expected", [
-    ("2 + 3 * 4", {}, 14.0),
-    ("age * 2", {"age": 21.0}, 42.0),
-    ("age >= 18 and sexe == 'F'", {"age": 25.0, "sexe": "F"}, True),
-    ("age < 18 or sexe == 'M'", {"age": 25.0, "sexe": "F"}, False),
-    ("region in ['Dakar', 'Thies']", {"region": "Dakar"}, True),
-    ("'majeur' if age >= 18 else 'mineur'", {"age": 12.0}, "mineur"),
-    ("revenu / taille", {"revenu": 100.0, "taille": 0.0}, None),
-    ("inconnue", {}, None),
-    ("age >= 18", {}, False),
-    ("max(taille, 1)", {}, 1.0),
-    ("max(taille, 1)", {"taille": 5.0}, 5.0),
-    ("revenu / max(taille, 1)", {"revenu": 600.0}, 600.0),
-    ("a + b", {"a": 1.0}, None),
-    ("selected(sources, 'salaire')", {"sources": ["salaire", "commerce"]}, True),
-    ("selected(sources, 'agriculture')", {"sources": ["salaire", "commerce"]}, False),
-    ("selected(sources, 'salaire')", {}, False),
-    ("count(sources)", {"sources": ["a", "b", "c"]}, 3.0),
-    ("count(sources)", {}, 0.0),
-    ("not_empty(nom)", {"nom": "Awa"}, True),
-    ("not_empty(nom)", {"nom": ""}, False),
-    ("is_empty(nom)", {}, True),
-    ("7 // 2", {}, 3.0),
-    ("-7 % 3", {}, 2.0),
-    ("round(2.5)", {}, 2.0),
-    ("round(3.14159, 2)", {}, 3.14),
-    ("1 < age < 30", {"age": 25.0}, True),
-    ("1 < age < 30", {"age": 35.0}, False),
-    ("sexe != None", {"sexe": "F"}, True),
-    ("sexe == None", {}, True),
-    ("age == '25'", {"age": 25.0}, False),
-    ("age > 'a'", {"age": 25.0}, False),
-    ("'ab' in nom", {"nom": "cabane"}, True),
-    ("'ab' in nom", {}, False),
-    ("'ab' not in nom", {}, False),
-    ("'salaire' in sources", {"sources": ["salaire"]}, True),
-    ("nom or 'inconnu'", {"nom": ""}, "inconnu"),
-    ("nom and 'x'", {"nom": "Awa"}, "x"),
-    ("sum(a, b)", {"a": 2.0}, 2.0),
-    ("sum(a, b)", {}, None),
-    ("min(a, b)", {"a": 3.0, "b": 1.0}, 1.0),
-    ("abs(-4)", {}, 4.0),
-    ("len(nom)", {"nom": "Awa"}, 3.0),
-    ("int('12')", {}, 12.0),
-    ("int('douze')", {}, None),
-    ("float(' 2.5 ')", {}, 2.5),
-    ("str(5)", {}, "5"),
-    ("str(revenu)", {"revenu": 30.0}, "30.0"),
-    ("not age", {"age": 0.0}, True),
-    ("flag == 1", {"flag": True}, True),
-    ("", {}, True),
-])
-def test_rule_vectors(spark, rule, ctx, expected):
-    got = evaluate(spark, rule, **ctx)
-    if isinstance(expected, float) and got is not None:
-        assert got == pytest.approx(expected)
-    else:
-        assert got == expected
+@pytest.mark.parametrize("about", GROUPS)
+def test_rules(spark, about):
+    expected = GROUPS[about]
+    found = dict(zip(expected, results(spark, expected), strict=True))
+    assert found == pytest.approx(expected) if about.startswith("arith") else found == expected
 
 
-@pytest.mark.parametrize("rule", [
-    "__import__('os')", "age.__class__", "open('f')", "eval('1')", "lambda x: x",
-    "[x for x in sources]", "nom.upper()", "sources[0]", "exec('x')", "round(age, ndigits=2)",
-    "age >=", "age is None", "f'{age}'",
-])
-def test_forbidden_constructs_are_rejected(rule):
+@pytest.mark.parametrize("text", [
+    "rooms +", "rooms = 4", "pets[1]", "street.lower()", "sorted(pets)", "sum(x for x in pets)", "{'a': 1}", "rooms is 4",
+    "abs(rooms, people)", "selected(pets)", "len()", "round(rooms, 1, 2)", "str(value=rooms)", "max(*pets)", "b'raw'"])
+def test_texts_outside_the_language(text):
     with pytest.raises(RuleError):
-        parse_rule(rule)
-    assert check_rule(rule) == (False, None)
+        parse_rule(text)
+    assert check_rule(text) == (False, None)
 
 
-def test_variables_exclude_function_names():
-    assert check_rule("revenu / max(nb_membres, 1)") == (True, ["nb_membres", "revenu"])
-    assert check_rule("   ") == (True, [])
+def test_long_rules_stay_proportional():
+    size = lambda n: len(compile_rule(" and ".join(f"rooms > {i} or street" for i in range(n)),
+                                      {"rooms": Value(num="r", txt="s"), "street": Value(txt="t")}.get).boo)
+    assert size(80) < 2.1 * size(40)
+
+
+def test_referenced_names():
+    assert check_rule("people / max(rooms, 1) > people") == (True, ["people", "rooms"])
+    assert check_rule(None) == (True, [])

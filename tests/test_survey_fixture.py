@@ -1,16 +1,15 @@
-"""End to end over a small survey built by the test (made-up people and answers)."""
+"""The whole warehouse over a small orchard survey, with expected rows worked out by hand."""
 
 import datetime as dt
 import hashlib
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldstat import jobs
 from fieldstat.plans import publish
 from fieldstat.plans.warehouse import Warehouse
-from tests.fixture_data import LOAD, _row, survey_tables, write_tables
+from tests.fixture_data import GROWERS, LOAD, _row, survey_tables, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -22,80 +21,76 @@ def rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_gold_row_counts(spark, root):
-    assert jobs.fact_interview(spark, root).count() == 4
-    assert jobs.fact_answer(spark, root).count() == 12
+def table(df, *columns):
+    return {tuple(r) for r in df.select(*columns).collect()}
 
 
-def test_values_and_labels(spark, root):
-    fa = jobs.fact_answer(spark, root)
-    total = fa.where("question_code = 'revenu'").agg(F.sum("value_number")).first()[0]
-    assert total == 845000.0
-    labels = {r.value_label for r in fa.where("question_code = 'sexe'").collect()}
-    assert labels == {"Femme", "Homme"}
+def test_answers_are_typed_labelled_and_masked(spark, root):
+    expected = {(f"visit{k}", code, text, number, shown) for k, (_, watering, harvest, _, _) in enumerate(GROWERS, 1)
+                for code, text, number, shown in [("grower", None, None, None), ("harvest", None, harvest, None),
+                                                  ("watering", watering, None, watering.title())]}
+    silver = jobs.silver_answer(spark, root)
+    assert table(silver, "interview_id", "question_code", "value_text", "value_number", "choice_label") == expected
 
 
-def test_personal_answers_masked_but_kept(spark, root):
-    fa = jobs.fact_answer(spark, root).where("question_code = 'nom_complet'")
-    assert fa.count() == 4
-    leaked = fa.where("value_text IS NOT NULL OR value_number IS NOT NULL OR value_date IS NOT NULL "
-                      "OR value_label IS NOT NULL")
-    assert leaked.count() == 0
+def test_frequencies_and_mode_effect(spark, root):
+    # By phone: canal 1.0 and rain 3.5 of 4.5; on site: drip 3.5 and rain 4.0 of 7.5.
+    found = {(r.modality, r.collection_service): (r.n_weighted, round(r.pct_weighted, 2))
+             for r in jobs.mart_frequency_table(spark, root).collect()}
+    assert found == {("Drip", "CAPI"): (3.5, 46.67), ("Rain", "CAPI"): (4.0, 53.33), ("Canal", "CATI"): (1.0, 22.22),
+                     ("Rain", "CATI"): (3.5, 77.78)}
+    effect = jobs.mart_mode_effect(spark, root).collect()
+    assert [(r.modality, round(r.pct_capi, 2), round(r.pct_cati, 2), r.pct_cawi, round(r.spread_points, 2),
+             r.modes_observed) for r in effect] == [("Rain", 53.33, 77.78, None, 24.44, 2)]
 
 
-def test_calendar_covers_interviews(spark, root):
-    dates = jobs.fact_interview(spark, root).select("date_key").distinct()
-    assert dates.join(jobs.dim_date(spark, root), "date_key", "left_anti").count() == 0
+def test_harvest_over_all_services(spark, root):
+    r = jobs.pooled_numeric_summary(spark, root).first()
+    assert (r.question_code, r.n, r.mean, r.median, r.p25) == ("harvest", 5, 8.8, 7.5, 3.0)
+    assert r.weighted_mean == pytest.approx(69.25 / 12)
 
 
-def test_both_versions_in_question_dimension(spark, root):
-    dq = jobs.dim_question(spark, root)
-    assert {r.version for r in dq.select("version").distinct().collect()} == {1, 2}
-    v2 = {r.code for r in dq.where("version = 2").collect()}
-    assert v2 == {"nom_complet", "sexe", "revenu"}
+def test_daily_curve(spark, root):
+    # A visit every other day from the 12th to the 20th; the last week holds four of the five.
+    found = jobs.daily_progress_curve(spark, root).orderBy("interview_date").collect()
+    assert [(r.interview_date.day, r.usable, r.cumulative) for r in found] == [
+        (12, 1, 1), (13, 0, 1), (14, 1, 2), (15, 0, 2), (16, 1, 3), (17, 0, 3), (18, 1, 4), (19, 0, 4), (20, 1, 5)]
+    assert found[-1].rate7 == pytest.approx(4 / 7)
+    assert {r.projected_end for r in found} == {dt.date(2026, 1, 20) + dt.timedelta(days=27)}    # 15 at 4/7 a day
 
 
-def test_quota_recount(spark, root):
-    q = rows(jobs.quota_achievement(spark, root))
-    assert [(r["target"], r["achieved"], r["is_full"]) for r in q] == [(5, 2, False)]
+def test_quota_is_counted_anew(spark, root):
+    assert table(jobs.quota_achievement(spark, root), "target", "achieved", "is_full") == {(4, 2, False)}
 
 
-def test_frequency_percentages_sum_to_100(spark, root):
-    freq = jobs.mart_frequency_table(spark, root).where("question_code = 'sexe'")
-    total = freq.agg(F.sum("pct_weighted"), F.sum("pct_raw")).first()
-    assert total[0] == pytest.approx(100.0) and total[1] == pytest.approx(100.0)
-    weighted = {r.modality: r.n_weighted for r in freq.collect()}
-    assert weighted == {"Femme": 2.0, "Homme": 2.5}
+def test_checks_allow_publication(spark, root):
+    checks = rows(jobs.quality_checks(spark, root))
+    assert len(checks) == 19 and not [c for c in checks if c["severity"] == "error" and not c["passed"]]
+    assert jobs.quality_summary(spark, root).first().publishable
 
 
-def test_numeric_summary(spark, root):
-    r = jobs.mart_numeric_summary(spark, root).where("question_code = 'revenu'").first()
-    assert (r.n, r.mean, r.median) == (4, 211250.0, 215000.0)
-    assert r.weighted_mean == pytest.approx((250000 + 2 * 180000 + 320000 + 0.5 * 95000) / 4.5)
-    assert r.p25 == pytest.approx(158750.0)
-
+def test_reports_show_no_names(spark, root):
+    reports = [jobs.report_scorecard, jobs.report_quality, jobs.report_progress, jobs.report_summary]
+    shown = str([rows(report(spark, root, "ORCH07")) for report in reports])
+    assert not [name for name, *_ in GROWERS if name in shown]
+    with pytest.raises(ValueError):
+        jobs.report_summary(spark, root, "ORCH08")
 
-def test_progress(spark, root):
-    r = jobs.mart_collection_progress(spark, root).first()
-    assert (r.interviews_total, r.interviews_usable, r.completion_rate) == (4, 4, 0.04)
 
+def test_new_files_are_seen_at_once(spark, tmp_path):
+    tables = survey_tables()
+    folder = write_tables(spark, tables, str(tmp_path / "growing"))
+    assert Warehouse.of(spark, folder) is Warehouse.of(spark, folder)
+    assert jobs.fact_interview(spark, folder).count() == 5
+    tables["interviews"].append(tables["interviews"][0] | {"id": "visit6"})
+    write_tables(spark, tables, folder)
+    assert jobs.fact_interview(spark, folder).count() == 6
 
-def test_checks_pass_and_publishable(spark, root):
-    checks = {r.check_name: r for r in jobs.quality_checks(spark, root).collect()}
-    assert len(checks) == 19
-    assert [n for n, r in checks.items() if r.severity == "error" and not r.passed] == []
-    summary = jobs.quality_summary(spark, root).first()
-    assert summary.publishable and summary.total_checks == 19
 
-
-def test_report_carries_no_names(spark, root):
-    summary = jobs.report_summary(spark, root, "TEST01").first()
-    assert summary.usable == 4
-    with pytest.raises(ValueError):
-        jobs.report_summary(spark, root, "NOPE")
-    for name in ["report_scorecard", "report_quality", "report_progress"]:
-        text = str(rows(getattr(jobs, name)(spark, root, "TEST01")))
-        assert "Awa" not in text and "Diop" not in text
+def test_default_runs_do_not_share_a_folder(spark, root):
+    for _ in range(2):
+        written = {r.table_name: r.rows_written for r in jobs.bronze_ingest(spark, root).collect()}
+        assert (written["interviews"], written["answers"]) == (5, 15)
 
 
 def _tree_digest(path):
@@ -110,7 +105,7 @@ def _tree_digest(path):
 def test_refresh_publishes_then_gate_keeps_previous_version(spark, root, tmp_path):
     out = str(tmp_path / "publish")
     first = {r.table_name: r for r in publish.warehouse_refresh(spark, root, out, run_id="run1").collect()}
-    assert first["fact_interview"].rows == 4 and first["fact_interview"].published
+    assert first["fact_interview"].rows == 5 and first["fact_interview"].published
     assert publish.current_version(spark, out) == "run1"
     again = {r.table_name: (r.rows, r.published)
              for r in publish.warehouse_refresh(spark, root, out, run_id="run2").collect()}
@@ -135,16 +130,16 @@ def test_incremental_ingest_second_run_is_empty(spark, root, tmp_path):
     bronze = str(tmp_path / "bronze")
     first = {r.table_name: r for r in jobs.bronze_ingest(spark, root, bronze, LOAD + dt.timedelta(days=30))
              .collect()}
-    assert first["answers"].rows_written == 12 and first["interviews"].rows_written == 4
+    assert first["answers"].rows_written == 15 and first["interviews"].rows_written == 5
     second = {r.table_name: r for r in jobs.bronze_ingest(spark, root, bronze, LOAD + dt.timedelta(days=31))
               .collect()}
     assert second["answers"].rows_written == 0 and second["paradata"].rows_written == 0
     assert second["answers"].watermark == first["answers"].watermark
     assert second["surveys"].rows_written == 1
     landed = spark.read.parquet(os.path.join(bronze, "answers.parquet"))
-    assert landed.count() == 12
-    assert jobs.fact_answer(spark, bronze).count() == 12
-    assert jobs.fact_interview(spark, bronze).count() == 4
+    assert landed.count() == 15
+    assert jobs.fact_answer(spark, bronze).count() == 15
+    assert jobs.fact_interview(spark, bronze).count() == 5
 
 
 def test_streams_restart_without_double_counting(spark, root, tmp_path):
@@ -157,8 +152,4 @@ def test_streams_restart_without_double_counting(spark, root, tmp_path):
               for r in rows(jobs.bronze_stream_ingest(spark, root, work))}
     copies_again = {r["table_name"]: (r["rows"], r["distinct_ids"])
                     for r in rows(jobs.bronze_stream_ingest(spark, root, work))}
-    assert copies == copies_again == {"answers": (12, 12), "interviews": (4, 4), "paradata": (12, 12)}
-
-
-def test_warehouse_is_shared_per_root(spark, root):
-    assert Warehouse.of(spark, root) is Warehouse.of(spark, root)
+    assert copies == copies_again == {"answers": (15, 15), "interviews": (5, 5), "paradata": (15, 15)}
