@@ -193,21 +193,16 @@ def alert_quota(quotas: DataFrame) -> DataFrame:
         "id", "survey_id", "label", "target", "achieved")
 
 
-# Rows kept per dataset of the per-survey bundle served to the application (None = all).
-BUNDLE_LIMITS = {"mart_frequency_table": 500, "mart_numeric_summary": None,
-                 "mart_enumerator_scorecard": 100, "mart_quality_overview": 50,
-                 "mart_collection_progress": None}
-
-
-def survey_bundle(marts: dict[str, DataFrame], interviews: DataFrame, survey_id: str) -> dict[str, DataFrame]:
-    """The five mart datasets of one survey, each ordered and capped for display."""
+def survey_bundle(marts: dict[str, DataFrame], interviews: DataFrame, survey_id: str,
+                  limits: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """The five mart datasets of one survey in display order, whole unless ``limits`` names a number of rows."""
     order = {"mart_frequency_table": ["question_code", "collection_service", "modality"],
              "mart_numeric_summary": ["question_code", "collection_service"],
              "mart_enumerator_scorecard": ["interviews_usable", "enumerator_id", "collection_service"],
              "mart_quality_overview": ["avg_quality_score", "collection_service", "enumerator_id"],
              "mart_collection_progress": ["collection_service"]}
     out = {}
-    for name, limit in BUNDLE_LIMITS.items():
+    for name in order:
         df = marts[name]
         if name == "mart_enumerator_scorecard":
             worked = interviews.where(F.col("survey_id") == survey_id).select("enumerator_id").distinct()
@@ -217,5 +212,5 @@ def survey_bundle(marts: dict[str, DataFrame], interviews: DataFrame, survey_id:
         cols = [F.col(c).desc() if (name, c) == ("mart_enumerator_scorecard", "interviews_usable")
                 else F.col(c).asc_nulls_last() for c in order[name]]
         df = df.orderBy(*cols)
-        out[name] = df.limit(limit) if limit else df
+        out[name] = df.limit(limits[name]) if limits and name in limits else df
     return out

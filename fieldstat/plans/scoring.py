@@ -85,7 +85,11 @@ def quota_conditions(quotas: DataFrame) -> DataFrame:
 
 def answer_texts(answers: DataFrame) -> DataFrame:
     """(interview, question code, text form) of answers: text when given, else the number printed."""
-    text = F.coalesce(F.col("value_text"), F.col("value_number").cast("string"))
+    number = F.col("value_number")
+    # Plain decimals at any size: 12500000.0, not 1.25E7.
+    whole = (F.abs(number) < 1e15) & (number == F.floor(number))
+    printed = F.when(whole, F.concat(number.cast("bigint").cast("string"), F.lit(".0"))).otherwise(number.cast("string"))
+    text = F.coalesce(F.col("value_text"), printed)
     return answers.select("interview_id", "question_code", text.alias("text")).where(F.col("text").isNotNull())
 
 

@@ -121,6 +121,18 @@ SILVER_INTERVIEW_COLUMNS = [
 ]
 
 
+def _join_by_reference(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join on a reference that is often null.
+
+    Rows without a reference get keys of their own that match nothing, so they spread over all
+    tasks instead of meeting in one.
+    """
+    nothing = F.concat(F.lit("none-"), F.pmod(F.xxhash64("id"), F.lit(4096)).cast("string"))
+    return (rows.withColumn("_own", F.coalesce(F.col(key), nothing))
+            .join(other.withColumnRenamed(key, "_theirs"), F.col("_own") == F.col("_theirs"), "left")
+            .drop("_own", "_theirs"))
+
+
 def silver_interview(interviews: DataFrame, enumerators: DataFrame, assignments: DataFrame,
                      units: DataFrame) -> DataFrame:
     """Interviews enriched with interviewer zone, assignment attempts and the unit's geography."""
@@ -129,11 +141,10 @@ def silver_interview(interviews: DataFrame, enumerators: DataFrame, assignments:
     u = units.select(F.col("id").alias("sample_unit_id"), "geo_level_1", "geo_level_2",
                      "geo_level_3", "stratum", F.col("sampling_weight").alias("unit_weight"))
     status = F.col("status")
+    rows = _join_by_reference(interviews, e, "enumerator_id")
+    rows = _join_by_reference(rows, a, "assignment_id")
     return (
-        interviews
-        .join(e, "enumerator_id", "left")
-        .join(a, "assignment_id", "left")
-        .join(u, "sample_unit_id", "left")
+        _join_by_reference(rows, u, "sample_unit_id")
         .select(
             "id", "survey_id", "questionnaire_id", "enumerator_id", "assignment_id",
             "sample_unit_id", "collection_service", "status", "started_at", "ended_at",
