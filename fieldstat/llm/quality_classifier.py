@@ -123,7 +123,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel:
     if len(set(good.tolist())) < 2:
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 1.0, float(np.log(share / (1 - share))))
-    rows = [np.asarray(f, np.int64) for f in found["features"]]
+    rows = list(found["features"])
     known = np.arange(len(rows)) % 5 > 0
     counts = [np.bincount(np.concatenate([np.empty(0, np.int64), *[r for r, g, k in zip(rows, good, known, strict=True)
                                                                    if k and g == side]]),
