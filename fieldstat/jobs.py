@@ -376,11 +376,17 @@ def eligible_enumerators(spark: SparkSession, root: str) -> DataFrame:
 
 def auto_assignment(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY,
                     service: str = DEFAULT_SERVICE, days: int = 7, limit: int = 10000,
-                    as_of=None) -> DataFrame:
-    """Assign pending units of a survey and service to eligible interviewers of their zone."""
+                    as_of=None, target: str | None = None) -> DataFrame:
+    """Assign pending units of a survey and service to eligible interviewers of their zone.
+
+    Writes the changed assignments (``assignments``) and the units per interviewer with the
+    assigned and unassigned totals (``counts``) below ``target``, by default a new folder
+    below the checkpoint folder, and returns the chosen interviewer of each unit.
+    """
     from pyspark.sql import functions as F
 
     from fieldstat.plans import fieldwork
+    from fieldstat.session import scratch_dir
     wh = Warehouse.of(spark, root, as_of)
     survey_id = wh.survey_id(survey_code)
     assignments = wh.current("assignments")
@@ -390,8 +396,14 @@ def auto_assignment(spark: SparkSession, root: str, survey_code: str = DEFAULT_S
     eligible = fieldwork.eligible_enumerators(wh.current("surveys"), wh.current("enumerators")).where(
         (F.col("survey_id") == survey_id) & (F.col("service") == service))
     load = fieldwork.enumerator_open_load(assignments).where(F.col("survey_id") == survey_id)
-    return fieldwork.auto_assignment(pending, wh.current("sample_units"), eligible,
-                                     wh.current("enumerators"), load, wh.as_of, days, limit)
+    result = fieldwork.auto_assignment(pending, wh.current("sample_units"), eligible,
+                                       wh.current("enumerators"), load, wh.as_of, days, limit)
+    target = target or scratch_dir(spark, "assignment")
+    result.write.parquet(f"{target}/result")
+    result = spark.read.schema(result.schema).parquet(f"{target}/result")
+    fieldwork.apply_assignment(pending, result).write.parquet(f"{target}/assignments")
+    fieldwork.assignment_counts(result).write.parquet(f"{target}/counts")
+    return result
 
 
 def assignment_status_update(spark: SparkSession, root: str) -> DataFrame:
@@ -636,16 +648,32 @@ def bronze_ingest(spark: SparkSession, root: str, bronze_root: str | None = None
 
 
 def sample_import(spark: SparkSession, root: str, batch_id: str | None = None,
-                  service: str = DEFAULT_SERVICE) -> DataFrame:
-    """Outcome of each unit of one sample import batch (the latest batch by default)."""
+                  service: str = DEFAULT_SERVICE, target: str | None = None) -> DataFrame:
+    """Import one batch of sample units (the latest by default) and return each unit's outcome.
+
+    Adds the created units to ``sample_units``, a pending assignment for each of them to
+    ``assignments`` and the counts per survey to ``counts`` below ``target``, by default a
+    new folder below the checkpoint folder.
+    """
     from pyspark.sql import functions as F
 
+    from fieldstat.session import scratch_dir
     from fieldstat.sources import ingest
     wh = Warehouse.of(spark, root)
     units = wh.bronze("sample_units")
     if batch_id is None:
         batch_id = units.agg(F.max("_batch_id").alias("b")).first()["b"]
-    return ingest.sample_import(units, wh.current("surveys"), batch_id, service)
+    outcomes = ingest.sample_import(units, wh.current("surveys"), batch_id, service)
+    target = target or scratch_dir(spark, "sample-import")
+    run = f"{target}/outcomes/batch={batch_id}"
+    outcomes.write.parquet(run)
+    outcomes = spark.read.schema(outcomes.schema).parquet(run)
+    loaded_at = units.where(F.col("_batch_id") == batch_id).agg(F.min("_ingested_at").alias("t")).first()["t"]
+    ingest.imported_units(units, outcomes, batch_id).write.mode("append").parquet(f"{target}/sample_units")
+    if loaded_at is not None:
+        ingest.pending_assignments(outcomes, service, loaded_at).write.mode("append").parquet(f"{target}/assignments")
+    ingest.import_counts(outcomes).write.mode("append").parquet(f"{target}/counts")
+    return outcomes
 
 
 def warehouse_refresh(spark: SparkSession, root: str, publish_dir: str | None = None,
@@ -737,3 +765,70 @@ def response_coverage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     from fieldstat.plans import measures
     wh = Warehouse.of(spark, root, as_of)
     return measures.response_coverage(wh.fact_sample_coverage, wh.dim_geography)
+
+
+def cross_tabulation(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted two-way tables of every pair of categorical questions of a survey."""
+    from fieldstat.plans import tabulations
+    return tabulations.cross_tabulation(Warehouse.of(spark, root).answer_facts)
+
+
+def measure_by_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted means of every numeric question within each answer of every categorical question."""
+    from fieldstat.plans import tabulations
+    return tabulations.measure_by_dimension(Warehouse.of(spark, root).answer_facts)
+
+
+def weight_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Interview weights that agree with the whole sample by region and by stratum."""
+    from fieldstat.plans import calibration
+    wh = Warehouse.of(spark, root)
+    return calibration.weight_calibration(wh.current("interviews"), wh.current("assignments"),
+                                          wh.current("sample_units"))
+
+
+def assignment_list(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY, status: str | None = None,
+                    enumerator_id: str | None = None, size: int | None = None, offset: int = 0) -> DataFrame:
+    """Assignments of a survey by urgency: priority, then due date."""
+    from pyspark.sql import functions as F
+
+    from fieldstat.plans import fieldwork
+    wh = Warehouse.of(spark, root)
+    order = [F.col(c).asc_nulls_last() for c in ("priority", "due_date", "id")]
+    columns = ["id", "sample_unit_id", "enumerator_id", "collection_service", "status", "priority", "attempts",
+               "due_date"]
+    return fieldwork.survey_list(wh.current("assignments"), wh.survey_id(survey_code), order, columns, status,
+                                 enumerator_id, size, offset)
+
+
+def interview_list(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY, status: str | None = None,
+                   enumerator_id: str | None = None, size: int | None = None, offset: int = 0) -> DataFrame:
+    """Interviews of a survey, newest first."""
+    from pyspark.sql import functions as F
+
+    from fieldstat.plans import fieldwork
+    wh = Warehouse.of(spark, root)
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").asc_nulls_last()]
+    columns = ["id", "collection_service", "status", "enumerator_id", "started_at", "duration_seconds",
+               "quality_score"]
+    return fieldwork.survey_list(wh.current("interviews"), wh.survey_id(survey_code), order, columns, status,
+                                 enumerator_id, size, offset)
+
+
+def microdata_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Anonymised microdata of all usable interviews, one record each.
+
+    Writes the records and a wide table per questionnaire version below ``target``, by
+    default a new folder below the checkpoint folder.
+    """
+    from pyspark.sql import functions as F
+
+    from fieldstat.plans import microdata
+    from fieldstat.session import scratch_dir
+    wh = Warehouse.of(spark, root)
+    target = target or scratch_dir(spark, "microdata")
+    records = microdata.microdata_export(wh.fact_interview, wh.silver_answer)
+    (records.withColumn("version", F.coalesce("questionnaire_id", F.lit("none")))
+     .write.partitionBy("version").parquet(f"{target}/records"))
+    microdata.write_wide_tables(spark, f"{target}/records", f"{target}/wide")
+    return spark.read.schema(records.schema).parquet(f"{target}/records").select(*records.columns)

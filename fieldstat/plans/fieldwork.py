@@ -1,17 +1,20 @@
 """Fieldwork jobs: interviewer eligibility, workload, assignment and monitoring.
 
 All jobs read the current records (latest version per key). The automatic
-assignment replaces a sequential greedy loop by set-based slot matching.
+assignment matches units with the free slots of interviewers, pool by pool.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import USABLE_STATUSES, json_string_array
+from fieldstat.operators.positions import with_position
 from fieldstat.session import checkpoint_dir
 
 OPEN_STATUSES = ("assigned", "in_progress")
@@ -53,28 +56,44 @@ def eligible_enumerators(surveys: DataFrame, enumerators: DataFrame) -> DataFram
     return (certified.unionByName(universal).select("survey_id", "service", "user_id").distinct())
 
 
+def _take_slots(units: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
+    """Give each unit, in order, the first free slot of its pool, or of all pools where it has none."""
+    queues = {pool: list(zip(rows["level"], rows["user_id"]))[::-1]
+              for pool, rows in slots.sort_values(["level", "user_id"]).groupby("pool")}
+    heads = [(*queue[-1], pool) for pool, queue in queues.items()]
+    heapq.heapify(heads)
+    chosen = []
+    for pool in units.sort_values("unit_rank")["pool"]:
+        if pd.isna(pool):
+            # Heads that a unit of their own pool took in the meantime are replaced by the next ones.
+            while heads and (not queues[heads[0][2]] or queues[heads[0][2]][-1] != heads[0][:2]):
+                stale = heads[0][2]
+                heapq.heappop(heads)
+                if queues[stale]:
+                    heapq.heappush(heads, (*queues[stale][-1], stale))
+            pool = heads[0][2] if heads else None
+        queue = queues.get(pool)
+        chosen.append(queue.pop()[1] if queue else None)
+    return units.sort_values("unit_rank")[["id", "due_date"]].assign(user_id=chosen)
+
+
 def auto_assignment(pending: DataFrame, units: DataFrame, eligible: DataFrame, enumerators: DataFrame,
                     open_load: DataFrame, as_of: dt.date, days: int = 7,
                     limit: int = 10000) -> DataFrame:
     """Assign pending units to interviewers of their zone, least-loaded first within capacity.
 
-    The sequential rule (each unit in order goes to the pool member with the least
-    load, ties by smallest user id, among those with load < capacity x days) is
-    computed without a loop: each interviewer contributes one slot per free unit of
-    capacity, at levels ``load, load+1, ..., cap-1``; the greedy sequence picks slots
-    in (level, user id) order, which is the merge of the per-interviewer slot lists.
-    So the k-th unit of a pool gets the pool's k-th slot. Zone pools and the pool of
-    interviewers without zone are disjoint, so each is one window partition.
-    Units whose zone has no pool and for which no interviewer without zone exists
-    fall back to all eligible interviewers; they are matched in a second pass on
-    the capacity left after the first.
+    Each unit in order goes to the pool member with the least load, ties by smallest
+    user id, among those with load < capacity x days. An interviewer therefore offers
+    one slot at each level ``load, load+1, ..., cap-1``, and every unit takes the first
+    free slot of its pool in (level, user id) order. A unit whose zone has no
+    interviewers turns to those without zone, and if there are none, to the first free
+    slot of any zone. Pools are matched apart from each other, unless such units
+    tie them together. A run holds at most ``limit`` units and as many slots of a pool.
     """
     order = [F.col("priority").asc_nulls_last(), F.col("geo_level_1").asc_nulls_last(),
              F.col("id").asc_nulls_last()]
     u = units.select(F.col("id").alias("sample_unit_id"), "geo_level_1")
-    # Both inputs of the matching are bounded (at most `limit` units, one row per
-    # eligible interviewer) and each is read by both passes: they are written to the
-    # checkpoint folder once, which also cuts the lineage of the two passes.
+    # Both inputs of the matching are read more than once, so they are written first.
     checkpoint_dir(pending.sparkSession)
     first = (pending.join(u, "sample_unit_id", "left")
              .orderBy(*order).limit(limit)
@@ -82,50 +101,30 @@ def auto_assignment(pending: DataFrame, units: DataFrame, eligible: DataFrame, e
              .checkpoint(eager=True))
 
     profile = enumerators.select("user_id", "base_zone", "daily_capacity")
-    pool = (eligible.select("user_id").distinct().join(profile, "user_id")
-            .join(open_load.select(F.col("enumerator_id").alias("user_id"),
-                                   F.col("open_assignments").alias("load")), "user_id", "left")
-            .select("user_id", "base_zone",
-                    F.coalesce("load", F.lit(0)).cast("int").alias("load"),
-                    (F.coalesce("daily_capacity", F.lit(DEFAULT_DAILY_CAPACITY)) * F.lit(days))
-                    .cast("int").alias("cap"))
-            .checkpoint(eager=True))
-
-    zones = pool.where(F.col("base_zone").isNotNull()).select(F.col("base_zone").alias("geo_level_1")).distinct()
-    has_no_zone = pool.where(F.col("base_zone").isNull()).agg(
-        (F.count(F.lit(1)) > 0).alias("has_no_zone"))
-    units_pool = (first.join(zones.withColumn("_zone_ok", F.lit(True)), "geo_level_1", "left")
-                  .crossJoin(has_no_zone)
-                  .withColumn("pool_key", F.when(F.col("_zone_ok"), F.col("geo_level_1"))
-                              .when(F.col("has_no_zone"), F.lit(NO_ZONE)))
-                  .withColumn("pool_kind", F.when(F.col("_zone_ok"), F.lit("zone"))
-                              .when(F.col("has_no_zone"), F.lit("none")).otherwise(F.lit("all"))))
-
-    def slots(members: DataFrame, start: str) -> DataFrame:
-        return (members.where(F.col(start) < F.col("cap"))
-                .select("user_id", "pool_key",
-                        F.explode(F.sequence(F.col(start), F.col("cap") - 1)).alias("level")))
-
-    def match(unit_rows: DataFrame, slot_rows: DataFrame, by_pool: bool) -> DataFrame:
-        part = ["pool_key"] if by_pool else []
-        w_units = Window.partitionBy(*part).orderBy("unit_rank")
-        w_slots = Window.partitionBy(*part).orderBy("level", "user_id")
-        numbered_units = unit_rows.withColumn("k", F.row_number().over(w_units))
-        numbered_slots = slot_rows.withColumn("k", F.row_number().over(w_slots))
-        return numbered_units.join(numbered_slots.select(*part, "k", "user_id"), part + ["k"], "left")
-
-    # pass 1: zone pools and the pool of interviewers without zone (disjoint)
-    members = pool.withColumn("pool_key", F.coalesce(F.col("base_zone"), F.lit(NO_ZONE)))
-    pass1 = match(units_pool.where(F.col("pool_kind") != "all"), slots(members, "load"), True)
-    # pass 2: fallback units on the capacity left after pass 1 (at most `limit` units)
-    used = pass1.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("used"))
-    left_over = (pool.join(used, "user_id", "left")
-                 .withColumn("start", F.col("load") + F.coalesce("used", F.lit(0))))
-    fallback_units = units_pool.where(F.col("pool_kind") == "all")
-    pass2 = match(fallback_units, slots(left_over.withColumn("pool_key", F.lit(None).cast("string")),
-                                        "start"), False)
-
-    chosen = pass1.unionByName(pass2, allowMissingColumns=True)
+    members = (eligible.select("user_id").distinct().join(profile, "user_id")
+               .join(open_load.select(F.col("enumerator_id").alias("user_id"),
+                                      F.col("open_assignments").alias("load")), "user_id", "left")
+               .select("user_id", F.coalesce("base_zone", F.lit(NO_ZONE)).alias("pool"),
+                       F.coalesce("load", F.lit(0)).cast("int").alias("load"),
+                       (F.coalesce("daily_capacity", F.lit(DEFAULT_DAILY_CAPACITY)) * F.lit(days))
+                       .cast("int").alias("cap"))
+               .checkpoint(eager=True))
+
+    pools = members.select("pool").distinct()
+    without_zone = pools.agg(F.max(F.when(F.col("pool") == NO_ZONE, F.col("pool"))).alias("without_zone"))
+    placed = (first.join(pools, F.col("geo_level_1") == F.col("pool"), "left").crossJoin(without_zone)
+              .withColumn("pool", F.coalesce("pool", "without_zone")))
+    tied = placed.agg(F.coalesce(F.max(F.col("pool").isNull()), F.lit(False)).alias("tied"))
+    group = F.when(F.col("tied"), F.lit("")).otherwise(F.col("pool")).alias("group")
+
+    in_pool = Window.partitionBy("pool").orderBy("level", "user_id")
+    slots = (members.where("load < cap")
+             .select("user_id", "pool", F.explode(F.sequence("load", F.least(
+                 F.col("cap") - 1, F.col("load") + F.lit(limit)))).alias("level"))
+             .withColumn("_k", F.row_number().over(in_pool)).where(F.col("_k") <= limit))
+    chosen = (placed.crossJoin(tied).select(group, "id", "due_date", "unit_rank", "pool").groupBy("group")
+              .cogroup(slots.crossJoin(tied).select(group, "pool", "level", "user_id").groupBy("group"))
+              .applyInPandas(_take_slots, "id string, due_date date, user_id string"))
     due = F.when(F.col("user_id").isNotNull(),
                  F.coalesce(F.col("due_date"), F.date_add(F.lit(as_of), days)))
     return chosen.select(F.col("id").alias("assignment_id"), F.col("user_id").alias("enumerator_id"),
@@ -338,10 +337,23 @@ def survey_overview(surveys: DataFrame, versions: DataFrame, interviews: DataFra
                            F.bround(F.coalesce("_u", F.lit(0)) / target, 3)).alias("completion")))
 
 
-def page(df: DataFrame, order: list[str], limit: int = 100, offset: int = 0) -> DataFrame:
-    """One page of a listing in a total order (the order must end with a unique key)."""
-    cols = [F.col(c).asc_nulls_last() for c in order]
-    return df.orderBy(*cols).offset(int(offset)).limit(int(limit))
+def survey_list(rows: DataFrame, survey_id: str, order: list[Column], columns: list[str],
+                status: str | None = None, enumerator_id: str | None = None,
+                size: int | None = None, offset: int = 0) -> DataFrame:
+    """Numbered list of a survey's assignments or interviews, whole or one page of it.
+
+    ``position`` counts from 1 through the whole filtered list, whatever the page; ``order``
+    must end with a unique column, so that the pages together hold every row once.
+    """
+    listed = rows.where(F.col("survey_id") == survey_id)
+    if status is not None:
+        listed = listed.where(F.col("status") == status)
+    if enumerator_id is not None:
+        listed = listed.where(F.col("enumerator_id") == enumerator_id)
+    page = with_position(listed, order).where(F.col("position") > offset)
+    if size is not None:
+        page = page.where(F.col("position") <= offset + size)
+    return page.select("position", *columns)
 
 
 def enumerator_list(enumerators: DataFrame, zone: str | None = None, service: str | None = None) -> DataFrame:

@@ -84,6 +84,15 @@ def test_matches_greedy_when_every_unit_falls_back(spark, seed):
     assert got == greedy(units, people, 2)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_matches_greedy_when_some_units_fall_back(spark, seed):
+    rng = random.Random(200 + seed)
+    units, people = random_case(rng, with_no_zone=False)
+    days = rng.choice([1, 2, 7])
+    got, _ = run(spark, units, people, days=days)
+    assert got == greedy(units, people, days)
+
+
 def test_capacity_bound(spark):
     people = [{"user_id": "a", "base_zone": "Dakar", "daily_capacity": 8, "load": 0},
               {"user_id": "b", "base_zone": "Dakar", "daily_capacity": 1, "load": 0}]

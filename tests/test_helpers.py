@@ -44,11 +44,16 @@ def test_delimited_null_marker(spark, tmp_path):
     assert got == {"a1": ("", None), "a2": (None, 30.0)}
 
 
-def test_page_and_enumerator_list(spark):
-    df = spark.createDataFrame([(f"a{k:02d}", k % 3) for k in range(10)], "id string, priority int")
-    first = [r.id for r in fieldwork.page(df, ["priority", "id"], limit=4).collect()]
-    second = [r.id for r in fieldwork.page(df, ["priority", "id"], limit=4, offset=4).collect()]
-    assert first == ["a00", "a03", "a06", "a09"] and second == ["a01", "a04", "a07", "a02"]
+def test_pages_and_enumerator_list(spark):
+    df = spark.createDataFrame([(f"a{k:02d}", "s", "open" if k < 8 else "done", "e", k % 3) for k in range(10)],
+                               "id string, survey_id string, status string, enumerator_id string, priority int")
+
+    def page(**choice):
+        rows = fieldwork.survey_list(df, "s", [F.col("priority"), F.col("id")], ["id"], **choice).collect()
+        return [r.id for r in sorted(rows, key=lambda r: r.position)]
+
+    assert page(size=4) == ["a00", "a03", "a06", "a09"] and page(size=4, offset=4) == ["a01", "a04", "a07", "a02"]
+    assert page(status="done") == ["a09", "a08"] and page(enumerator_id="f") == []
     people = spark.createDataFrame(
         [("u1", "ENQ2", "Dakar", '["CATI"]'), ("u2", "ENQ1", "Dakar", "[]"), ("u3", "ENQ3", "Thies", None)],
         "user_id string, matricule string, base_zone string, certified_services string")
