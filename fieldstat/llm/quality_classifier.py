@@ -118,17 +118,23 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel:
                                                      object)[:-1]})
 
     found = drawn.select("text", "good", chance.alias("chance")).mapInPandas(
-        features, "chance long, good boolean, features array<int>").toPandas().sort_values("chance", kind="stable")
-    good = found["good"].to_numpy(bool)
+        features, "chance long, good boolean, features array<int>").toArrow()
+    order = np.argsort(found["chance"].to_numpy(), kind="stable")
+    good = found["good"].to_numpy().astype(bool)[order]
     if len(set(good.tolist())) < 2:
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 1.0, float(np.log(share / (1 - share))))
-    rows = list(found["features"])
+    # Each row is a view of the gathered data, which stays in memory once.
+    rows = [row for part in found["features"].chunks if len(part)
+            for row in np.split(part.flatten().to_numpy(), (part.offsets.to_numpy() - part.offsets[0].as_py())[1:-1])]
+    rows = [rows[i] for i in order]
     known = np.arange(len(rows)) % 5 > 0
-    counts = [np.bincount(np.concatenate([np.empty(0, np.int64), *[r for r, g, k in zip(rows, good, known, strict=True)
-                                                                   if k and g == side]]),
-                          minlength=1 << FEATURE_BITS) + SMOOTHING for side in (True, False)]
-    ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    counts = np.full((2, 1 << FEATURE_BITS), SMOOTHING)
+    for row, side, learnt in zip(rows, good, known, strict=True):
+        if learnt:
+            counts[int(side), row] += 1     # a text names each feature once
+    shares = np.log(counts / counts.sum(axis=1, keepdims=True))
+    ratio = shares[1] - shares[0]
     weights, bias = _descend([r for r, k in zip(rows, known, strict=True) if k], ratio, good[known])
     model = QualityModel(weights, bias, 1.0, 0.0)
     margin = np.array([weights[r].sum() + bias for r, k in zip(rows, known, strict=True) if not k])
