@@ -57,8 +57,11 @@ class QualityModel:
     offset: float
 
     def margins(self, texts: list[str | None]) -> np.ndarray:
-        doc, feature = indicators(texts)
-        return np.bincount(doc, self.weights[feature], minlength=len(texts)) + self.bias
+        sums = np.full(len(texts), self.bias)
+        for start, end in text_blocks(texts):   # so that the features of one block are held at a time
+            doc, feature = indicators(texts[start:end])
+            sums[start:end] += np.bincount(doc, self.weights[feature], minlength=end - start)
+        return sums
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.offset, -500, 500)))
