@@ -54,11 +54,10 @@ def weighted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``shard`` and ``slot`` to every document; repeated documents share a shard where it has room."""
-    link = F.sha2(F.encode("text", "UTF-8"), 256)
-    copy = F.row_number().over(Window.partitionBy("doc_id", "_link").orderBy("doc_id"))
-    rows = docs.withColumn("_link", link).withColumn("_row", F.struct("doc_id", F.coalesce("_link", F.lit("")).alias(
-        "text"), copy.alias("copy")))
-    placed = assign_shards(rows.select(F.col("_row").alias("doc_id"), F.col("_link").alias("link")), SHARDS)
+    copy = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("doc_id"))
+    rows = docs.withColumn("_text", F.xxhash64("text")).withColumn("_row", F.struct("doc_id", "_text", copy.alias("copy")))
+    link = F.when(F.col("text").isNotNull(), F.hex("_text"))
+    placed = assign_shards(rows.select(F.col("_row").alias("doc_id"), link.alias("link")), SHARDS)
     placed = placed.select(F.col("doc_id").alias("_placed"), "shard", "slot")
     return rows.join(placed, F.col("_row").eqNullSafe(F.col("_placed"))).select(*docs.columns, "shard", "slot")
 
