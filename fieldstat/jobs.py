@@ -189,7 +189,7 @@ def quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The 19 data-quality checks on the gold tables, failing rows and pass flag each."""
     from fieldstat.plans import quality
     wh = Warehouse.of(spark, root, as_of)
-    return quality.quality_checks(spark, wh.checkpointed_gold(), wh.as_of)
+    return quality.run_quality_checks(spark, wh.checkpointed_gold(), wh.as_of)
 
 
 def quality_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -413,11 +413,11 @@ def assignment_status_update(spark: SparkSession, root: str) -> DataFrame:
     return fieldwork.assignment_status_update(wh.current("assignments"), wh.current("interviews"))
 
 
-def transfer_assignments(spark: SparkSession, root: str, requests: DataFrame, on=None) -> DataFrame:
-    """Apply transfer requests (assignment_id, to_enumerator_id, reason) to current assignments."""
+def assignment_transfer(spark: SparkSession, root: str, on=None) -> DataFrame:
+    """Outcome of every request to give an assignment to another interviewer."""
     from fieldstat.plans import fieldwork
     wh = Warehouse.of(spark, root, on)
-    return fieldwork.transfer_assignments(wh.current("assignments"), requests, wh.as_of)
+    return fieldwork.transfer_assignments(wh.current("assignments"), wh.current("transfer_requests"), wh.as_of)
 
 
 def enumerator_performance(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY,

@@ -153,25 +153,31 @@ def apply_assignment(assignments: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def transfer_assignments(assignments: DataFrame, requests: DataFrame, on: dt.date) -> DataFrame:
-    """Move assignments to another interviewer on request; done assignments are refused.
+    """Outcome of each request (id, assignment_id, new_enumerator_id, reason, requested_at) for another interviewer.
 
-    ``requests`` holds (assignment_id, to_enumerator_id, reason). Accepted transfers
-    set the interviewer, put the status to assigned and append a dated note.
+    The requests for one assignment apply in the order in which they were made, so a later
+    one moves it on from the interviewer chosen by the one before. ``refused``: the
+    assignment is done or the request names nobody; ``unknown``: no such assignment. An
+    accepted transfer sets the status to assigned and leaves a dated note.
     """
-    a = assignments.select(F.col("id").alias("assignment_id"), "survey_id",
-                           F.col("enumerator_id").alias("from_enumerator_id"),
-                           F.col("status").alias("old_status"))
-    j = requests.join(a, "assignment_id", "left")
-    refused = F.col("old_status") == "done"
-    unknown = F.col("old_status").isNull()
-    outcome = F.when(unknown, F.lit("unknown")).when(refused, F.lit("refused")).otherwise(F.lit("transferred"))
-    note = F.when(outcome == "transferred", F.format_string(
-        "[%s] transferred from %s to %s: %s", F.lit(on.isoformat()),
-        F.coalesce("from_enumerator_id", F.lit("-")), F.col("to_enumerator_id"),
-        F.coalesce("reason", F.lit(""))))
-    return j.select(
-        "assignment_id", "survey_id", "from_enumerator_id", "to_enumerator_id", "old_status",
-        F.when(outcome == "transferred", F.lit("assigned")).otherwise(F.col("old_status")).alias("new_status"),
+    a = assignments.select(F.col("id").alias("assignment_id"), "survey_id", "enumerator_id", "status")
+    before = (Window.partitionBy("assignment_id").orderBy("requested_at", "id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    to, done = F.col("new_enumerator_id"), F.col("status") == "done"
+    rows = (requests.withColumn("_earlier", F.last(to, ignorenulls=True).over(before))
+            .join(a.withColumn("_known", F.lit(True)), "assignment_id", "left")
+            .withColumn("_moved", F.col("_earlier").isNotNull() & ~F.coalesce(done, F.lit(False))))
+    holder = F.when(F.col("_moved"), F.col("_earlier")).otherwise(F.col("enumerator_id"))
+    status = F.when(F.col("_known") & F.col("_moved"), F.lit("assigned")).otherwise(F.col("status"))
+    outcome = (F.when(F.col("_known").isNull(), F.lit("unknown"))
+               .when(F.coalesce(done, F.lit(False)) | to.isNull(), F.lit("refused")).otherwise(F.lit("transferred")))
+    moved = outcome == "transferred"
+    note = F.when(moved, F.format_string("[%s] transferred from %s to %s: %s", F.lit(on.isoformat()),
+                                         F.coalesce(holder, F.lit("-")), to, F.coalesce("reason", F.lit(""))))
+    return rows.select(
+        F.col("id").alias("request_id"), "assignment_id", "survey_id",
+        F.when(F.col("_known"), holder).alias("from_enumerator_id"), to.alias("to_enumerator_id"),
+        status.alias("old_status"), F.when(moved, F.lit("assigned")).otherwise(status).alias("new_status"),
         outcome.alias("outcome"), note.alias("note"))
 
 

@@ -57,25 +57,26 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
+def interview_counts(interviews: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row with the failing interviews of every check that looks at single interviews."""
+    score, service = F.col("quality_score"), F.col("collection_service")
+    services = [s[0] for s in COLLECTION_SERVICES]
+    return interviews.agg(
+        F.count_if(F.col("survey_id").isNull()).alias("interview_has_survey"),
+        F.count_if((score < 0) | (score > 1)).alias("quality_score_range"),
+        F.count_if(F.col("duration_seconds") < 0).alias("duration_not_negative"),
+        F.count_if(F.col("sampling_weight") <= 0).alias("sampling_weight_positive"),
+        F.count_if(service.isNull() | ~service.isin(*services)).alias("known_collection_service"),
+        F.count_if(F.col("interview_date") > F.lit(as_of)).alias("no_future_interviews"))
+
+
 def check_frames(gold: dict[str, DataFrame], as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of one-row (n) DataFrames, one per check (some share a fused pass)."""
+    """Builders of one-row (n) DataFrames, one per check (for running each by itself)."""
     fi, fa = gold["fact_interview"], gold["fact_answer"]
     dq, dd = gold["dim_question"], gold["dim_date"]
-    services = [s[0] for s in COLLECTION_SERVICES]
-
-    def interview_pass() -> DataFrame:
-        score, svc = F.col("quality_score"), F.col("collection_service")
-        return fi.agg(
-            F.count_if(F.col("survey_id").isNull()).alias("interview_has_survey"),
-            F.count_if((score < 0) | (score > 1)).alias("quality_score_range"),
-            F.count_if(F.col("duration_seconds") < 0).alias("duration_not_negative"),
-            F.count_if(F.col("sampling_weight") <= 0).alias("sampling_weight_positive"),
-            F.count_if(svc.isNull() | ~svc.isin(*services)).alias("known_collection_service"),
-            F.count_if(F.col("interview_date") > F.lit(as_of)).alias("no_future_interviews"),
-        )
 
     def pick(name: str) -> Callable[[], DataFrame]:
-        return lambda: interview_pass().select(F.col(name).alias("n"))
+        return lambda: interview_counts(fi, as_of).select(F.col(name).alias("n"))
 
     def pii_leak() -> DataFrame:
         pii = dq.where(F.col("is_pii")).select(F.col("id").alias("question_key"))
@@ -126,8 +127,13 @@ def _with_passed(df: DataFrame) -> DataFrame:
 def quality_checks(spark: SparkSession, gold: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """All checks as one lazy DataFrame (one row each); a check that fails to plan reports -1."""
     builders = check_frames(gold, as_of)
-    parts = []
+    counts = interview_counts(gold["fact_interview"], as_of)
+    parts = [counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.lit(SEVERITY[c]).alias("severity"), F.col(c).alias("failing_rows"))
+        for c in counts.columns])).alias("c")).select("c.*")]
     for name, severity in CHECKS:
+        if name in counts.columns:
+            continue
         try:
             part = builders[name]().select(
                 F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),

@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     # A union of children hash-partitioned alike may otherwise report their
     # partitioning while its partition counts differ at run time.
     "spark.sql.unionOutputPartitioning": "false",
+    # State of streams grows with all keys ever seen; it is kept on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 STATIC_KEYS = ("spark.ui.enabled",)

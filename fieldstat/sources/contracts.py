@@ -112,4 +112,10 @@ CONTRACTS: dict[str, TableContract] = {c.name: c for c in [
         "occurred_at timestamp_ntz, duration_ms bigint, payload string"),
 ]}
 
-TABLE_NAMES = tuple(CONTRACTS)
+TABLE_NAMES = tuple(CONTRACTS)  # the tables that ingestion loads
+
+# Supervisors' requests arrive in bronze by themselves.
+CONTRACTS["transfer_requests"] = TableContract(
+    "transfer_requests", "id", "incremental", "requested_at",
+    "id string, assignment_id string, new_enumerator_id string, reason string, requested_by string, "
+    "requested_at timestamp_ntz")

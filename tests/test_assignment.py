@@ -117,3 +117,31 @@ def test_limit_keeps_first_units(spark):
     units = [{"id": f"x{k:02d}", "priority": 1 if k < 3 else 2, "geo_level_1": None} for k in range(6)]
     got, _ = run(spark, units, people, limit=3)
     assert sorted(got) == ["x00", "x01", "x02"]
+
+
+def test_transfers_follow_one_another(spark):
+    assignments = spark.createDataFrame(
+        [("a1", "s", "ann", "in_progress"), ("a2", "s", "bob", "done"), ("a3", "s", None, "pending")],
+        "id string, survey_id string, enumerator_id string, status string")
+    requests = spark.createDataFrame(
+        [("r2", "a1", "cid", "ill", 2), ("r1", "a1", "bob", None, 1), ("r3", "a2", "cid", "far", 1),
+         ("r4", "a3", None, "?", 1), ("r5", "a3", "ann", "near", 2), ("r6", "a9", "ann", "lost", 1)],
+        "id string, assignment_id string, new_enumerator_id string, reason string, requested_at int")
+    rows = {r.request_id: r for r in fieldwork.transfer_assignments(assignments, requests, AS_OF).collect()}
+    assert {k: (r.from_enumerator_id, r.old_status, r.new_status, r.outcome) for k, r in rows.items()} == {
+        "r1": ("ann", "in_progress", "assigned", "transferred"), "r2": ("bob", "assigned", "assigned", "transferred"),
+        "r3": ("bob", "done", "done", "refused"), "r4": (None, "pending", "pending", "refused"),
+        "r5": (None, "pending", "assigned", "transferred"), "r6": (None, None, None, "unknown")}
+    assert rows["r2"].note == "[2026-05-01] transferred from bob to cid: ill" and rows["r3"].note is None
+
+
+def test_assignment_run_is_carried_out(spark):
+    pending = spark.createDataFrame([("x1", None, "pending", None), ("x2", None, "pending", None)],
+                                    "id string, enumerator_id string, status string, due_date date")
+    result = spark.createDataFrame([("x1", "ann", AS_OF), ("x2", None, None)],
+                                   "assignment_id string, enumerator_id string, due_date date")
+    changed = {r.id: (r.enumerator_id, r.status, r.due_date)
+               for r in fieldwork.apply_assignment(pending, result).collect()}
+    assert changed == {"x1": ("ann", "assigned", AS_OF), "x2": (None, "pending", None)}
+    counts = fieldwork.assignment_counts(result).first()
+    assert (counts.enumerator_id, counts.units, counts.assigned, counts.unassigned) == ("ann", 1, 1, 1)
