@@ -34,12 +34,15 @@ MAIN_SHARE = 0.6    # share of the varying text that the main slot holds at leas
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-    r"|<(script|style|noscript|template|svg|math|textarea|title|iframe|select|button|object|audio|video|canvas)\b"
-    r"[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+    r"|<(script|style|textarea|title|iframe)(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1(?=[\s/>])[^>]*>|\Z))"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
+# Elements whose content is no text of the page, if they are closed.
+EMBEDDED = frozenset("noscript template svg math select button object audio video canvas".split())
+_EMBEDDED = re.compile(rf"<(?:{'|'.join(sorted(EMBEDDED))})[\s/>]", re.I)
+
 # Elements that hold others; all else is either a block of text or part of one.
 CONTAINERS = frozenset("html body div section article main nav header footer aside form ul ol dl table details dialog "
                        "figure blockquote menu fieldset center".split())
@@ -84,6 +87,21 @@ def _is_aside(tag: str, attributes: str, above: Node | None) -> bool:
     return not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
 
+def _embedded(html: str) -> dict[int, int]:
+    """Where each closed embedded element starts and ends. A start tag without an end tag hides nothing."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in EMBEDDED}
+    for piece in _PIECES.finditer(html) if _EMBEDDED.search(html) else ():
+        if (tag := (piece[3] or "").lower()) not in EMBEDDED:
+            continue
+        if not piece[2]:
+            if not piece[4].endswith("/"):
+                opened[tag].append(piece.start())
+        elif opened[tag]:
+            ends[opened[tag].pop()] = piece.end()
+    return ends
+
+
 def parse(html: str | None) -> tuple[list[Block], list[Node]]:
     """Text blocks of a page in order, and its elements. Broken and unclosed tags do no harm."""
     html = html or ""
@@ -92,6 +110,7 @@ def parse(html: str | None) -> tuple[list[Block], list[Node]]:
     at = linked = skipped = 0
     link = False
     skip = ""                   # a text element that is no article text, until it ends
+    embedded = _embedded(html)
 
     def close() -> None:
         nonlocal linked
@@ -101,10 +120,14 @@ def parse(html: str | None) -> tuple[list[Block], list[Node]]:
         linked = 0
 
     for piece in _PIECES.finditer(html):
+        if piece.start() < at:      # inside an embedded element
+            continue
         if piece.start() > at and not skip:
             parts.append(html[at:piece.start()])
             linked += link * (piece.start() - at)
-        at = piece.end()
+        at = embedded.get(piece.start(), piece.end())
+        if at > piece.end():
+            continue
         tag = (piece[3] or "").lower()
         if skip:
             skipped += (tag == skip) * (-1 if piece[2] else 1)

@@ -56,6 +56,14 @@ def test_only_the_article_stays():
     assert main_text(None, None) == main_text("", "x") == main_text("<p", None).replace("<p", "") == ""
 
 
+def test_only_closed_embedded_elements_hide_text():
+    for odd in ("<svg-icon>{}</svg-icon>", "<video-js>{}</video-js>", "<button-group>{}</button-group>", "<button>{}",
+                "<select>{}", "<object data=x>{}", "<svg/>{}", "<svg><svg>no</svg>no</svg>{}", "<button>no</button >{}"):
+        html = page("<article><p>One</p>" + odd.format("<p>Two</p>") + "<p>Three</p><button>no</button></article>")
+        assert main_text(html, None) == "One\nTwo\nThree", odd
+    assert main_text(page("<p>One</p><script>no"), None) == main_text(page("<p>One</p><textarea>no"), None) == "One"
+
+
 def test_template_finds_the_varying_slot(spark):
     body = "<div class=top><p>{0}</p></div><div class=x1><p>{1}</p></div><div class=x2><p>{0}</p></div>"
     same = "The same long welcome text stands on every page of this host, with much more of it than the article has."
