@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from fieldstat.llm.common import read_table, write_and_read, write_and_read_thin
 
 SUPPORT = 0.3       # share of a host's pages that a class must cover to belong to the template
+WRAPPED = 20        # times as much text as outside makes a marked element the wrapper of the page
 MAIN_SHARE = 0.6    # share of the varying text that the main slot holds at least
 
 _PIECES = re.compile(
@@ -64,8 +65,9 @@ class Node:
     """An element that holds others, by its path of tags and names."""
     path: str
     tag: str
-    aside: bool             # marked as something else than article text
+    aside: bool             # marked as something else than article text, or below such an element
     above: Node | None = None
+    titled: bool = False    # an article or main element, or one with a first-level heading
     seen: Counter = field(default_factory=Counter)
 
 
@@ -77,14 +79,62 @@ class Block:
 
 
 def _is_aside(tag: str, attributes: str, above: Node | None) -> bool:
-    if above and above.aside or tag in NOT_TEXT or attributes and _HIDDEN.search(attributes):
+    if tag in NOT_TEXT or attributes and _HIDDEN.search(attributes):
         return True
     if tag == "header":     # the head of the page, unless it is that of an article
         return not (above and re.search(r"/(article|main)\b", above.path))
     if tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join(map("".join, _NAMES.findall(attributes)))
-    return not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    return not NOT_ARTICLE.isdisjoint(_name_words(attributes))
+
+
+def _name_words(attributes: str) -> list[str]:
+    """Words of an element's names, without those that say what it has beside it, as in has-sidebar."""
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(map("".join, _NAMES.findall(attributes)))).lower()
+    return re.findall(r"[a-z]+", re.sub(r"\b(?:has|have|no|with|without)[^a-z]+[a-z]+", " ", names.replace("_", "-")))
+
+
+def _may_wrap(tag: str, attributes: str) -> bool:
+    """Whether an element that is marked as aside can hold the whole page all the same."""
+    return tag not in NOT_TEXT - {"form", "fieldset"} and tag != "header" and (
+        tag in NOT_TEXT or not NOT_ARTICLE.issuperset(_name_words(attributes)) or bool(_HIDDEN.search(attributes)))
+
+
+def _settle(blocks: list[Block], nodes: list[Node], wrappers: set[int]) -> None:
+    """Pass the marks of elements down to all below them, but lift that of a wrapper of the article.
+
+    ``wrappers`` has the ids of marked elements that may be one. Such an element is a wrapper if next to nothing
+    is left outside it, or if it has most of the text and the only title.
+    """
+    marked = {id(n) for n in nodes if n.aside}
+    while marked:
+        outer: dict[int, Node | None] = {}      # the outermost marked element that holds each one
+        for n in nodes:
+            outer[id(n)] = outer.get(id(n.above)) or (n if id(n) in marked else None)
+        held: Counter = Counter()
+        for b in blocks if wrappers else ():
+            held[id(outer.get(id(b.node)))] += max(0, len(b.text) - b.linked)
+        free = held.pop(id(None), 0)
+        most = max((n for n in nodes if outer[id(n)] is n and id(n) in wrappers), key=lambda n: held[id(n)], default=None)
+        if most and (inside := held[id(most)]) > free:
+            above, node = set(), most.above
+            while node:
+                above.add(id(node))
+                node = node.above
+            full = {id(b.node) for b in blocks if len(b.text) > b.linked}
+            titles = [n for n in nodes if n.titled and (id(n) in full or n.tag in ("article", "main"))
+                      and id(n) not in above]
+            named = any(outer[id(n)] is None and n.tag in ("article", "main") for n in titles)
+            only = any(outer[id(n)] is most for n in titles) and all(outer[id(n)] for n in titles)
+            if only or inside > WRAPPED * free and not named:
+                marked.discard(id(most))
+                wrappers.discard(id(most))
+                continue
+        for n in nodes:
+            n.aside = outer[id(n)] is not None
+        return
+    for n in nodes:
+        n.aside = False
 
 
 def _embedded(html: str) -> dict[int, int]:
@@ -111,6 +161,7 @@ def parse(html: str | None) -> tuple[list[Block], list[Node]]:
     link = False
     skip = ""                   # a text element that is no article text, until it ends
     embedded = _embedded(html)
+    wrappers: set[int] = set()
 
     def close() -> None:
         nonlocal linked
@@ -139,6 +190,8 @@ def parse(html: str | None) -> tuple[list[Block], list[Node]]:
             close()
         if tag == "a":
             link = not piece[2]
+        if tag == "h1":
+            node.titled = True
         if tag in CONTAINERS:
             if piece[2]:
                 end = node
@@ -147,13 +200,17 @@ def parse(html: str | None) -> tuple[list[Block], list[Node]]:
                 node = end.above if end is not root else node
             else:
                 names = "".join("." + "".join(n) for n in _NAMES.findall(piece[4]))
-                node = Node(f"{node.path}/{tag}{names}", tag, _is_aside(tag, piece[4], node), node)
+                node = Node(f"{node.path}/{tag}{names}", tag, _is_aside(tag, piece[4], node), node,
+                            tag in ("article", "main"))
                 nodes.append(node)
+                if node.aside and _may_wrap(tag, piece[4]):
+                    wrappers.add(id(node))
         elif tag and not piece[2] and tag not in VOID and piece[4] and _is_aside(tag, piece[4], None):
             skip, skipped = tag, 1
     if not skip:
         parts.append(html[at:])
     close()
+    _settle(blocks, nodes, wrappers)
     return blocks, nodes
 
 

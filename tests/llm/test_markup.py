@@ -64,6 +64,19 @@ def test_only_closed_embedded_elements_hide_text():
     assert main_text(page("<p>One</p><script>no"), None) == main_text(page("<p>One</p><textarea>no"), None) == "One"
 
 
+def test_wrappers_of_the_page_hide_nothing():
+    side = "<div class=sidebar><p>Other news of the day</p></div><div id=comments><p>First!</p></div>"
+    for wrap in ("<div class='has-sidebar'>{}</div>", "<div class=no-sidebar>{}</div>", "<form action=x>{}</form>",
+                 "<div class='content-with-menu'>{}</div>", "<form><div class='page menu-left'>{}</div></form>",
+                 "<div id=page-widget style='display: none'>{}</div>"):
+        for inner in ("<article>{}</article>", "<div class=post>{}</div>"):
+            html = page(wrap.format("<nav>Home</nav>" + inner.format(f"<h1>Head</h1><p>{ARTICLE}</p>") + side))
+            assert main_text(html, None) == "Head\n" + ARTICLE.replace("&amp;", "&"), (wrap, inner)
+    # Many comments on a short article are no wrapper.
+    html = page(f"<div class=post><h1>Head</h1><p>{ARTICLE}</p></div><div class=comment-list>{'<p>So true!' * 100}</div>")
+    assert main_text(html, None) == "Head\n" + ARTICLE.replace("&amp;", "&")
+
+
 def test_template_finds_the_varying_slot(spark):
     body = "<div class=top><p>{0}</p></div><div class=x1><p>{1}</p></div><div class=x2><p>{0}</p></div>"
     same = "The same long welcome text stands on every page of this host, with much more of it than the article has."
