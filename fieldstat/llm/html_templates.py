@@ -4,7 +4,8 @@ The pages of one host are written by one program. What belongs to its template t
 same way on every page: tokens (opening tags with their path, texts in one place) that occur equally
 often on the same pages form an equivalence class. A class that covers many of the host's pages
 is part of the template, and classes nest as their tags do. What stands between template
-tokens are slots. The slot with most of the varying, unlinked text holds the articles.
+tokens are slots. The narrowest slot with all of the varying, unlinked text holds the articles, or an
+article or main element with most of it.
 
 A page is then read whole: all text below that slot, less the parts that are marked as something
 else than the article (menus, forms, notices, adverts, comments and so on). Pages whose host has
@@ -31,7 +32,7 @@ from fieldstat.llm.common import read_table, write_and_read, write_and_read_thin
 
 SUPPORT = 0.3       # share of a host's pages that a class must cover to belong to the template
 WRAPPED = 20        # times as much text as outside makes a marked element the wrapper of the page
-MAIN_SHARE = 0.6    # share of the varying text that the main slot holds at least
+MAIN_SHARE = 0.6    # share of the varying text that an article or main element holds at least to be the main slot
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
@@ -219,7 +220,7 @@ def _inside(block: Block, path: str) -> bool:
 
 
 def _own_slot(blocks: list[Block]) -> str:
-    """The main slot of a page judged alone: an article or main element, else the smallest with most text."""
+    """The main slot of a page judged alone: an article or main element, else the smallest with all free text."""
     held = Counter()
     for b in blocks:
         node = b.node
@@ -232,7 +233,7 @@ def _own_slot(blocks: list[Block]) -> str:
         most = max(named)[0]
         return max((p for n, p in named if n >= MAIN_SHARE * most), key=len)
     total = max(held.values(), default=0)
-    return max((p for (p, _), n in held.items() if n >= MAIN_SHARE * total), key=len, default="")
+    return max((p for (p, _), n in held.items() if n == total), key=len, default="")
 
 
 def main_text(html: str | None, slot: str | None) -> str:
@@ -257,8 +258,11 @@ def page_tokens(html: str | None) -> Iterator[tuple[str, str | None, int, int]]:
             node = node.above
     for path, n in Counter(n.path for n in nodes).items():
         yield path, None, n, free[path]
+    own: Counter = Counter()
+    for b in blocks:
+        own[b.node.path, b.text] += 0 if b.node.aside else max(0, len(b.text) - b.linked)
     for (path, text), n in Counter((b.node.path, b.text) for b in blocks).items():
-        yield path, text, n, 0 if any(b.node.aside for b in blocks if b.node.path == path) else n * len(text)
+        yield path, text, n, own[path, text]
 
 
 def host_of(url: str) -> Column:
@@ -300,7 +304,9 @@ def templates(pages: DataFrame) -> DataFrame:
         "varying", F.col("free") - F.coalesce("printed", F.lit(0))).where("varying > 0")
     named = F.regexp_like("path", F.lit(r"/(article|main)(\.[^/]*)?$")).cast("int")
     widest = slots.groupBy("host").agg(F.max("varying").alias("widest"))
-    return slots.join(widest, "host").where(F.col("varying") >= MAIN_SHARE * F.col("widest")).groupBy("host").agg(
+    # Without a name, a slot is the right one only if no varying text stays outside it.
+    least = F.when(named == 1, MAIN_SHARE).otherwise(1.0) * F.col("widest")
+    return slots.join(widest, "host").where(F.col("varying") >= least).groupBy("host").agg(
         F.max_by("path", F.struct(named, F.length("path"), "path")).alias("slot"))
 
 

@@ -87,3 +87,14 @@ def test_template_finds_the_varying_slot(spark):
     found = {r.page_id: r.main_text for r in extract(pages).collect()}
     assert found == {i: " ".join([f"Story {i} is short but new."] * 2) for i in range(20)} | {20: "", 21: "", 22: "Alone."}
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_headline_and_lead_stay_with_the_text(spark):
+    post = "<div class=top><p>Welcome to <a href=/>our site</a></p></div><div class=post><h1>Head {0}</h1><p>Lead {0}</p>" \
+           "<div class=entry><p>Story {0} is the longest part of this page.</p></div></div>"
+    rows = [(i, f"http://h.example/{i}", page(post.format(i))) for i in range(10)]
+    found = {r.page_id: r.main_text for r in extract(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()}
+    text = "Head {0}\nLead {0}\nStory {0} is the longest part of this page."
+    assert found == {i: text.format(i) for i in range(10)}
+    assert main_text(page(post[post.index("<div class=post"):].format(1)), None) == text.format(1)
