@@ -20,9 +20,20 @@ from fieldstat.llm.source_mix import mixed_documents
 SHARDS = 8
 
 
-def _with_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` by their id; null ids are equal."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), how)
+# What a row is known by: different texts can share an id, or have none. Rows with an id come first.
+IDENTITY = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                    F.xxhash64("text").alias("text_hash"))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with the identity of each row in place of its id."""
+    return docs.withColumn("doc_id", IDENTITY)
+
+
+def _with_identity(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` joined with ``found``, whose doc_id is an identity, renamed to _found."""
+    return docs.withColumn("_row", IDENTITY).join(found.withColumnRenamed("doc_id", "_found"),
+                                                  F.col("_row").eqNullSafe(F.col("_found")), how)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,22 +45,23 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=4, radius=4)
+    groups = near_duplicates(_identified(docs), shingle_words=4, radius=4)
     kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return _with_id(docs, kept, "left_semi").dropDuplicates(["doc_id"])
+    return _with_identity(docs, kept, "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = contamination(docs, read_table(spark, folder, "benchmark"), slop=0).where("n_hit > 0")
-    return _with_id(docs, write_and_read(found.select("doc_id").distinct(), "contaminated"), "left_anti")
+    found = contamination(_identified(docs), read_table(spark, folder, "benchmark"), slop=0).where("n_hit > 0")
+    found = write_and_read(found.select("doc_id").distinct(), "contaminated")
+    return _with_identity(docs, found, "left_anti").select(docs.columns)
 
 
 def weighted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take the documents as often as the mix of the sources asks for."""
-    copies = mixed_documents(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    copies = mixed_documents(_identified(docs)).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    taken = _with_identity(docs, copies, "inner")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

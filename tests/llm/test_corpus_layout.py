@@ -89,3 +89,19 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in final} <= good and len(final) > 120
     counts = [sum(r["shard"] == s for r in final) for s in range(8)]
     assert max(counts) - min(counts) <= 1
+
+
+def test_different_texts_with_one_id_stay(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    passage = " ".join(f"bench{i}" for i in range(12))
+    text = lambda i: " ".join(f"w{i}x{k % 50}" for k in range(60))
+    rows = [(None if i % 2 else 7, text(i), "s") for i in range(12)] + [(7, text(0), "s"), (8, text(1), "s")]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows + [(7, text(99) + " " + passage, "s")], "doc_id long, text string, source string")
+    different = pipeline.different_documents(spark, docs, str(tmp_path)).localCheckpoint()
+    assert sorted(r.text for r in different.collect()) == sorted([*map(text, range(12)), text(99) + " " + passage])
+    assert different.where("doc_id = 8").count() == 1
+    clean = pipeline.uncontaminated_documents(spark, different, str(tmp_path)).localCheckpoint()
+    assert sorted(r.text for r in clean.collect()) == sorted(text(i) for i in range(12))
+    taken = pipeline.weighted_documents(spark, clean, str(tmp_path)).collect()
+    assert len(taken) == 18 and {r.text for r in taken} == {text(i) for i in range(12)}
