@@ -2,8 +2,8 @@
 
 A text is the set of its words, marks and neighbouring pairs (n-gram indicators). Each indicator
 is scaled by the log ratio of its frequency in good and in bad texts; a linear model with hinge
-loss is fitted to the scaled indicators by dual coordinate descent. The model is a short list
-of weights, and a score is their sum over the whole text, turned into a probability on texts that
+loss is fitted to the scaled indicators by dual coordinate descent. The model is a sorted list
+of the n-grams that it was fitted to, with their weights; others weigh nothing. A score is their sum over the whole text, turned into a probability on texts that
 the fit has not seen.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldstat.llm.common import distinct, hashed_tokens, mixed, read_table, text_blocks
 
-FEATURE_BITS = 18
+BLOCK_CHARS = 500_000   # text that is scored at a time
 SAMPLE = 8_000          # labelled texts that the model is fitted to, at most
 EPOCHS = 20
 COST = 0.01
@@ -29,38 +29,36 @@ THRESHOLD = 0.7
 _KINDS = np.array([1 if b > 127 or chr(b).isalnum() else 2 if 32 < b < 127 else 0 for b in range(256)], np.uint8)
 
 
-def indicators(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, feature): each word, mark and pair of neighbours that a text holds, once.
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, 64-bit hash) of each word, mark and pair of neighbours, as often as they occur.
 
-    Two equal neighbours are one common feature, three another, whatever the word. Features are hashed.
+    Two equal neighbours are one common n-gram, three another, whatever the word.
     """
-    docs, features = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    top = np.uint64(64 - FEATURE_BITS)
-    for start, end in text_blocks(texts):
-        doc, one = hashed_tokens(texts[start:end], _KINDS)
-        same = one[:-1] == one[1:]
-        pair = np.where(same, np.uint64(1), mixed(one[:-1] * np.uint64(3) + one[1:]))
-        inside = doc[:-1] == doc[1:]
-        run = same[:-1] & same[1:] & (doc[:-2] == doc[2:])
-        found = np.concatenate([one >> top, pair[inside] >> top, np.ones(run.sum(), np.uint64)]).astype(np.int64)
-        both = distinct(np.concatenate([doc, doc[:-1][inside], doc[:-2][run]]) << FEATURE_BITS | found)
-        docs.append((both >> FEATURE_BITS) + start)
-        features.append(both & (1 << FEATURE_BITS) - 1)
-    return np.concatenate(docs), np.concatenate(features)
+    doc, one = hashed_tokens(texts, _KINDS)
+    same = one[:-1] == one[1:]
+    pair = np.where(same, np.uint64(1), mixed(one[:-1] * np.uint64(3) + one[1:]))
+    inside = doc[:-1] == doc[1:]
+    run = same[:-1] & same[1:] & (doc[:-2] == doc[2:])
+    return (np.concatenate([doc, doc[:-1][inside], doc[:-2][run]]),
+            np.concatenate([one, pair[inside], np.full(run.sum(), 2, np.uint64)]))
 
 
 @dataclass
 class QualityModel:
-    weights: np.ndarray     # of every feature
+    known: np.ndarray       # sorted hashes of the n-grams that have a weight
+    weights: np.ndarray
     bias: float
     slope: float            # of the probability, by the margin
     offset: float
 
     def margins(self, texts: list[str | None]) -> np.ndarray:
         sums = np.full(len(texts), self.bias)
-        for start, end in text_blocks(texts):   # so that the features of one block are held at a time
-            doc, feature = indicators(texts[start:end])
-            sums[start:end] += np.bincount(doc, self.weights[feature], minlength=end - start)
+        for start, end in text_blocks(texts, BLOCK_CHARS) if len(self.known) else ():
+            doc, found = ngrams(texts[start:end])
+            at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
+            hit = self.known[at] == found
+            both = distinct(doc[hit] << 32 | at[hit])       # a text names each n-gram once
+            sums[start:end] += np.bincount(both >> 32, self.weights[both & 0xFFFFFFFF], minlength=end - start)
         return sums
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -105,7 +103,7 @@ def _calibrate(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit to at most ``sample`` rows of ``labelled`` (doc_id, text, good: boolean), drawn by id.
 
-    The features of the sample are gathered in the driver; every fifth text serves to turn margins
+    The n-grams of the sample are gathered in the driver; every fifth text serves to turn margins
     into probabilities. Without labels of both kinds every text scores the share of good ones.
     """
     size = labelled.count()
@@ -114,32 +112,36 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel:
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            doc, feature = indicators(batch["text"].tolist())
-            cuts = np.searchsorted(doc, np.arange(1, len(batch)))
-            yield pd.DataFrame({"chance": batch["chance"], "good": batch["good"],
-                                "features": np.array([*map(np.ndarray.tolist, np.split(feature, cuts)), None],
-                                                     object)[:-1]})
+            yield pd.DataFrame({"chance": batch["chance"], "good": batch["good"], "features": pd.Series(
+                [distinct(ngrams([text])[1]).view(np.int64) for text in batch["text"]], batch.index, object)})
 
     found = drawn.select("text", "good", chance.alias("chance")).mapInPandas(
-        features, "chance long, good boolean, features array<int>").toArrow()
+        features, "chance long, good boolean, features array<long>").toArrow()
     order = np.argsort(found["chance"].to_numpy(), kind="stable")
     good = found["good"].to_numpy().astype(bool)[order]
     if len(set(good.tolist())) < 2:
         share = (good.sum() + 1) / (len(good) + 2)
-        return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 1.0, float(np.log(share / (1 - share))))
-    # Each row is a view of the gathered data, which stays in memory once.
-    rows = [row for part in found["features"].chunks if len(part)
-            for row in np.split(part.flatten().to_numpy(), (part.offsets.to_numpy() - part.offsets[0].as_py())[1:-1])]
+        return QualityModel(np.empty(0, np.uint64), np.empty(0), 0.0, 1.0, float(np.log(share / (1 - share))))
+    parts = [part for part in found["features"].chunks if len(part)]
+    del found
+    names = distinct(np.concatenate([distinct(part.flatten().to_numpy().view(np.uint64)) for part in parts]))
+    rows = []
+    while parts:    # each part is let go once its n-grams are numbered
+        part = parts.pop(0)
+        places = np.searchsorted(names, part.flatten().to_numpy().view(np.uint64)).astype(np.int32)
+        rows += np.split(places, (part.offsets.to_numpy() - part.offsets[0].as_py())[1:-1])
     rows = [rows[i] for i in order]
     known = np.arange(len(rows)) % 5 > 0
-    counts = np.full((2, 1 << FEATURE_BITS), SMOOTHING)
+    counts = np.full((2, len(names)), SMOOTHING)
     for row, side, learnt in zip(rows, good, known, strict=True):
         if learnt:
-            counts[int(side), row] += 1     # a text names each feature once
-    shares = np.log(counts / counts.sum(axis=1, keepdims=True))
-    ratio = shares[1] - shares[0]
+            counts[int(side), row] += 1     # a text names each n-gram once
+    totals = counts.sum(axis=1)
+    ratio = np.log(counts[1] / counts[0]) - np.log(totals[1] / totals[0])
+    del counts
     weights, bias = _descend([r for r, k in zip(rows, known, strict=True) if k], ratio, good[known])
-    model = QualityModel(weights, bias, 1.0, 0.0)
+    used = weights != 0
+    model = QualityModel(names[used], weights[used], bias, 1.0, 0.0)
     margin = np.array([weights[r].sum() + bias for r, k in zip(rows, known, strict=True) if not k])
     model.slope, model.offset = _calibrate(margin, good[~known])
     return model

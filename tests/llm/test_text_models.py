@@ -33,6 +33,15 @@ def test_quality_on_texts_held_out(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_classifier.quality_score(model)).collect())
 
 
+def test_unknown_words_do_not_change_the_quality(spark):
+    draw = random.Random(5)
+    rows = [(i, prose(draw, "en" if i % 2 else "fr", 30), i % 2 > 0) for i in range(200)]
+    model = quality_classifier.fit(spark.createDataFrame(rows, "doc_id long, text string, good boolean"))
+    unknown = " ".join(f"q{i}" for i in range(200_000))
+    plain, long, odd = model.margins([rows[1][1], f"{rows[1][1]} {unknown}", unknown])
+    assert abs(plain - long) < 1e-9 and odd == model.bias
+
+
 def test_quality_without_both_labels(spark):
     rows = spark.createDataFrame([(1, "a", True)], "doc_id long, text string, good boolean")
     for labelled in (rows, rows.limit(0)):
