@@ -87,9 +87,9 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int =
     """Add ``copies`` (0 to ``most``), how often the mix uses each row, to ``docs`` (doc_id, size, sources).
 
     ``sources`` lists the sources that a row belongs to; null and repeated entries are allowed, an empty
-    or null list is never used. Each pattern's rows are taken whole, in seeded order, as long as
-    they fit, then the one row that best fills what is left. The number of distinct
-    patterns, not of rows, must fit in the driver.
+    or null list is never used. Each pattern's rows are taken whole, in seeded order, and those that are
+    too long for what is left are passed over. When no row fits any more, the one that comes nearest to
+    what is left is added. The number of distinct patterns, not of rows, must fit in the driver.
     """
     rows = write_and_read_thin(docs.withColumn("sources", F.array_sort(F.array_distinct("sources"))), "sizes")
     patterns = rows.groupBy("sources").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
@@ -102,12 +102,13 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int =
     bucket = F.shiftrightunsigned(order, 33) % F.lit(bucket_count(sum(r["n"] for r in patterns)))
     ranked = running_total(rows.join(F.broadcast(plan), "sources", "left"), ["sources"], F.col("size"),
                            [order, F.col("doc_id"), F.col("size")], bucket, "before")
-    fits = (F.col("size") > 0) & (F.col("before") + F.col("size") <= F.col("rest"))
-    ranked = write_and_read_thin(ranked.withColumn("more", F.coalesce(fits, F.lit(False))), "picked")
-    gaps = ranked.groupBy("sources").agg(
-        (F.max("rest") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap"))
+    ranked = write_and_read_thin(ranked.withColumn("part", bucket), "ranked")
+    rounds = _rounds(ranked.where("size > 0 and rest > 0").select("sources", "size", "before", "part", "rest"))
+    ranked = ranked.join(F.broadcast(rounds), "sources", "left").withColumn("more", F.coalesce(F.exists(
+        "rounds", lambda r: (F.col("before") > r["after"]) & (F.col("before") <= r["upto"])
+        & (F.col("size") <= r["gap"])) & (F.col("size") > 0), F.lit(False)))
     miss = F.abs(F.col("size") - F.col("gap"))
-    last = (ranked.where("not more and size > 0").join(F.broadcast(gaps), "sources").where(miss < F.col("gap"))
+    last = (ranked.where("not more and size > 0").where(miss < F.col("gap"))
             .groupBy("sources").agg(F.min(F.struct(miss.alias("miss"), "before")).alias("best"))
             .select("sources", F.col("best.before").alias("last")))
     more = F.col("more") | F.coalesce((F.col("before") == F.col("last")) & (F.col("size") > 0), F.lit(False))
@@ -115,6 +116,32 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int =
         *docs.columns, (F.coalesce("full", F.lit(0)) + more.cast("int")).alias("copies"))
 
 
+def _rounds(rows: DataFrame) -> DataFrame:
+    """(sources, rounds, gap): which of ``rows`` fit into the rest of their pattern, and what is left of it.
+
+    In each round the rows no longer than the gap are added up in order until one does not fit. All
+    between ``after`` and ``upto`` that are no longer than the round's gap are then taken, and the next round
+    goes on behind them with what is left.
+    """
+    def taken(ahead: str, gap: str) -> list:
+        return left.where(F.col(ahead) + F.col("size") <= F.col(gap)).groupBy("sources").agg(
+            F.sum("size").alias("size"), F.max("before").alias("upto")).collect()
+
+    state = {tuple(r["sources"]): (r["rest"], -1, []) for r in rows.select("sources", "rest").distinct().collect()}
+    schema = "sources array<string>, gap bigint, after bigint, rounds array<struct<after: bigint, upto: bigint, gap: bigint>>"
+    left = rows
+    found = taken("before", "rest")
+    while True:
+        for r in found:
+            gap, after, rounds = state[tuple(r["sources"])]
+            state[tuple(r["sources"])] = gap - r["size"], r["upto"], [*rounds, (after, r["upto"], gap)]
+        now = rows.sparkSession.createDataFrame([(list(p), *s) for p, s in state.items()], schema)
+        left = rows.join(F.broadcast(now.drop("rounds")), "sources").where("before > after and size <= gap")
+        left = running_total(left, ["sources"], F.col("size"), [F.col("before")], F.col("part"), "ahead")
+        if not (found := taken("ahead", "gap")):
+            return now.drop("after")
+
+
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 

@@ -51,6 +51,13 @@ def test_mix_comes_near_its_quotas(spark):
     assert mix(docs.drop("rest").limit(0), {"a": 5.0}, 2).count() == 0
 
 
+def test_a_long_document_does_not_end_the_mix(spark):
+    for long in range(4):       # some of them come early in the seeded order
+        rows = [(i, 2000 if i == long else 10 + i % 7, ["a"]) for i in range(150)]
+        found = mix(spark.createDataFrame(rows, "doc_id long, size long, sources array<string>"), {"a": 1500.0}, 2, long)
+        assert abs(sum(r.size * r.copies for r in found.collect()) - 1500) <= 8
+
+
 def test_audit_finds_every_difference(spark):
     step = RANGE_BYTES // 3
     rows = [(f"f{i % 3}", i * step, f"record {i}".encode()) for i in range(200)] + [("f0", None, b"x"), (None, 0, b"y")]
