@@ -7,7 +7,7 @@ columns of the documents (doc_id, text and source are used; others pass through)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstat.llm import quality_classifier
@@ -20,19 +20,20 @@ from fieldstat.llm.source_mix import mixed_documents
 SHARDS = 8
 
 
-# What a row is known by: different texts can share an id, or have none. Rows with an id come first.
-IDENTITY = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+def _identity() -> Column:
+    """What a row is known by: different texts can share an id, or have none. Rows with an id come first."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
                     F.xxhash64("text").alias("text_hash"))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
     """``docs`` with the identity of each row in place of its id."""
-    return docs.withColumn("doc_id", IDENTITY)
+    return docs.withColumn("doc_id", _identity())
 
 
 def _with_identity(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Rows of ``docs`` joined with ``found``, whose doc_id is an identity, renamed to _found."""
-    return docs.withColumn("_row", IDENTITY).join(found.withColumnRenamed("doc_id", "_found"),
+    return docs.withColumn("_row", _identity()).join(found.withColumnRenamed("doc_id", "_found"),
                                                   F.col("_row").eqNullSafe(F.col("_found")), how)
 
 
