@@ -102,16 +102,12 @@ def survey_tables() -> dict[str, list[dict]]:
 
 def write_tables(spark, tables: dict[str, list[dict]], folder: str) -> str:
     """Write each table as ``<folder>/<table>.parquet`` (one file per table)."""
-    import pandas as pd
     import pyarrow as pa
     import pyarrow.parquet as pq
 
     os.makedirs(folder, exist_ok=True)
     for name, rows in tables.items():
-        schema = CONTRACTS[name].schema
-        df = spark.createDataFrame(rows, schema)
-        pdf = df.toPandas() if rows else pd.DataFrame({f: [] for f in schema.fieldNames()})
-        table = pa.Table.from_pandas(pdf, preserve_index=False, schema=_arrow_schema(schema))
+        table = pa.Table.from_pylist(rows, _arrow_schema(CONTRACTS[name].schema))
         pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
     return folder
 
