@@ -730,6 +730,15 @@ def rolling_usable_rate(spark: SparkSession, root: str, work: str | None = None)
     return streams.rolling_usable_rate(spark, root, _work(spark, work, "usable-rate"))
 
 
+def sync_ingest_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Take in the interviews that offline devices sent; one summary per batch."""
+    from fieldstat.streaming import streams, sync
+    work = _work(spark, work, "sync")
+    wh = Warehouse.of(spark, root)
+    documents = wh.checked_documents(streams.stream_source(spark, root, "sync_batches"))
+    return sync.batch_summaries(sync.sync_ingest(documents, wh.current("surveys"), wh.current("interviews"), work))
+
+
 # -- listings, bundles and grouped measures --------------------------------------------------
 
 
@@ -832,3 +841,10 @@ def microdata_export(spark: SparkSession, root: str, target: str | None = None)
      .write.partitionBy("version").parquet(f"{target}/records"))
     microdata.write_wide_tables(spark, f"{target}/records", f"{target}/wide")
     return spark.read.schema(records.schema).parquet(f"{target}/records").select(*records.columns)
+
+
+def answer_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every answer that devices sent, in typed slots or rejected with the reason."""
+    from fieldstat.plans import device_answers
+    wh = Warehouse.of(spark, root)
+    return device_answers.answer_batch_report(wh.checked_documents(wh.current("sync_batches")))

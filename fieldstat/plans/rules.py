@@ -74,21 +74,26 @@ def value_slots():
 
 
 def interview_context(values: DataFrame, codes: list[str]) -> DataFrame | None:
-    """One row per interview with the values of the referenced codes as columns (one pivot)."""
+    """One row per interview with the values of the referenced codes as columns (one pivot).
+
+    Columns are numbered by the place of their code in ``codes`` (``2_num``), as codes that differ
+    only in case would clash as column names.
+    """
     if not codes:
         return None
-    return (values.where(F.col("question_code").isin(*codes)).groupBy("interview_id")
-            .pivot("question_code", codes)
+    place = F.expr(f"CAST(array_position(array({', '.join(map(sql_string, codes))}), question_code) AS INT)")
+    return (values.withColumn("_place", place).where("_place > 0").groupBy("interview_id")
+            .pivot("_place", list(range(1, len(codes) + 1)))
             .agg(*[F.first(k, ignorenulls=True).alias(k) for k in KINDS]))
 
 
 def context_lookup(codes: list[str]):
-    known = set(codes)
+    places = {c: i for i, c in enumerate(codes, 1)}
 
     def lookup(name: str) -> Value | None:
-        if name not in known:
+        if name not in places:
             return None
-        return Value(**{k: f"`{name}_{k}`" for k in KINDS})
+        return Value(**{k: f"`{places[name]}_{k}`" for k in KINDS})
 
     return lookup
 
@@ -220,11 +225,8 @@ def calculated_answers(interviews: DataFrame, values: DataFrame, design: DataFra
     rows = with_context(
         interviews.where(F.col("questionnaire_id").isin(*by_version))
         .select(F.col("id").alias("interview_id"), "questionnaire_id"), values, codes)
-    missing = [f"CAST(NULL AS {TYPES[k]}) AS `{c}_{k}`" for c in codes for k in KINDS
-               if f"{c}_{k}" not in rows.columns]
-    if missing:
-        rows = rows.selectExpr("*", *missing)
     lookup = context_lookup(codes)
+    context = {f"{place}_{k}" for place in range(1, len(codes) + 1) for k in KINDS}
     steps = max(len(v) for v in by_version.values())
     outputs = []
     for j in range(steps):
@@ -245,13 +247,13 @@ def calculated_answers(interviews: DataFrame, values: DataFrame, design: DataFra
                 f"_arr{j}": result.get("arr"), f"_dat{j}": result.get("dat")}
         rows = rows.selectExpr("*", *[f"{e} AS `{n}`" for n, e in step.items()])
         updates = []
-        for code in codes:
+        for place, code in enumerate(codes, 1):
             # A calculation without a result leaves the stored answer in place.
             hit = (f"`_code{j}` = {sql_string(code)} AND "
                    f"(`_num{j}` IS NOT NULL OR `_txt{j}` IS NOT NULL)")
             for k in KINDS:
-                updates.append(f"CASE WHEN {hit} THEN `_{k}{j}` ELSE `{code}_{k}` END AS `{code}_{k}`")
-        keep = [f"`{c}`" for c in rows.columns if not any(c == f"{code}_{k}" for code in codes for k in KINDS)]
+                updates.append(f"CASE WHEN {hit} THEN `_{k}{j}` ELSE `{place}_{k}` END AS `{place}_{k}`")
+        keep = [f"`{c}`" for c in rows.columns if c not in context]
         rows = rows.selectExpr(*keep, *updates)
         outputs.append(f"named_struct('question_code', `_code{j}`, 'value_number', `_num{j}`, "
                        f"'value_text', `_txt{j}`)")
@@ -379,45 +381,3 @@ def answer_upsert(answers: DataFrame) -> DataFrame:
     return agg.select(*slot, F.col("w.id").alias("answer_id"), "w.value_text", "w.value_number",
                       "w.value_json", "submissions", F.lit(1).alias("saved_events"),
                       (F.col("submissions") - 1).alias("changed_events"))
-
-
-# Accepted writings of a date or time answer, tried in order.
-DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "HH:mm:ss", "HH:mm")
-MEDIA_TYPES = ("photo", "audio", "file", "signature")
-
-
-def coerce_answers(df: DataFrame, raw: str = "raw", qtype: str = "type") -> DataFrame:
-    """Raw submitted answer text placed in its typed slots, with a rejection reason.
-
-    Adds value_text, value_number, value_date, value_json and ``coerce_error``
-    (numeric_expected, integer_expected, bad_date, bad_geopoint, or null). Multi-choice
-    values are a JSON list or one code; geopoints a JSON object with lat and lon;
-    media a JSON object or a plain uri.
-    """
-    r, t = F.col(raw), F.col(qtype)
-    empty = r.isNull() | (r == "")
-    numeric = t.isin("integer", "decimal", "scale")
-    number = F.trim(r).try_cast("double")
-    dated = t.isin("date", "time")
-    parsed = F.coalesce(*[F.try_to_timestamp(r, F.lit(f)) for f in DATE_FORMATS]).cast("timestamp_ntz")
-    multi = t == "multi_choice"
-    codes = F.coalesce(F.when(F.json_array_length(r).isNotNull(), F.from_json(r, "array<string>")), F.array(r))
-    geo = t == "geopoint"
-    lat, lon = F.get_json_object(r, "$.lat"), F.get_json_object(r, "$.lon")
-    media = t.isin(*MEDIA_TYPES)
-    media_json = F.when(F.get_json_object(r, "$.uri").isNotNull(), r).otherwise(
-        F.to_json(F.struct(r.alias("uri"))))
-    error = (F.when(empty, F.lit(None))
-             .when(numeric & number.isNull(), F.lit("numeric_expected"))
-             .when((t == "integer") & (number != F.floor(number)), F.lit("integer_expected"))
-             .when(dated & parsed.isNull(), F.lit("bad_date"))
-             .when(geo & (lat.isNull() | lon.isNull()), F.lit("bad_geopoint")))
-    ok = ~empty & error.isNull()
-    return df.select(
-        "*",
-        F.when(ok, F.when(multi, F.array_join(codes, " ")).when(geo, F.concat_ws(",", lat, lon))
-               .when(media, F.get_json_object(media_json, "$.uri")).otherwise(r)).alias("value_text"),
-        F.when(ok & numeric, number).alias("value_number"),
-        F.when(ok & dated, parsed).alias("value_date"),
-        F.when(ok & multi, F.to_json(codes)).when(ok & geo, r).when(ok & media, media_json).alias("value_json"),
-        error.alias("coerce_error"))

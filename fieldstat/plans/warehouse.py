@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstat.operators.dedup import latest
-from fieldstat.plans import gold, marts, rules, silver
+from fieldstat.plans import device_answers, fieldwork, gold, marts, rules, silver
 from fieldstat.session import apply_conf, checkpoint_dir
 from fieldstat.storage import contents_of
 from fieldstat.sources.bronze import read_bronze
@@ -193,6 +193,12 @@ class Warehouse:
         """Every (interview, question of its questionnaire) with its relevance verdict."""
         return rules.evaluated_questions(self.current("interviews"), self.answer_values, self.ordered_design)
 
+    def checked_documents(self, batches: DataFrame) -> DataFrame:
+        """Interviews that devices sent in ``batches``, with the verdict on each of their answers."""
+        versions = fieldwork.current_questionnaire_versions(self.current("questionnaires"))
+        questionnaires = device_answers.questionnaires_by_survey(versions, self.question_design, self.current("choices"))
+        return device_answers.checked_answers(device_answers.device_documents(batches), questionnaires, self.question_design)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         names = ["dim_date", "dim_survey", "dim_collection_service", "dim_enumerator",
                  "dim_question", "dim_geography", "dim_interview_status", "fact_interview",

@@ -119,3 +119,13 @@ CONTRACTS["transfer_requests"] = TableContract(
     "transfer_requests", "id", "incremental", "requested_at",
     "id string, assignment_id string, new_enumerator_id string, reason string, requested_by string, "
     "requested_at timestamp_ntz")
+
+# So do the interviews that offline devices send, several in one go.
+CONTRACTS["sync_batches"] = TableContract(
+    "sync_batches", "id", "incremental", "received_at",
+    "id string, survey_id string, device_id string, enumerator_id string, app_version string, "
+    "received_at timestamp_ntz, interviews array<struct<client_uuid: string, collection_service: string, "
+    "assignment_id: string, language: string, latitude: double, longitude: double, gps_accuracy_m: double, "
+    "started_at: timestamp_ntz, answers: array<struct<question_code: string, value: string>>, "
+    "paradata: array<struct<event_type: string, question_code: string, occurred_at: timestamp_ntz, "
+    "duration_ms: bigint, payload: string>>>>")

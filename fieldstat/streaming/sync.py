@@ -1,153 +1,116 @@
 """Offline device synchronisation as a stream.
 
-A device sends a batch document: its id, app version, batch id and a list of
-nested interview documents (answers as a code -> value map, device events).
-Answer keys are question codes; a roster repeat k > 0 is keyed ``code[k]``.
-The stream splits each batch into interviews and classifies each one:
-
-* ``rejected`` with reason ``missing_client_uuid`` when it has no device-side id,
-  ``unknown_service`` when its collection service is not in the catalogue,
-  ``bad_answers`` when an answer code is not a question of its questionnaire;
-* ``duplicate`` when its device-side id is already known (accepted earlier, in an
-  existing interview, or earlier in the same batch);
+A device sends its interviews in batches, often more than once. The stream reads the table ``sync_batches``, splits each
+batch into its interviews and gives every one an outcome:
+
+* ``rejected``, with the reason, when it has no device-side id, its survey is not collecting, its service is unknown,
+  not used by the survey or needs an interviewer who isn't named, or one of its answers fails its check;
+* ``duplicate`` when its device-side id belongs to a stored interview or one accepted before;
 * ``accepted`` otherwise.
 
-One bad interview never cancels its batch. Each micro-batch writes its
-accepted interviews, rejections and batch summaries into folders named by the
-epoch (written with overwrite, so a replayed epoch replaces only its own
-output); the accepted store is what later batches check device ids against. The
-store is partitioned by a hash bucket of the device id, and a batch reads only
-the buckets of its own ids, so the check does not grow with the whole store.
+One bad interview never cancels its batch, and a rejected interview doesn't use up its id, so a corrected copy is
+accepted later. Who owns an id is kept in a keyed state store, which starts from the stored interviews and survives
+restarts. A batch that arrives again unchanged changes nothing.
+
+Outcomes go to one folder per epoch, written with overwrite, so an epoch that runs again replaces only its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fieldstat.plans.gold import COLLECTION_SERVICES
-from fieldstat.session import checkpoint_dir
+from fieldstat.functions.columns import json_string_array
+from fieldstat.plans.gold import COLLECTION_SERVICES, ENUMERATOR_SERVICES
 from fieldstat.storage import exists
+from fieldstat.streaming.streams import run_to_completion
+
+COLLECTING = ("active", "pilot")    # survey statuses that take interviews
+OUTCOMES = ("batch_id string, device_id string, document int, client_uuid string, outcome string, reason string, "
+            "question_code string")
+
+
+class IdOwners(StatefulProcessor):
+    """The state of one device-side id: the interview that it belongs to.
+
+    Rejected interviews and empty batches come with a key of their own, which only keeps copies from counting again.
+    """
 
-SYNC_SCHEMA = (
-    "device_id string, app_version string, sync_batch_id string, interviews array<struct<"
-    "client_uuid: string, survey_id: string, questionnaire_id: string, collection_service: string, "
-    "assignment_id: string, language: string, latitude: double, longitude: double, "
-    "gps_accuracy_m: double, started_at: string, answers: map<string, string>, "
-    "paradata: array<struct<event_type: string, question_code: string, occurred_at: string, "
-    "duration_ms: bigint>>>>")
-SUMMARY_SCHEMA = ("sync_batch_id string, device_id string, received bigint, accepted bigint, "
-                  "duplicates bigint, rejected bigint, status string")
-
-
-def event_time(text, arrival=None):
-    """ISO times with a trailing Z read as naive UTC; an unreadable time falls back to the arrival time."""
-    parsed = F.coalesce(F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-                        F.try_to_timestamp(F.regexp_replace(text, "Z$", ""))).cast("timestamp_ntz")
-    return parsed if arrival is None else F.coalesce(parsed, arrival)
-
-
-def classify(batches: DataFrame, known_uuids: DataFrame, question_codes: DataFrame) -> DataFrame:
-    """One row per received interview with its outcome and reason."""
-    docs = batches.select("device_id", "app_version", "sync_batch_id",
-                          F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
-                          F.posexplode("interviews").alias("position", "doc"))
-    docs = docs.select("device_id", "app_version", "sync_batch_id", "received_at", "position", "doc.*")
-    codes = (docs.select("sync_batch_id", "device_id", "position", "questionnaire_id",
-                         F.explode(F.map_keys("answers")).alias("key"))
-             .withColumn("code", F.regexp_replace("key", r"\[[0-9]+\]$", "")))
-    bad = (codes.join(question_codes.select("questionnaire_id", "code", F.lit(True).alias("_ok")),
-                      ["questionnaire_id", "code"], "left")
-           .where(F.col("_ok").isNull()).select("sync_batch_id", "device_id", "position").distinct()
-           .withColumn("_bad", F.lit(True)))
-    uuid = F.col("client_uuid")
-    services = [s[0] for s in COLLECTION_SERVICES]
-    reason = (F.when(uuid.isNull() | (uuid == ""), F.lit("missing_client_uuid"))
-              .when(~F.coalesce(F.col("collection_service").isin(*services), F.lit(False)), F.lit("unknown_service"))
-              .when(F.col("_bad").isNotNull(), F.lit("bad_answers")))
-    checked = docs.join(bad, ["sync_batch_id", "device_id", "position"], "left").withColumn("reason", reason)
-    # Only documents that passed the checks compete for an id, so a corrected copy is accepted after a
-    # faulty one, and the many documents without an id meet in no window.
-    valid, refused = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
-    first = Window.partitionBy("client_uuid").orderBy("sync_batch_id", "device_id", "position")
-    known = known_uuids.select("client_uuid", F.lit(True).alias("_known")).distinct()
-    valid = valid.join(known, "client_uuid", "left").withColumn("outcome", F.when(
-        F.col("_known") | (F.row_number().over(first) > 1), F.lit("duplicate")).otherwise(F.lit("accepted")))
-    rows = valid.drop("_known").unionByName(refused.withColumn("outcome", F.lit("rejected")))
-    return rows.select("sync_batch_id", "device_id", "app_version", "position", "client_uuid", "survey_id",
-                       "questionnaire_id", "collection_service", "assignment_id", "language", "latitude",
-                       "longitude", "gps_accuracy_m",
-                       event_time(F.col("started_at"), F.col("received_at")).alias("started_at"), "received_at",
-                       "answers", "paradata", "outcome", "reason")
-
-
-STORE_BUCKETS = 64  # hash buckets of the accepted store, pruned per micro-batch
-
-
-def bucket_of(uuid: str):
-    return F.pmod(F.xxhash64(F.col(uuid)), F.lit(STORE_BUCKETS)).cast("int")
-
-
-def summaries(classified: DataFrame) -> DataFrame:
-    o = F.col("outcome")
-    agg = classified.groupBy("sync_batch_id", "device_id").agg(
-        F.count(F.lit(1)).alias("received"), F.count_if(o == "accepted").alias("accepted"),
-        F.count_if(o == "duplicate").alias("duplicates"), F.count_if(o == "rejected").alias("rejected"))
-    return agg.withColumn("status", F.when(F.col("rejected") == 0, F.lit("completed")).otherwise(F.lit("partial")))
-
-
-def sync_ingest(spark: SparkSession, batches_dir: str, work: str, existing_uuids: DataFrame,
-                question_codes: DataFrame) -> DataFrame:
-    """Stream device batches from ``batches_dir``; return the batch summaries written so far."""
-    accepted_dir, rejected_dir, summary_dir = (f"{work}/accepted", f"{work}/rejected", f"{work}/summaries")
-
-    def known(epoch: int, batch: DataFrame) -> DataFrame:
-        """Device ids stored by earlier epochs, read only from the buckets of this batch's ids."""
-        if not exists(spark, accepted_dir):
-            return existing_uuids.select("client_uuid")
-        stored = spark.read.parquet(accepted_dir).where(F.col("_epoch") < epoch)
-        wanted = batch.select(F.explode("interviews.client_uuid").alias("client_uuid")) \
-            .select(bucket_of("client_uuid").alias("bucket")).distinct()
-        stored = stored.join(wanted, "bucket", "left_semi").select("client_uuid")
-        return stored.unionByName(existing_uuids.select("client_uuid"))
-
-    checkpoint_dir(spark)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        classified = classify(batch, known(epoch, batch), question_codes).withColumn("_epoch", F.lit(epoch))
-        classified = classified.checkpoint(eager=True)
-        (classified.where("outcome = 'accepted'").withColumn("bucket", bucket_of("client_uuid"))
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{accepted_dir}/epoch={epoch}"))
-        (classified.where("outcome <> 'accepted'")
-         .select("sync_batch_id", "device_id", "position", "client_uuid", "outcome", "reason", "_epoch")
-         .write.mode("overwrite").parquet(f"{rejected_dir}/epoch={epoch}"))
-        summaries(classified).withColumn("_epoch", F.lit(epoch)).write.mode("overwrite") \
-            .parquet(f"{summary_dir}/epoch={epoch}")
-
-    q = (spark.readStream.schema(SYNC_SCHEMA).json(batches_dir).writeStream.foreachBatch(process)
-         .option("checkpointLocation", f"{work}/checkpoints/sync").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    if not exists(spark, summary_dir):
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.parquet(summary_dir).drop("_epoch", "epoch")
-
-
-def accepted_answers(spark: SparkSession, work: str, question_types: DataFrame) -> DataFrame:
-    """Long, typed answers of the accepted interviews of a sync store.
-
-    ``question_types`` holds (questionnaire_id, code, type). A key ``code[k]``
-    is repeat k of a roster question; values are coerced into the typed slots.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.owner = handle.getValueState("owner", "owner string")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.owner.update(("stored interview",))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        owner = self.owner.get()[0] if self.owner.exists() else None
+        claims = pd.concat(rows).sort_values(["received_at", "batch_id", "document"])
+        claims = claims.drop_duplicates(["batch_id", "document"])
+        claims = claims[claims["claim"] != owner]
+        if owner is None:
+            self.owner.update((claims["claim"].iloc[0],))
+            claims.iloc[1:, claims.columns.get_loc("outcome")] = "duplicate"
+        else:
+            claims["outcome"] = "duplicate"
+        yield claims[[c.split()[0] for c in OUTCOMES.split(", ")]]
+
+    def close(self) -> None:
+        pass
+
+
+def claims_of(documents: DataFrame, surveys: DataFrame) -> DataFrame:
+    """What each checked device document asks for: the id that it claims, or why it is rejected."""
+    own = surveys.select(F.col("id").alias("survey_id"), F.col("status").alias("_status"),
+                         json_string_array("collection_services").alias("_services"))
+    service, uuid = F.col("collection_service"), F.col("client_uuid")
+    fault = F.get(F.filter("checked", lambda a: ~a["accepted"]), F.lit(0))
+    general = (F.when(uuid.isNull() | (uuid == ""), "missing_client_uuid")
+               .when(~F.coalesce(F.col("_status").isin(*COLLECTING), F.lit(False)), "survey_not_collecting")
+               .when(~service.isin(*[s[0] for s in COLLECTION_SERVICES]), "unknown_service")
+               .when(~F.coalesce(F.array_contains("_services", service), F.lit(False)), "service_not_used")
+               .when(F.col("questionnaire_id").isNull(), "no_published_questionnaire")
+               .when(service.isin(*ENUMERATOR_SERVICES) & F.col("enumerator_id").isNull(), "missing_interviewer"))
+    rows = documents.join(own, "survey_id", "left").select(
+        "batch_id", "device_id", "document", "client_uuid", "received_at", general.alias("general"), fault.alias("fault"))
+    claim = F.concat_ws(":", "batch_id", F.coalesce("document", F.lit(0)))
+    outcome = F.when(F.col("document").isNull(), "empty").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    rows = rows.withColumns({"claim": claim, "reason": F.when(F.col("document").isNotNull(), F.coalesce("general", "fault.reason")),
+                             "question_code": F.when(F.col("general").isNull(), F.col("fault.question_code"))})
+    return rows.withColumn("outcome", outcome).withColumn(
+        "key", F.when(F.col("outcome") == "accepted", uuid).otherwise(claim)).drop("general", "fault")
+
+
+def sync_ingest(documents: DataFrame, surveys: DataFrame, interviews: DataFrame, work: str) -> DataFrame:
+    """Run a stream of checked device documents to its present end; return the outcomes of all runs on ``work``.
+
+    ``interviews`` are those stored before the first run; later runs know them from the state.
     """
-    from fieldstat.plans.rules import coerce_answers
-
-    accepted = spark.read.parquet(f"{work}/accepted").drop("bucket", "epoch")
-    long = accepted.select("client_uuid", "questionnaire_id", F.explode("answers").alias("key", "raw"))
-    repeat = F.regexp_extract("key", r"\[([0-9]+)\]$", 1)
-    long = long.select("client_uuid", "questionnaire_id", "raw",
-                       F.regexp_replace("key", r"\[[0-9]+\]$", "").alias("question_code"),
-                       F.when(repeat == "", F.lit(0)).otherwise(repeat.cast("bigint")).alias("repeat_index"))
-    typed = long.join(question_types.withColumnRenamed("code", "question_code"),
-                      ["questionnaire_id", "question_code"], "left")
-    return coerce_answers(typed, "raw", "type")
+    spark = documents.sparkSession
+    stored = interviews.where("client_uuid <> ''").select(F.col("client_uuid").alias("key")).distinct()
+    outcomes = claims_of(documents, surveys).groupBy("key").transformWithStateInPandas(
+        IdOwners(), OUTCOMES, "Append", "None", stored.groupBy("key"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/outcomes/epoch={epoch}")
+
+    run_to_completion(outcomes.writeStream.foreachBatch(write).outputMode("append").trigger(availableNow=True)
+                      .option("checkpointLocation", f"{work}/checkpoints/outcomes").start())
+    if not exists(spark, f"{work}/outcomes"):
+        return spark.createDataFrame([], OUTCOMES)
+    # A duplicate in a batch that came again is still one.
+    return spark.read.schema(OUTCOMES).parquet(f"{work}/outcomes").dropDuplicates(["batch_id", "document"])
+
+
+def batch_summaries(outcomes: DataFrame) -> DataFrame:
+    """One row per batch: its interviews by outcome, the rejected ones with their reasons, and its status."""
+    count = lambda outcome: F.count_if(F.col("outcome") == outcome)
+    error = F.struct("document", "client_uuid", "reason", "question_code")
+    return outcomes.groupBy("batch_id", "device_id").agg(
+        F.count("document").alias("received"), count("accepted").alias("accepted"), count("duplicate").alias("duplicates"),
+        count("rejected").alias("rejected"),
+        F.array_sort(F.collect_list(F.when(F.col("outcome") == "rejected", error))).alias("errors")).withColumn(
+        "status", F.when(F.col("rejected") == 0, "completed").otherwise("partial"))

@@ -113,7 +113,5 @@ def write_tables(spark, tables: dict[str, list[dict]], folder: str) -> str:
 
 
 def _arrow_schema(schema):
-    import pyarrow as pa
-    kinds = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(),
-             "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
-    return pa.schema([(f.name, kinds[f.dataType.simpleString()]) for f in schema.fields])
+    from pyspark.sql.pandas.types import to_arrow_schema
+    return to_arrow_schema(schema)

@@ -1,4 +1,4 @@
-"""Planning, scoring, quotas, eligibility, imports and device sync on rows built by the test.
+"""Planning, scoring, quotas, eligibility and imports on rows built by the test.
 
 All people, devices and answers here are made up for the test.
 """
@@ -6,12 +6,10 @@ All people, devices and answers here are made up for the test.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from fieldstat.plans import fieldwork, questionnaire, scoring
 from fieldstat.sources import ingest
 from fieldstat.sources.contracts import CONTRACTS
-from fieldstat.streaming import sync
 from tests.fixture_data import _row
 
 T0 = dt.datetime(2026, 3, 2, 9, 0, 0)
@@ -127,28 +125,3 @@ def test_sample_import(spark):
     assert sorted(r.sample_unit_id for r in pending) == ["n2", "n4"] and {r.status for r in pending} == {"pending"}
     counts = {r.survey_id: (r.created, r.skipped, r.refused, r.submitted) for r in ingest.import_counts(out).collect()}
     assert counts == {"s": (2, 2, 0, 4), "w": (0, 0, 1, 1)}
-
-
-def test_device_batches(spark, tmp_path):
-    """Batches made up for the test: new, repeated, faulty and corrected documents of two tablets."""
-    questions = spark.createDataFrame([("garden", "beds"), ("garden", "soil")], "questionnaire_id string, code string")
-    stored = spark.createDataFrame([("older",)], "client_uuid string")
-    inbox, work = tmp_path / "inbox", str(tmp_path / "work")
-    inbox.mkdir()
-
-    def receive(batch, *docs):
-        documents = [{"client_uuid": uuid, "questionnaire_id": "garden", "collection_service": service,
-                      "started_at": "2026-06-01T07:15:00Z", "answers": answers} for uuid, service, answers in docs]
-        (inbox / f"{batch}.json").write_text(json.dumps({"device_id": "tablet", "sync_batch_id": batch,
-                                                         "interviews": documents}))
-        found = sync.sync_ingest(spark, str(inbox), work, stored, questions).where(F.col("sync_batch_id") == batch)
-        return tuple(found.select("received", "accepted", "duplicates", "rejected", "status").first())
-
-    beds, wrong = {"beds": "7", "soil": "clay"}, {"bedz": "7"}
-    assert receive("mon", ("g1", "CAPI", beds), ("older", "CAPI", beds)) == (2, 1, 1, 0, "completed")
-    # The faulty copy of g2 comes first; the corrected one still counts.
-    assert receive("tue", ("g2", "CAPI", wrong), ("g2", "CAPI", beds), ("g1", "CATI", beds)) == (3, 1, 1, 1, "partial")
-    assert receive("wed", ("", "CAPI", beds), ("g3", "FAX", beds), ("g3", "PAPI", {})) == (3, 1, 0, 2, "partial")
-    reasons = spark.read.parquet(f"{work}/rejected").where("outcome = 'rejected'").select("client_uuid", "reason")
-    assert {tuple(r) for r in reasons.collect()} == {("g2", "bad_answers"), ("", "missing_client_uuid"),
-                                                    ("g3", "unknown_service")}

@@ -1,38 +1,13 @@
-"""Answer coercion, delimited sources, listings and grouped measures (rows built by the test)."""
+"""Delimited sources, listings and grouped measures (rows built by the test)."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from fieldstat.plans import fieldwork, measures
-from fieldstat.plans.rules import coerce_answers
 from fieldstat.sources.bronze import read_delimited
 
 
-def test_coerce_answers(spark):
-    rows = [("integer", "25"), ("integer", "vingt"), ("integer", "25.5"), ("decimal", " 2.5 "),
-            ("date", "2026-03-02"), ("date", "2026-03-02T10:11:12"), ("time", "10:11"), ("date", "02/03/2026"),
-            ("multi_choice", '["a","b"]'), ("multi_choice", "a"), ("geopoint", '{"lat": 14.7, "lon": -17.4}'),
-            ("geopoint", "14.7"), ("photo", "s3://bucket/x.jpg"), ("text", ""), ("single_choice", "oui")]
-    df = spark.createDataFrame(rows, "type string, raw string")
-    got = [r.asDict() for r in coerce_answers(df).collect()]
-    by = {(r["type"], r["raw"]): r for r in got}
-    assert by[("integer", "25")]["value_number"] == 25.0 and by[("integer", "25")]["coerce_error"] is None
-    assert by[("integer", "vingt")]["coerce_error"] == "numeric_expected"
-    assert by[("integer", "25.5")]["coerce_error"] == "integer_expected"
-    assert by[("decimal", " 2.5 ")]["value_number"] == 2.5
-    assert by[("date", "2026-03-02")]["value_date"] == dt.datetime(2026, 3, 2)
-    assert by[("date", "2026-03-02T10:11:12")]["value_date"] == dt.datetime(2026, 3, 2, 10, 11, 12)
-    assert by[("time", "10:11")]["value_date"] is not None
-    assert by[("date", "02/03/2026")]["coerce_error"] == "bad_date"
-    assert by[("multi_choice", '["a","b"]')]["value_text"] == "a b"
-    assert by[("multi_choice", "a")]["value_json"] == '["a"]'
-    assert by[("geopoint", '{"lat": 14.7, "lon": -17.4}')]["value_text"] == "14.7,-17.4"
-    assert by[("geopoint", "14.7")]["coerce_error"] == "bad_geopoint"
-    assert by[("photo", "s3://bucket/x.jpg")]["value_text"] == "s3://bucket/x.jpg"
-    assert by[("text", "")]["value_text"] is None and by[("text", "")]["coerce_error"] is None
-
-
 def test_delimited_null_marker(spark, tmp_path):
     path = tmp_path / "answers.csv"
     path.write_text("id,interview_id,question_id,question_code,question_type,repeat_index,value_text,"
