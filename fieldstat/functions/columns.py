@@ -65,12 +65,3 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Seconds from start to end (microsecond precision) as double."""
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1e6)
-
-
-def json_text_of(c: str | Column, data_type) -> Column:
-    """Nested values (struct, array, map) as JSON text; scalar values unchanged."""
-    from pyspark.sql.types import ArrayType, MapType, StructType
-
-    if isinstance(data_type, (ArrayType, MapType, StructType)):
-        return F.to_json(col(c))
-    return col(c)

@@ -453,7 +453,7 @@ def enumerator_workload(spark: SparkSession, root: str, as_of=None) -> DataFrame
     from fieldstat.plans import fieldwork
     wh = Warehouse.of(spark, root, as_of)
     return fieldwork.enumerator_workload(wh.current("enumerators"), wh.current("assignments"),
-                                         wh.current("interviews"), wh.current("answers"), wh.as_of)
+                                         wh.current("interviews"), wh.bronze("answers"), wh.as_of)
 
 
 def scoped_interviews(spark: SparkSession, root: str, user_id: str | None = None,
@@ -502,29 +502,24 @@ def approx_active_interviewers(spark: SparkSession, root: str) -> DataFrame:
 # -- questionnaire rules ----------------------------------------------------------
 
 
-def _evaluated(wh: Warehouse) -> DataFrame:
-    return wh.evaluated_questions
-
-
 def rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Relevance rule of every question evaluated for every interview of its questionnaire."""
     from fieldstat.plans import rules
-    return rules.rule_evaluation(_evaluated(Warehouse.of(spark, root)))
+    return rules.rule_evaluation(Warehouse.of(spark, root).evaluated_questions)
 
 
 def missing_required_answers(spark: SparkSession, root: str) -> DataFrame:
     """Required relevant questions without an answer, per interview."""
     from fieldstat.plans import rules
     wh = Warehouse.of(spark, root)
-    return rules.missing_required_answers(wh.current("interviews"), _evaluated(wh), wh.current("answers"))
+    return rules.missing_required_answers(wh.current("interviews"), wh.asked_questions)
 
 
 def interview_close_status(spark: SparkSession, root: str) -> DataFrame:
     """Closing status of the interviews still in progress."""
     from fieldstat.plans import rules
     wh = Warehouse.of(spark, root)
-    missing = rules.missing_required_answers(wh.current("interviews"), _evaluated(wh),
-                                             wh.current("answers"))
+    missing = rules.missing_required_answers(wh.current("interviews"), wh.asked_questions)
     return rules.interview_close_status(wh.current("interviews"), missing)
 
 
@@ -532,7 +527,7 @@ def next_questions(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     """The next k relevant unanswered questions of each open interview."""
     from fieldstat.plans import rules
     wh = Warehouse.of(spark, root)
-    return rules.next_questions(_evaluated(wh), wh.current("answers"), k)
+    return rules.next_questions(wh.asked_questions, k)
 
 
 def calculated_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -597,11 +592,11 @@ def questionnaire_issues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def questionnaire_schema_hash(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every questionnaire version next to its stored hash."""
+    """Fingerprint of the whole design of every questionnaire version."""
     from fieldstat.plans import questionnaire
     wh = Warehouse.of(spark, root)
-    return questionnaire.questionnaire_schema_hash(wh.question_design, wh.current("choices"),
-                                                   wh.current("questionnaires"))
+    return questionnaire.questionnaire_schema_hash(
+        *[wh.current(name) for name in ("questionnaires", "sections", "questions", "choices")])
 
 
 # -- scoring and quotas ------------------------------------------------------------------
@@ -755,8 +750,8 @@ def interview_measures(spark: SparkSession, root: str, by: list[str]) -> DataFra
     return measures.interview_measures(Warehouse.of(spark, root).fact_interview, by)
 
 
-def survey_bundle(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> dict[str, DataFrame]:
-    """The five mart datasets of one survey, ordered and capped for display."""
+def survey_bundle(spark: SparkSession, root: str, survey_code: str = DEFAULT_SURVEY) -> DataFrame:
+    """The five mart datasets of one survey in display order, each record as JSON."""
     from fieldstat.plans import reports
     wh = Warehouse.of(spark, root)
     return reports.survey_bundle(wh.marts(), wh.fact_interview, wh.survey_id(survey_code))
@@ -764,7 +759,7 @@ def survey_bundle(spark: SparkSession, root: str, survey_code: str = DEFAULT_SUR
 
 def enumerator_list(spark: SparkSession, root: str, zone: str | None = None,
                     service: str | None = None) -> DataFrame:
-    """Interviewer profiles of a zone certified for a service, by matricule."""
+    """Interviewers by registration number, all or those of a home zone or for a service."""
     from fieldstat.plans import fieldwork
     return fieldwork.enumerator_list(Warehouse.of(spark, root).current("enumerators"), zone, service)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import USABLE_STATUSES, json_string_array
+from fieldstat.operators.dedup import latest
 from fieldstat.operators.positions import with_position
 from fieldstat.session import checkpoint_dir
 
@@ -270,7 +271,10 @@ NEXT_OPEN = 100  # open assignments listed per interviewer in the workload view
 
 def enumerator_workload(enumerators: DataFrame, assignments: DataFrame, interviews: DataFrame,
                         answers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Daily workload per interviewer: open assignments, interviews finished and answers recorded."""
+    """Daily workload per interviewer: open assignments, interviews finished and answers recorded.
+
+    ``answers`` holds all versions, the other tables the current ones.
+    """
     open_rows = assignments.where(F.col("status").isin(*OPEN_STATUSES) & F.col("enumerator_id").isNotNull())
     counts = open_rows.groupBy("enumerator_id").agg(F.count(F.lit(1)).alias("open"))
     w = Window.partitionBy("enumerator_id").orderBy(
@@ -282,7 +286,9 @@ def enumerator_workload(enumerators: DataFrame, assignments: DataFrame, intervie
     day = F.lit(as_of)
     done = (interviews.where(F.col("status").isin(*USABLE_STATUSES) & (F.to_date("ended_at") == day))
             .groupBy("enumerator_id").agg(F.count(F.lit(1)).alias("done_today")))
-    todays = answers.where(F.to_date("answered_at") == day).select("interview_id")
+    # Only answers with a version of that day can count, so only those are reduced to their current version.
+    touched = answers.where(F.to_date("answered_at") == day).select("id").distinct()
+    todays = latest(answers.join(touched, "id", "left_semi"), "id").where(F.to_date("answered_at") == day).select("interview_id")
     owners = interviews.select(F.col("id").alias("interview_id"), "enumerator_id")
     recorded = (todays.join(owners, "interview_id").groupBy("enumerator_id")
                 .agg(F.count(F.lit(1)).alias("answers_today")))
@@ -363,12 +369,19 @@ def survey_list(rows: DataFrame, survey_id: str, order: list[Column], columns: l
 
 
 def enumerator_list(enumerators: DataFrame, zone: str | None = None, service: str | None = None) -> DataFrame:
-    """Interviewer profiles of a zone and certified for a service (no list = all), by matricule."""
-    rows = enumerators
+    """Interviewers of a home zone who may work in a service, numbered by their registration number.
+
+    Who has no list of certified services, or an empty one, may work in all of them.
+    """
+    listed = json_string_array("certified_services")
+    rows = enumerators.withColumn("_services", F.coalesce(listed, F.array().cast("array<string>")))
     if zone is not None:
         rows = rows.where(F.col("base_zone") == zone)
     if service is not None:
-        certs = F.col("certified_services")
-        rows = rows.where(certs.isNull() | (F.json_array_length(certs) == 0)
-                          | F.coalesce(F.array_contains(json_string_array(certs), F.lit(service)), F.lit(False)))
-    return rows.orderBy(F.col("matricule").asc_nulls_last(), F.col("user_id"))
+        certified = F.col("certified_services")
+        everything = certified.isNull() | F.coalesce(F.json_array_length(certified) == 0, F.lit(False))
+        rows = rows.where(everything | F.array_contains("_services", service.upper()))
+    order = [F.col(c).asc_nulls_last() for c in ("matricule", "user_id")]
+    return with_position(rows, order).select(
+        "position", "user_id", "matricule", "base_zone", "daily_capacity", F.col("_services").alias("certified_services"),
+        "training_completed", "status")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import NOT_GIVEN, ratio
+from fieldstat.operators.quantiles import exact_quantiles, join_groups
 
 Z_95 = 1.96  # normal quantile of a two-sided 95% confidence interval
 
@@ -45,9 +46,7 @@ def mart_frequency_table(facts: DataFrame) -> DataFrame:
 def numeric_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     """n, mean, weighted mean, median, sd, min, max, quartiles, standard error, 95% half-width.
 
-    Quantiles are exact with linear interpolation. Spark's exact percentile keeps
-    a value -> count map that is partially aggregated on the map side, so a
-    group's final task holds its distinct values, not all of its rows.
+    Quantiles are exact with linear interpolation; no task holds all values of a group.
     """
     v, w = F.col("value_number"), F.col("sampling_weight")
     sw = F.sum(w)
@@ -55,16 +54,16 @@ def numeric_stats(df: DataFrame, keys: list[str]) -> DataFrame:
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.when(sw != 0, F.sum(v * w) / sw).alias("weighted_mean"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
         F.stddev_samp(v).alias("std_dev"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
     )
+    quantiles = exact_quantiles(df, keys, "value_number", [0.25, 0.5, 0.75])
     se = F.col("std_dev") / F.sqrt(F.col("n").cast("double"))
-    return stats.select(
+    return join_groups(stats, quantiles, keys).select(
         *keys, "n", "mean", "weighted_mean",
-        F.col("_q")[1].alias("median"), "std_dev", "min_value", "max_value",
-        F.col("_q")[0].alias("p25"), F.col("_q")[2].alias("p75"),
+        F.col("q1").alias("median"), "std_dev", "min_value", "max_value",
+        F.col("q0").alias("p25"), F.col("q2").alias("p75"),
         se.alias("std_error"), (F.lit(Z_95) * se).alias("ci95_half_width"),
     )
 
@@ -232,5 +231,7 @@ def mart_read(marts: dict[str, DataFrame], name: str, survey_id: str | None = No
         if column not in df.columns:
             raise ValueError(f"mart {name!r} has no column {column!r} to filter on")
         df = df.where(F.col(column) == F.lit(value))
-    order = [c for c in df.columns if c in MART_FILTER_COLUMNS or c in ("collection_service", "enumerator_id", "modality")]
+    first = [c for c in df.columns if c in MART_FILTER_COLUMNS or c in ("collection_service", "enumerator_id", "modality")]
+    # The other columns follow, so that the cut at the limit is the same in every run.
+    order = first + [c for c in df.columns if c not in first]
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(int(limit))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import ratio
+from fieldstat.operators.quantiles import join_groups
 
 LOW_QUALITY = 0.6  # quality score below which an interview counts as low quality
 
@@ -148,10 +149,12 @@ def modality_shares(answers: DataFrame) -> DataFrame:
     agg = answers.where(F.col("answered_count") == 1).groupBy(
         "survey_id", "question_code", "value_label").agg(
         F.count(F.lit(1)).alias("answered"), F.sum("sampling_weight").alias("weight"))
-    pair = Window.partitionBy("survey_id", "question_code")
-    tw, tr = F.sum("weight").over(pair), F.sum("answered").over(pair)
-    return agg.select(
-        "survey_id", "question_code", "value_label", "answered", "weight",
+    # A free-text question has as many labels as answers: they stay where they are, only the totals travel.
+    pair = ["survey_id", "question_code"]
+    totals = agg.groupBy(*pair).agg(F.sum("weight").alias("_weight"), F.sum("answered").alias("_answered"))
+    tw, tr = F.col("_weight"), F.col("_answered")
+    return join_groups(agg, totals, pair).select(
+        *pair, "value_label", "answered", "weight",
         F.when(tw != 0, F.col("weight") / tw).alias("share_weighted"),
         F.when(tr != 0, F.col("answered") / tr).alias("share_raw"),
     )

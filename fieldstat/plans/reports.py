@@ -8,10 +8,13 @@ numbered over those k rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import ratio
+from fieldstat.operators.positions import with_position
 from fieldstat.plans.measures import LOW_QUALITY
 
 FIRST_QUESTIONS = 12      # one-way tables shown in a report
@@ -193,24 +196,22 @@ def alert_quota(quotas: DataFrame) -> DataFrame:
         "id", "survey_id", "label", "target", "achieved")
 
 
-def survey_bundle(marts: dict[str, DataFrame], interviews: DataFrame, survey_id: str,
-                  limits: dict[str, int] | None = None) -> dict[str, DataFrame]:
-    """The five mart datasets of one survey in display order, whole unless ``limits`` names a number of rows."""
-    order = {"mart_frequency_table": ["question_code", "collection_service", "modality"],
-             "mart_numeric_summary": ["question_code", "collection_service"],
-             "mart_enumerator_scorecard": ["interviews_usable", "enumerator_id", "collection_service"],
-             "mart_quality_overview": ["avg_quality_score", "collection_service", "enumerator_id"],
-             "mart_collection_progress": ["collection_service"]}
-    out = {}
-    for name in order:
-        df = marts[name]
-        if name == "mart_enumerator_scorecard":
-            worked = interviews.where(F.col("survey_id") == survey_id).select("enumerator_id").distinct()
-            df = df.join(worked, "enumerator_id", "left_semi")
-        else:
-            df = df.where(F.col("survey_id") == survey_id)
-        cols = [F.col(c).desc() if (name, c) == ("mart_enumerator_scorecard", "interviews_usable")
-                else F.col(c).asc_nulls_last() for c in order[name]]
-        df = df.orderBy(*cols)
-        out[name] = df.limit(limits[name]) if limits and name in limits else df
-    return out
+def survey_bundle(marts: dict[str, DataFrame], interviews: DataFrame, survey_id: str) -> DataFrame:
+    """All that an analysis tool shows of one survey: (dataset, position, record), each record of a mart as JSON.
+
+    Scorecards come from the interviewers who worked on the survey, best first; the other marts are in the order of their keys.
+    """
+    worked = interviews.where(F.col("survey_id") == survey_id).select("enumerator_id").distinct()
+    up = lambda *names: [F.col(c).asc_nulls_last() for c in names]
+    order = {"mart_collection_progress": up("collection_service"),
+             "mart_frequency_table": up("question_code", "collection_service", "modality", "question_label", "section_label"),
+             "mart_numeric_summary": up("question_code", "collection_service", "question_label"),
+             "mart_enumerator_scorecard": [F.col("interviews_usable").desc_nulls_last(), *up("enumerator_id", "collection_service")],
+             "mart_quality_overview": up("avg_quality_score", "collection_service", "enumerator_id")}
+    parts = []
+    for name, columns in order.items():
+        rows = marts[name]
+        rows = rows.where(F.col("survey_id") == survey_id) if "survey_id" in rows.columns else rows.join(worked, "enumerator_id", "left_semi")
+        record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        parts.append(with_position(rows, columns).select(F.lit(name).alias("dataset"), "position", record.alias("record")))
+    return reduce(DataFrame.unionByName, parts)

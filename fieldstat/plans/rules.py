@@ -124,16 +124,24 @@ def with_context(rows: DataFrame, values: DataFrame, codes: list[str]) -> DataFr
     return rows if ctx is None else rows.join(ctx, "interview_id", "left")
 
 
-def evaluated_questions(interviews: DataFrame, values: DataFrame, design: DataFrame) -> DataFrame:
+def evaluated_questions(interviews: DataFrame, values: DataFrame, design: DataFrame,
+                        answers: DataFrame | None = None) -> DataFrame:
     """Every (interview, question of its questionnaire) with the relevance verdict.
 
     ``relevance`` is the rule's truthiness (null when the rule is invalid);
     ``relevant`` also requires the question not to be restricted to other services.
+    With ``answers``, ``answered`` tells whether the question has an answer row; the codes
+    that an interview answered come with its row, so its questions need no join of their own.
     """
     trees, codes = compile_texts(rule_texts(design, "relevance"))
     lookup = context_lookup(codes)
     base = interviews.select(F.col("id").alias("interview_id"), "questionnaire_id",
                              "collection_service", F.col("status").alias("interview_status"))
+    answered = []
+    if answers is not None:
+        given = answers.groupBy("interview_id").agg(F.collect_set("question_code").alias("_given"))
+        base = base.join(given, "interview_id", "left")
+        answered = [F.coalesce(F.array_contains("_given", F.col("question_code")), F.lit(False)).alias("answered")]
     rows = with_context(base, values, codes)
     q = F.broadcast(design.select(
         F.col("id").alias("question_id"), "questionnaire_id", F.col("code").alias("question_code"),
@@ -147,7 +155,7 @@ def evaluated_questions(interviews: DataFrame, values: DataFrame, design: DataFr
     return rows.join(q, "questionnaire_id").select(
         "interview_id", "questionnaire_id", "collection_service", "interview_status", "question_id",
         "question_code", "type", "is_required", "section_order", "order_index", "absolute_order",
-        relevance.alias("relevance"),
+        *answered, relevance.alias("relevance"),
         (F.coalesce(relevance, F.lit(False)) & service_ok).alias("relevant"))
 
 
@@ -156,15 +164,9 @@ def rule_evaluation(evaluated: DataFrame) -> DataFrame:
     return evaluated.select("interview_id", "question_id", F.col("relevance").alias("value"))
 
 
-def _answered_codes(answers: DataFrame) -> DataFrame:
-    return answers.select("interview_id", "question_code").distinct()
-
-
-def missing_required_answers(interviews: DataFrame, evaluated: DataFrame,
-                             answers: DataFrame) -> DataFrame:
+def missing_required_answers(interviews: DataFrame, evaluated: DataFrame) -> DataFrame:
     """Required, relevant questions without any answer row, per interview, in questionnaire order."""
-    missing = (evaluated.where(F.col("is_required") & F.col("relevant"))
-               .join(_answered_codes(answers), ["interview_id", "question_code"], "left_anti"))
+    missing = evaluated.where(F.col("is_required") & F.col("relevant") & ~F.col("answered"))
     lists = missing.groupBy("interview_id").agg(F.array_sort(F.collect_list(F.struct(
         F.coalesce("section_order", F.lit(2 ** 62)).alias("s"),
         F.coalesce("order_index", F.lit(2 ** 62)).alias("o"),
@@ -191,11 +193,10 @@ def interview_close_status(interviews: DataFrame, missing: DataFrame) -> DataFra
         .otherwise(F.lit("completed")).alias("new_status"))
 
 
-def next_questions(evaluated: DataFrame, answers: DataFrame, k: int = 1) -> DataFrame:
+def next_questions(evaluated: DataFrame, k: int = 1) -> DataFrame:
     """The next k relevant, unanswered questions of each open interview, in questionnaire order."""
-    cand = (evaluated.where((F.col("interview_status") == "in_progress") & F.col("relevant")
-                            & ~F.col("type").isin(*NON_INPUT_TYPES))
-            .join(_answered_codes(answers), ["interview_id", "question_code"], "left_anti"))
+    cand = evaluated.where((F.col("interview_status") == "in_progress") & F.col("relevant") & ~F.col("answered")
+                           & ~F.col("type").isin(*NON_INPUT_TYPES))
     w = Window.partitionBy("interview_id").orderBy(F.col("absolute_order").asc_nulls_last(),
                                                    F.col("question_id"))
     return (cand.withColumn("position", F.row_number().over(w).cast("int"))

@@ -8,7 +8,7 @@ division: an interview matches a quota when it matches every dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstat.functions.columns import USABLE_STATUSES
@@ -83,28 +83,31 @@ def quota_conditions(quotas: DataFrame) -> DataFrame:
                     F.explode("_dims").alias("question_code", "required"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A number as decimal text with at least one digit after the point and no exponent: 12500000.5, 0.0005, 30.0."""
+    short = number.cast("string")       # the fewest digits that tell the number from its neighbours
+    long = F.replace(F.format_number(short.try_cast("decimal(38,18)"), 18), F.lit(","), F.lit(""))
+    plain = F.regexp_replace(long, "(?<=[.][0-9]{1,18})0+$", "")
+    return F.when(short.contains("E"), F.coalesce(plain, short)).otherwise(short)
+
+
 def answer_texts(answers: DataFrame) -> DataFrame:
     """(interview, question code, text form) of answers: text when given, else the number printed."""
-    number = F.col("value_number")
-    # Plain decimals at any size: 12500000.0, not 1.25E7.
-    whole = (F.abs(number) < 1e15) & (number == F.floor(number))
-    printed = F.when(whole, F.concat(number.cast("bigint").cast("string"), F.lit(".0"))).otherwise(number.cast("string"))
-    text = F.coalesce(F.col("value_text"), printed)
+    text = F.coalesce(F.col("value_text"), plain_decimal(F.col("value_number")))
     return answers.select("interview_id", "question_code", text.alias("text")).where(F.col("text").isNotNull())
 
 
 def quota_matches(conditions: DataFrame, interviews: DataFrame, answers: DataFrame) -> DataFrame:
     """(quota_id, interview_id) pairs where the interview meets every dimension of the quota.
 
-    Answers are joined to the (small) condition table on (code, text); the pairs
-    that meet as many distinct dimensions as the quota has are the matches.
+    Only answers that some quota asks for are kept; with their interview's survey they then meet the conditions
+    of that survey alone. The pairs that meet as many distinct dimensions as the quota has are the matches.
     """
-    hits = (answer_texts(answers)
-            .join(F.broadcast(conditions), (F.col("question_code") == F.col("c_code"))
-                  & (F.col("text") == F.col("required")))
-            .join(interviews.select(F.col("id").alias("interview_id"), F.col("survey_id").alias("i_survey")),
-                  "interview_id")
-            .where(F.col("i_survey") == F.col("survey_id")))
+    wanted = conditions.select(F.col("c_code").alias("question_code"), F.col("required").alias("text")).distinct()
+    found = answer_texts(answers).join(wanted, ["question_code", "text"], "left_semi").join(
+        interviews.select(F.col("id").alias("interview_id"), "survey_id"), "interview_id")
+    hits = found.join(conditions.withColumnsRenamed({"required": "text"}).withColumn("question_code", F.col("c_code")),
+                      ["survey_id", "question_code", "text"])
     return (hits.groupBy("quota_id", "interview_id", "n_dims")
             .agg(F.count_distinct("c_code").alias("_met"))
             .where(F.col("_met") == F.col("n_dims")).select("quota_id", "interview_id"))

@@ -193,6 +193,12 @@ class Warehouse:
         """Every (interview, question of its questionnaire) with its relevance verdict."""
         return rules.evaluated_questions(self.current("interviews"), self.answer_values, self.ordered_design)
 
+    @cached_property
+    def asked_questions(self) -> DataFrame:
+        """The same with a mark on the questions that have an answer."""
+        return rules.evaluated_questions(self.current("interviews"), self.answer_values, self.ordered_design,
+                                         self.current("answers"))
+
     def checked_documents(self, batches: DataFrame) -> DataFrame:
         """Interviews that devices sent in ``batches``, with the verdict on each of their answers."""
         versions = fieldwork.current_questionnaire_versions(self.current("questionnaires"))

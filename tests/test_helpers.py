@@ -19,7 +19,7 @@ def test_delimited_null_marker(spark, tmp_path):
     assert got == {"a1": ("", None), "a2": (None, 30.0)}
 
 
-def test_pages_and_enumerator_list(spark):
+def test_pages(spark):
     df = spark.createDataFrame([(f"a{k:02d}", "s", "open" if k < 8 else "done", "e", k % 3) for k in range(10)],
                                "id string, survey_id string, status string, enumerator_id string, priority int")
 
@@ -29,10 +29,24 @@ def test_pages_and_enumerator_list(spark):
 
     assert page(size=4) == ["a00", "a03", "a06", "a09"] and page(size=4, offset=4) == ["a01", "a04", "a07", "a02"]
     assert page(status="done") == ["a09", "a08"] and page(enumerator_id="f") == []
-    people = spark.createDataFrame(
-        [("u1", "ENQ2", "Dakar", '["CATI"]'), ("u2", "ENQ1", "Dakar", "[]"), ("u3", "ENQ3", "Thies", None)],
-        "user_id string, matricule string, base_zone string, certified_services string")
-    assert [r.user_id for r in fieldwork.enumerator_list(people, zone="Dakar", service="CAPI").collect()] == ["u2"]
+
+
+def test_enumerator_list(spark):
+    rows = [("u1", "ENQ2", "Dakar", '["CATI"]'), ("u2", "ENQ1", "Dakar", "[]"), ("u3", "ENQ3", "Thies", None),
+            ("u4", None, "dakar", '["CAPI","CATI"]'), ("u5", "ENQ2", "Dakar", "all"), ("u0", "ENQ2", None, '{"CATI": 1}')]
+    people = spark.createDataFrame([(*r, 5, False, "inactive") for r in rows],
+                                   "user_id string, matricule string, base_zone string, certified_services string, "
+                                   "daily_capacity bigint, training_completed boolean, status string")
+
+    def listed(**choice):
+        got = sorted(fieldwork.enumerator_list(people, **choice).collect())
+        assert [r.position for r in got] == list(range(1, len(got) + 1))
+        return [(r.user_id, r.certified_services) for r in got]
+
+    assert listed() == [("u2", []), ("u0", []), ("u1", ["CATI"]), ("u5", []), ("u3", []), ("u4", ["CAPI", "CATI"])]
+    assert [u for u, _ in listed(zone="Dakar")] == ["u2", "u1", "u5"]
+    assert [u for u, _ in listed(service="capi")] == ["u2", "u3", "u4"]
+    assert [u for u, _ in listed(zone="Dakar", service="CATI")] == ["u2", "u1"]
 
 
 def test_grouped_measures(spark):
