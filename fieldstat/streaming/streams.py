@@ -7,21 +7,23 @@ same checkpoint never re-reads committed input.
 
 Keyed state (latest version of an id, first interview per device id) is a
 streaming aggregation whose state store lives in the checkpoint; each
-micro-batch emits the keys it changed (update mode). The emitted rows go to an
-append-only change log, one folder per epoch written with overwrite, so a
-re-run of an epoch after a failure replaces its own folder and nothing else.
-The current table is the newest emission per key of that log.
+micro-batch emits the keys it changed (update mode). Tables derived from them are
+updated from these changes alone: what a changed row said before is looked up and taken
+back, what it says now is added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstat.plans.silver import silver_paradata_session
 from fieldstat.sources.bronze import table_path
 from fieldstat.sources.contracts import CONTRACTS
-from fieldstat.storage import exists, is_folder
+from fieldstat.storage import is_folder
+from fieldstat.streaming.change_log import ChangeLog, newest
 
 USABLE = ("completed", "submitted", "validated")
 
@@ -76,51 +78,29 @@ def bronze_stream_ingest(spark: SparkSession, root: str, work: str,
     return out_df
 
 
-# -- keyed state with a change log ----------------------------------------------------
-
-
-def _log_epochs(out: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite") \
-            .parquet(f"{out}/epoch={epoch}")
-    return write
-
-
-def run_keyed(updates: DataFrame, out: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode into an epoch change log."""
-    q = (updates.writeStream.outputMode("update").foreachBatch(_log_epochs(out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_completion(q)
-
-
-def current_from_log(spark: SparkSession, out: str, key: str, schema: str) -> DataFrame:
-    """Newest emission per key of an epoch change log."""
-    if not exists(spark, out):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(out)
-    w = Window.partitionBy(key).orderBy(F.col("_epoch").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_epoch")
+# -- keyed state ------------------------------------------------------------------------
 
 
-def _version_key():
-    return F.struct(F.col("_ingested_at"), F.col("_batch_id"))
+def run_epochs(updates: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode; ``process`` gets the changed keys of each epoch."""
+    run_to_completion(updates.writeStream.outputMode("update").foreachBatch(process)
+                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def latest_versions(stream: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def latest_versions(stream: DataFrame, key: str, columns: list[str], *more: Column) -> DataFrame:
     """Streaming state: the latest version (by load time, then batch id) of every key."""
     value = F.struct(*[F.col(c) for c in columns], F.col("_ingested_at"), F.col("_batch_id"))
-    return stream.groupBy(key).agg(F.max_by(value, _version_key()).alias("v")).select(key, "v.*")
+    return stream.groupBy(key).agg(F.max_by(value, F.struct("_ingested_at", "_batch_id")).alias("v"), *more).select(
+        key, "v.*", *[F.col(c) for c in ("owners",) if more])
 
 
 def interview_current_merge(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Upsert the interview change stream into a current-state table keyed by id."""
-    cols = ["status", "updated_at"]
-    run_keyed(latest_versions(stream_source(spark, root, "interviews"), "id", cols),
-              f"{work}/interviews_current", f"{work}/checkpoints/interviews_current")
-    cur = current_from_log(spark, f"{work}/interviews_current", "id",
-                           "id string, status string, updated_at timestamp_ntz, "
-                           "_ingested_at timestamp_ntz, _batch_id string")
-    return cur.select("id", "_batch_id", "status", "updated_at")
+    log = ChangeLog(spark, f"{work}/interviews_current", "id string, status string, updated_at timestamp_ntz, "
+                    "_ingested_at timestamp_ntz, _batch_id string", newest("id"))
+    run_epochs(latest_versions(stream_source(spark, root, "interviews"), "id", ["status", "updated_at"]), log.add,
+               f"{work}/checkpoints/interviews_current")
+    return log.fold().select("id", "_batch_id", "status", "updated_at")
 
 
 def idempotent_interview_start(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -129,29 +109,41 @@ def idempotent_interview_start(spark: SparkSession, root: str, work: str) -> Dat
     state = s.groupBy("client_uuid").agg(
         F.min_by("id", F.struct("created_at", "id")).alias("kept_id"),
         F.collect_set("id").alias("ids"))
-    run_keyed(state, f"{work}/interview_starts", f"{work}/checkpoints/interview_starts")
-    cur = current_from_log(spark, f"{work}/interview_starts", "client_uuid",
-                           "client_uuid string, kept_id string, ids array<string>")
-    return cur.select("client_uuid", "kept_id", F.size("ids").cast("bigint").alias("ids"),
-                      (F.size("ids") > 1).alias("duplicate"))
-
+    log = ChangeLog(spark, f"{work}/interview_starts", "client_uuid string, kept_id string, ids array<string>", newest("client_uuid"))
+    run_epochs(state, log.add, f"{work}/checkpoints/interview_starts")
+    return log.fold().select("client_uuid", "kept_id", F.size("ids").cast("bigint").alias("ids"),
+                             (F.size("ids") > 1).alias("duplicate"))
 
-PARADATA_COLUMNS = ["interview_id", "event_type", "question_code", "occurred_at", "duration_ms"]
 
-
-def paradata_events(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Current version of every device event, maintained from the paradata stream."""
-    run_keyed(latest_versions(stream_source(spark, root, "paradata"), "id", PARADATA_COLUMNS),
-              f"{work}/paradata_current", f"{work}/checkpoints/paradata_current")
-    return current_from_log(spark, f"{work}/paradata_current", "id",
-                            "id string, interview_id string, event_type string, question_code string, "
-                            "occurred_at timestamp_ntz, duration_ms bigint, _ingested_at timestamp_ntz, "
-                            "_batch_id string")
+EVENTS = ("id string, interview_id string, event_type string, question_code string, occurred_at timestamp_ntz, "
+          "duration_ms bigint, _ingested_at timestamp_ntz, _batch_id string, owner string")
 
 
 def paradata_session_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Per-interview session statistics over the deduplicated event stream."""
-    return silver_paradata_session(paradata_events(spark, root, work))
+    """Per-interview session statistics, kept up to date from the event stream.
+
+    Events are stored by interview, each in its latest version. An epoch counts anew only the interviews that its events
+    belong to, or belonged to in an earlier version.
+    """
+    events = ChangeLog(spark, f"{work}/paradata_events", EVENTS, newest("owner", "id"), key="owner")
+    columns = [c.split()[0] for c in EVENTS.split(", ")][1:6]
+    counted = silver_paradata_session(spark.createDataFrame([], EVENTS))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counted.schema)
+    sessions = ChangeLog(spark, f"{work}/paradata_sessions", schema, newest("interview_id"))
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        events.add(batch.withColumn("owner", F.explode("owners")).drop("owners"), epoch)
+        touched = batch.select(F.explode("owners").alias("owner")).distinct()
+        own = events.table(before=epoch + 1, touching=touched).where("interview_id = owner")
+        stats = silver_paradata_session(own.drop("owner"))
+        # An interview that lost all its events keeps a row without a count.
+        sessions.add(touched.select(F.col("owner").alias("interview_id")).join(stats, "interview_id", "left"), epoch)
+
+    owners = F.collect_set("interview_id").alias("owners")
+    run_epochs(latest_versions(stream_source(spark, root, "paradata"), "id", columns, owners), process,
+               f"{work}/checkpoints/paradata_events")
+    events.fold()
+    return sessions.fold().where("event_count IS NOT NULL")
 
 
 def late_paradata_events(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -176,15 +168,28 @@ def late_paradata_events(spark: SparkSession, root: str, work: str) -> DataFrame
 
 
 def rolling_usable_rate(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Seven-day rolling count and daily rate of usable interviews per survey."""
-    cols = ["survey_id", "status", "started_at"]
-    run_keyed(latest_versions(stream_source(spark, root, "interviews"), "id", cols),
-              f"{work}/interviews_rate", f"{work}/checkpoints/interviews_rate")
-    cur = current_from_log(spark, f"{work}/interviews_rate", "id",
-                           "id string, survey_id string, status string, started_at timestamp_ntz, "
-                           "_ingested_at timestamp_ntz, _batch_id string")
-    usable = cur.where(F.col("status").isin(*USABLE) & F.col("started_at").isNotNull())
-    days = usable.select("survey_id", F.explode(F.sequence(
-        F.to_date("started_at"), F.date_add(F.to_date("started_at"), 6))).alias("day"))
-    return days.groupBy("survey_id", "day").agg(F.count(F.lit(1)).alias("usable7")).withColumn(
+    """Seven-day rolling count and daily rate of usable interviews per survey, from stored daily counts.
+
+    A changed interview takes one off the day that it counted for before, and adds one to the day that it counts for now.
+    """
+    interviews = ChangeLog(spark, f"{work}/interviews_rate", "id string, survey_id string, status string, started_at timestamp_ntz, "
+                           "_ingested_at timestamp_ntz, _batch_id string", newest("id"), key="id")
+    days = ChangeLog(spark, f"{work}/usable_days", "survey_id string, day date, usable bigint",
+                     lambda rows: rows.groupBy("survey_id", "day").agg(F.sum("usable").alias("usable")))
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.where(F.col("status").isin(*USABLE) & F.col("started_at").isNotNull()).select(
+            "survey_id", F.to_date("started_at").alias("day"), F.lit(sign).cast("bigint").alias("usable"))
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        before = interviews.table(before=epoch, touching=batch)
+        days.add(days.merge(counted(batch, 1).unionByName(counted(before, -1))).where("usable <> 0"), epoch)
+        interviews.add(batch, epoch)
+
+    run_epochs(latest_versions(stream_source(spark, root, "interviews"), "id", ["survey_id", "status", "started_at"]), process,
+               f"{work}/checkpoints/interviews_rate")
+    interviews.fold()
+    rolling = days.fold().where("usable > 0").select(
+        "survey_id", "usable", F.explode(F.sequence("day", F.date_add("day", 6))).alias("day"))
+    return rolling.groupBy("survey_id", "day").agg(F.sum("usable").alias("usable7")).withColumn(
         "rate", F.col("usable7") / F.lit(7.0))

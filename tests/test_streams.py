@@ -68,3 +68,27 @@ def test_second_load_is_merged_once(spark, tmp_path):
     rate = {(r.survey_id, r.day): r.usable7 for r in jobs.rolling_usable_rate(spark, root, work).collect()}
     assert rate[("s1", T.date())] == 3 and rate[("s1", T.date() + dt.timedelta(days=6))] == 3
     assert ("s1", T.date() + dt.timedelta(days=7)) not in rate
+
+
+def test_derived_tables_take_back_what_changed(spark, tmp_path):
+    """Five loads change days, surveys, statuses and events; each result equals a full count of the current rows."""
+    root, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    day = dt.timedelta(days=1)
+    for k in range(5):
+        load, batch = L1 + k * day, f"bronze_2026030{k + 1}T020000Z"
+        visits = [interview(load, batch, f"i{j}", "completed" if (j + k) % 3 else "rejected", f"u{j}", T, f"s{(j * k) % 2}")
+                  | {"started_at": T + (j * k % 4) * day} for j in range(k, 8)]
+        land(spark, root, "interviews", visits, k)
+        # The event e1 moves from one interview to another; the first one is then left without any.
+        land(spark, root, "paradata", [event(load, batch, f"e{j}", f"i{j if j > 1 else 10 + k}", "answer_saved" if j % 2 else "answer_changed",
+                                             T + k * day) for j in range(1, 6 - k % 2)], k)
+        rates = {(r.survey_id, r.day): r.usable7 for r in jobs.rolling_usable_rate(spark, root, work).collect()}
+        current = jobs.interview_current_merge(spark, root, work).count()
+        assert current == 8
+        fresh = jobs.rolling_usable_rate(spark, root, f"{work}-{k}").collect()
+        assert rates == {(r.survey_id, r.day): r.usable7 for r in fresh} and rates
+        sessions = {tuple(r) for r in jobs.paradata_session_stream(spark, root, work).collect()}
+        assert sessions == {tuple(r) for r in jobs.silver_paradata_session(spark, root).collect()}
+        assert {s for s in (r[0] for r in sessions) if len(s) > 2} == {f"i{10 + k}"}
+    kinds = os.listdir(f"{work}/interviews_current")
+    assert "kind=base" in kinds     # the changes were folded on the way
