@@ -189,7 +189,7 @@ def quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The 19 data-quality checks on the gold tables, failing rows and pass flag each."""
     from fieldstat.plans import quality
     wh = Warehouse.of(spark, root, as_of)
-    return quality.run_quality_checks(spark, wh.checkpointed_gold(), wh.as_of)
+    return quality.run_quality_checks(spark, wh.stored_gold(), wh.as_of)
 
 
 def quality_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -229,29 +229,21 @@ def enumerator_performance(interviews: DataFrame, open_load: DataFrame, survey_i
 def survey_fieldwork_progress(surveys: DataFrame, interviews: DataFrame,
                               assignments: DataFrame) -> DataFrame:
     """Fieldwork progress per survey broken down by interview status, service and assignment status."""
+    # Interviews are counted once, by all that any breakdown asks for; the breakdowns add up these few counts.
+    counted = interviews.groupBy("survey_id", "status", "collection_service").agg(F.count(F.lit(1)).alias("n"))
     usable = F.col("status").isin(*USABLE_STATUSES)
-    by_status = interviews.groupBy("survey_id", F.col("status").alias("value")).agg(
-        F.count(F.lit(1)).alias("count")).withColumn("dimension", F.lit("interview_status"))
-    by_service = interviews.where(usable).groupBy(
-        "survey_id", F.col("collection_service").alias("value")).agg(
-        F.count(F.lit(1)).alias("count")).withColumn("dimension", F.lit("collection_service"))
-    by_assignment = assignments.groupBy("survey_id", F.col("status").alias("value")).agg(
-        F.count(F.lit(1)).alias("count")).withColumn("dimension", F.lit("assignment_status"))
-    usable_n = interviews.where(usable).groupBy("survey_id").agg(F.count(F.lit(1)).alias("_u"))
-    target = F.col("target_sample")
-    totals = (surveys.select(F.col("id").alias("survey_id"), "target_sample")
-              .join(usable_n, "survey_id", "left")
-              .select("survey_id", F.lit("total").alias("dimension"), F.lit("usable").alias("value"),
-                      F.coalesce("_u", F.lit(0)).cast("bigint").alias("count"),
-                      F.when(target.isNotNull() & (target != 0),
-                             F.bround(F.coalesce("_u", F.lit(0)) / target, 3)).alias("completion")))
-    parts = [p.select("survey_id", "dimension", "value", "count",
-                      F.lit(None).cast("double").alias("completion"))
-             for p in (by_status, by_service, by_assignment)]
-    out = totals
-    for p in parts:
-        out = out.unionByName(p)
-    return out.select("survey_id", "dimension", "value", "count", "completion")
+    row = lambda dimension, value: F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
+    breakdowns = F.array_compact(F.array(
+        row("interview_status", F.col("status")), F.when(usable, row("collection_service", F.col("collection_service"))),
+        F.when(usable, row("total", F.lit("usable")))))
+    tasks = assignments.groupBy("survey_id", F.col("status").alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
+        "survey_id", F.lit("assignment_status").alias("dimension"), "value", "n")
+    every = surveys.select(F.col("id").alias("survey_id"), F.lit("total"), F.lit("usable"), F.lit(0).cast("bigint"))
+    rows = counted.select("survey_id", "n", F.inline(breakdowns)).select("survey_id", "dimension", "value", "n") \
+        .union(tasks).union(every).groupBy("survey_id", "dimension", "value").agg(F.sum("n").alias("count"))
+    target = F.when(F.col("dimension") == "total", F.nullif("target_sample", F.lit(0)))
+    return rows.join(surveys.select(F.col("id").alias("survey_id"), "target_sample"), "survey_id", "left").select(
+        "survey_id", "dimension", "value", "count", F.bround(F.col("count") / target, 3).alias("completion"))
 
 
 def flagged_interviews(interviews: DataFrame, survey_id: str, threshold: float = LOW_SCORE,

@@ -138,8 +138,10 @@ def warehouse_refresh(spark: SparkSession, root: str, publish_dir: str, as_of: d
         return out
 
     def materialize_silver():
+        # What is built later, gold included, reads the tables written here. Answers are stored with the
+        # question and interview columns that the facts need.
         for name in SILVER_TABLES:
-            getattr(wh, name).write.mode("overwrite").parquet(f"{run_dir}/silver/{name}")
+            wh.store("answer_detail" if name == "silver_answer" else name, f"{run_dir}/silver/{name}")
 
     def materialize_gold():
         written = {}

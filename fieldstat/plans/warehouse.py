@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldstat.operators.dedup import latest
 from fieldstat.plans import device_answers, fieldwork, gold, marts, rules, silver
-from fieldstat.session import apply_conf, checkpoint_dir
+from fieldstat.session import apply_conf, scratch_dir
 from fieldstat.storage import contents_of
 from fieldstat.sources.bronze import read_bronze
 from fieldstat.sources.contracts import CONTRACTS
@@ -211,17 +211,21 @@ class Warehouse:
                  "fact_answer", "fact_fieldwork_daily", "fact_sample_coverage", "fact_quota"]
         return {n: getattr(self, n) for n in names}
 
-    def checkpointed_gold(self) -> dict[str, DataFrame]:
-        """Gold tables with the two facts written once to the checkpoint folder.
+    def store(self, name: str, path: str) -> None:
+        """Write a table to ``path``; tables that are built from now on read it there."""
+        table = getattr(self, name)
+        table.write.mode("overwrite").parquet(path)
+        self.__dict__[name] = self.spark.read.schema(table.schema).parquet(path)
 
-        Jobs that read the facts many times (the quality checks) then scan the
-        written rows instead of re-running the silver joins for every read.
+    def stored_gold(self) -> dict[str, DataFrame]:
+        """Gold tables whose two facts are written once, for jobs that read them many times (the quality checks).
+
+        Each read then scans only the columns that it needs.
         """
-        checkpoint_dir(self.spark)
-        tables = self.gold_tables()
-        for name in ("fact_interview", "fact_answer"):
-            tables[name] = tables[name].checkpoint(eager=True)
-        return tables
+        own = Warehouse(self.spark, self.root, self.as_of)
+        for name in ("silver_interview", "fact_interview", "fact_answer"):
+            own.store(name, scratch_dir(self.spark, name))
+        return own.gold_tables()
 
     # -- marts ----------------------------------------------------------------
     @cached_property
