@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and works on all that the stage before it kept.
 ``folder`` holds the tables ``labels`` and ``benchmark``. All stages but the last return the
-columns of the documents (doc_id, text and source are used; others pass through).
+columns of the documents (doc_id, text and source are used; others pass through). Rows may lack an id, a text or a
+source or share an id: different texts stay different documents. Without documents every stage returns none.
 """
 
 from __future__ import annotations
@@ -66,7 +67,11 @@ def weighted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every document; repeated documents share a shard where it has room."""
+    """Add ``shard`` and ``slot`` to every document, in place of columns of these names.
+
+    Repeated documents share a shard where it has room.
+    """
+    docs = docs.drop("shard", "slot")
     copy = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("doc_id"))
     rows = docs.withColumn("_text", F.xxhash64("text")).withColumn("_row", F.struct("doc_id", "_text", copy.alias("copy")))
     link = F.when(F.col("text").isNotNull(), F.hex("_text"))

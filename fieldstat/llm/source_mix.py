@@ -86,12 +86,16 @@ def route(supply: dict[Pattern, int], quotas: dict[str | None, float], most: int
 def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int = 0) -> DataFrame:
     """Add ``copies`` (0 to ``most``), how often the mix uses each row, to ``docs`` (doc_id, size, sources).
 
+    Other columns stay, but one named copies is replaced.
+
     ``sources`` lists the sources that a row belongs to; null and repeated entries are allowed, an empty
     or null list is never used. Each pattern's rows are taken whole, in seeded order, and those that are
     too long for what is left are passed over. When no row fits any more, the one that comes nearest to
     what is left is added. The number of distinct patterns, not of rows, must fit in the driver.
     """
-    rows = write_and_read_thin(docs.withColumn("sources", F.array_sort(F.array_distinct("sources"))), "sizes")
+    others = [c for c in docs.columns if c not in ("doc_id", "size", "sources")]
+    rows = write_and_read_thin(docs.select("doc_id", "size", F.array_sort(F.array_distinct("sources")).alias("sources"),
+                                           *([F.struct(*others).alias("_others")] if others else [])), "sizes")
     patterns = rows.groupBy("sources").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     supply = {tuple(r["sources"]): r["size"] for r in patterns if r["sources"] and r["size"]}
     given = route(supply, quotas, most)
@@ -113,7 +117,7 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], most: int, seed: int =
             .select("sources", F.col("best.before").alias("last")))
     more = F.col("more") | F.coalesce((F.col("before") == F.col("last")) & (F.col("size") > 0), F.lit(False))
     return ranked.join(F.broadcast(last), "sources", "left").select(
-        *docs.columns, (F.coalesce("full", F.lit(0)) + more.cast("int")).alias("copies"))
+        *[F.col("_others")[c].alias(c) if c in others else c for c in docs.columns if c != "copies"], (F.coalesce("full", F.lit(0)) + more.cast("int")).alias("copies"))
 
 
 def _rounds(rows: DataFrame) -> DataFrame:

@@ -43,12 +43,12 @@ def test_mix_comes_near_its_quotas(spark):
     rows = [(i, i % 97, ["a"] if i % 2 else ["b", None, "b"]) for i in range(600)] + [(1, 50, None), (2, 50, []),
                                                                                    (None, 7, ["a"])]
     docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>").withColumn("rest", F.lit("x"))
-    found = mix(docs.drop("rest"), {"a": 20_000.0, "b": 3000.0, None: 1000.0}, 2).collect()
-    assert len(found) == len(rows) and all(0 <= r.copies <= 2 for r in found)
+    found = mix(docs, {"a": 20_000.0, "b": 3000.0, None: 1000.0}, 2).collect()
+    assert len(found) == len(rows) and all(0 <= r.copies <= 2 and r.rest == "x" for r in found)
     taken = lambda s: sum(r.size * r.copies for r in found if r.sources and s in r.sources)
     assert abs(taken("a") - 20_000) < 20 and abs(taken("b") - 4000) < 20
     assert not any(r.copies for r in found if not r.sources)
-    assert mix(docs.drop("rest").limit(0), {"a": 5.0}, 2).count() == 0
+    assert mix(docs.limit(0), {"a": 5.0}, 2).count() == 0
 
 
 def test_a_long_document_does_not_end_the_mix(spark):
@@ -92,6 +92,10 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
         kept.append({r.doc_id for r in docs.collect()})
     good = set(range(120))
     assert kept == [good | {160, 161}, good | {161}, good]
+    again = pipeline.sharded_documents(spark, docs.withColumns({"shard": F.lit("old"), "rest": F.lit(1)}), str(tmp_path))
+    assert again.columns == [*docs.columns, "rest", "shard", "slot"] and {r.shard for r in again.collect()} == set(range(8))
+    for _, stage in pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
     final = pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in final} <= good and len(final) > 120
     counts = [sum(r["shard"] == s for r in final) for s in range(8)]
@@ -105,10 +109,10 @@ def test_different_texts_with_one_id_stay(spark, tmp_path):
     rows = [(None if i % 2 else 7, text(i), "s") for i in range(12)] + [(7, text(0), "s"), (8, text(1), "s")]
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame(rows + [(7, text(99) + " " + passage, "s")], "doc_id long, text string, source string")
-    different = pipeline.different_documents(spark, docs, str(tmp_path)).localCheckpoint()
+    different = pipeline.different_documents(spark, docs, str(tmp_path)).cache()
     assert sorted(r.text for r in different.collect()) == sorted([*map(text, range(12)), text(99) + " " + passage])
     assert different.where("doc_id = 8").count() == 1
-    clean = pipeline.uncontaminated_documents(spark, different, str(tmp_path)).localCheckpoint()
+    clean = pipeline.uncontaminated_documents(spark, different, str(tmp_path)).cache()
     assert sorted(r.text for r in clean.collect()) == sorted(text(i) for i in range(12))
     taken = pipeline.weighted_documents(spark, clean, str(tmp_path)).collect()
     assert len(taken) == 18 and {r.text for r in taken} == {text(i) for i in range(12)}
