@@ -23,21 +23,21 @@ from pyspark.sql import functions as F
 from fieldstat.llm.common import distinct, mixed, read_table, text_blocks, write_and_read_thin
 
 ORDER = 4
-RAREST = 1e-6       # share of a language's n-grams below which one is left out: at most a million are kept
 SPACE = 32
-_LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """(text number, character): lower-case letters, with one space around and between words.
 
-    Characters beyond 16 bits keep their lower 16 bits.
+    Letters beyond 16 bits get one of the codes that no letter of 16 bits has.
     """
     own = [(t or "").lower() for t in texts]
     codes = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), np.uint32)
     doc = np.repeat(np.arange(len(own)), [len(t) for t in own])
-    letter = (codes > 0xFFFF) | _LETTER[codes & 0xFFFF]
-    codes = np.where(letter, codes & 0xFFFF, SPACE).astype(np.uint64)
+    letter = _LETTER[codes]
+    codes = np.where(codes > 0xFFFF, 0xD800 + codes % 0x2100, codes)
+    codes = np.where(letter, codes, SPACE).astype(np.uint64)
     ends = np.r_[doc[1:] != doc[:-1], True] if len(doc) else np.empty(0, bool)
     # A space is kept after a letter of the same text; a text ends with one.
     keep = letter | np.r_[False, letter[:-1]] & np.r_[False, doc[1:] == doc[:-1]] if len(doc) else letter
@@ -134,57 +134,56 @@ def _rows(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: flo
     return np.where((keys[at] == wanted)[:, None], values[at], missing)
 
 
-def fit(docs: DataFrame, rarest: float = RAREST) -> LanguageModels | None:
-    """Models of all languages in ``docs`` (lang, text); null if there is none.
+def _shorter(gram: str, length: int) -> Column:
+    """The last ``length`` characters of an n-gram."""
+    return F.col(gram).bitwiseAND(F.lit((1 << 16 * length) - 1))
 
-    All texts are counted. N-grams rarer than ``rarest`` of their language's are left out, which bounds
-    the models: one language cannot have more than 1 / ``rarest`` n-grams of a length.
+
+def _fetched(rows: DataFrame, value: str, langs: list[str], fill: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of ``rows`` (lang, key, ``value``) and the logarithms of their values by language."""
+    place = F.array_position(F.array(*[F.lit(v) for v in langs]), F.col("lang")) - 1
+    table = rows.select(place.cast("int").alias("lang"), "key", F.log(value).cast("float").alias("log")).toArrow()
+    keys, at = np.unique(table["key"].to_numpy().view(np.uint64), return_inverse=True)
+    out = np.full((len(keys), len(langs)), fill, np.float32)
+    out[at, table["lang"].to_numpy()] = table["log"].to_numpy()
+    return keys, out
+
+
+def fit(docs: DataFrame) -> LanguageModels | None:
+    """Interpolated Kneser-Ney models of all languages in ``docs`` (lang, text); null if there is none.
+
+    All texts and all their n-grams count. Counts, discounts and probabilities are aggregates; only the finished
+    models are fetched. They grow with the number of different sequences of four letters.
     """
-    counts = write_and_read_thin(count_grams(docs), "grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("all"))
-    common = counts.join(totals, "lang").where(F.col("n") >= F.col("all") * rarest)
-    table = common.select("lang", "gram", "n").toPandas()
-    if table.empty:
+    levels = [write_and_read_thin(count_grams(docs), "grams")]
+    langs = sorted(r["lang"] for r in levels[0].select("lang").distinct().collect())
+    if not langs:
         return None
-    langs = sorted(table["lang"].unique())
-    table["lang"] = table["lang"].map({v: k for k, v in enumerate(langs)})
-    table["gram"] = table["gram"].to_numpy().view(np.uint64)
     # Shorter n-grams count the different characters that stand before them.
-    by_length = [table]
     for length in range(ORDER - 1, 0, -1):
-        longer = by_length[0].assign(gram=by_length[0]["gram"] & np.uint64((1 << 16 * length) - 1))
-        by_length.insert(0, longer.groupby(["lang", "gram"], as_index=False).agg(n=("n", "size")))
-    letters = max(len(by_length[0]["gram"].unique()), 1) + 1
-    grams, logs, contexts, weights, lower = [], [], [], [], {}
-    for length, own in enumerate(by_length, 1):
-        once, twice = (own["n"] == 1).sum(), (own["n"] == 2).sum()
+        levels.insert(0, write_and_read_thin(levels[0].groupBy("lang", _shorter("gram", length).alias("gram")).agg(
+            F.count(F.lit(1)).alias("n")), "grams"))
+    letters = levels[0].select("gram").distinct().count() + 1
+    lower = levels[0].select("lang", F.col("gram").alias("end"), F.lit(1 / letters).alias("below"))
+    grams, logs, contexts, weights = [], [], [], []
+    for length, own in enumerate(levels, 1):
+        once, twice = own.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
         discount = once / (once + 2 * twice) if once and twice else 0.5
-        own = own.assign(context=own["gram"] >> np.uint64(16))
-        seen = own.groupby(["lang", "context"])["n"].agg(["sum", "size"])
-        weight = discount * seen["size"] / seen["sum"]
-        keys = pd.MultiIndex.from_frame(own[["lang", "context"]])
-        below = 1 / letters if length == 1 else lower.reindex(pd.MultiIndex.from_arrays(
-            [own["lang"], own["gram"] & np.uint64((1 << 16 * (length - 1)) - 1)])).to_numpy()
-        p = (own["n"] - discount).to_numpy() / seen["sum"].reindex(keys).to_numpy()
-        p += weight.reindex(keys).to_numpy() * below
-        lower = pd.Series(p, pd.MultiIndex.from_frame(own[["lang", "gram"]]))
-        place = lambda frame, key, value, fill: _matrix(frame["lang"], frame[key], value, len(langs), fill)
-        g, values = place(own, "gram", np.log(p), np.nan)
+        own = own.withColumns({"context": F.shiftrightunsigned("gram", 16), "end": _shorter("gram", max(1, length - 1))})
+        seen = own.groupBy("lang", "context").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"))
+        seen = seen.withColumn("weight", F.lit(discount) * F.col("kinds") / F.col("all"))
+        p = (F.col("n") - F.lit(discount)) / F.col("all") + F.col("weight") * F.col("below")
+        found = write_and_read_thin(own.join(seen, ["lang", "context"]).join(lower, ["lang", "end"])
+                                    .select("lang", F.col("gram").alias("key"), p.alias("p")), "probabilities")
+        lower = found.select("lang", F.col("key").alias("end"), F.col("p").alias("below"))
+        g, values = _fetched(found, "p", langs, np.nan)
         grams.append(g), logs.append(values)
         if length > 1:
-            c, values = place(weight.reset_index(name="w"), "context", np.log(weight.to_numpy()), 0.0)
+            c, values = _fetched(seen.select("lang", F.col("context").alias("key"), "weight"), "weight", langs, 0.0)
             contexts.append(c), weights.append(values)
     return LanguageModels(langs, grams, logs, contexts, weights, float(np.log(discount / letters / 100)))
 
 
-def _matrix(lang: pd.Series, key: pd.Series, value: np.ndarray, langs: int,
-            fill: float) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(key.to_numpy(), return_inverse=True)
-    out = np.full((len(keys), langs), fill)
-    out[at, lang.to_numpy()] = value
-    return keys, out
-
-
 def identify(models: LanguageModels, text: str = "text") -> Column:
     """Struct of lang, score (0 to 1) and entropy; lang is ``und`` for a text without letters.
 
@@ -203,7 +202,9 @@ def identify(models: LanguageModels, text: str = "text") -> Column:
 
 
 def predict(docs: DataFrame, learn: Column, accept: float = 0.999) -> DataFrame:
-    """Add lang_pred, score and rejected to ``docs`` (doc_id, text, lang); other columns but text stay.
+    """Add lang_pred, score and rejected to ``docs`` (doc_id, text, lang), in place of columns of these names.
+
+    Other columns but text stay.
 
     Models are fitted to the rows where ``learn`` holds. A text is rejected if its best language spells it
     with a higher cross-entropy than ``accept`` of the learnt texts of that language have, or if

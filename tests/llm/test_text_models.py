@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fieldstat.llm import language_id, quality_classifier
@@ -52,15 +53,55 @@ def test_quality_without_both_labels(spark):
 def test_language_of_texts_held_out(spark):
     draw = random.Random(2)
     rows = [(i, prose(draw, lang, draw.randint(2, 50)), lang) for i in range(200) for lang in WORDS]
-    rows += [(900, None, "en"), (901, "12 !?", "fr"), (902, "", None), (903, "ж" * 50, None)]
+    rows += [(900, None, "en"), (901, "12 !?", "fr"), (902, "", None), (903, "ж" * 50, None), (904, "😀 😀", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
-    found = language_id.predict(docs.drop("score"), F.col("doc_id") % 3 > 0).collect()
+    found = language_id.predict(docs, F.col("doc_id") % 3 > 0).collect()
     assert len(found) == len(rows)
     assert all(r.lang_pred == r.lang for r in found if r.doc_id < 200)
     assert all(0 <= r.score <= 1 for r in found)
-    assert {r.doc_id for r in found if r.lang_pred == "und"} == {900, 901, 902}
+    assert {r.doc_id for r in found if r.lang_pred == "und"} == {900, 901, 902, 904}
     assert next(r for r in found if r.doc_id == 903).rejected
-    assert {r.lang_pred for r in language_id.predict(docs.drop("score"), F.lit(False)).collect()} == {"und"}
+    assert {r.lang_pred for r in language_id.predict(docs, F.lit(False)).collect()} == {"und"}
+
+
+def plain_kneser_ney(texts):
+    """log p of the last letter of every four, from sets and dictionaries. Returns a function of (lang, four letters)."""
+    grams = {4: collections.Counter()}
+    for lang, text in texts:
+        spelt = "   " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+        grams[4].update((lang, spelt[i:i + 4]) for i in range(len(spelt) - 3))
+    for n in (3, 2, 1):
+        grams[n] = collections.Counter((lang, g[1:]) for lang, g in grams[n + 1])
+    letters = len({g for _, g in grams[1]}) + 1
+    cut = {}
+    for n, own in grams.items():
+        once, twice = (list(own.values()).count(k) for k in (1, 2))
+        cut[n] = once / (once + 2 * twice) if once and twice else 0.5
+
+    def p(lang, gram):
+        n = len(gram)
+        if not n:
+            return 1 / letters
+        after = [c for (own, g), c in grams[n].items() if own == lang and g[:-1] == gram[:-1]]
+        if not after:
+            return p(lang, gram[1:])
+        seen = grams[n][lang, gram]
+        return (max(seen - cut[n], 0) + cut[n] * len(after) * p(lang, gram[1:])) / sum(after)
+    return p, grams[4]
+
+
+def test_models_equal_plain_kneser_ney(spark):
+    draw = random.Random(6)
+    texts = [(lang, prose(draw, lang, 8)) for lang in WORDS for _ in range(6)] + [("en", "𠀀𠀁 𠀀"), ("fr", "a1b")]
+    models = language_id.fit(spark.createDataFrame(texts, "lang string, text string"))
+    # Letters beyond 16 bits count like any other rare letters.
+    p, grams = plain_kneser_ney([t for t in texts if "𠀀" not in t[1]] + [("en", "ꀀꀁ ꀀ")])
+    known = sorted({g for _, g in grams if "ꀀ" not in g and "ꀁ" not in g})
+    packed = np.array([sum(ord(c) << 16 * (3 - i) for i, c in enumerate(g)) for g in known], np.uint64)
+    for k, lang in enumerate(models.langs):
+        expected = [p(lang, g) for g in known]
+        met = np.array([(lang, g) in grams for g in known])
+        assert np.allclose(np.exp(models.log_probabilities(packed)[met, k]), np.array(expected)[met], rtol=1e-4)
 
 
 def counted(text):
