@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -32,12 +32,15 @@ from fieldstat.llm.common import read_table, write_and_read, write_and_read_thin
 
 SUPPORT = 0.3       # share of a host's pages that a class must cover to belong to the template
 WRAPPED = 20        # times as much text as outside makes a marked element the wrapper of the page
+PRINTED = 0.8       # share of a host's pages that a text must be on to belong to the template,
+FEW_PAGES = 5       # if the host has so many pages
 MAIN_SHARE = 0.6    # share of the varying text that an article or main element holds at least to be the main slot
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(script|style|textarea|title|iframe)(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1(?=[\s/>])[^>]*>|\Z))"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?][^>]*>", re.S | re.I)
+    # A quote only counts after an equals sign; elsewhere it is a slip that ends nothing.
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)>|<[/!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -236,12 +239,23 @@ def _own_slot(blocks: list[Block]) -> str:
     return max((p for (p, _), n in held.items() if n == total), key=len, default="")
 
 
-def main_text(html: str | None, slot: str | None) -> str:
-    """The article's blocks, one per line; ``slot`` is the path that the host's template gives."""
+def token_of(path: str, text: str) -> int:
+    """What a text in one place of a template is known by."""
+    return xxhash.xxh64_intdigest(f"{path}\0{text}") - (1 << 63)
+
+
+def main_text(html: str | None, slot: str | None, printed: Collection[int] = ()) -> str:
+    """The article's blocks, one per line.
+
+    ``slot`` is the path that the host's template gives. ``printed`` are the texts that the template itself has there; they are
+    left out, unless the page would lose most of its blocks with them: then it is one of many copies of an article.
+    """
     blocks, nodes = parse(html)
     if not slot or all(n.path != slot for n in nodes):
         slot = _own_slot(blocks)
-    return "\n".join(b.text for b in blocks if not b.node.aside and _inside(b, slot))
+    article = [b for b in blocks if not b.node.aside and _inside(b, slot)]
+    own = [b for b in article if token_of(b.node.path, b.text) not in printed] if len(printed) else article
+    return "\n".join(b.text for b in (own if 2 * len(own) > len(article) else article))
 
 
 def page_tokens(html: str | None) -> Iterator[tuple[str, str | None, int, int]]:
@@ -270,32 +284,33 @@ def host_of(url: str) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slot): the path of the main slot in the template of each host of ``pages`` (host, html).
+    """(host, slot, printed) of the hosts of ``pages`` (host, html): the path of the template's main slot, and its own texts.
 
     Hosts whose pages share nothing, or have no free text, are left out.
     """
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, path, "" if text is None else xxhash.xxh64_hexdigest(text), n, free,
-                     xxhash.xxh64_intdigest(f"{n}:{html}") - (1 << 63))
-                    for host, html in zip(batch["host"], batch["html"], strict=True)
-                    for path, text, n, free in page_tokens(html)]
-            yield pd.DataFrame(rows, columns=["host", "path", "text", "n", "free", "page"])
+            rows = []
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                page = xxhash.xxh64_hexdigest(html or "")
+                rows += [(host, path, None if text is None else token_of(path, text), n, free,
+                          xxhash.xxh64_intdigest(f"{n}:{page}") - (1 << 63)) for path, text, n, free in page_tokens(html)]
+            yield pd.DataFrame(rows, columns=["host", "path", "text", "n", "free", "page"]).astype({"text": "Int64"})
 
     found = pages.select("host", "html").mapInPandas(
-        tokens, "host string, path string, text string, n long, free long, page long")
+        tokens, "host string, path string, text long, n long, free long, page long")
     counted = write_and_read_thin(found.groupBy("host", "path", "text").agg(
         F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("free").alias("free"),
         F.sum(F.col("page").cast("decimal(38,0)")).alias("vector")), "tokens")
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all"))
     # Tokens with the same occurrence vector are one class; the frequent classes are the template.
     classes = counted.groupBy("host", "vector", "pages").agg(F.count(F.lit(1)).alias("tokens"), F.collect_set(
-        F.when((F.col("text") == "") & (F.col("most") == 1), F.struct("path", "free"))).alias("tags"))
+        F.when(F.col("text").isNull() & (F.col("most") == 1), F.struct("path", "free"))).alias("tags"))
     frequent = classes.join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all"))
     # Text that the template itself prints does not count as varying.
-    printed = counted.join(sizes, "host").where((F.col("text") != "") & (F.col("pages") > 1)
-                                                & (F.col("pages") >= SUPPORT * F.col("all"))) \
-        .groupBy("host", F.col("path").alias("inner")).agg(F.sum("free").alias("printed"))
+    repeated = counted.join(sizes, "host").where(F.col("text").isNotNull() & (F.col("pages") > 1)
+                                                 & (F.col("pages") >= SUPPORT * F.col("all")))
+    printed = repeated.groupBy("host", F.col("path").alias("inner")).agg(F.sum("free").alias("printed"))
     tags = frequent.select("host", F.explode("tags").alias("tag")).select("host", "tag.path", "tag.free")
     below = tags.select("host", "path").join(printed, "host").where(
         F.startswith(F.concat("inner", F.lit("/")), F.concat("path", F.lit("/"))))
@@ -306,24 +321,32 @@ def templates(pages: DataFrame) -> DataFrame:
     widest = slots.groupBy("host").agg(F.max("varying").alias("widest"))
     # Without a name, a slot is the right one only if no varying text stays outside it.
     least = F.when(named == 1, MAIN_SHARE).otherwise(1.0) * F.col("widest")
-    return slots.join(widest, "host").where(F.col("varying") >= least).groupBy("host").agg(
+    best = slots.join(widest, "host").where(F.col("varying") >= least).groupBy("host").agg(
         F.max_by("path", F.struct(named, F.length("path"), "path")).alias("slot"))
+    # No more texts than one page can have, as each stands on most pages.
+    fixed_texts = repeated.where((F.col("pages") >= PRINTED * F.col("all")) & (F.col("all") >= FEW_PAGES) & (F.col("free") > 0)) \
+        .groupBy("host").agg(F.collect_set("text").alias("printed"))
+    return best.join(fixed_texts, "host", "left")
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """Add ``main_text`` to every row of ``pages`` (url, html, and others, which stay).
+    """Add ``main_text`` to every row of ``pages`` (url, html, and others, which stay), in place of a column of that name.
 
-    A null or empty page has an empty text. Pages without a readable url share one host.
+    A null or empty page has an empty text. Pages without a readable url share one host. Pages of any length are read whole.
     """
-    rows = pages.withColumn("_host", host_of("url"))
-    found = write_and_read(templates(rows.select(F.col("_host").alias("host"), "html")), "templates") \
-        .withColumnRenamed("host", "_host").withColumnRenamed("slot", "_slot")
+    found = write_and_read(templates(pages.select(host_of("url").alias("host"), "html")), "templates")
+    name = "template"
+    while name in pages.columns:
+        name += "_"
+    found = found.select(F.struct(*found.columns).alias(name))
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, s) for h, s in zip(html, slot, strict=True)], dtype=object)
+    def text(html: pd.Series, slot: pd.Series, printed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, s, () if p is None else set(p))
+                          for h, s, p in zip(html, slot, printed, strict=True)], dtype=object)
 
-    return rows.join(found, "_host", "left").withColumn("main_text", text("html", "_slot")).drop("_host", "_slot")
+    return pages.join(found, host_of("url") == F.col(name)["host"], "left").withColumn(
+        "main_text", text("html", F.col(name)["slot"], F.col(name)["printed"])).drop(name)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

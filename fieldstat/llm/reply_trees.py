@@ -93,11 +93,12 @@ def read_back(formatted: Column) -> Column:
 def thread_messages(conversations: DataFrame) -> DataFrame:
     """Conversations (conv_id, turn, role, text) as trees in which each row answers the one before.
 
-    Rows with the same turn, repeats included, follow one another in the order of role and text.
+    Rows with the same turn, repeats included, follow one another in the order of role and text. Rows without
+    an id are one conversation. tree_id is a struct of conv_id, which is never null itself.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = conversations.select("conv_id", "turn", "role", "text", F.row_number().over(order).alias("id"))
-    return rows.select(F.col("conv_id").alias("tree_id"), "id", (F.col("id") - 1).alias("parent"), "role", "text",
+    return rows.select(F.struct("conv_id").alias("tree_id"), "id", (F.col("id") - 1).alias("parent"), "role", "text",
                        F.lit(0.0).alias("score"))
 
 
@@ -111,6 +112,6 @@ def training_conversations(conversations: DataFrame) -> DataFrame:
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learnt = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
     return read.select(
-        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.col("tree_id.conv_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(spoken, 256).alias("turns_sha256"), F.length(learnt).cast("long").alias("loss_chars"),
         F.sha2(learnt, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

@@ -26,6 +26,7 @@ def test_every_text_comes_back(spark):
     odd = ["<|end|>\n", "\\<|end|>\n", "\\", "\\\\<\\|", "<|assistant|>\nx", None, "", "a\r\nb", "é😀" * 5000, "|>\n", "$1"]
     rows = [(c, t, "assistant" if t % 2 else "user", odd[(c + t) % len(odd)]) for c in range(11) for t in range(c + 1)]
     rows += [(50, t, "user", f"turn {t}") for t in range(300)] + [(60, None, "|>\n<|", "x"), (60, 3, "user", "y")] * 2
+    rows += [(None, 1, "user", "of nobody"), (None, 2, "assistant", "but kept")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("id", F.lit("x"))
     found = {r.conv_id: r for r in training_conversations(frame).collect()}
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
@@ -89,6 +90,26 @@ def test_template_finds_the_varying_slot(spark):
     assert extract(pages.limit(0)).count() == 0
 
 
+def test_text_of_the_template_goes(spark):
+    """Class names without a meaning: only the template tells what is no article."""
+    line = "Reprinted by kind permission of the station, all broadcasts begin at six."
+    body = "<div class=q7><h1>Head {0}</h1><p>{1}</p><p>Story {0} tells of boats and of the harbour.</p><p>It ends {0}.</p></div>"
+    rows = [(i, f"http://h.example/{i}", page(body.format(i, line)), "kept") for i in range(20)]
+    # One article in many copies is no template.
+    rows += [(30 + i, f"http://copies.example/{i}", page(body.format(7, line)), "kept") for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, template string").withColumn("main_text", F.lit("old"))
+    found = extract(pages)
+    assert found.columns == pages.columns and {r.template for r in found.collect()} == {"kept"}
+    text = "Head {0}\n{1}Story {0} tells of boats and of the harbour.\nIt ends {0}."
+    assert {r.page_id: r.main_text for r in found.collect()} == {i: text.format(i, "") for i in range(20)} | {
+        30 + i: text.format(7, line + "\n") for i in range(9)}
+
+
+def test_stray_quotes_do_no_harm():
+    for tag in ('<a title="5" tall" href="x">', "<a title='it's' href=x>", '<a href="a>b">', "<a href=x '>", '<a title = "x>y" b>'):
+        assert main_text(page(f"<article><p>See {tag}this</a> now</p></article>"), None) == "See this now", tag
+
+
 def test_headline_and_lead_stay_with_the_text(spark):
     post = "<div class=top><p>Welcome to <a href=/>our site</a></p></div><div class=post><h1>Head {0}</h1><p>Lead {0}</p>" \
            "<div class=entry><p>Story {0} is the longest part of this page.</p></div></div>"
