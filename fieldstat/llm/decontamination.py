@@ -77,8 +77,10 @@ class Phrases:
     def __init__(self, items: list[tuple[object, str | None]], window: int):
         known: dict[bytes, int] = {}
         by_length: dict[int, list[tuple[int, list[int]]]] = {}
-        self.item_ids = [i for i, _ in items]
-        for n, (_, text) in enumerate(items):
+        numbers = {i: n for n, i in enumerate(dict.fromkeys(i for i, _ in items))}
+        self.item_ids = list(numbers)
+        for name, text in items:
+            n = numbers[name]
             codes = [known.setdefault(w, len(known)) for w in words_of(text)]
             size = min(window, len(codes))
             if size:
@@ -140,7 +142,7 @@ def find_passages(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     ``items`` has (item_id, text). Returns doc_id, n_words, n_hit (words inside an exact
     phrase), items (ids with an exact phrase, as text) and near_items (ids with a phrase whose words
     all stand within ``slop`` words of their place; exact ones included).
-    Items without words match nothing. The items are searched in blocks; what the blocks find
+    Items without words match nothing; rows with the same id are one item. The items are searched in blocks; what the blocks find
     in a document is put together by its place in the index, as ids may repeat.
     """
     spark = index.sparkSession
@@ -205,7 +207,7 @@ def _searcher(phrases: Phrases, slop: int, schema: StructType):
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
     """Index ``docs`` (doc_id, text) and report the benchmark passages of each row.
 
-    Every row comes back, also with a null or empty text or a repeated id. See ``find_passages``.
+    Every row comes back, also with a null or empty text or a repeated id. Texts are indexed whole at any length. See ``find_passages``.
     """
     return find_passages(write_and_read(build_index(docs), "postings"), items, window, slop)
 

@@ -27,6 +27,7 @@ def test_equals_search_word_by_word(spark, monkeypatch):
     text = lambda n: " ".join(draw.choice(["red", "Sun", "é1", "sea", "a"]) for _ in range(n))
     docs = [(i, text(draw.randint(0, 40))) for i in range(60)] + [(3, text(30)), (None, text(30)), (70, None), (71, "")]
     items = [(i, text(draw.randint(0, 7))) for i in range(12)] + [(12, None), (13, "absent word")]
+    items += [(3, text(5)), (3, items[4][1]), (3, None)]     # one item in several rows
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as n_hit", "0 as segment")
     bench = spark.createDataFrame(items, "item_id long, text string")
     for block_bytes in (decontamination.ITEM_BLOCK_BYTES, 60):   # one block of items, and several
