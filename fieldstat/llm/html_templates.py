@@ -239,6 +239,9 @@ def _own_slot(blocks: list[Block]) -> str:
     return max((p for (p, _), n in held.items() if n == total), key=len, default="")
 
 
+TAG = 0     # stands for the text of a token that is a tag
+
+
 def token_of(path: str, text: str) -> int:
     """What a text in one place of a template is known by."""
     return xxhash.xxh64_intdigest(f"{path}\0{text}") - (1 << 63)
@@ -293,9 +296,9 @@ def templates(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 page = xxhash.xxh64_hexdigest(html or "")
-                rows += [(host, path, None if text is None else token_of(path, text), n, free,
+                rows += [(host, path, TAG if text is None else token_of(path, text), n, free,
                           xxhash.xxh64_intdigest(f"{n}:{page}") - (1 << 63)) for path, text, n, free in page_tokens(html)]
-            yield pd.DataFrame(rows, columns=["host", "path", "text", "n", "free", "page"]).astype({"text": "Int64"})
+            yield pd.DataFrame(rows, columns=["host", "path", "text", "n", "free", "page"])
 
     found = pages.select("host", "html").mapInPandas(
         tokens, "host string, path string, text long, n long, free long, page long")
@@ -305,10 +308,10 @@ def templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all"))
     # Tokens with the same occurrence vector are one class; the frequent classes are the template.
     classes = counted.groupBy("host", "vector", "pages").agg(F.count(F.lit(1)).alias("tokens"), F.collect_set(
-        F.when(F.col("text").isNull() & (F.col("most") == 1), F.struct("path", "free"))).alias("tags"))
+        F.when((F.col("text") == TAG) & (F.col("most") == 1), F.struct("path", "free"))).alias("tags"))
     frequent = classes.join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all"))
     # Text that the template itself prints does not count as varying.
-    repeated = counted.join(sizes, "host").where(F.col("text").isNotNull() & (F.col("pages") > 1)
+    repeated = counted.join(sizes, "host").where((F.col("text") != TAG) & (F.col("pages") > 1)
                                                  & (F.col("pages") >= SUPPORT * F.col("all")))
     printed = repeated.groupBy("host", F.col("path").alias("inner")).agg(F.sum("free").alias("printed"))
     tags = frequent.select("host", F.explode("tags").alias("tag")).select("host", "tag.path", "tag.free")
