@@ -16,12 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import bucket_count, read_table, running_total, write_and_read_thin
+from fieldstat.llm.common import BUCKET_ROWS, bucket_count, read_table, running_total, write_and_read_thin
 
 ROUNDS = 4
 SLACK = 1.1     # a shard may hold so many times its share while documents still move
 
 
+def _join_linked(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with what ``links`` says about their link. Rows without one stay where they are, as they match nothing."""
+    return rows.where("link is not null").join(links, "link", "left").unionByName(
+        rows.where("link is null"), allowMissingColumns=True)
+
+
 def _move(rows: DataFrame, shards: int, room: dict[int, int]) -> DataFrame:
     """One round: linked documents go where most of their neighbours are, as far as there is room."""
     counts = rows.where("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
@@ -32,8 +38,8 @@ def _move(rows: DataFrame, shards: int, room: dict[int, int]) -> DataFrame:
     part = F.greatest(F.lit(0), F.least("away", free - F.col("ahead"))) / F.col("away")
     goals = wish.select("link", "goal", part.alias("part")).where("part > 0")
     chance = F.pmod(F.xxhash64("doc_id", "link"), F.lit(1_000_003)) / F.lit(1_000_003)
-    return rows.join(goals, "link", "left").select(
-        "doc_id", "link", F.when(chance < F.col("part"), F.col("goal")).otherwise(F.col("shard")).alias("shard"))
+    return _join_linked(rows, goals).select(
+        "doc_id", "link", "crowd", F.when(chance < F.col("part"), F.col("goal")).otherwise(F.col("shard")).alias("shard"))
 
 
 def _even_out(rows: DataFrame, shards: int, held: dict[int, int]) -> DataFrame:
@@ -42,12 +48,11 @@ def _even_out(rows: DataFrame, shards: int, held: dict[int, int]) -> DataFrame:
     due = {s: total // shards + (s < total % shards) for s in range(shards)}
     surplus = [max(0, held[s] - due[s]) for s in range(shards)]
     given = [sum(surplus[:s]) for s in range(shards)]
-    # Unlinked rows leave first, then whole groups.
-    buckets = bucket_count(total)
-    first = F.pmod(F.xxhash64(F.coalesce("link", F.col("doc_id").cast("string"))), F.lit(buckets))
-    order = [F.col("link"), F.col("doc_id")]
-    ranked = running_total(rows, ["shard"], F.lit(1), order, F.when(F.col("link").isNull(), first)
-                           .otherwise(first + F.lit(buckets)), "rank")
+    # Unlinked rows leave first, then whole groups. A crowd that no task could hold is spread over several buckets.
+    first = F.pmod(F.xxhash64(F.coalesce("link", F.col("doc_id").cast("string"))), F.lit(bucket_count(total)))
+    spread = F.pmod(F.xxhash64("doc_id"), F.coalesce("crowd", F.lit(0)) + 1)
+    bucket = F.struct(F.col("link").isNotNull().alias("linked"), first.alias("first"), spread.alias("spread"))
+    ranked = running_total(rows, ["shard"], F.lit(1), [F.col("link"), F.col("doc_id")], bucket, "rank")
     of = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("shard") + 1)
     seat = of(given) + F.col("rank")
     goal, taken = F.lit(None).cast("int"), 0
@@ -68,15 +73,16 @@ def assign_shards(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFra
     """(doc_id, link, shard, slot) of every row of ``rows`` (doc_id, link: string).
 
     The counts of the shards differ by one at most; ``slot`` numbers the rows of a shard from 0.
-    Rows with the same ``link`` are neighbours; a null link has none. Repeated rows are
-    placed like any others; an empty table gives an empty result. Reruns agree.
+    Rows with the same ``link`` are neighbours; a null link has none. Repeated rows and
+    rows without an id are placed like any others; an empty table gives an empty result. Reruns agree.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(shards)).cast("int")
     rows = rows.select("doc_id", "link", start.alias("shard"))
-    common = rows.groupBy("link").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("link")
-    linked = common.withColumn("_linked", F.lit(True))
-    rows = rows.join(linked, "link", "left").select("doc_id", F.when(F.col("_linked"), F.col("link")).alias("link"),
-                                                    "shard")
+    # A link of one row links nothing. The others know how many tasks' worth of rows they have.
+    common = rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "link", F.floor(F.col("n") / BUCKET_ROWS).alias("crowd"))
+    rows = _join_linked(rows, common).select("doc_id", F.when(F.col("crowd").isNotNull(), F.col("link")).alias("link"),
+                                             "crowd", "shard")
     rows = write_and_read_thin(rows, "shards")
     held = _held(rows, shards)
     total = sum(held.values())

@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fieldstat.llm import label_sharding
 from fieldstat.llm.label_sharding import assign_shards
 from fieldstat.llm.source_mix import mix, route, source_targets
 from fieldstat.llm.warc_fixity import RANGE_BYTES, audit
 
 
-def test_shards_are_even_and_keep_links(spark):
+@pytest.mark.parametrize("bucket_rows", [20, 50_000])
+def test_shards_are_even_and_keep_links(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(label_sharding, "BUCKET_ROWS", bucket_rows)
     rows = [(i, f"{i % 40:03d}" if i < 400 else "hot" if i < 700 else None) for i in range(1003)] + [(5, "005")] * 2
     links = spark.createDataFrame(rows, "doc_id long, link string").withColumn("slot", F.lit("clash"))
     found = assign_shards(links, 8).collect()
