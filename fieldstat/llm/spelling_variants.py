@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldstat.llm.common import write_and_read_thin
 
+TASK_WORDS = 5000        # words in the shares of one task, as far as shares can be kept apart
 SHARE_WORDS = 20_000     # words that a task indexes at a time, and as many that it compares with them
 
 
@@ -102,7 +103,8 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
         return pa.table({"word": pa.array([a for a, _ in pairs], pa.string()),
                          "near": pa.array([b for _, b in pairs], pa.string())})
 
-    return tasks.groupBy("at_end", "part", "row", "column").applyInArrow(compare, "word string, near string")
+    share = ["at_end", "part", "row", "column"]
+    return tasks.repartition(2 * words.count() // TASK_WORDS + 1, *share).groupBy(*share).applyInArrow(compare, "word string, near string")
 
 
 def _followed(forms: DataFrame) -> DataFrame:
