@@ -842,4 +842,6 @@ def answer_batch_report(spark: SparkSession, root: str) -> DataFrame:
     """Every answer that devices sent, in typed slots or rejected with the reason."""
     from fieldstat.plans import device_answers
     wh = Warehouse.of(spark, root)
-    return device_answers.answer_batch_report(wh.checked_documents(wh.current("sync_batches")))
+    # The checks take far longer than reading, so even a small table is dealt out over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return device_answers.answer_batch_report(wh.checked_documents(wh.current("sync_batches").repartition(tasks, "id")))

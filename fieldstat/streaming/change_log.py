@@ -52,8 +52,10 @@ class ChangeLog:
         # The whole folder is replaced, not only the buckets that come again.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/kind={kind}/epoch={epoch}")
 
-    def add(self, changes: DataFrame, epoch: int) -> None:
+    def add(self, changes: DataFrame, epoch: int) -> DataFrame:
+        """Store the changes of an epoch; return them as read from there, which spares computing them again."""
         self._write(changes, "changes", epoch)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/kind=changes/epoch={epoch}").drop("bucket")
 
     def table(self, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
         """The table as of now, or as it was before an epoch; with ``touching``, only the buckets of the keys in it."""

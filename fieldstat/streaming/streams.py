@@ -132,8 +132,8 @@ def paradata_session_stream(spark: SparkSession, root: str, work: str) -> DataFr
     sessions = ChangeLog(spark, f"{work}/paradata_sessions", schema, newest("interview_id"))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        events.add(batch.withColumn("owner", F.explode("owners")).drop("owners"), epoch)
-        touched = batch.select(F.explode("owners").alias("owner")).distinct()
+        added = events.add(batch.withColumn("owner", F.explode("owners")).drop("owners"), epoch)
+        touched = added.select("owner").distinct()
         own = events.table(before=epoch + 1, touching=touched).where("interview_id = owner")
         stats = silver_paradata_session(own.drop("owner"))
         # An interview that lost all its events keeps a row without a count.
@@ -182,9 +182,9 @@ def rolling_usable_rate(spark: SparkSession, root: str, work: str) -> DataFrame:
             "survey_id", F.to_date("started_at").alias("day"), F.lit(sign).cast("bigint").alias("usable"))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        before = interviews.table(before=epoch, touching=batch)
-        days.add(days.merge(counted(batch, 1).unionByName(counted(before, -1))).where("usable <> 0"), epoch)
-        interviews.add(batch, epoch)
+        now = interviews.add(batch, epoch)
+        before = interviews.table(before=epoch, touching=now)
+        days.add(days.merge(counted(now, 1).unionByName(counted(before, -1))).where("usable <> 0"), epoch)
 
     run_epochs(latest_versions(stream_source(spark, root, "interviews"), "id", ["survey_id", "status", "started_at"]), process,
                f"{work}/checkpoints/interviews_rate")
