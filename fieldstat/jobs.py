@@ -713,6 +713,14 @@ def late_paradata_events(spark: SparkSession, root: str, work: str | None = None
     return streams.late_paradata_events(spark, root, _work(spark, work, "late-events"))
 
 
+def active_interviewers_by_period(spark: SparkSession, root: str, work: str | None = None,
+                                  period: str = "week") -> DataFrame:
+    """Distinct active interviewers per survey and period, from sketches kept up to date by day."""
+    from fieldstat.streaming import streams
+    sketches = streams.active_interviewer_sketches(spark, root, _work(spark, work, "interviewer-sketches"))
+    return streams.active_interviewers(sketches, period)
+
+
 def interview_current_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Current state of every interview merged from the change stream."""
     from fieldstat.streaming import streams

@@ -146,27 +146,82 @@ def paradata_session_stream(spark: SparkSession, root: str, work: str) -> DataFr
     return sessions.fold().where("event_count IS NOT NULL")
 
 
+FIRST_EVENTS = ("id string, interview_id string, event_type string, occurred_at timestamp_ntz, "
+                "_ingested_at timestamp_ntz, _batch_id string")
+
+
+def first_versions(rows: DataFrame) -> DataFrame:
+    """Each event as its earliest load brought it; of several at once, the one with the greatest batch id."""
+    first = Window.partitionBy("id").orderBy(F.col("_ingested_at").asc(), F.col("_batch_id").desc())
+    return rows.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
+
+
 def late_paradata_events(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Every device event once, marking those a strict event-time cursor would have lost.
 
-    The stream appends every arriving row to a log. An event counts from its first
-    load; the cursor of a load is the greatest event time of all earlier loads (a
-    running maximum over the loads, of which there are two a day).
+    An event counts from its first load; the cursor of a load is the greatest event time of all earlier loads.
+    The stored table of first versions takes in what arrives, so an event that is sent again counts once however late
+    that is, and no state has to be kept for it. The latest event time of each load is stored beside it, one row a load.
     """
-    append_copy(spark, root, "paradata", f"{work}/paradata_log", f"{work}/checkpoints/paradata_log")
-    log = spark.read.schema(CONTRACTS["paradata"].schema).parquet(f"{work}/paradata_log")
-    loads = log.groupBy("_ingested_at").agg(F.max("occurred_at").alias("_load_max"))
+    events = ChangeLog(spark, f"{work}/first_events", FIRST_EVENTS, first_versions)
+    loads = ChangeLog(spark, f"{work}/event_loads", "_ingested_at timestamp_ntz, latest timestamp_ntz",
+                      lambda rows: rows.groupBy("_ingested_at").agg(F.max("latest").alias("latest")))
+    columns = [c.split()[0] for c in FIRST_EVENTS.split(", ")]
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        events.add(first_versions(batch.select(columns)), epoch)
+        loads.add(batch.groupBy("_ingested_at").agg(F.max("occurred_at").alias("latest")), epoch)
+
+    run_epochs(stream_source(spark, root, "paradata"), process, f"{work}/checkpoints/first_events")
     before = Window.orderBy("_ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = loads.select("_ingested_at", F.max("_load_max").over(before).alias("cursor"))
-    first = Window.partitionBy("id").orderBy(F.col("_ingested_at").asc(), F.col("_batch_id").desc())
-    events = log.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
+    cursors = loads.fold().select("_ingested_at", F.max("latest").over(before).alias("cursor"))
     occurred = F.col("occurred_at")
-    return events.join(F.broadcast(cursors), "_ingested_at", "left").select(
+    return events.fold().join(F.broadcast(cursors), "_ingested_at", "left").select(
         "id", "interview_id", "event_type", "occurred_at",
         F.col("_ingested_at").alias("first_loaded_at"),
         (occurred.isNull() | (F.col("cursor").isNotNull() & (occurred <= F.col("cursor")))).alias("is_late"))
 
 
+VISITS = ("id string, survey_id string, enumerator_id string, started_at timestamp_ntz, _ingested_at timestamp_ntz, "
+          "_batch_id string, cell string")
+SKETCH_SIZE = 12        # log2 of a sketch's registers: a standard error of 1.6 % at 4 KB
+
+
+def active_interviewer_sketches(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """(survey_id, day, sketch): the interviewers with an interview started that day, as sketches that can be merged.
+
+    A sketch can't forget anyone. So interviews are stored by survey and day, and an epoch builds the sketches anew of
+    those days that its interviews belong to, or belonged to in an earlier version.
+    """
+    visits = ChangeLog(spark, f"{work}/visits", VISITS, newest("cell", "id"), key="cell")
+    sketches = ChangeLog(spark, f"{work}/interviewer_sketches", "cell string, survey_id string, day date, sketch binary",
+                         newest("cell"))
+    cell = F.to_json(F.struct("survey_id", F.to_date("started_at").alias("day")))
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        added = visits.add(batch.withColumn("cell", F.explode("owners")).drop("owners"), epoch)
+        touched = added.select("cell").distinct()
+        own = visits.table(before=epoch + 1, touching=touched).where(
+            (cell == F.col("cell")) & F.col("enumerator_id").isNotNull() & F.col("started_at").isNotNull())
+        built = own.groupBy("cell", "survey_id", F.to_date("started_at").alias("day")).agg(
+            F.hll_sketch_agg("enumerator_id", F.lit(SKETCH_SIZE)).alias("sketch"))
+        # A day that lost all its interviews keeps a row without a sketch.
+        sketches.add(touched.join(built, "cell", "left"), epoch)
+
+    stream = stream_source(spark, root, "interviews").withColumn("cell", cell)
+    run_epochs(latest_versions(stream, "id", ["survey_id", "enumerator_id", "started_at"], F.collect_set("cell").alias("owners")),
+               process, f"{work}/checkpoints/visits")
+    visits.fold()
+    return sketches.fold().where("sketch IS NOT NULL").drop("cell")
+
+
+def active_interviewers(sketches: DataFrame, period: str) -> DataFrame:
+    """Distinct interviewers per survey and period (week, month, quarter or year), merged from the sketches of its days."""
+    return sketches.groupBy("survey_id", F.to_date(F.date_trunc(period, "day")).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("interviewers"))
+
+
 def rolling_usable_rate(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Seven-day rolling count and daily rate of usable interviews per survey, from stored daily counts.
 

@@ -41,6 +41,18 @@ def test_active_interviewers_within_five_percent(spark):
         assert (got[k] == n) if n <= 10 else abs(got[k] - n) <= 0.05 * n
 
 
+def test_weeks_are_merged_from_days(spark):
+    root = data_dir("sf0.01")
+    i = Warehouse.of(spark, root).current("interviews").where("enumerator_id IS NOT NULL AND started_at IS NOT NULL")
+    exact = {(r.survey_id, r.week): (r.days, r.n) for r in i.groupBy("survey_id", F.expr("date(date_trunc('week', started_at))").alias("week"))
+             .agg(F.count_distinct("enumerator_id").alias("n"), F.count_distinct(F.to_date("started_at")).alias("days")).collect()}
+    got = {(r.survey_id, r.period_start): (r.active_days, r.interviewers)
+           for r in jobs.active_interviewers_by_period(spark, root).collect()}
+    assert got.keys() == exact.keys()
+    for k, (days, n) in exact.items():
+        assert got[k][0] == days and abs(got[k][1] - n) <= 0.05 * n
+
+
 def test_mart_read_filters_and_limits(spark):
     import pytest
 

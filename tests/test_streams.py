@@ -92,3 +92,41 @@ def test_derived_tables_take_back_what_changed(spark, tmp_path):
         assert {s for s in (r[0] for r in sessions) if len(s) > 2} == {f"i{10 + k}"}
     kinds = os.listdir(f"{work}/interviews_current")
     assert "kind=base" in kinds     # the changes were folded on the way
+
+
+def test_sketches_forget_interviewers_who_moved(spark, tmp_path):
+    root, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    day = dt.timedelta(days=1)
+    visit = lambda load, batch, i, who, at, survey="s1": interview(load, batch, f"i{i}", "completed", f"u{i}", T, survey) \
+        | {"enumerator_id": who, "started_at": at}
+    land(spark, root, "interviews", [visit(L1, B1, i, f"p{i % 7}", T + i % 2 * day) for i in range(20)]
+         + [visit(L1, B1, 20, "p9", T + 2 * day), visit(L1, B1, 21, None, T), visit(L1, B1, 22, "p1", None),
+            visit(L1, B1, 23, "p1", T, None)], 0)
+    read = lambda period: {(r.survey_id, r.period_start): (r.active_days, r.interviewers)
+                           for r in jobs.active_interviewers_by_period(spark, root, work, period).collect()}
+    month = T.date().replace(day=1)
+    assert read("month") == {("s1", month): (2, 7), ("s1", dt.date(2026, 3, 1)): (1, 1), (None, month): (1, 1)}
+    # The only interview of p9 was held by p1, a day earlier; nobody is left on its former day.
+    land(spark, root, "interviews", [visit(L2, B2, 20, "p1", T + day)], 1)
+    assert read("month") == {("s1", month): (2, 7), (None, month): (1, 1)}
+    assert read("year") == {("s1", dt.date(2026, 1, 1)): (2, 7), (None, dt.date(2026, 1, 1)): (1, 1)}
+
+
+def test_events_sent_again_count_once(spark, tmp_path):
+    """Loads arrive out of order and repeat old events; each run equals a plain loop over all rows."""
+    root, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    hour, rows = dt.timedelta(hours=1), []
+    for k, at in enumerate([1, 3, 2, 5, 4]):
+        load, batch = L1 + at * 24 * hour, f"bronze_2026030{at}T020000Z"
+        own = [event(load, batch, f"e{j}", f"i{k}", "answer_saved", None if j % 5 == 4 else T + (7 * j + k) % 11 * hour)
+               for j in range(k * 2 % 5, 6 + k)]
+        land(spark, root, "paradata", own, k)
+        rows += own
+        expected = {}
+        for r in sorted(rows, key=lambda r: r["_ingested_at"]):
+            known = [o["occurred_at"] for o in rows if o["_ingested_at"] < r["_ingested_at"] and o["occurred_at"]]
+            late = r["occurred_at"] is None or bool(known) and r["occurred_at"] <= max(known)
+            expected.setdefault(r["id"], (r["interview_id"], r["_ingested_at"], late))
+        found = jobs.late_paradata_events(spark, root, work).collect()
+        assert {r.id: (r.interview_id, r.first_loaded_at, r.is_late) for r in found} == expected
+        assert len(found) == len(expected)
