@@ -2,15 +2,19 @@
 
 For every language and source the minimum covariance determinant gives a centre and
 covariance that outliers cannot pull: it looks for the half of the documents that lies closest
-together. Starting from medians, each step measures all documents by their Mahalanobis
-distance, keeps the nearer half and estimates anew. Steps are aggregates over thin rows, so a
-source may hold any share of the corpus. A document is rejected if its distance to the final
-estimate is beyond what normal data would ever show.
+together, which is the half whose covariance has the smallest determinant. Each step measures all
+documents by their Mahalanobis distance, keeps the nearer half and estimates anew, which makes the
+determinant smaller. The search begins from several starts; after two steps a group goes on from the best of them until
+its determinant no longer falls. Steps are aggregates over thin rows, so a source may hold any share of the
+corpus. A document is rejected if its distance to the final estimate is beyond what normal data
+would ever show.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -36,7 +40,10 @@ VECTOR = {
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.12),
     "variety": ("ln(n_distinct) / ln(n_words + 1)", 0.06),
 }
-STEPS = 5
+STARTS = 3               # medians with the least spreads, medians with quartile spreads, mean and covariance of all
+FIRST_STEPS = 2
+STEPS = 20               # at most, from the best start; a few are enough to settle
+SETTLED = 0.01           # a fall of the determinant's logarithm that no longer counts
 BINS_PER_E = 64          # distance classes per factor e when the nearer half is found
 CUTOFF = 45.0            # squared distance; six normal parts exceed it once in about 20 million documents
 
@@ -97,60 +104,93 @@ def _distance() -> Column:
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group."""
+    """Centre, inverse covariance and logarithm of the determinant (``volume``) of each group and start."""
     size = range(len(VECTOR))
     x = [F.col("x")[i] for i in size]
     pairs = [(i, j) for i in size for j in size if i <= j]
-    sums = rows.groupBy("lang", "source").agg(
+    sums = rows.groupBy("lang", "source", "start").agg(
         F.array(*[F.avg(c) for c in x]).alias("centre"),
         F.array(*[F.covar_pop(x[i], x[j]) for i, j in pairs]).alias("spread"))
     least = np.diag([floor ** 2 for _, floor in VECTOR.values()])
 
-    @F.pandas_udf("array<double>")
-    def inverse(spreads: pd.Series) -> pd.Series:
+    @F.pandas_udf("inverse array<double>, volume double")
+    def shape(spreads: pd.Series) -> pd.DataFrame:
         out = []
         for spread in spreads:
             matrix = np.zeros((len(VECTOR), len(VECTOR)))
             for (i, j), v in zip(pairs, spread, strict=True):
                 matrix[i, j] = matrix[j, i] = 0.0 if v is None or np.isnan(v) else v
             # The nearer half of normal data in six dimensions has 0.55 of its covariance.
-            out.append(np.linalg.inv(matrix / 0.55 + least).ravel())
-        return pd.Series(out)
+            matrix = matrix / 0.55 + least
+            out.append((np.linalg.inv(matrix).ravel(), np.linalg.slogdet(matrix)[1]))
+        return pd.DataFrame(out, columns=["inverse", "volume"])
 
-    return sums.select("lang", "source", "centre", inverse("spread").alias("inverse"))
+    return sums.withColumn("shape", shape("spread")).select("lang", "source", "start", "centre", "shape.*")
 
 
-def _with(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    own = estimates.withColumnsRenamed({"lang": "_l", "source": "_s"})
-    return rows.join(own, rows["lang"].eqNullSafe(own["_l"]) & rows["source"].eqNullSafe(own["_s"])).drop("_l", "_s")
+def _with(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Add the columns of ``groups`` to the rows of the same language, source and further keys."""
+    keys = ("lang", "source", *keys)
+    own = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [rows[k].eqNullSafe(own[f"_{k}"]) for k in keys]
+    return rows.join(own, reduce(and_, same)).drop(*[f"_{k}" for k in keys])
 
 
-def outlier_distances(statistics: DataFrame, steps: int = STEPS) -> DataFrame:
+def _starts(rows: DataFrame) -> DataFrame:
+    """The estimates from which the search begins."""
+    size = range(len(VECTOR))
+    floors = [floor for _, floor in VECTOR.values()]
+    quartiles = rows.groupBy("lang", "source").agg(
+        *[F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in size])
+    spreads = [[F.lit(floor) for floor in floors],
+               [F.greatest(F.lit(floor), (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) for i, floor in enumerate(floors)]]
+    simple = [F.struct(F.lit(n).alias("start"), F.array(*[F.col(f"q{i}")[1] for i in size]).alias("centre"),
+                       F.array(*[1 / (own[i] * own[i]) if i == j else F.lit(0.0) for i in size for j in size]).alias("inverse"))
+              for n, own in enumerate(spreads)]
+    whole = _estimates(rows.withColumn("start", F.lit(STARTS - 1))).drop("volume")
+    return quartiles.select("lang", "source", F.inline(F.array(*simple))).unionByName(whole)
+
+
+def _nearer_half(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """New estimates from the half of each group that is nearest by the given ones."""
+    near = _with(rows, estimates).select("lang", "source", "start", "x", F.floor(
+        F.log(_distance() + 1e-9) * BINS_PER_E).alias("bin"))
+    # The nearer half by a histogram: combinable, and the same on every run.
+    bins = near.groupBy("lang", "source", "start", "bin").agg(F.count(F.lit(1)).alias("n"))
+    total = bins.groupBy("lang", "source", "start").agg(F.sum("n").alias("total"), F.sort_array(
+        F.collect_list(F.struct("bin", "n"))).alias("bins"))
+    edge = total.select("lang", "source", "start", F.expr("""aggregate(bins, named_struct('seen', 0L, 'edge', bins[0].bin),
+        (s, b) -> named_struct('seen', s.seen + b.n, 'edge', if(2 * s.seen < total, b.bin, s.edge)),
+        s -> s.edge)""").alias("edge"))
+    edge = write_and_read_thin(edge, "edges")
+    return write_and_read_thin(_estimates(_with(near, edge, "start").where("bin <= edge")), "estimates")
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each language and source of ``rows`` (lang, source, x)."""
+    estimates = write_and_read_thin(_starts(rows), "estimates")
+    for _ in range(FIRST_STEPS):
+        estimates = _nearer_half(rows, estimates)
+    columns = F.struct("start", "centre", "inverse", "volume")
+    best = estimates.groupBy("lang", "source").agg(F.min_by(columns, F.struct("volume", "start")).alias("best"))
+    estimates = write_and_read_thin(best.select("lang", "source", "best.*"), "estimates")
+    for _ in range(STEPS):
+        former = estimates.select("lang", "source", F.col("volume").alias("former"))
+        estimates = _nearer_half(rows, estimates)
+        if _with(estimates, former).where(F.col("volume") < F.col("former") - SETTLED).isEmpty():
+            break
+    return estimates.select("lang", "source", "centre", "inverse")
+
+
+def outlier_distances(statistics: DataFrame) -> DataFrame:
     """Add ``distance`` (squared) from the robust estimate of a row's language and source.
 
     Rows without words get null and count in no estimate. A null language or source is a group of its
-    own. In a group of a few rows the least spreads decide.
+    own. In a group of a few rows the least spreads decide. Repeated rows count as often as they come.
     """
     vector = F.array(*[F.coalesce(F.expr(e), F.lit(0.0)).cast("double") for e, _ in VECTOR.values()])
     worded = statistics.where("n_words > 0").select("lang", "source", vector.alias("x"))
-    rows = write_and_read_thin(worded, "vectors")
-    middle = rows.groupBy("lang", "source").agg(
-        F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(len(VECTOR))]).alias("centre"))
-    start = F.array(*[F.lit(float(i == j) / floor ** 2) for i, (_, floor) in enumerate(VECTOR.values())
-                      for j in range(len(VECTOR))])
-    estimates = write_and_read_thin(middle.withColumn("inverse", start), "estimates")
-    for _ in range(steps):
-        near = _with(rows, estimates).select("lang", "source", "x", F.floor(
-            F.log(_distance() + 1e-9) * BINS_PER_E).alias("bin"))
-        # The nearer half by a histogram: combinable, and the same on every run.
-        bins = near.groupBy("lang", "source", "bin").agg(F.count(F.lit(1)).alias("n"))
-        total = bins.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.sort_array(
-            F.collect_list(F.struct("bin", "n"))).alias("bins"))
-        edge = total.select("lang", "source", F.expr("""aggregate(bins, named_struct('seen', 0L, 'edge', bins[0].bin),
-            (s, b) -> named_struct('seen', s.seen + b.n, 'edge', if(2 * s.seen < total, b.bin, s.edge)),
-            s -> s.edge)""").alias("edge"))
-        edge = write_and_read_thin(edge, "edges")
-        estimates = write_and_read_thin(_estimates(_with(near, edge).where("bin <= edge")), "estimates")
+    estimates = robust_estimates(write_and_read_thin(worded, "vectors"))
     measured = _with(statistics.withColumn("x", vector), estimates).withColumn(
         "distance", F.when(F.col("n_words") > 0, _distance()))
     wordless = statistics.where("n_words = 0").withColumn("distance", F.lit(None).cast("double"))
