@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstat.llm.common import distinct, hashed_tokens, mixed, read_table, text_blocks, write_and_read_thin
+from fieldstat.llm.common import (distinct, hashed_tokens, mixed, read_table, text_blocks, write_and_read,
+                                  write_and_read_thin)
 
 SYMBOLS = "#*$%&|<>"
 _KINDS = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)], np.uint8)
@@ -190,7 +191,8 @@ def outlier_distances(statistics: DataFrame) -> DataFrame:
     """
     vector = F.array(*[F.coalesce(F.expr(e), F.lit(0.0)).cast("double") for e, _ in VECTOR.values()])
     worded = statistics.where("n_words > 0").select("lang", "source", vector.alias("x"))
-    estimates = robust_estimates(write_and_read_thin(worded, "vectors"))
+    # Every step measures all vectors from up to three centres, so they stay dealt out over all tasks.
+    estimates = robust_estimates(write_and_read(worded, "vectors"))
     measured = _with(statistics.withColumn("x", vector), estimates).withColumn(
         "distance", F.when(F.col("n_words") > 0, _distance()))
     wordless = statistics.where("n_words = 0").withColumn("distance", F.lit(None).cast("double"))
