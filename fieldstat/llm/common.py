@@ -20,10 +20,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_and_read(df: DataFrame, name: str) -> DataFrame:
-    """Cut the lineage: write the rows to a new shared folder and read them back."""
+def write_and_read(df: DataFrame, name: str, options: dict[str, int] | None = None) -> DataFrame:
+    """Cut the lineage: write the rows to a new shared folder, with ``options`` of Parquet, and read them back."""
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

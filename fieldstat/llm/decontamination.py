@@ -26,6 +26,10 @@ from fieldstat.llm.common import distinct, read_table, text_blocks, write_and_re
 
 ITEM_BLOCK_BYTES = 16_000_000   # benchmark text sent to the tasks at a time
 
+# A segment is a row of some megabytes, and a task reads a whole row group at once. Parquet looks at the size of
+# a group only after 100 rows unless told otherwise.
+SEGMENT_FILES = {"parquet.block.size": 16_000_000, "parquet.page.size.row.check.min": 1}
+
 # Words are runs of 0-9, a-z and all characters beyond ASCII; A-Z count as a-z.
 _KEEP = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -209,7 +213,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
 
     Every row comes back, also with a null or empty text or a repeated id. Texts are indexed whole at any length. See ``find_passages``.
     """
-    return find_passages(write_and_read(build_index(docs), "postings"), items, window, slop)
+    return find_passages(write_and_read(build_index(docs), "postings", SEGMENT_FILES), items, window, slop)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Phrases found by the index against a search word by word."""
 
 import random
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from fieldstat.llm import decontamination
 from fieldstat.llm.decontamination import contamination, words_of
@@ -43,3 +46,13 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert contamination(docs.limit(0), bench).count() == 0
     assert contamination(docs, bench.limit(0)).first().n_hit == 0
+
+
+def test_long_segments_are_stored_in_small_row_groups(spark, monkeypatch):
+    """A task holds a whole row group, so its size must not grow with the number of segments in a file."""
+    monkeypatch.setattr(decontamination, "find_passages", lambda index, *_: index)
+    docs = spark.range(0, 16, 1, 1).selectExpr("id AS doc_id", "repeat('ab ', 700000) AS text")
+    index = contamination(docs, None)
+    files = [pq.ParquetFile(urlparse(f).path).metadata for f in index.inputFiles()]
+    assert sum(f.num_rows for f in files) == 16
+    assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 20_000_000
