@@ -119,6 +119,13 @@ def test_report_equals_plain_loop(spark, tmp_path):
     assert ("plot", "1.5,-2.5") in by_value and ("water", "drip rain") in by_value and ("note", " é ") in by_value
 
 
+def test_report_checks_a_document_once(spark, tmp_path):
+    tables = garden_tables() | {"sync_batches": [batch("b", [document("d", [("beds", "3")])])]}
+    report = jobs.answer_batch_report(spark, write_tables(spark, tables, str(tmp_path)))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1     # the fold over a document's answers
+
+
 def test_batches_are_taken_in_once(spark, tmp_path):
     root, work = write_tables(spark, garden_tables() | {"sync_batches": []}, str(tmp_path / "in")), str(tmp_path / "work")
     os.remove(f"{root}/sync_batches.parquet")
