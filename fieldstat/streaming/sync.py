@@ -9,8 +9,9 @@ batch into its interviews and gives every one an outcome:
 * ``accepted`` otherwise.
 
 One bad interview never cancels its batch, and a rejected interview doesn't use up its id, so a corrected copy is
-accepted later. Who owns an id is kept in a keyed state store, which starts from the stored interviews and survives
-restarts. A batch that arrives again unchanged changes nothing.
+accepted later. Who owns an id is kept in a keyed state store, which survives restarts. The ids of the interviews stored
+before the first run are kept beside it, so that only those that a device sends again enter the state. A batch that
+arrives again unchanged changes nothing.
 
 Outcomes go to one folder per epoch, written with overwrite, so an epoch that runs again replaces only its own rows.
 """
@@ -19,8 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -43,20 +43,24 @@ class IdOwners(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.owner = handle.getValueState("owner", "owner string")
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.owner.update(("stored interview",))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        owner = self.owner.get()[0] if self.owner.exists() else None
-        claims = pd.concat(rows).sort_values(["received_at", "batch_id", "document"])
-        claims = claims.drop_duplicates(["batch_id", "document"])
-        claims = claims[claims["claim"] != owner]
-        if owner is None:
-            self.owner.update((claims["claim"].iloc[0],))
-            claims.iloc[1:, claims.columns.get_loc("outcome")] = "duplicate"
-        else:
-            claims["outcome"] = "duplicate"
-        yield claims[[c.split()[0] for c in OUTCOMES.split(", ")]]
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        claims = sorted(rows, key=lambda r: [(v is None, v) for v in (r.received_at, r.batch_id, r.document)])
+        known = self.owner.get()
+        if known is None and claims[0].is_stored:
+            known = ("stored interview",)
+            self.owner.update(known)
+        owned, seen = known is not None, set()
+        for row in claims:
+            if (row.batch_id, row.document) in seen:
+                continue
+            seen.add((row.batch_id, row.document))
+            if known and row.claim == known[0]:
+                continue
+            if not owned:
+                self.owner.update((row.claim,))
+            yield Row(batch_id=row.batch_id, device_id=row.device_id, document=row.document, client_uuid=row.client_uuid,
+                      outcome="duplicate" if owned else row.outcome, reason=row.reason, question_code=row.question_code)
+            owned = True
 
     def close(self) -> None:
         pass
@@ -87,12 +91,15 @@ def claims_of(documents: DataFrame, surveys: DataFrame) -> DataFrame:
 def sync_ingest(documents: DataFrame, surveys: DataFrame, interviews: DataFrame, work: str) -> DataFrame:
     """Run a stream of checked device documents to its present end; return the outcomes of all runs on ``work``.
 
-    ``interviews`` are those stored before the first run; later runs know them from the state.
+    ``interviews`` are those stored before the first run; later runs read their ids from ``work``.
     """
     spark = documents.sparkSession
-    stored = interviews.where("client_uuid <> ''").select(F.col("client_uuid").alias("key")).distinct()
-    outcomes = claims_of(documents, surveys).groupBy("key").transformWithStateInPandas(
-        IdOwners(), OUTCOMES, "Append", "None", stored.groupBy("key"))
+    ids = f"{work}/stored-ids"
+    if not exists(spark, f"{ids}/_SUCCESS"):
+        interviews.where("client_uuid <> ''").select(F.col("client_uuid").alias("key")).write.mode("append").parquet(ids)
+    stored = spark.read.schema("key string").parquet(ids).distinct().withColumn("is_stored", F.lit(True))
+    outcomes = claims_of(documents, surveys).join(stored, "key", "left").groupBy("key").transformWithState(
+        IdOwners(), OUTCOMES, "Append", "None")
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{work}/outcomes/epoch={epoch}")

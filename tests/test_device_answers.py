@@ -141,6 +141,9 @@ def test_batches_are_taken_in_once(spark, tmp_path):
     monday = batch("mon", [document("g1", good), document("tablet-1", good), document("g2", wrong)])
     first = receive(monday, monday)
     assert first == {"mon": (3, 1, 1, 1, "partial", {(3, "constraint")})}
+    state = spark.read.format("statestore").option("stateVarName", "owner").load(f"{work}/checkpoints/outcomes")
+    # Stored interviews that no device sent stay out of the state.
+    assert {r.key.key for r in state.collect()} == {"g1", "tablet-1", "mon:3"}
     # The stream starts again: the old batch counts once, a corrected copy is taken, a resent interview is not.
     tuesday = batch("tue", [document("g2", good), document("g1", good), document("g2", good), document("", good),
                             document("g3", good, "FAX"), document("g4", good, "CAWI"), document("g5", good, None)])
