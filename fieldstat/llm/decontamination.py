@@ -22,13 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from fieldstat.llm.common import distinct, read_table, text_blocks, write_and_read
+from fieldstat.llm.common import arrow_batches, distinct, read_table, text_blocks, write_and_read
 
 ITEM_BLOCK_BYTES = 16_000_000   # benchmark text sent to the tasks at a time
 
-# A segment is a row of some megabytes, and a task reads a whole row group at once. Parquet looks at the size of
-# a group only after 100 rows unless told otherwise.
-SEGMENT_FILES = {"parquet.block.size": 16_000_000, "parquet.page.size.row.check.min": 1}
+# A task holds a segment, a row group of the index and a batch of rows on their way to Python. Each is kept small, as
+# the memory of an executor is several times their sum. A longer text has a segment of its own.
+SEGMENT_CHARS = 300_000
+BATCH_BYTES = 4_000_000
+
+# Parquet looks at the size of a row group only after 100 rows unless told otherwise.
+SEGMENT_FILES = {"parquet.block.size": 4_000_000, "parquet.page.size.row.check.min": 1}
 
 # Words are runs of 0-9, a-z and all characters beyond ASCII; A-Z count as a-z.
 _KEEP = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -41,21 +45,22 @@ def words_of(text: str | None) -> list[bytes]:
 def build_index(docs: DataFrame) -> DataFrame:
     """Segments over all rows of ``docs`` (doc_id, text): terms with their positions.
 
-    ``ends[i]`` is where the positions of ``terms[i]`` end in ``positions``;
+    ``terms`` holds the terms with spaces between them, as one value is much cheaper to store and read than a list
+    of many. ``ends[i]`` is where the positions of the term number i end in ``positions``;
     ``lengths`` holds the number of words of each document, in the order of the
     positions. A null or empty text has no words but stays in its segment.
     """
     ints, key = ArrayType(IntegerType()), docs.schema["doc_id"].dataType
     schema = StructType([StructField("segment", LongType()), StructField("doc_ids", ArrayType(key)),
                          StructField("lengths", ints),
-                         StructField("terms", ArrayType(BinaryType())), StructField("ends", ints),
+                         StructField("terms", BinaryType()), StructField("ends", ints),
                          StructField("positions", ints)])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
-            for start, end in text_blocks(texts):
+            for start, end in text_blocks(texts, SEGMENT_CHARS):
                 words: list[bytes] = []
                 lengths = []
                 for text in texts[start:end]:
@@ -67,7 +72,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 number += 1
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number]), wrap(ids[start:end], ids.type), wrap(pa.array(lengths, pa.int32()), pa.int32()),
-                    wrap(coded.dictionary, pa.binary()),
+                    pc.binary_join(wrap(coded.dictionary, pa.binary()), b" "),
                     wrap(pa.array(np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))), pa.int32()),
                     wrap(pa.array(np.argsort(codes, kind="stable")), pa.int32())],
                     names=schema.names)
@@ -147,7 +152,8 @@ def find_passages(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     phrase), items (ids with an exact phrase, as text) and near_items (ids with a phrase whose words
     all stand within ``slop`` words of their place; exact ones included).
     Items without words match nothing; rows with the same id are one item. The items are searched in blocks; what the blocks find
-    in a document is put together by its place in the index, as ids may repeat.
+    in a document is put together by its place in the index, as ids may repeat. The search runs at once and its result
+    is stored.
     """
     spark = index.sparkSession
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -167,15 +173,18 @@ def find_passages(index: DataFrame, items: DataFrame, window: int, slop: int) ->
         found = found.groupBy("segment", "place").agg(
             F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
             *[spread(c).alias(c) for c in ("hits", "items", "near_items")])
-    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items", "near_items")
+    found = found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items", "near_items")
+    with arrow_batches(spark, BATCH_BYTES):
+        return write_and_read(found, "passages")
 
 
 def _searcher(phrases: Phrases, slop: int, schema: StructType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                lists = {c: batch.column(c)[i].values for c in batch.schema.names if c != "segment"}
-                yield matches(lists, batch.column("segment")[i].as_py())
+                row = {c: batch.column(c)[i].values for c in ("doc_ids", "lengths", "ends", "positions")}
+                row["terms"] = pc.split_pattern(batch.column("terms").slice(i, 1), " ").values
+                yield matches(row, batch.column("segment")[i].as_py())
 
     def matches(row: dict, number: int) -> pa.RecordBatch:
         segment = Segment(row)
@@ -213,7 +222,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
 
     Every row comes back, also with a null or empty text or a repeated id. Texts are indexed whole at any length. See ``find_passages``.
     """
-    return find_passages(write_and_read(build_index(docs), "postings", SEGMENT_FILES), items, window, slop)
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        index = write_and_read(build_index(docs), "postings", SEGMENT_FILES)
+    return find_passages(index, items, window, slop)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldstat.llm import decontamination
 from fieldstat.llm.decontamination import contamination, words_of
@@ -56,3 +58,26 @@ def test_long_segments_are_stored_in_small_row_groups(spark, monkeypatch):
     files = [pq.ParquetFile(urlparse(f).path).metadata for f in index.inputFiles()]
     assert sum(f.num_rows for f in files) == 16
     assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 20_000_000
+
+
+def test_search_takes_small_batches_of_segments(spark, monkeypatch):
+    """What a task holds at a time must not grow with the number of segments that it searches."""
+    def batch_sizes(phrases, slop, schema):
+        columns = to_arrow_schema(schema)
+
+        def sizes(batches):
+            for batch in batches:
+                row = {"segment": 0, "place": 0, "doc_id": 0, "n_words": batch.nbytes,
+                       "hits": [], "items": [], "near_items": []}
+                yield pa.RecordBatch.from_pylist([row], schema=columns)
+
+        return sizes
+
+    monkeypatch.setattr(decontamination, "_searcher", batch_sizes)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 60, 1, 1).selectExpr("id AS doc_id", "repeat('ab ', 80000) AS text")
+    bench = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    found = [r.n_words for r in contamination(docs, bench).collect()]
+    assert sum(found) > 60 * 4 * 80000
+    assert max(found) < 6_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
